@@ -12,22 +12,13 @@ DEFAULT_AS_OF = date(2025, 12, 31)
 FIRST_SECOND, LAST_SECOND = -62_135_596_800, 253_402_300_799
 
 
-def _epoch() -> Column:
-    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-
-
 def epoch_to_timestamp(seconds: Column, zero_is_null: bool = False) -> Column:
     """Epoch seconds, possibly quoted, as a UTC time; null if unreadable or outside the years 1 to 9999."""
     seconds = seconds.try_cast("bigint")
     usable = seconds.between(FIRST_SECOND, LAST_SECOND)
     if zero_is_null:
         usable &= seconds != 0
-    return F.when(usable, F.timestamp_add("SECOND", seconds, _epoch()))
-
-
-def epoch_seconds(time: Column) -> Column:
-    """Whole seconds since 1970, counted toward zero."""
-    return (time - _epoch()).cast("bigint")
+    return F.when(usable, F.timestamp_add("SECOND", seconds, F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")))
 
 
 def utc_day(time: Column | str) -> Column:

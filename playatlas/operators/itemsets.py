@@ -3,20 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playatlas.operators.overlap import groups_holding, strong_overlaps
+from playatlas.operators.overlap import groups_holding, smaller_first, strong_overlaps
 from playatlas.operators.pairs import BLOCK_SIZE, item_pairs, large_groups
 from playatlas.sources.scratch import materialize
 
 
-def _frequent_pairs(members: DataFrame, sizes: DataFrame, min_support: int, block_size: int) -> DataFrame:
-    """Pairs that reach the support, the rarer item first."""
-    pairs = strong_overlaps(members, sizes, lambda shared, size1, size2: shared >= min_support, block_size)
-    ends = [F.struct(F.col(f"size{side}").alias("size"), F.col(f"item{side}").alias("item")) for side in (1, 2)]
-    rarer, commoner = F.least(*ends), F.greatest(*ends)
-    ordered = pairs.select(rarer["item"], commoner["item"], rarer["size"], commoner["size"])
-    return materialize(ordered.toDF("item1", "item2", "size1", "size2"))
-
-
 def _occurrences(pairs: DataFrame, members: DataFrame, block_size: int) -> DataFrame:
     """Each pair with the groups that hold it. Small groups list their pairs; large ones are probed for them."""
     involved = members.join(pairs.select(F.explode(F.array("item1", "item2")).alias("item")), "item", "left_semi")
@@ -35,7 +26,8 @@ def frequent_triples(members: DataFrame, min_support: int, block_size: int = BLO
     """
     members = materialize(members.distinct())
     sizes = members.groupBy("item").agg(F.count("*").alias("size")).where(F.col("size") >= min_support)
-    pairs = _frequent_pairs(members, sizes, min_support, block_size)
+    frequent = strong_overlaps(members, sizes, lambda shared, size1, size2: shared >= min_support, block_size)
+    pairs = materialize(smaller_first(frequent))
     partners = _occurrences(pairs, members, block_size).select(
         F.struct("group", "item1").alias("group"),
         F.col("item2").alias("item"),

@@ -3,16 +3,18 @@
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def lookup(rows: DataFrame, per_key: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows with a hot key to an aggregate by that key.
 
     Spark broadcasts ``per_key`` while it is under the broadcast threshold. Beyond that, adaptive execution
-    splits a hot key only if both sides of the join come straight out of a shuffle, which an aggregate on
-    the join key doesn't. Rebalancing the small side restores that.
+    splits a hot key only if both sides come straight out of a shuffle, and an aggregate that is already
+    partitioned by the key gets none. So the key is passed through an expression that leaves it unchanged.
     """
-    return rows.join(per_key.hint("rebalance"), [on] if isinstance(on, str) else list(on), how)
+    keys = [on] if isinstance(on, str) else list(on)
+    return rows.join(per_key.withColumns({key: F.greatest(key, key) for key in keys}), keys, how)
 
 
 def overall(rows: DataFrame, aggregate: Column) -> Column:

@@ -151,6 +151,13 @@ def gained_overlaps(members: DataFrame, arrivals: DataFrame, block_size: int = B
     )
 
 
+def smaller_first(pairs: DataFrame) -> DataFrame:
+    """Pairs and their sizes, turned so that ``item1`` is the item with the smaller size."""
+    ends = [F.struct(F.col(f"size{side}").alias("size"), F.col(f"item{side}").alias("item")) for side in (1, 2)]
+    smaller, larger = F.least(*ends), F.greatest(*ends)
+    return pairs.select(smaller["item"], larger["item"], smaller["size"], larger["size"]).toDF(*PAIR)
+
+
 def groups_holding(pairs: DataFrame, members: DataFrame) -> DataFrame:
     """The given pairs, once for each ``group`` that holds both items. ``members`` must be free of repeats.
 

@@ -76,12 +76,12 @@ class Table:
         names = filesystem.list_names(self.spark, self.location)
         return self.paths([name for name in names if name.startswith(("rows-", "stage-")) and name not in live])
 
-    def read(self, parts: Sequence[str] | None = None) -> DataFrame:
-        """The current rows, or those of some parts only."""
-        version = self.current()
+    def read(self, version: Version | None = None) -> DataFrame:
+        """The rows of a version, by default of the latest."""
+        version = version or self.current()
         if version.schema is None:
             raise FileNotFoundError(f"no table has been written at {self.location}")
-        return self.read_parts(version.parts if parts is None else parts, StructType.fromJson(version.schema))
+        return self.read_parts(version.parts, StructType.fromJson(version.schema))
 
     def read_parts(self, parts: Sequence[str], schema: StructType) -> DataFrame:
         """The rows of written parts, committed or not."""
