@@ -19,11 +19,20 @@ def _enclosed(text: Column) -> Column:
     return F.concat(F.lit('{"document":'), text, F.lit(',"ended":true}'))
 
 
-def is_json(text: Column) -> Column:
-    """Whether the whole text is one JSON value."""
+def _reaches_end(text: Column) -> Column:
     return F.from_json(_enclosed(text), "ended boolean", STRICT)["ended"].isNotNull()
 
 
+def _adds_no_members(text: Column) -> Column:
+    """A text such as ``1, "a": 2`` blends into the enclosing object, but can't do so inside an array."""
+    return _reaches_end(F.concat(F.lit("["), text, F.lit("]")))
+
+
+def is_json(text: Column) -> Column:
+    """Whether the whole text is one JSON value. The parser only skips over it and builds nothing."""
+    return _reaches_end(text) & _adds_no_members(text)
+
+
 def is_json_array(text: Column) -> Column:
     """Whether the whole text is one JSON array."""
     return text.rlike(r"\A\s*\[") & is_json(text)
@@ -39,9 +48,9 @@ def parse_document(text: Column, shape: str) -> Column:
     return F.from_json(_enclosed(text), f"document {shape}, ended boolean, misfit string", STRICT)
 
 
-def fits_shape(parsed: Column) -> Column:
-    """Whether ``parse_document`` met valid JSON and had to leave nothing out."""
-    return parsed["ended"].isNotNull() & parsed["misfit"].isNull()
+def fits_shape(parsed: Column, text: Column) -> Column:
+    """Whether ``parse_document`` met valid JSON in the text and had to leave nothing out."""
+    return parsed["ended"].isNotNull() & parsed["misfit"].isNull() & _adds_no_members(text)
 
 
 def parse_object(text: Column, shape: str) -> Column:

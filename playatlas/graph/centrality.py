@@ -74,6 +74,28 @@ def harmonic_closeness(graph: Graph, sketch_bits: int = 10) -> DataFrame:
     return iterate(start, widen, F.col("reach") > F.col("last_reach")).select("node", "degree", "closeness")
 
 
+def _pass_credit_back(graph: Graph, state: DataFrame, receivers: DataFrame, level: int) -> DataFrame:
+    """Add the ``receivers`` of a level to the state, with the credit that their neighbors one level deeper send.
+
+    Credit also reaches neighbors on other levels. It is dropped there, and rows that stay keep their own.
+    """
+    hops_to_take = F.sequence(F.lit(0), (F.col("hops") == level + 1).cast("int"))
+    stays = F.col("hop") == 0
+    sent = graph.send(state.withColumn("hop", F.explode(hops_to_take)), ["node", "hop"]).select(
+        "origin",
+        "node",
+        *(F.when(stays, F.col(name)).alias(name) for name in ("hops", "scale", "credit")),
+        F.when(~stays, F.col("credit") + 1 / F.col("scale")).alias("offered"),
+    )
+    credit = F.when(F.max("hops") == level, F.zeroifnull(F.sum("offered"))).otherwise(F.max("credit"))
+    return (
+        sent.unionByName(receivers, allowMissingColumns=True)
+        .groupBy("origin", "node")
+        .agg(F.max("hops").alias("hops"), F.max("scale").alias("scale"), credit.alias("credit"))
+        .where(F.col("hops").isNotNull())
+    )
+
+
 def betweenness(graph: Graph, origins_per_component: int = 64) -> DataFrame:
     """Each ``node`` with an unbiased estimate of its ``betweenness``; exact in components up to the sample's size.
 
@@ -83,12 +105,12 @@ def betweenness(graph: Graph, origins_per_component: int = 64) -> DataFrame:
     """
     components = connected_components(graph.links)
     levels = search_levels(graph, sample_origins(components, origins_per_component))
-    earned = graph.nodes.select("node", F.lit(0.0).alias("dependency"))
+    earned = components.select("node", F.lit(0.0).alias("dependency"))
     state = None
     for hops in range(len(levels) - 1, 0, -1):
         scale = F.col("n_paths") * hops
         arrivals = levels[hops].select("origin", "node", "hops", scale.alias("scale"), F.lit(0.0).alias("credit"))
-        state = arrivals if state is None else _pass_credit_back(graph, state, arrivals, hops + 1)
+        state = arrivals if state is None else _pass_credit_back(graph, state, arrivals, hops)
         if (hops - 1) % STEPS_PER_SNAPSHOT == 0:
             state = materialize(state)
             finished = state if hops == 1 else state.where(F.col("hops") > hops)
@@ -97,22 +119,3 @@ def betweenness(graph: Graph, origins_per_component: int = 64) -> DataFrame:
     nodes_per_origin = F.greatest(F.col("size") / origins_per_component, F.lit(1.0))
     totals = earned.groupBy("node").agg(F.sum("dependency").alias("dependency")).join(components, "node")
     return totals.select("node", (F.col("dependency") * nodes_per_origin).alias("betweenness"))
-
-
-def _pass_credit_back(graph: Graph, state: DataFrame, receivers: DataFrame, sending_level: int) -> DataFrame:
-    """Add the level ``receivers`` to the state, with the credit that the level after it sends them."""
-    hops_to_take = F.sequence(F.lit(0), (F.col("hops") == sending_level).cast("int"))
-    stays = F.col("hop") == 0
-    sent = graph.send(state.withColumn("hop", F.explode(hops_to_take)), ["node", "hop"]).select(
-        "origin",
-        "node",
-        F.when(stays, F.col("hops")),
-        F.when(stays, F.col("scale")),
-        F.col("credit") + F.col("hop") / F.col("scale"),
-    )
-    return (
-        receivers.union(sent)
-        .groupBy("origin", "node")
-        .agg(F.max("hops").alias("hops"), F.max("scale").alias("scale"), F.sum("credit").alias("credit"))
-        .where(F.col("hops").isNotNull())
-    )

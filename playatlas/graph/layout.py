@@ -16,6 +16,9 @@ from playatlas.sources.scratch import materialize
 
 AXES = ("x", "y")
 
+# In cells. Strips of one cell would draw a tight cluster out into a line.
+STRIP_WIDTH = 4
+
 
 def _landmark_positions(graph: Graph, components: DataFrame, n_landmarks: int) -> DataFrame:
     """Place each node by its distances from its component's landmarks (de Silva and Tenenbaum, 2004)."""
@@ -50,12 +53,18 @@ def _attract(graph: Graph, positions: DataFrame) -> DataFrame:
 
 
 def _spread(positions: DataFrame, components: DataFrame) -> DataFrame:
-    """Fill a square of cells with each component: by rank of x into columns, and by rank of y within them."""
+    """Fill a square of cells with each component: by x into strips, by y into a strip's rows, and by x along a row."""
     sized = positions.select("node", *AXES).join(components, "node").withColumn("side", F.ceil(F.sqrt("size")))
-    by_x = with_position(sized, ["x", "node"], ["component"])
-    columns = by_x.withColumn("x", F.floor(F.col("position") / F.col("side")))
-    row = F.row_number().over(Window.partitionBy("component", "x").orderBy("y", "node")) - 1
-    return columns.select("node", "component", "side", "x", row.cast("bigint").alias("y"))
+    strip_start = F.floor(F.col("position") / (STRIP_WIDTH * F.col("side"))) * STRIP_WIDTH
+    width = F.least(F.col("side") - F.col("strip_start"), F.lit(STRIP_WIDTH))
+    in_strip = F.row_number().over(Window.partitionBy("component", "strip_start").orderBy("y", "node")) - 1
+    in_row = F.row_number().over(Window.partitionBy("component", "strip_start", "row").orderBy("x", "node")) - 1
+    return (
+        with_position(sized, ["x", "node"], ["component"])
+        .withColumn("strip_start", strip_start)
+        .withColumn("row", F.floor(in_strip / width))
+        .select("node", "component", "side", (F.col("strip_start") + in_row).alias("x"), F.col("row").alias("y"))
+    )
 
 
 def _shelve(cells: DataFrame) -> DataFrame:
@@ -76,7 +85,7 @@ def _shelve(cells: DataFrame) -> DataFrame:
     )
 
 
-def grid_layout(graph: Graph, further_nodes: DataFrame, n_landmarks: int = 24, passes: int = 3) -> DataFrame:
+def grid_layout(graph: Graph, further_nodes: DataFrame, n_landmarks: int = 24, passes: int = 2) -> DataFrame:
     """``(node, component, x, y)`` for the graph's nodes and for ``further_nodes``, which may lack links.
 
     Landmarks give each component its overall shape. Each pass then draws linked nodes together and spreads

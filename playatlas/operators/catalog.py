@@ -1,14 +1,15 @@
 """Selections and enrichments of the app table."""
 
+import json
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from playatlas.functions.revenue import app_revenue
 from playatlas.functions.tags import TagList, distinct_tags, tag_vector, tags_filter, vector_length
 
-# Up to this many tags travel with every task as one map. A longer list is joined instead.
+# Up to this many tags travel with every task as a constant. A longer list is joined instead.
 MAX_TAGS_IN_MAP = 2000
 
 
@@ -61,16 +62,19 @@ def total_reviews(apps: DataFrame, appids: DataFrame | Collection[int] | None =
     return apps.agg(F.count("*").alias("n_apps"), F.sum("reviews.total_reviews").alias("total_reviews"))
 
 
-def _names_from_map(apps: DataFrame, tags: DataFrame) -> DataFrame:
-    name_map = tags.agg(F.map_from_entries(F.collect_list(F.struct("tagid", F.struct("tagname"))))).scalar()
-    named = F.array_compact(
-        F.transform("tagids", lambda tag: F.col("name_map")[tag["tagid"]].withField("weight", tag["weight"]))
-    )
-    return (
-        apps.withColumn("name_map", name_map)
-        .withColumn("tagnames", named)
-        .select(*apps.columns, F.when(F.size("tagnames") > 0, F.col("tagnames")).alias("tagnames"))
-    )
+def _names_from_map(apps: DataFrame, tags: list[Row]) -> DataFrame:
+    # Spark searches a map entry by entry, so the names are dealt into many short maps. They go as one JSON constant.
+    maps = [{} for _ in range(len(tags) // 4 + 1)]
+    for tag in tags:
+        maps[tag.tagid % len(maps)][tag.tagid] = {"tagname": tag.tagname}
+    names = F.from_json(F.lit(json.dumps(maps)), "array<map<string, struct<tagname: string>>>")
+
+    def named(tag: Column) -> Column:
+        entry = names[F.pmod(tag["tagid"], F.lit(len(maps)))][tag["tagid"].cast("string")]
+        return entry.withField("weight", tag["weight"])
+
+    known = apps.withColumn("tagnames", F.filter(F.transform("tagids", named), lambda tag: tag.isNotNull()))
+    return known.withColumn("tagnames", F.when(F.size("tagnames") > 0, F.col("tagnames")))
 
 
 def _names_from_join(apps: DataFrame, tags: DataFrame) -> DataFrame:
@@ -85,8 +89,8 @@ def with_tag_names(apps: DataFrame, tags: DataFrame, max_tags_in_map: int = MAX_
 
     With a short tag table, which is checked, the apps aren't shuffled.
     """
-    is_short = tags.count() <= max_tags_in_map
-    return _names_from_map(apps, tags) if is_short else _names_from_join(apps, tags)
+    first_tags = tags.take(max_tags_in_map + 1)
+    return _names_from_map(apps, first_tags) if len(first_tags) <= max_tags_in_map else _names_from_join(apps, tags)
 
 
 def apps_view(apps: DataFrame, tags: DataFrame) -> DataFrame:

@@ -98,7 +98,7 @@ def with_page_headers(pages: DataFrame) -> DataFrame:
     A page is readable if it is a JSON object with a cursor. For other pages all four are null.
     """
     payload, header = F.col("payload"), F.col("header")
-    valid = fits_shape(F.col("parsed")) | is_json(payload)
+    valid = fits_shape(F.col("parsed"), payload) | is_json(payload)
     document = F.col("parsed.document")
     return (
         pages.withColumn("parsed", parse_document(payload, schemas.RAW_PAGE_HEADER))

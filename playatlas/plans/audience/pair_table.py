@@ -18,6 +18,7 @@ from playatlas.operators.audience import (
     with_pair_totals,
     with_similarity,
 )
+from playatlas.operators.joins import lookup
 from playatlas.operators.views import SIMILARITY_VIEW, publish_view
 from playatlas.plans.loading.loaders import load_reviews
 from playatlas.sources import schemas
@@ -114,6 +115,12 @@ def pair_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_view(with_similarity(pairs), SIMILARITY_VIEW)
 
 
+def audience_memberships(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List who reviewed what, with each app's review count: all that the pair table is counted from."""
+    reviews = read_table(spark, data_dir, "reviews")
+    return lookup(memberships(reviews), review_counts(reviews), "appid").select("steamid", "appid", "review_count")
+
+
 def reviewer_pair_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast the cost of the pair table: the pairs caused by reviewers with each number of apps.
 

@@ -15,6 +15,11 @@ FROM rebuilt LEFT JOIN pairs USING (appid1, appid2)
 WHERE shared_after > shared_before
 """
 
+AUDIENCE_MEMBERSHIPS = """
+SELECT DISTINCT author.steamid, appid, count(*) OVER (PARTITION BY appid) AS review_count
+FROM reviews QUALIFY author.steamid IS NOT NULL
+"""
+
 REVIEWER_PAIR_LOAD = """
 WITH loads AS (
     SELECT n_apps, count(*) AS n_reviewers, n_reviewers * n_apps * (n_apps - 1) // 2 AS n_pairs

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playatlas.operators.crawl import APPS_PER_REQUEST, request_batches
-from playatlas.operators.normalize import elements, normalize_app_list
+from playatlas.operators.normalize import accepted, elements, normalize_app_list
+from playatlas.plans.loading.loaders import landed_rows
 from playatlas.sources.csv_exports import read_app_list, write_app_list
 from playatlas.sources.datasets import read_documents, read_table
 from playatlas.sources.landed import read_app_list_pages
@@ -33,6 +34,16 @@ def plan_store_item_batches(spark: SparkSession, data_dir: str, batch_size: int
     return request_batches(read_table(spark, data_dir, "app_list"), batch_size)
 
 
+def resume_catalog_crawl(spark: SparkSession, data_dir: str, batch_size: int = APPS_PER_REQUEST) -> DataFrame:
+    """Plan new requests for the listed apps of which no loadable store item has landed, each app once.
+
+    The catalog crawler gives up on a batch without leaving a trace, so such gaps only show here.
+    """
+    landed = accepted(landed_rows(spark, data_dir, "store_item_files")).select("appid").distinct()
+    listed = read_table(spark, data_dir, "app_list").groupBy("appid").agg(F.min("line_no").alias("line_no"))
+    return request_batches(listed.join(landed, "appid", "left_anti"), batch_size)
+
+
 def app_list_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the apps added, removed or modified since the stored listing, which need crawling again.
 

@@ -2,6 +2,7 @@
 
 from playatlas.plans.shared_sql import (
     IS_REVIEW_FILE,
+    LANDED_APPS,
     PAGES,
     json_boolean,
     json_elements,
@@ -16,12 +17,20 @@ SELECT {json_integer("appid")} AS appid, nullif({json_text("name")}, '') AS name
 FROM {json_elements("app_list_pages", "payload", "$.response.apps")}
 """
 
-PLAN_STORE_ITEM_BATCHES = """
+_BATCHES_OF_WANTED = """
 SELECT batch_no, list(appid ORDER BY line_no) AS appids, appids[1] || '-' || appids[-1] || '.json' AS file_name
-FROM (SELECT *, (row_number() OVER (ORDER BY line_no) - 1) // 100 AS batch_no FROM app_list WHERE appid IS NOT NULL)
+FROM (SELECT *, (row_number() OVER (ORDER BY line_no) - 1) // 100 AS batch_no FROM wanted WHERE appid IS NOT NULL)
 GROUP BY batch_no
 """
 
+PLAN_STORE_ITEM_BATCHES = f"WITH wanted AS (FROM app_list) {_BATCHES_OF_WANTED}"
+
+RESUME_CATALOG_CRAWL = f"""
+WITH {LANDED_APPS},
+wanted AS (SELECT appid, min(line_no) AS line_no FROM app_list ANTI JOIN landed_apps USING (appid) GROUP BY appid)
+{_BATCHES_OF_WANTED}
+"""
+
 APP_LIST_CHANGES = f"""
 WITH stored AS (SELECT appid, max(last_modified) AS old_modified FROM app_list WHERE appid IS NOT NULL GROUP BY ALL),
 fresh AS (SELECT appid, max(last_modified) AS new_modified FROM ({EXPORT_APP_LIST}) WHERE appid IS NOT NULL GROUP BY ALL)

@@ -80,7 +80,7 @@ def approx_bridge_apps(spark: SparkSession, data_dir: str, k: int = 20, threshol
     return top_per_group(scores, [], [F.desc("betweenness"), "appid"], k).select("rank", "appid", "betweenness")
 
 
-def map_layout(spark: SparkSession, data_dir: str, threshold: float = LINK_THRESHOLD, passes: int = 3) -> DataFrame:
+def map_layout(spark: SparkSession, data_dir: str, threshold: float = LINK_THRESHOLD, passes: int = 2) -> DataFrame:
     """Give every cataloged or linked app a point of its own in the plane, with shared audiences close together.
 
     Each island of the map fills a square, the largest first and the unlinked apps last. ``label`` and

@@ -4,6 +4,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from playatlas.functions.store_fields import ANONYMOUS
 from playatlas.functions.tags import distinct_tags
@@ -13,6 +14,7 @@ from playatlas.operators.keyed import LOAD_ORDER, last_written
 from playatlas.operators.normalize import accepted
 from playatlas.operators.ranking import first_per_key
 from playatlas.plans.loading.loaders import landed_rows
+from playatlas.sources import schemas
 from playatlas.sources.datasets import read_table
 
 
@@ -20,6 +22,17 @@ def _differs(field: str) -> Column:
     return ~F.col(f"old_{field}").eqNullSafe(F.col(f"new_{field}"))
 
 
+def preview_landed_apps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show every loadable store item as a typed row with its place, including the versions that a load discards."""
+    return accepted(landed_rows(spark, data_dir, "store_item_files"))
+
+
+def preview_landed_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show every loadable review as a typed row with its place, including the repeats that a load discards."""
+    columns = StructType.fromDDL(schemas.TABLES["reviews"]).names
+    return accepted(landed_rows(spark, data_dir, "review_files")).select(*LOAD_ORDER, *columns)
+
+
 def catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview a catalog load: the new apps, and those whose name, price, review count or tags would change."""
 

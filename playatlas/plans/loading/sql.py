@@ -59,6 +59,14 @@ UNION ALL SELECT 'map_nodes', count(*) FROM all_apps WHERE appid < 500000
 UNION ALL SELECT 'map_edges', count(*) FROM pairs WHERE appid2 < 500000 AND 11 * shared_reviewers > reviews1 + reviews2
 """
 
+PREVIEW_LANDED_APPS = f"WITH {LANDED_APPS} FROM landed_items WHERE appid IS NOT NULL AND name IS NOT NULL"
+
+PREVIEW_LANDED_REVIEWS = f"""
+WITH {LANDED_REVIEWS}
+SELECT file_name, position, recommendationid, * EXCLUDE (file_name, position, recommendationid)
+FROM landed_reviews WHERE recommendationid IS NOT NULL
+"""
+
 CATALOG_CHANGES = f"""
 WITH {LANDED_APPS},
 compared AS (

@@ -3,6 +3,7 @@
 Results never depend on these settings, so the library also works in a session made elsewhere.
 """
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -11,11 +12,17 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterative jobs generate the same code at every step. These let Spark compile it once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 TUNING = {
     # Split a hot join key even where that costs the next aggregation a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Many stages read few bytes and then expand them into pairs or parse them as JSON.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Late rows always count, so streaming state is never evicted and has to live off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -23,12 +30,26 @@ TUNING = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+SINGLE_MACHINE = {
+    "spark.driver.defaultJavaOptions": (
+        "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:MetaspaceSize=512m"
+    ),
+    "spark.buffer.pageSize": "2m",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or create a session. ``settings`` and the cluster's own configuration win over ``TUNING``."""
-    builder = SparkSession.builder.appName("playatlas").config(map={**STARTUP_SETTINGS, **(settings or {})})
-    spark = (builder.master(master) if master else builder).getOrCreate()
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Get or create the session of a submitted job. ``settings`` and the cluster's own win over ``TUNING``."""
+    spark = SparkSession.builder.appName("playatlas").config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
     for key, value in TUNING.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
+
+
+def local_session(cores: int | None = None, memory: str = "4g", settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session on this machine alone, by default on all its cores."""
+    cores = cores or os.cpu_count()
+    sizing = {"spark.master": f"local[{cores}]", "spark.driver.memory": memory, "spark.sql.shuffle.partitions": str(cores)}
+    return build_session({**SINGLE_MACHINE, **sizing, **(settings or {})})

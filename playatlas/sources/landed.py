@@ -61,15 +61,16 @@ def read_records(documents: DataFrame, text_column: str, feed: Feed) -> DataFram
     """
     text = F.col(text_column)
     own_columns = [name for name in documents.columns if name != text_column]
-    records = F.when(fits_shape(F.col("parsed")), feed.elements(F.col("parsed")))
+    parsed, at_once = F.col("parsed"), F.col("at_once")
     texts = feed.elements(feed.parse(text, "string"))
     one_by_one = F.transform(texts, lambda element: parse_object(element, feed.shape))
     has_faults = F.exists("record", lambda record: feed.fault(record).isNotNull())
     elements = F.arrays_zip("record", F.when(has_faults, texts).otherwise(F.array()).alias("raw"))
     exploded = (
         documents.withColumn("parsed", feed.parse(text, feed.shape))
-        .withColumn("valid", records.isNotNull() | (is_json(text) if feed.path else is_json_array(text)))
-        .withColumn("record", F.coalesce(records, F.when(F.col("valid"), one_by_one)))
+        .withColumn("at_once", F.when(fits_shape(parsed, text), feed.elements(parsed)))
+        .withColumn("valid", at_once.isNotNull() | (is_json(text) if feed.path else is_json_array(text)))
+        .withColumn("record", F.coalesce(at_once, F.when(F.col("valid"), one_by_one)))
         .withColumn("bad_text", F.when(~F.col("valid"), text))
         .select(*own_columns, "bad_text", F.posexplode_outer(elements).alias("position", "element"))
     )

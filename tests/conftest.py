@@ -2,17 +2,15 @@ import os
 
 import pytest
 
-from playatlas.session import build_session
+from playatlas.session import local_session
 from tests import awkward_store
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session in a zone with daylight saving, so that any reliance on the session's zone shows."""
-    session = build_session(
-        "local[*]",
-        {
-            "spark.driver.memory": "4g",
+    session = local_session(
+        settings={
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -42,6 +40,11 @@ def empty_dir(tmp_path_factory):
     return awkward_store.write_empty(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(params=["awkward_dir", "empty_dir", "sample_dir"])
+def any_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""

@@ -4,9 +4,11 @@ import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from playatlas.plans.shared_sql import APP_TAGS
 from playatlas.sources import schemas
 
 TIME = pa.timestamp("us")
@@ -103,6 +105,11 @@ def tuples(rows):
     return sorted(map(tuple, rows.collect()), key=lambda row: [(value is not None, value) for value in row])
 
 
+def physical_plan(rows):
+    """The plan as text; once the DataFrame has been collected, as adaptive execution finally ran it."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def run_sql(data_dir, statement):
     """Run DuckDB's SQL over the tables in a folder."""
     with duckdb.connect() as connection:
@@ -113,6 +120,19 @@ def run_sql(data_dir, statement):
         return connection.sql(statement).to_arrow_table()
 
 
+def sql_tuples(data_dir, statement):
+    return list(zip(*(column.to_pylist() for column in run_sql(data_dir, statement).columns)))
+
+
+def tag_matrix(data_dir):
+    """The apps' tag vectors, scaled to length 1, as rows of a matrix in order of id; and each app's row."""
+    entries = run_sql(data_dir, f"WITH {APP_TAGS} FROM app_tags WHERE weight > 0")
+    (appids, rows), (tagids, columns) = (np.unique(entries[name], return_inverse=True) for name in ("appid", "tagid"))
+    matrix = np.zeros((len(appids), len(tagids)))
+    matrix[rows, columns] = entries["weight"]
+    return {appid: row for row, appid in enumerate(appids.tolist())}, matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
 def _order(row):
     exact = [repr(value) for value in row.values() if not isinstance(value, float)]
     return exact, [value for value in row.values() if isinstance(value, float)]
