@@ -3,8 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+# Thai and Lao, Myanmar, Khmer, kana, and the Chinese characters. Ranges match several times faster than script names.
+UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\x{20000}-\x{3FFFF}"
 
+ASCII_WORD = "[a-z0-9]+"
 WORD = rf"[\p{{L}}\p{{M}}\p{{N}}&&[^{UNSPACED}]]+"
 SYMBOL = r"\p{So}"
 LONE_CHARACTER = rf"(?<![{UNSPACED}])[{UNSPACED}](?![{UNSPACED}])"
@@ -17,7 +19,9 @@ def terms(text: Column) -> Column:
     A null text has no terms.
     """
     lowered = F.lower(F.coalesce(text, F.lit("")))
-    return F.concat(
+    in_any_script = F.concat(
         F.regexp_extract_all(lowered, F.lit(f"{WORD}|{SYMBOL}|{LONE_CHARACTER}"), 0),
         F.regexp_extract_all(lowered, F.lit(CHARACTER_PAIR), 1),
     )
+    is_ascii = F.octet_length(lowered) == F.length(lowered)
+    return F.when(is_ascii, F.regexp_extract_all(lowered, F.lit(ASCII_WORD), 0)).otherwise(in_any_script)

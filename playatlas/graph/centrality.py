@@ -1,11 +1,14 @@
 """Three senses in which a node is central: PageRank, harmonic closeness and betweenness."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playatlas.graph.components import connected_components
 from playatlas.graph.network import STEPS_PER_SNAPSHOT, Graph, iterate, own
-from playatlas.graph.paths import sample_origins, search_levels
+from playatlas.graph.paths import Search, sample_origins, shortest_paths
 from playatlas.operators.joins import overall
 from playatlas.sources.scratch import materialize
 
@@ -75,47 +78,52 @@ def harmonic_closeness(graph: Graph, sketch_bits: int = 10) -> DataFrame:
 
 
 def _pass_credit_back(graph: Graph, state: DataFrame, receivers: DataFrame, level: int) -> DataFrame:
-    """Add the ``receivers`` of a level to the state, with the credit that their neighbors one level deeper send.
+    """Add the ``receivers`` of a level to the state, with the credits that their neighbors one level deeper send.
 
-    Credit also reaches neighbors on other levels. It is dropped there, and rows that stay keep their own.
+    A node's credit for power p sums 1 / (n_paths * hops^p) over the ends of all shortest paths that go on
+    from it. Offers also reach neighbors on other levels; they are dropped there.
     """
     hops_to_take = F.sequence(F.lit(0), (F.col("hops") == level + 1).cast("int"))
-    stays = F.col("hop") == 0
-    sent = graph.send(state.withColumn("hop", F.explode(hops_to_take)), ["node", "hop"]).select(
-        "origin",
-        "node",
-        *(F.when(stays, F.col(name)).alias(name) for name in ("hops", "scale", "credit")),
-        F.when(~stays, F.col("credit") + 1 / F.col("scale")).alias("offered"),
-    )
-    credit = F.when(F.max("hops") == level, F.zeroifnull(F.sum("offered"))).otherwise(F.max("credit"))
+    sent = graph.send(state.withColumn("hop", F.explode(hops_to_take)), ["node", "hop"])
+
+    def credit(name: str, power: int) -> Column:
+        offered = F.sum(F.col("hop") * (F.col(name) + 1 / (F.col("n_paths") * F.pow("hops", power))))
+        return F.when(own("hops") == level, offered).otherwise(own(name)).alias(name)
+
     return (
-        sent.unionByName(receivers, allowMissingColumns=True)
+        sent.select(*state.columns, "hop")
+        .unionByName(receivers.withColumn("hop", F.lit(0)))
         .groupBy("origin", "node")
-        .agg(F.max("hops").alias("hops"), F.max("scale").alias("scale"), credit.alias("credit"))
+        .agg(own("hops").alias("hops"), own("n_paths").alias("n_paths"), credit("credit2", 2), credit("credit3", 3))
         .where(F.col("hops").isNotNull())
     )
 
 
-def betweenness(graph: Graph, origins_per_component: int = 64) -> DataFrame:
-    """Each ``node`` with an unbiased estimate of its ``betweenness``; exact in components up to the sample's size.
-
-    Brandes' accumulation runs from sampled origins, all at once, from the deepest level back. A path counts
-    for a node by how far along it the node lies, which keeps an origin's neighbors from being overrated
-    (Geisberger et al., 2008).
-    """
-    components = connected_components(graph.links)
-    levels = search_levels(graph, sample_origins(components, origins_per_component))
-    earned = components.select("node", F.lit(0.0).alias("dependency"))
+def _dependencies(graph: Graph, search: Search) -> Iterator[DataFrame]:
+    """Brandes' accumulation for all origins at once, from the deepest level back: ``(node, dependency)`` in parts."""
+    dependency = F.expr("n_paths * greatest(3 * pow(hops, 2) * credit2 - 2 * pow(hops, 3) * credit3, 0)")
     state = None
-    for hops in range(len(levels) - 1, 0, -1):
-        scale = F.col("n_paths") * hops
-        arrivals = levels[hops].select("origin", "node", "hops", scale.alias("scale"), F.lit(0.0).alias("credit"))
-        state = arrivals if state is None else _pass_credit_back(graph, state, arrivals, hops)
-        if (hops - 1) % STEPS_PER_SNAPSHOT == 0:
+    for hops in range(search.depth, 0, -1):
+        receivers = search.level(hops).drop("via").withColumns({"credit2": F.lit(0.0), "credit3": F.lit(0.0)})
+        state = receivers if state is None else _pass_credit_back(graph, state, receivers, hops)
+        if hops == 1:
+            yield state.select("node", dependency)
+        elif hops % STEPS_PER_SNAPSHOT == 1:
             state = materialize(state)
-            finished = state if hops == 1 else state.where(F.col("hops") > hops)
-            earned = earned.union(finished.select("node", F.col("scale") * F.col("credit")))
+            yield state.where(F.col("hops") > hops).select("node", dependency)
             state = state.where(F.col("hops") == hops)
-    nodes_per_origin = F.greatest(F.col("size") / origins_per_component, F.lit(1.0))
-    totals = earned.groupBy("node").agg(F.sum("dependency").alias("dependency")).join(components, "node")
-    return totals.select("node", (F.col("dependency") * nodes_per_origin).alias("betweenness"))
+
+
+def betweenness(graph: Graph, min_origins: int = 64, max_origins: int = 512) -> DataFrame:
+    """Each ``node`` with an unbiased estimate of its ``betweenness``; exact in components up to ``min_origins``.
+
+    Paths are followed from a sample of origins, about the square root of each component's nodes. A path
+    counts 3x^2 - 2x^3 for a node a share x of the way along it. The weights of both directions add up to 1,
+    and nodes aren't overrated just for lying near an origin (after Geisberger et al., 2008).
+    """
+    components = connected_components(graph.links)
+    n_origins = F.least(F.greatest(F.ceil(F.sqrt("size")), F.lit(min_origins)), F.lit(max_origins), "size")
+    search = shortest_paths(graph, sample_origins(components, max_origins).where(F.col("rank") <= n_origins))
+    earned = reduce(DataFrame.union, _dependencies(graph, search), components.select("node", F.lit(0.0).alias("part")))
+    totals = earned.groupBy("node").agg(F.sum("part").alias("total")).join(components, "node")
+    return totals.select("node", (F.col("total") * F.col("size") / n_origins).alias("betweenness"))

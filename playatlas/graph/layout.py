@@ -33,7 +33,7 @@ def _landmark_positions(graph: Graph, components: DataFrame, n_landmarks: int) -
         return pd.DataFrame({"origin": origins, "mean_square": means, "x": pulls[:, -1], "y": pulls[:, -2]})
 
     landmarks = sample_origins(components, n_landmarks)
-    distances = shortest_paths(graph, landmarks).select("origin", "node", "hops")
+    distances = shortest_paths(graph, landmarks).rows().select("origin", "node", "hops")
     pulls = (
         distances.join(landmarks.withColumnRenamed("origin", "node"), "node")
         .groupBy("component")

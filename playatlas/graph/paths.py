@@ -1,6 +1,7 @@
 """Fewest-link paths from a set of origins."""
 
 import itertools
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -12,9 +13,9 @@ from playatlas.sources.scratch import materialize
 
 
 def sample_origins(components: DataFrame, per_component: int) -> DataFrame:
-    """A repeatable uniform sample of each component's nodes, as ``origin``; all nodes of a small component."""
+    """A repeatable uniform sample of each component's nodes, as ``origin``, with the ``rank`` of its draw."""
     drawn = top_per_group(components, ["component"], [F.xxhash64("node")], per_component)
-    return materialize(drawn.withColumnRenamed("node", "origin").drop("rank"))
+    return materialize(drawn.withColumnRenamed("node", "origin"))
 
 
 def _advance(graph: Graph, reached: DataFrame, frontier: int) -> DataFrame:
@@ -32,28 +33,41 @@ def _advance(graph: Graph, reached: DataFrame, frontier: int) -> DataFrame:
     )
 
 
-def search_levels(graph: Graph, origins: DataFrame) -> list[DataFrame]:
-    """Search breadth-first from all origins at once. Entry h has the rows at h hops, as ``shortest_paths`` has them.
+@dataclass(frozen=True)
+class Search:
+    """What a search found, per ``origin`` and ``node`` that it reaches.
 
-    A link never skips a level, so only the last two levels are carried past each write to keep the search
-    from turning back.
+    ``hops`` is the fewest links between the two, ``n_paths`` the number of paths that short, and ``via`` the
+    smallest node from which such a path takes its last link.
+    """
+
+    depth: int
+    snapshots: list[DataFrame]
+
+    def rows(self) -> DataFrame:
+        """Everything that was found."""
+        return reduce(DataFrame.union, self.snapshots)
+
+    def level(self, hops: int) -> DataFrame:
+        """The rows at exactly that many hops."""
+        return self.snapshots[max(hops - 1, 0) // STEPS_PER_SNAPSHOT].where(F.col("hops") == hops)
+
+
+def shortest_paths(graph: Graph, origins: DataFrame) -> Search:
+    """Search breadth-first from all origins at once.
+
+    A link never skips a level, so carrying the last two levels past each write keeps the search from turning back.
     """
     reached = origins.select("origin", F.col("origin").alias("node")).withColumns(
         {"hops": F.lit(0), "n_paths": F.lit(1.0), "via": F.lit(None).cast("bigint")}
     )
-    levels = []
-    for frontier in itertools.count():
-        reached = _advance(graph, reached, frontier)
-        if (frontier + 1) % STEPS_PER_SNAPSHOT:
-            continue
+    snapshots = []
+    for start in itertools.count(0, STEPS_PER_SNAPSHOT):
+        for frontier in range(start, start + STEPS_PER_SNAPSHOT):
+            reached = _advance(graph, reached, frontier)
         reached = materialize(reached)
-        deepest = reached.agg(F.max("hops")).first()[0] or 0
-        levels += [reached.where(F.col("hops") == hops) for hops in range(len(levels), deepest + 1)]
-        if deepest <= frontier:
-            return levels
-        reached = reached.where(F.col("hops") >= frontier)
-
-
-def shortest_paths(graph: Graph, origins: DataFrame) -> DataFrame:
-    """Per ``origin`` and ``node`` it reaches: the ``hops``, the ``n_paths`` that short and the least node ``via`` which one arrives."""
-    return reduce(DataFrame.union, search_levels(graph, origins))
+        snapshots.append(reached.where(F.col("hops") > start) if snapshots else reached)
+        depth = reached.agg(F.max("hops")).first()[0] or 0
+        if depth < start + STEPS_PER_SNAPSHOT:
+            return Search(depth, snapshots)
+        reached = reached.where(F.col("hops") >= depth - 1)

@@ -45,22 +45,29 @@ class _HubSplit:
     hub_members: DataFrame | None
 
 
+def _with_hub_sets(sizes: DataFrame, members: DataFrame, hubs: list, bits: Column) -> DataFrame:
+    """Add to each item's size its ``hubs``: the bits of the hubs that hold it."""
+    bit = bits[F.array_position(F.lit(hubs), F.col("group")) - 1]
+    hub_sets = members.where(F.col("group").isin(hubs)).groupBy("item").agg(F.bit_or(bit).alias("hubs"))
+    return materialize(sizes.join(hub_sets, "item", "left").fillna({"hubs": 0}))
+
+
 def _split_off_hubs(members: DataFrame, sizes: DataFrame, block_size: int) -> _HubSplit:
-    large = large_groups(members, block_size)
-    largest = [row.group for row in large.orderBy(F.desc("degree"), "group").take(MAX_HUBS)]
-    if not largest:
-        return _HubSplit(item_pairs(lookup(members, sizes, "item"), large=large, block_size=block_size), None)
-
-    is_hub = F.col("group").isin(largest)
-    hub_no = F.array_position(F.lit(largest), F.col("group")).cast("int") - 1
-    in_hubs = members.where(is_hub).select("item", F.call_function("shiftleft", F.lit(1).cast("bigint"), hub_no).alias("bit"))
-    hub_sets = in_hubs.groupBy("item").agg(F.bit_or("bit").alias("hubs"))
-    traits = materialize(sizes.join(hub_sets, "item", "left").fillna({"hubs": 0}))
-    ordinary = members.where(~is_hub).join(traits, "item")
+    # Hubs only pay off if some group exceeds a block. Then the spare bits go to somewhat smaller groups too.
+    sizable = large_groups(members, block_size // 8)
+    large = sizable.where(F.col("degree") > block_size)
+    largest = sizable.orderBy(F.desc("degree"), "group").take(MAX_HUBS)
+    if not largest or largest[0].degree <= block_size:
+        return _HubSplit(item_pairs(lookup(members, sizes, "item"), large=large.limit(0)), None)
+
+    hubs = [row.group for row in largest]
+    bits = F.lit([1 << place for place in range(len(hubs))]).cast("array<bigint>")
+    traits = _with_hub_sets(sizes, members, hubs, bits)
+    is_ordinary = ~F.col("group").isin(hubs)
+    ordinary = members.where(is_ordinary).join(traits, "item")
     # From here on a hub goes by its bit, and larger hubs have lower bits.
-    bits = F.lit([1 << index for index in range(len(largest))]).cast("array<bigint>")
     hub_members = traits.withColumn("group", F.explode(bits)).where(F.col("hubs").bitwiseAND(F.col("group")) != 0)
-    return _HubSplit(item_pairs(ordinary, large=large.where(~is_hub), block_size=block_size), hub_members)
+    return _HubSplit(item_pairs(ordinary, large=large.where(is_ordinary), block_size=block_size), hub_members)
 
 
 def _shared_hubs() -> Column:

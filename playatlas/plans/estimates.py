@@ -11,7 +11,7 @@ from playatlas.operators.pairs import item_pairs
 from playatlas.operators.quantiles import DECILES
 from playatlas.operators.sampled_overlap import sampled_jaccard_pairs
 from playatlas.operators.vector_search import nearest_vectors
-from playatlas.sources.datasets import read_table
+from playatlas.sources.datasets import read_table, spread
 from playatlas.sources.scratch import materialize
 
 # A quantile's rank is off by at most one part in this many.
@@ -107,6 +107,7 @@ def approx_tag_revenue_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_tag_neighbors(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Find about the ``k`` closest apps to each app by weighted tags, which also serves apps without reviews."""
-    vectors = unit_tag_vectors(read_table(spark, data_dir, "apps")).toDF("id", "dimensions", "weights")
+    apps = spread(read_table(spark, data_dir, "apps").select("appid", "tagids"))
+    vectors = unit_tag_vectors(apps).toDF("id", "dimensions", "weights")
     nearest = nearest_vectors(vectors, k).select("id", "rank", "partner", "cosine")
     return nearest.toDF("appid", "rank", "similar_appid", "cosine")

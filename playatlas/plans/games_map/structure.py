@@ -66,7 +66,7 @@ def map_hops_from_hub(spark: SparkSession, data_dir: str, threshold: float = LIN
     """Find the shortest chain of links from the app with the most links to every app it reaches."""
     graph = _graph(spark, data_dir, threshold)
     hub = graph.nodes.orderBy(F.desc("degree"), "node").limit(1).select(F.col("node").alias("origin"))
-    return shortest_paths(graph, hub).select("node", "hops", "via").toDF("appid", "hops", "via_appid")
+    return shortest_paths(graph, hub).rows().select("node", "hops", "via").toDF("appid", "hops", "via_appid")
 
 
 def approx_map_closeness(spark: SparkSession, data_dir: str, threshold: float = LINK_THRESHOLD) -> DataFrame:

@@ -118,7 +118,7 @@ def test_shortest_paths_from_several_origins(spark, graph, textbook):
         for node in sorted(hops):
             via = min((other for other in textbook.neighbors[node] if hops[other] < hops[node]), default=None)
             expected.append((origin, node, hops[node], n_paths[node], via))
-    assert tuples(shortest_paths(graph, spark.createDataFrame(origins, "bigint").toDF("origin"))) == expected
+    assert tuples(shortest_paths(graph, spark.createDataFrame(origins, "bigint").toDF("origin")).rows()) == expected
 
 
 def test_pagerank_is_within_its_tolerance_of_the_linear_systems_solution(graph, textbook):
@@ -141,7 +141,7 @@ def test_betweenness_is_exact_from_all_origins(graph, textbook):
 
 
 def test_betweenness_from_a_sample_finds_the_bridges(graph, textbook):
-    exact, estimated = Counter(textbook.betweenness()), Counter(dict(betweenness(graph, 16).collect()))
+    exact, estimated = Counter(textbook.betweenness()), Counter(dict(betweenness(graph, min_origins=16).collect()))
     assert sum(exact[node] for node, _ in estimated.most_common(10)) >= 0.8 * sum(dict(exact.most_common(10)).values())
     assert estimated.total() == pytest.approx(exact.total(), rel=0.2)
 
