@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playatlas.graph.network import Graph, iterate, own
-from playatlas.operators.joins import lookup
 from playatlas.sources.scratch import materialize
 
 
@@ -30,7 +29,9 @@ def triangle_counts(graph: Graph) -> DataFrame:
     corners = closed.select(
         F.size("tops").alias("n_tops"), F.posexplode(F.concat(F.array("low", "middle"), "tops")).alias("corner", "node")
     )
-    counts = corners.groupBy("node").agg(F.sum(F.when(F.col("corner") < 2, F.col("n_tops")).otherwise(1)).alias("triangles"))
+    # The two lower corners are in all triangles over their link, and each top corner in one.
+    n_triangles = F.when(F.col("corner") < 2, F.col("n_tops")).otherwise(1)
+    counts = corners.groupBy("node").agg(F.sum(n_triangles).alias("triangles"))
     return graph.nodes.join(counts, "node", "left").fillna({"triangles": 0})
 
 
@@ -50,7 +51,11 @@ def core_numbers(graph: Graph) -> DataFrame:
             .agg(F.sum("hop").alias("n_neighbors"), own("core").alias("before"))
             .withColumn("supported", F.least("core", F.sum("n_neighbors").over(highest_first)))
             .groupBy("node")
-            .agg(F.sum("n_neighbors").alias("degree"), F.max("supported").alias("core"), F.max("before").alias("before"))
+            .agg(
+                F.sum("n_neighbors").alias("degree"),
+                F.max("supported").alias("core"),
+                F.max("before").alias("before"),
+            )
         )
 
     start = graph.nodes.select("node", F.col("degree").alias("core"))

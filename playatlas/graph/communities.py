@@ -53,7 +53,8 @@ class Grouping:
     def after_mergers(self, cautious: bool) -> "Grouping":
         """Every community merges with the neighboring one with which it would add the most."""
         between = self._ties.where(F.col("community") != F.col("other")).groupBy("community", "other")
-        sized = self._with_other_volume(lookup(between.agg(F.sum("weight").alias("weight")), self._volumes, "community"))
+        weights = between.agg(F.sum("weight").alias("weight"))
+        sized = self._with_other_volume(lookup(weights, self._volumes, "community"))
         gain = F.col("weight") - F.col("volume") * F.col("other_volume") / self._total
         scored = sized.select(F.col("community").alias("node"), "community", "other", gain.alias("gain"))
         mergers = _worth_making(first_per_key(scored, "community", [F.desc("gain"), "other"]), cautious)

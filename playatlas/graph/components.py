@@ -26,7 +26,8 @@ def _contract(links: DataFrame, chunk_size: int, depth: int = 0) -> DataFrame:
     if smaller.isEmpty():
         return parents.toDF("node", "root")
     roots = _contract(smaller, chunk_size, depth + 1).toDF("parent", "root")
-    return materialize(lookup(parents, roots, "parent", "left").select("node", F.coalesce("root", "parent").alias("root")))
+    final_root = F.coalesce("root", "parent").alias("root")
+    return materialize(lookup(parents, roots, "parent", "left").select("node", final_root))
 
 
 def connected_components(links: DataFrame, chunk_size: int = LINKS_PER_CHUNK) -> DataFrame:
@@ -59,7 +60,8 @@ def maximum_spanning_forest(graph: Graph, chunk_size: int = LINKS_PER_CHUNK) ->
         if links.count() == needed:
             return reduce(DataFrame.unionByName, forest, links).select("source", "target", "weight")
         heaviest = F.min_by(F.struct(*links.columns), F.struct(-F.col("weight"), "source", "target"))
-        exits = links.withColumn("tree", F.explode(F.array("left", "right"))).groupBy("tree").agg(heaviest.alias("link"))
+        at_both_ends = links.withColumn("tree", F.explode(F.array("left", "right")))
+        exits = at_both_ends.groupBy("tree").agg(heaviest.alias("link"))
         taken = materialize(exits.select("link.*").distinct())
         forest.append(taken)
         needed -= taken.count()

@@ -40,7 +40,8 @@ def _landmark_positions(graph: Graph, components: DataFrame, n_landmarks: int) -
         .applyInPandas(scale_landmarks, "origin bigint, mean_square double, x double, y double")
     )
     nearness = F.col("mean_square") - F.pow("hops", 2)
-    return distances.join(pulls, "origin").groupBy("node").agg(*(F.sum(nearness * F.col(axis)).alias(axis) for axis in AXES))
+    coordinates = (F.sum(nearness * F.col(axis)).alias(axis) for axis in AXES)
+    return distances.join(pulls, "origin").groupBy("node").agg(*coordinates)
 
 
 def _attract(graph: Graph, positions: DataFrame) -> DataFrame:
@@ -49,7 +50,7 @@ def _attract(graph: Graph, positions: DataFrame) -> DataFrame:
     for _ in range(STEPS_PER_SNAPSHOT):
         moved = ((0.25 * own(axis) + 0.75 * F.sum(pull * F.col(axis)) / F.sum(pull)).alias(axis) for axis in AXES)
         positions = graph.send(positions.select("node", *AXES)).groupBy("node").agg(*moved)
-    return positions
+    return materialize(positions)
 
 
 def _spread(positions: DataFrame, components: DataFrame) -> DataFrame:

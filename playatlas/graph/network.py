@@ -27,7 +27,8 @@ class Graph:
     @cached_property
     def nodes(self) -> DataFrame:
         """Each ``node`` with its ``degree`` and its ``strength``, the summed weight of its links."""
-        return materialize(self._ends().groupBy("node").agg(F.count("*").alias("degree"), F.sum("weight").alias("strength")))
+        totals = self._ends().groupBy("node").agg(F.count("*").alias("degree"), F.sum("weight").alias("strength"))
+        return materialize(totals)
 
     @cached_property
     def arcs(self) -> DataFrame:
@@ -49,9 +50,7 @@ def own(column: str) -> Column:
     return F.max(F.when(F.col("hop") == 0, F.col(column)))
 
 
-def iterate(
-    state: DataFrame, step: Callable[[DataFrame, int], DataFrame], unsettled: Column
-) -> DataFrame:
+def iterate(state: DataFrame, step: Callable[[DataFrame, int], DataFrame], unsettled: Column) -> DataFrame:
     """Apply ``step(state, number)``, counting from 1, until no row is ``unsettled``.
 
     The state is written to the shared folder every few steps, and each copy replaces the one before.

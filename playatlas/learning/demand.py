@@ -33,7 +33,7 @@ def _with_features(apps: DataFrame, as_of: date) -> DataFrame:
 
 
 def predict_demand(training: DataFrame, apps: DataFrame, label: str, as_of: date) -> DataFrame:
-    """Add ``predicted`` to ``apps``: a ridge regression of ``label`` on price, age and tags; 0 without training rows."""
+    """Add ``predicted`` to ``apps``, by ridge regression of ``label`` on price, age and tags; 0 if untrained."""
     n_training = training.count()
     if not n_training:
         return apps.withColumn("predicted", F.lit(0.0))

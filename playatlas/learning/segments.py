@@ -13,8 +13,9 @@ from playatlas.sources.scratch import materialize
 
 def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
     """An MLlib sparse vector. SQL has no constructor for one, but reads it from its stored fields without Python."""
-    stored = F.struct(F.lit(0).alias("type"), F.lit(size).alias("size"), indices.alias("indices"), values.alias("values"))
-    return F.from_json(F.to_json(F.struct(stored.alias("vector"))), StructType([StructField("vector", VectorUDT())]))["vector"]
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    stored = F.struct(*(field.alias(name) for name, field in fields.items())).alias("vector")
+    return F.from_json(F.to_json(F.struct(stored)), StructType([StructField("vector", VectorUDT())]))["vector"]
 
 
 def _with_distances(assigned: DataFrame) -> DataFrame:
@@ -39,7 +40,8 @@ def _with_distances(assigned: DataFrame) -> DataFrame:
 
 def segment_apps(vectors: DataFrame, k: int, seed: int = 1) -> DataFrame:
     """Give each of the ``unit_tag_vectors`` a ``segment`` below ``k`` and its ``distance`` from that segment's mean."""
-    entries = materialize(vectors.select("appid", F.explode(F.map_from_arrays("tags", "weights")).alias("tagid", "weight")))
+    entry = F.explode(F.map_from_arrays("tags", "weights")).alias("tagid", "weight")
+    entries = materialize(vectors.select("appid", entry))
     columns = with_position(entries.select("tagid").distinct(), ["tagid"])
     n_tags = columns.count()
     rows = materialize(

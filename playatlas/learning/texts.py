@@ -15,9 +15,12 @@ TERM_BUCKETS = 1 << 17
 # The ridge penalty on a term's weight, relative to the loss summed over all reviews.
 TERM_PENALTY = 4.0
 
-# Topics are made of the commonest terms, leaving out those in over a twentieth of all reviews.
+# Topics are made of the commonest terms, short of the stop words: those above both a share and a number of reviews.
 VOCABULARY_SIZE = 20_000
-STOP_WORD_SHARE = 0.05
+STOP_WORD_SHARE, STOP_WORD_REVIEWS = 0.05, 100
+
+# The mini-batches add up to one pass over all reviews, or to several where that would make them too small.
+TOPIC_BATCHES, MIN_BATCH_SIZE = 20, 2000
 
 TERMS_PER_TOPIC = 8
 
@@ -33,7 +36,8 @@ def predict_votes(training: DataFrame, reviews: DataFrame) -> DataFrame:
     If ``training`` lacks one of the two votes, texts can't tell them apart, and every review gets the share
     of up votes, or one half without any.
     """
-    examples = materialize(_with_term_flags(training).select("features", F.col("voted_up").cast("double").alias("label")))
+    label = F.col("voted_up").cast("double").alias("label")
+    examples = materialize(_with_term_flags(training).select("features", label))
     n_examples, up_share = examples.agg(F.count("*"), F.avg("label")).first()
     if up_share in (None, 0, 1):
         return reviews.withColumn("p_up", F.lit(0.5 if up_share is None else up_share))
@@ -42,23 +46,29 @@ def predict_votes(training: DataFrame, reviews: DataFrame) -> DataFrame:
     return scored.select(*reviews.columns, vector_to_array(F.col("probability"))[1].alias("p_up"))
 
 
+def _count_terms(reviews: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The reviews with a known term, their text replaced by term counts (``features``), and the vocabulary."""
+    tokenized = materialize(reviews.withColumn("terms", terms(F.col("review"))).drop("review"))
+    most_reviews = max(STOP_WORD_SHARE * tokenized.count(), STOP_WORD_REVIEWS)
+    vectorizer = CountVectorizer(
+        inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE, minDF=2, maxDF=most_reviews
+    ).fit(tokenized)
+    counted = materialize(vectorizer.transform(tokenized).drop("terms"))
+    return counted.where(F.size(F.unwrap_udt("features")["values"]) > 0), vectorizer.vocabulary
+
+
 def topic_mixes(reviews: DataFrame, n_topics: int, seed: int = 1) -> tuple[DataFrame, list[list[str]]]:
     """Learn topics by online latent Dirichlet allocation.
 
     Returns the reviews with a known term, their text replaced by their ``mix`` of topics, and each topic's top terms.
     """
-    tokenized = materialize(reviews.withColumn("terms", terms(F.col("review"))).drop("review"))
-    n_reviews = tokenized.count()
-    vectorizer = CountVectorizer(
-        inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE, minDF=2, maxDF=max(STOP_WORD_SHARE * n_reviews, 100)
-    ).fit(tokenized)
-    vocabulary = vectorizer.vocabulary
+    documents, vocabulary = _count_terms(reviews)
     if not vocabulary:
-        return tokenized.drop("terms").withColumn("mix", F.array().cast("array<double>")).limit(0), []
-    documents = materialize(vectorizer.transform(tokenized).drop("terms")).where(F.size(F.unwrap_udt("features")["values"]) > 0)
-    model = LDA(k=n_topics, seed=seed, maxIter=20, learningOffset=4.0, subsamplingRate=min(1.0, 5000 / n_reviews)).fit(documents)
-    top_terms = [
-        [vocabulary[index] for index in topic.termIndices] for topic in sorted(model.describeTopics(TERMS_PER_TOPIC).collect())
-    ]
+        return documents.drop("features").withColumn("mix", F.array().cast("array<double>")), []
+    batch_share = min(max(1 / TOPIC_BATCHES, MIN_BATCH_SIZE / documents.count()), 1.0)
+    lda = LDA(k=n_topics, seed=seed, maxIter=TOPIC_BATCHES, subsamplingRate=batch_share, learningOffset=4.0)
+    model = lda.fit(documents)
+    topics = sorted(model.describeTopics(TERMS_PER_TOPIC).collect())
+    top_terms = [[vocabulary[index] for index in topic.termIndices] for topic in topics]
     mixes = model.transform(documents).withColumn("mix", vector_to_array(F.col("topicDistribution")))
     return mixes.drop("features", "topicDistribution"), top_terms

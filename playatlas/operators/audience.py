@@ -55,7 +55,8 @@ def reviewer_pairs(members: DataFrame) -> DataFrame:
 def with_pair_totals(pairs: DataFrame, counts: DataFrame) -> DataFrame:
     """Attach ``review_counts`` to both ends of each pair, as ``reviews1`` and ``reviews2``."""
     with_first = lookup(pairs, counts.toDF("appid1", "reviews1"), "appid1")
-    return lookup(with_first, counts.toDF("appid2", "reviews2"), "appid2").select(*pairs.columns, "reviews1", "reviews2")
+    with_both = lookup(with_first, counts.toDF("appid2", "reviews2"), "appid2")
+    return with_both.select(*pairs.columns, "reviews1", "reviews2")
 
 
 def shared_reviewers(reviews: DataFrame, exclude_users: Collection[int] = ()) -> DataFrame:

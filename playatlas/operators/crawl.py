@@ -10,6 +10,7 @@ from playatlas.operators.joins import lookup
 from playatlas.operators.ranking import with_position
 from playatlas.sources import schemas
 from playatlas.sources.landed import FAILED_FILE_NAME, REVIEW_FILE_NAME, appid_in_name
+from playatlas.sources.scratch import materialize
 
 # The store answers for this many apps in one request.
 APPS_PER_REQUEST = 100
@@ -34,17 +35,17 @@ def request_batches(app_list: DataFrame, batch_size: int = APPS_PER_REQUEST) ->
     return batches.withColumn("file_name", F.concat(ends, F.lit(".json")))
 
 
-def review_file_name(appid: Column, is_complete: Column) -> Column:
-    """The name of an app's review file, or of its failed file."""
-    return F.concat(appid.cast("string"), F.when(is_complete, ".json").otherwise("-failed.json"))
+def review_file_name(is_finished: Column) -> Column:
+    """The name of the review file of a row's ``appid``, or of its failed file."""
+    return F.concat(F.col("appid").cast("string"), F.when(is_finished, ".json").otherwise("-failed.json"))
 
 
 def audit_review_files(files: DataFrame) -> DataFrame:
     """Each file's ``status`` (ok, corrupt, failed or ignored), its ``n_reviews`` and its ``resume_cursor``."""
-    name, body, cursor = F.col("file_name"), F.col("body"), F.col("resume_cursor")
+    name, body = F.col("file_name"), F.col("body")
     is_finished, is_failed = name.rlike(REVIEW_FILE_NAME), name.rlike(FAILED_FILE_NAME)
-    after_separator = F.when(is_failed & body.contains(CURSOR_SEPARATOR), F.substring_index(body, CURSOR_SEPARATOR, -1))
-    before_separator = F.left(body, F.length(body) - F.length(cursor) - len(CURSOR_SEPARATOR))
+    after_separator = F.substring_index(body, CURSOR_SEPARATOR, -1)
+    before_separator = F.left(body, F.length(body) - F.length("resume_cursor") - len(CURSOR_SEPARATOR))
     status = (
         F.when(is_failed, "failed")
         .when(~is_finished, "ignored")
@@ -53,7 +54,7 @@ def audit_review_files(files: DataFrame) -> DataFrame:
     )
     appid = F.coalesce(appid_in_name(REVIEW_FILE_NAME), appid_in_name(FAILED_FILE_NAME))
     return (
-        files.withColumn("resume_cursor", after_separator)
+        files.withColumn("resume_cursor", F.when(is_failed & body.contains(CURSOR_SEPARATOR), after_separator))
         .withColumn("n_reviews", json_array_size(F.when(is_finished, body).otherwise(before_separator)))
         .select("file_name", appid.alias("appid"), status.alias("status"), "n_reviews", "resume_cursor")
     )
@@ -66,14 +67,10 @@ def pending_apps(app_list: DataFrame, audit: DataFrame, appids: Collection[int]
     """
     if appids:
         app_list = audit.sparkSession.createDataFrame([(appid,) for appid in appids], "appid bigint")
-    status = F.col("status")
     # The crawler looks for exactly the name it would write, so 007.json doesn't stand for app 7.
-    own_files = audit.where(
-        F.col("file_name") == review_file_name(F.col("appid"), ~F.col("file_name").rlike(FAILED_FILE_NAME))
-    )
-    found = own_files.groupBy("appid").agg(
-        *(F.bool_or(status == value).alias(value) for value in ("ok", "corrupt", "failed"))
-    )
+    is_own_file = F.col("file_name") == review_file_name(F.col("file_name").rlike(REVIEW_FILE_NAME))
+    statuses = (F.bool_or(F.col("status") == status).alias(status) for status in ("ok", "corrupt", "failed"))
+    found = audit.where(is_own_file).groupBy("appid").agg(*statuses)
     listed = app_list.select("appid").where(F.col("appid").isNotNull()).distinct()
     return (
         listed.join(found, "appid", "left")
@@ -97,12 +94,11 @@ def with_page_headers(pages: DataFrame) -> DataFrame:
 
     A page is readable if it is a JSON object with a cursor. For other pages all four are null.
     """
-    payload, header = F.col("payload"), F.col("header")
-    valid = fits_shape(F.col("parsed"), payload) | is_json(payload)
-    document = F.col("parsed.document")
+    payload, parsed, header = F.col("payload"), F.col("parsed"), F.col("header")
+    is_readable = parsed["document"]["cursor"].isNotNull() & (fits_shape(parsed, payload) | is_json(payload))
     return (
         pages.withColumn("parsed", parse_document(payload, schemas.RAW_PAGE_HEADER))
-        .withColumn("header", F.when(document["cursor"].isNotNull() & valid, document))
+        .withColumn("header", F.when(is_readable, parsed["document"]))
         .select(
             *pages.columns,
             header["cursor"].alias("cursor"),
@@ -113,18 +109,32 @@ def with_page_headers(pages: DataFrame) -> DataFrame:
     )
 
 
+def _last_readable_page() -> Column:
+    """Aggregate: the header of an app's highest readable page, which says whether its crawl has finished."""
+    return F.max(F.when(F.col("cursor").isNotNull(), F.struct("page_no", "cursor", "is_last"))).alias("last_page")
+
+
+def pages_of_finished_crawls(pages: DataFrame) -> DataFrame:
+    """The readable pages of the crawls that have ended, each once, with the ``file_name`` they would go into."""
+    pages = materialize(with_page_headers(distinct_pages(pages)))
+    finished = pages.groupBy("appid").agg(_last_readable_page()).where("last_page.is_last").select("appid")
+    readable = lookup(pages.where(F.col("cursor").isNotNull()), finished, "appid", "left_semi")
+    return readable.select("appid", review_file_name(F.lit(True)).alias("file_name"), "page_no", "payload")
+
+
 def _page_contents() -> Column:
-    """A readable page's number, the ids of its reviews, and the text of its array without the brackets."""
-    payload = F.col("payload")
+    """A page's number, the ids of its reviews and the text of its array without the brackets; null if it has none."""
+
+    def reviews_as(shape: str) -> Column:
+        return parse_object(F.col("payload"), f"reviews {shape}")["reviews"]
+
     # A variant keeps every digit of a number but refuses an object that repeats a key; plain text is the reverse.
-    array_text = F.coalesce(
-        F.to_json(parse_object(payload, "reviews variant")["reviews"]), parse_object(payload, "reviews string")["reviews"]
-    )
+    array_text = F.coalesce(F.to_json(reviews_as("variant")), reviews_as("string"))
     ids = F.transform(
-        parse_object(payload, "reviews array<string>")["reviews"],
+        reviews_as("array<string>"),
         lambda review: parse_object(review, "recommendationid string")["recommendationid"].try_cast("bigint"),
     )
-    text = F.regexp_replace(array_text, r"\A\[|\]\z", "")
+    text = F.regexp_extract(array_text, r"(?s)\A\[(.*)\]\z", 1)
     return F.when(F.col("n_reviews") > 0, F.struct("page_no", ids.alias("ids"), text.alias("text")))
 
 
@@ -141,13 +151,13 @@ def review_file_pieces(pages: DataFrame, pages_per_piece: int = PAGES_PER_PIECE)
         F.count("cursor").alias("n_pages"), F.sort_array(F.collect_list(_page_contents())).alias("contents")
     )
     outlines = pages.groupBy("appid").agg(
-        F.max(F.when(F.col("cursor").isNotNull(), F.struct("page_no", "cursor", "is_last"))).alias("last_page"),
+        _last_readable_page(),
         F.min(piece_no).alias("first_piece"),
         F.min(F.when(F.col("n_reviews") > 0, piece_no)).alias("first_filled_piece"),
         F.max(piece_no).alias("last_piece"),
     )
-    is_complete = F.col("last_page.is_last").eqNullSafe(True)
-    resume_cursor = F.when(~is_complete, F.coalesce("last_page.cursor", F.lit(FIRST_CURSOR)))
+    is_finished = F.col("last_page.is_last").eqNullSafe(True)
+    resume_cursor = F.when(~is_finished, F.coalesce("last_page.cursor", F.lit(FIRST_CURSOR)))
     body = F.concat_ws(
         "",
         F.when(piece_no == F.col("first_piece"), "["),
@@ -157,7 +167,7 @@ def review_file_pieces(pages: DataFrame, pages_per_piece: int = PAGES_PER_PIECE)
     )
     return lookup(pieces, outlines, "appid").select(
         "appid",
-        review_file_name(F.col("appid"), is_complete).alias("file_name"),
+        review_file_name(is_finished).alias("file_name"),
         "piece_no",
         body.alias("body"),
         "n_pages",

@@ -22,7 +22,9 @@ def value_bounds(rows: DataFrame, column: Column | str) -> DataFrame:
     return rows.agg(F.min(column).alias("lo"), F.max(column).alias("hi"))
 
 
-def review_histogram(apps: DataFrame, max_value: int = HISTOGRAM_MAX, bin_width: int = HISTOGRAM_BIN_WIDTH) -> DataFrame:
+def review_histogram(
+    apps: DataFrame, max_value: int = HISTOGRAM_MAX, bin_width: int = HISTOGRAM_BIN_WIDTH
+) -> DataFrame:
     """Apps per bin of store reviews. Bins run from 0 until they cover ``max_value``; the last includes its end."""
     if max_value <= 0 or bin_width <= 0:
         raise ValueError("the maximum and the bin width must be positive")

@@ -40,9 +40,9 @@ def upsert_tags(target: DataFrame, batch: DataFrame) -> DataFrame:
     return upsert(target, batch, "tagid")
 
 
-def unseen_reviews(target: DataFrame, batch: DataFrame) -> DataFrame:
+def unseen_reviews(target: DataFrame, batch: DataFrame, order: Order = LOAD_ORDER) -> DataFrame:
     """The reviews to append to the review table. The first write wins, so edits are never applied."""
-    return first_unseen(target, batch, "recommendationid", LOAD_ORDER).select(target.columns)
+    return first_unseen(target, batch, "recommendationid", order).select(target.columns)
 
 
 def insert_new_reviews(target: DataFrame, batch: DataFrame) -> DataFrame:

@@ -27,9 +27,9 @@ def accepted(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("reason").isNull()).drop("reason", "raw")
 
 
-def rejected(rows: DataFrame) -> DataFrame:
-    """The refused documents and records."""
-    return rows.where(F.col("reason").isNotNull())
+def rejected(rows: DataFrame, *document: str) -> DataFrame:
+    """The refusals: the given columns that name the document, then ``position``, ``reason`` and ``raw`` text."""
+    return rows.where(F.col("reason").isNotNull()).select(*document, "position", "reason", "raw")
 
 
 def elements(rows: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Equal values are counted before any shuffle. The distinct values then fall into narrow logarithmic buckets:
 a group's buckets are few and are summed up in one place, while the values are ordered bucket by bucket.
-Keys and values must not be null.
+Rows with a null key or value are left out.
 """
 
 from collections.abc import Sequence
@@ -23,7 +23,10 @@ def _running_sum(column: str, keys: Sequence[str], order: str) -> Column:
 def _count_values(rows: DataFrame, keys: Sequence[str], value: str, weight: Column) -> DataFrame:
     number = F.col(value).cast("double")
     bucket = F.floor(F.signum(number) * F.log2(F.abs(number) + 1) * BUCKETS_PER_DOUBLING)
-    return rows.groupBy(*keys, value).agg(F.sum(weight).alias("n_equal")).withColumn("bucket", bucket)
+    # With nulls ruled out here, the later join adds no filter to either side, and both share one scan and shuffle.
+    for column in (*keys, value):
+        rows = rows.where(F.col(column).isNotNull())
+    return rows.groupBy(*keys, value).agg(F.sum(weight).alias("n_equal")).withColumn("bucket", F.zeroifnull(bucket))
 
 
 def _count_buckets(values: DataFrame, keys: Sequence[str]) -> DataFrame:

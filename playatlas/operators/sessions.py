@@ -6,8 +6,11 @@ from pyspark.sql import functions as F
 from playatlas.functions.votes import down_votes
 from playatlas.operators.audience import identified_reviews
 
+# A longer pause between two reviews starts a new session.
+SESSION_GAP_MINUTES = 30
 
-def session_fragments(reviews: DataFrame, gap_minutes: int) -> DataFrame:
+
+def session_fragments(reviews: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
     """Each reviewer's reviews summed per slot of ``gap_minutes``, within which no session can end.
 
     However many reviews one account has, what remains of them is bounded by the calendar.
@@ -25,7 +28,7 @@ def session_fragments(reviews: DataFrame, gap_minutes: int) -> DataFrame:
     )
 
 
-def merge_sessions(fragments: DataFrame, gap_minutes: int) -> DataFrame:
+def merge_sessions(fragments: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
     """Join a reviewer's fragments, or earlier sessions, that overlap or lie at most ``gap_minutes`` apart."""
     in_order = Window.partitionBy("steamid").orderBy("session_start")
     active_until = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))

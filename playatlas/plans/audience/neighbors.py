@@ -52,7 +52,8 @@ def recommend_from_neighbors(spark: SparkSession, data_dir: str, k: int = 10) ->
         .agg(F.sum("strength").alias("score"))
         .join(history, ["steamid", "appid"], "left_anti")
     )
-    return top_per_group(candidates, ["steamid"], [F.desc("score"), "appid"], k).select("steamid", "rank", "appid", "score")
+    best = top_per_group(candidates, ["steamid"], [F.desc("score"), "appid"], k)
+    return best.select("steamid", "rank", "appid", "score")
 
 
 def frequent_app_triples(spark: SparkSession, data_dir: str, min_support: int = 5) -> DataFrame:
@@ -66,7 +67,8 @@ def frequent_app_triples(spark: SparkSession, data_dir: str, min_support: int =
 
 def publisher_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the publishers that compete for the same reviewers, scored by the Jaccard similarity of their audiences."""
-    published = read_table(spark, data_dir, "apps").select("appid", F.explode(company_names("publishers")).alias("item"))
+    apps = read_table(spark, data_dir, "apps")
+    published = apps.select("appid", F.explode(company_names("publishers")).alias("item"))
     reviews = identified_reviews(read_table(spark, data_dir, "reviews"))
     members = materialize(reviews.join(published, "appid").select(F.col("steamid").alias("group"), "item").distinct())
     overlaps = all_overlaps(members, members.groupBy("item").agg(F.count("*").alias("size")))
@@ -76,7 +78,8 @@ def publisher_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def link_tag_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold each link's audience similarity against its tag similarity, to find shared fans across genres."""
-    vectors = unit_tag_vectors(read_table(spark, data_dir, "apps")).select("appid", F.map_from_arrays("tags", "weights"))
+    apps = read_table(spark, data_dir, "apps")
+    vectors = unit_tag_vectors(apps).select("appid", F.map_from_arrays("tags", "weights"))
     first, second = F.col("vector1"), F.col("vector2")
     common = F.array_intersect(F.map_keys(first), F.map_keys(second))
     return (

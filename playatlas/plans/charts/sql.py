@@ -27,7 +27,9 @@ FROM segments
 REVENUE_DECILES = f"""
 WITH {_SEGMENTS}
 SELECT segment, pct, pct * (n - 1) / 100 AS position, revenue_estimate
-FROM (SELECT segment, count(*) AS n, {_PCT} AS pct, unnest({_DECILES}) AS revenue_estimate FROM segments GROUP BY segment)
+FROM (
+    SELECT segment, count(*) AS n, {_PCT} AS pct, unnest({_DECILES}) AS revenue_estimate FROM segments GROUP BY segment
+)
 """
 
 REVENUE_DECILES_BY_FILTER = f"""

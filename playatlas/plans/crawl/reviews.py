@@ -48,9 +48,10 @@ def assemble_review_files(
     unreadable = pages.where(F.col("cursor").isNull()).select(
         "appid", "page_no", F.lit("bad_page").alias("reason"), F.col("payload").alias("raw")
     )
+    files = Table(spark, out_dir, "assembled_review_files")
     pieces, _ = side_by_side(
         spark,
-        lambda: Table(spark, out_dir, "assembled_review_files").replace(crawl.review_file_pieces(pages, pages_per_piece)),
+        lambda: files.replace(crawl.review_file_pieces(pages, pages_per_piece)),
         lambda: quarantine(unreadable, out_dir, "review_pages"),
     )
     in_order = F.sort_array(F.collect_list(F.struct("piece_no", "recommendationids")))
@@ -73,7 +74,8 @@ def resume_review_crawl(spark: SparkSession, data_dir: str, appids: Collection[i
     Non-empty ``appids`` take the place of the app list.
     """
     pending = crawl.pending_apps(read_table(spark, data_dir, "app_list"), audit_review_files(spark, data_dir), appids)
-    expected = read_table(spark, data_dir, "apps").select("appid", F.col("reviews.total_reviews").alias("expected_reviews"))
+    apps = read_table(spark, data_dir, "apps")
+    expected = apps.select("appid", F.col("reviews.total_reviews").alias("expected_reviews"))
     return pending.join(expected, "appid", "left")
 
 

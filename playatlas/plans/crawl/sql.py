@@ -33,7 +33,9 @@ wanted AS (SELECT appid, min(line_no) AS line_no FROM app_list ANTI JOIN landed_
 
 APP_LIST_CHANGES = f"""
 WITH stored AS (SELECT appid, max(last_modified) AS old_modified FROM app_list WHERE appid IS NOT NULL GROUP BY ALL),
-fresh AS (SELECT appid, max(last_modified) AS new_modified FROM ({EXPORT_APP_LIST}) WHERE appid IS NOT NULL GROUP BY ALL)
+fresh AS (
+    SELECT appid, max(last_modified) AS new_modified FROM ({EXPORT_APP_LIST}) WHERE appid IS NOT NULL GROUP BY ALL
+)
 SELECT appid,
     CASE WHEN stored.appid IS NULL THEN 'added' WHEN fresh.appid IS NULL THEN 'removed' ELSE 'modified' END AS status,
     old_modified, new_modified
@@ -77,7 +79,8 @@ WITH named AS (
         CASE WHEN json_type(document) = 'ARRAY' THEN json_array_length(document)::BIGINT END AS n_reviews
     FROM review_files
 )
-SELECT file_name, CASE WHEN finished OR failed THEN try_cast(regexp_extract(file_name, '[0-9]+') AS BIGINT) END AS appid,
+SELECT file_name,
+    CASE WHEN finished OR failed THEN try_cast(regexp_extract(file_name, '[0-9]+') AS BIGINT) END AS appid,
     CASE WHEN failed THEN 'failed' WHEN NOT finished THEN 'ignored' WHEN n_reviews IS NULL THEN 'corrupt' ELSE 'ok' END
         AS status,
     n_reviews, halves['tail'] AS resume_cursor

@@ -87,7 +87,8 @@ def approx_playtime_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(minutes >= 0)
         .groupBy("appid")
         .agg(F.count("*").alias("n_values"), quantiles.alias("quantiles"))
-        .select("appid", "n_values", *(F.col("quantiles")[index].alias(f"p{pct}") for index, pct in enumerate(percents)))
+        .withColumns({f"p{pct}": F.col("quantiles")[index] for index, pct in enumerate(percents)})
+        .drop("quantiles")
     )
 
 

@@ -30,7 +30,9 @@ def map_components(spark: SparkSession, data_dir: str, threshold: float = LINK_T
     islands = connected_components(_graph(spark, data_dir, threshold).links).withColumnRenamed("node", "appid")
     reviewed = read_table(spark, data_dir, "reviews").select("appid").distinct()
     return reviewed.join(islands, "appid", "left").select(
-        "appid", F.coalesce("component", "appid").alias("component"), F.coalesce("size", F.lit(1)).alias("component_size")
+        "appid",
+        F.coalesce("component", "appid").alias("component"),
+        F.coalesce("size", F.lit(1)).alias("component_size"),
     )
 
 
@@ -89,4 +91,5 @@ def map_layout(spark: SparkSession, data_dir: str, threshold: float = LINK_THRES
     nodes = read_table(spark, data_dir, "apps").select("appid", "name", node_size(F.col("reviews.total_reviews")))
     nodes = nodes.toDF("node", "label", "size")
     placed = grid_layout(_graph(spark, data_dir, threshold), nodes, passes=passes)
-    return placed.join(nodes, "node", "left").select(F.col("node").alias("appid"), "x", "y", "component", "label", "size")
+    labeled = placed.join(nodes, "node", "left").withColumnRenamed("node", "appid")
+    return labeled.select("appid", "x", "y", "component", "label", "size")

@@ -29,7 +29,8 @@ def register_all(spark: SparkSession, data_dir: str) -> None:
 
 def publish_apps_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer the catalog with its revenue estimate and readable tag names as the view ``apps_view``."""
-    return publish_view(apps_view(read_table(spark, data_dir, "apps"), read_table(spark, data_dir, "store_tags")), APPS_VIEW)
+    apps, tags = read_table(spark, data_dir, "apps"), read_table(spark, data_dir, "store_tags")
+    return publish_view(apps_view(apps, tags), APPS_VIEW)
 
 
 def query_map_views(spark: SparkSession, data_dir: str, statement: str = NODE_OVERVIEW) -> DataFrame:

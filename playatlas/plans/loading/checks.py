@@ -74,7 +74,8 @@ def missed_review_edits(spark: SparkSession, data_dir: str) -> DataFrame:
             F.unhex(F.sha2("review", 256)).alias(f"{side}_text"),
         ]
 
-    landed = accepted(landed_rows(spark, data_dir, "review_files")).select("recommendationid", *LOAD_ORDER, *version("new"))
+    loadable = accepted(landed_rows(spark, data_dir, "review_files"))
+    landed = loadable.select("recommendationid", *LOAD_ORDER, *version("new"))
     latest = first_per_key(landed, "recommendationid", [F.desc_nulls_last("new_updated"), *LOAD_ORDER])
     return (
         read_table(spark, data_dir, "reviews")

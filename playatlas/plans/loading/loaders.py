@@ -1,22 +1,25 @@
-"""The three loads.
+"""The loads of tags, apps and reviews.
 
-Each parses its files once, quarantines what it must refuse, and changes its table in a single commit. So a
+Each parses its input once, quarantines what it must refuse, and changes its table in a single commit. So a
 file is applied wholly or not at all, and a load that stopped, or finished, can safely run again. A table
 that ``out_dir`` doesn't hold yet starts from the one in ``data_dir``.
 """
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playatlas.concurrency import side_by_side
-from playatlas.operators.keyed import unseen_reviews, upsert_apps, upsert_tags
+from playatlas.operators.crawl import pages_of_finished_crawls
+from playatlas.operators.keyed import LOAD_ORDER, unseen_reviews, upsert_apps, upsert_tags
 from playatlas.operators.normalize import accepted, normalize_apps, normalize_reviews, normalize_tags, rejected
-from playatlas.sources.datasets import continue_table, read_documents
-from playatlas.sources.landed import read_review_files, read_store_items, read_tags
-from playatlas.sources.quarantine import quarantine
-from playatlas.sources.scratch import output_folder, snapshot
+from playatlas.operators.ranking import Order
+from playatlas.sources.datasets import continue_table, read_documents, read_table
+from playatlas.sources.landed import read_review_files, read_store_items, read_tags, union_review_pages
+from playatlas.sources.quarantine import quarantine, quarantine_table
+from playatlas.sources.scratch import materialize, output_folder, temporary_scratch
 from playatlas.sources.tables import Table
 
 PARSERS = {
@@ -32,46 +35,43 @@ def landed_rows(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
     return normalize(read(read_documents(spark, data_dir, source)))
 
 
-def _rejects(rows: DataFrame) -> DataFrame:
-    return rejected(rows).select("file_name", "position", "reason", "raw")
-
-
 def _load(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None,
+    rows: DataFrame,
+    out_dir: str,
     source: str,
-    table_name: str,
-    apply: Callable[[Table, DataFrame], object],
-) -> DataFrame:
-    out_dir = output_folder(spark, out_dir)
-    table = continue_table(spark, data_dir, out_dir, table_name)
-    landed = snapshot(landed_rows(spark, data_dir, source))
-    side_by_side(
-        spark,
-        lambda: quarantine(_rejects(landed.rows), out_dir, source),
-        lambda: apply(table, accepted(landed.rows)),
-    )
-    landed.folder.discard()
-    return table.read()
+    apply: Callable[[DataFrame], object],
+    document: tuple[str, ...] = ("file_name",),
+) -> None:
+    """Apply the accepted rows, and quarantine the others under the columns that name their document."""
+    with temporary_scratch():
+        parsed = materialize(rows)
+        side_by_side(
+            rows.sparkSession,
+            lambda: quarantine(rejected(parsed, *document), out_dir, source),
+            lambda: apply(accepted(parsed)),
+        )
 
 
-def load_tags(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Upsert the downloaded tag lists into the table ``store_tags``, and return it. The last name wins."""
+def _append_unseen(table: Table, batch: DataFrame, order: Order = LOAD_ORDER) -> None:
+    table.append(unseen_reviews(table.read(), batch, order).sortWithinPartitions("appid"))
 
-    def apply(table: Table, batch: DataFrame) -> None:
-        table.replace(upsert_tags(table.read(), batch))
 
-    return _load(spark, data_dir, out_dir, "tag_list_files", "store_tags", apply)
+def load_tags(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Upsert the downloaded tag lists into the table ``store_tags``, and return it. The last name wins."""
+    out_dir = output_folder(spark, out_dir)
+    table = continue_table(spark, data_dir, out_dir, "store_tags")
+    rows = landed_rows(spark, data_dir, "tag_list_files")
+    _load(rows, out_dir, "tag_list_files", lambda batch: table.replace(upsert_tags(table.read(), batch)))
+    return table.read()
 
 
 def load_apps(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert the landed store items into the table ``apps``, and return it. The last version wins whole."""
-
-    def apply(table: Table, batch: DataFrame) -> None:
-        table.replace(upsert_apps(table.read(), batch))
-
-    return _load(spark, data_dir, out_dir, "store_item_files", "apps", apply)
+    out_dir = output_folder(spark, out_dir)
+    table = continue_table(spark, data_dir, out_dir, "apps")
+    rows = landed_rows(spark, data_dir, "store_item_files")
+    _load(rows, out_dir, "store_item_files", lambda batch: table.replace(upsert_apps(table.read(), batch)))
+    return table.read()
 
 
 def load_reviews(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -79,20 +79,36 @@ def load_reviews(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
     Of the stored reviews only the ids are read, and none is rewritten.
     """
+    out_dir = output_folder(spark, out_dir)
+    table = continue_table(spark, data_dir, out_dir, "reviews")
+    rows = landed_rows(spark, data_dir, "review_files")
+    _load(rows, out_dir, "review_files", lambda batch: _append_unseen(table, batch))
+    return table.read()
+
 
-    def apply(table: Table, batch: DataFrame) -> None:
-        table.append(unseen_reviews(table.read(), batch).sortWithinPartitions("appid"))
+def load_review_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Append the new reviews of finished crawls straight from their pages to the table ``reviews``, and return it.
 
-    return _load(spark, data_dir, out_dir, "review_files", "reviews", apply)
+    The outcome is that of assembling the review files and loading them, but no app's reviews ever have to
+    fit one file or one task.
+    """
+    out_dir = output_folder(spark, out_dir)
+    table = continue_table(spark, data_dir, out_dir, "reviews")
+    pages = pages_of_finished_crawls(read_table(spark, data_dir, "review_pages"))
+    page = ("file_name", "page_no")
+    rows = normalize_reviews(union_review_pages(pages))
+    _load(rows, out_dir, "review_page_elements", lambda batch: _append_unseen(table, batch, [*page, "position"]), page)
+    return table.read()
 
 
 def load_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """List every file and record that the loads would refuse, without loading anything.
+    """List every file and record that the three file loads would refuse, without loading anything.
 
-    The table ``load_rejects`` holds the same rows with their raw text.
+    The table ``quarantine/all_files`` holds the same rows with their raw text.
     """
-    tags, items, reviews = (
-        _rejects(landed_rows(spark, data_dir, source)).select(F.lit(source).alias("source"), "*") for source in PARSERS
+    per_source = (
+        rejected(landed_rows(spark, data_dir, source).withColumn("source", F.lit(source)), "source", "file_name")
+        for source in PARSERS
     )
-    table = Table(spark, output_folder(spark, out_dir), "load_rejects")
-    return table.replace(tags.unionByName(items).unionByName(reviews)).drop("raw")
+    table = quarantine_table(spark, output_folder(spark, out_dir), "all_files")
+    return table.replace(reduce(DataFrame.unionByName, per_source)).drop("raw")

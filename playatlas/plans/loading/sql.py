@@ -7,6 +7,9 @@ from playatlas.plans.shared_sql import (
     LANDED_REVIEWS,
     LANDED_TAGS,
     LOADED_REVIEWS,
+    PAGES,
+    REVIEW_FIELDS,
+    json_elements,
     pairs_of,
 )
 
@@ -26,6 +29,21 @@ SELECT * EXCLUDE (file_name, position) FROM landed_apps
 
 LOAD_REVIEWS = f"WITH {LOADED_REVIEWS} FROM loaded_reviews"
 
+LOAD_REVIEW_PAGES = f"""
+WITH {PAGES},
+finished AS (
+    SELECT appid, appid || '.json' AS file_name, page_no, payload FROM pages WHERE next_cursor IS NOT NULL
+    QUALIFY arg_max(next_cursor = sent_cursor, page_no) OVER (PARTITION BY appid)
+),
+crawled AS (
+    SELECT file_name, page_no, position, appid, {REVIEW_FIELDS} FROM {json_elements("finished", "payload", "$.reviews")}
+)
+SELECT * EXCLUDE (file_name, page_no, position)
+FROM (FROM reviews UNION ALL BY NAME FROM crawled)
+WHERE recommendationid IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY recommendationid ORDER BY file_name NULLS FIRST, page_no, position) = 1
+"""
+
 LOAD_REJECTS = f"""
 WITH {LANDED_TAGS}, {LANDED_APPS}, {LANDED_REVIEWS},
 records AS (
@@ -111,7 +129,8 @@ FROM (SELECT author.steamid, row_number() OVER (PARTITION BY author.steamid, app
 UNION ALL
 SELECT 'updated_before_created', count(*) FILTER (timestamp_updated < timestamp_created), count(*) FROM reviews
 UNION ALL
-SELECT 'unknown_tag', count(*) FILTER (appid IN (SELECT appid FROM app_tags ANTI JOIN store_tags USING (tagid))), count(*)
+SELECT 'unknown_tag', count(*) FILTER (appid IN (SELECT appid FROM app_tags ANTI JOIN store_tags USING (tagid))),
+    count(*)
 FROM apps
 UNION ALL
 SELECT 'repeated_tag', count(*) FILTER (list_count(ids) > list_unique(ids)), count(*)

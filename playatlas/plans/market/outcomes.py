@@ -61,7 +61,7 @@ def price_band_outcomes(spark: SparkSession, data_dir: str, as_of: date = DEFAUL
     outcomes = (
         released_apps(read_table(spark, data_dir, "apps"), as_of)
         .where((F.col("price") >= 0) & count.isNotNull())
-        .select("year", _price_band(F.col("price")).alias("band"), count.alias("reviews"), app_revenue().alias("revenue"))
+        .withColumns({"band": _price_band(F.col("price")), "reviews": count, "revenue": app_revenue()})
         .unpivot(["year", "band"], ["reviews", "revenue"], "outcome", "value")
     )
     medians = exact_quantiles(outcomes, ["year", "band", "outcome"], "value", [50])
@@ -91,7 +91,9 @@ def release_competition(spark: SparkSession, data_dir: str, days_apart: int = 7)
     field = ["main_tagid", "day"]
     nearby_days = F.sequence(F.date_sub("day", days_apart), F.date_add("day", days_apart))
     entrants = (
-        apps.groupBy(*field, "size").count().withColumn("day", F.explode(nearby_days))
+        apps.groupBy(*field, "size")
+        .count()
+        .withColumn("day", F.explode(nearby_days))
         .join(apps.select(field).distinct(), field, "left_semi")
     )
     ranks = value_ranks(entrants, field, "size", F.col("count"))

@@ -29,9 +29,10 @@ def tag_market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     apps = read_table(spark, data_dir, "apps")
     count, percent = F.col("reviews.total_reviews").cast("bigint"), F.col("reviews.percent_positive")
     rated = F.when(percent.isNotNull() & (count > 0), count)
+    points = rated * percent.cast("double")
     revenue = F.when(F.col("price") > 0, app_revenue())
     totals = (
-        per_tag(apps, revenue.alias("revenue"), rated.alias("n_rated"), (rated * percent.cast("double")).alias("points"))
+        per_tag(apps, revenue.alias("revenue"), rated.alias("n_rated"), points.alias("points"))
         .groupBy("tagid")
         .agg(
             F.count("*").alias("n_apps"),
@@ -40,7 +41,8 @@ def tag_market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
             (F.sum("points") / F.sum("n_rated")).alias("percent_positive"),
         )
     )
-    medians = exact_median(per_tag(earning_apps(apps), "revenue_estimate"), ["tagid"], "revenue_estimate", "median_revenue")
+    revenues = per_tag(earning_apps(apps), "revenue_estimate")
+    medians = exact_median(revenues, ["tagid"], "revenue_estimate", "median_revenue")
     return (
         totals.join(medians, "tagid", "left")
         .join(read_table(spark, data_dir, "store_tags"), "tagid", "left")

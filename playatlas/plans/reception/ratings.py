@@ -45,7 +45,7 @@ def _playtime_band(minutes: Column) -> Column:
 def playtime_vs_vote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how each app's rating depends on how long its reviewers had played when they wrote."""
     minutes = F.col("author.playtime_at_review")
-    votes = _votes(spark, data_dir).select("appid", _playtime_band(minutes).alias("band"), minutes.alias("minutes"), "voted_up")
+    votes = _votes(spark, data_dir).withColumns({"band": _playtime_band(minutes), "minutes": minutes})
     medians = exact_median(votes.where(F.col("minutes") >= 0), ["appid", "band"], "minutes", "median_minutes")
     of_app = Window.partitionBy("appid")
     shares = (

@@ -8,8 +8,9 @@ from playatlas.functions.tags import distinct_tags
 from playatlas.functions.votes import vote_counts
 from playatlas.operators.audience import identified_reviews
 from playatlas.operators.joins import lookup
-from playatlas.operators.ranking import first_per_key, successions
+from playatlas.operators.ranking import successions
 from playatlas.sources.datasets import read_table
+from playatlas.sources.scratch import materialize
 
 
 def _dated_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,12 +19,13 @@ def _dated_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reviewer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile each reviewer: activity, leniency, the list value of the reviewed apps and the commonest tag."""
-    catalog = read_table(spark, data_dir, "apps").select("appid", "price", distinct_tags(F.col("tagids")).alias("tags"))
-    per_app = (
+    apps = read_table(spark, data_dir, "apps")
+    created = F.col("timestamp_created")
+    per_app = materialize(
         identified_reviews(read_table(spark, data_dir, "reviews"))
         .groupBy("steamid", "appid")
-        .agg(*vote_counts(), F.min("timestamp_created").alias("first"), F.max("timestamp_created").alias("last"))
-        .join(catalog, "appid", "left")
+        .agg(*vote_counts(), F.min(created).alias("first"), F.max(created).alias("last"))
+        .join(apps.select("appid", "price", distinct_tags(F.col("tagids")).alias("tags")), "appid", "left")
     )
     activity = per_app.groupBy("steamid").agg(
         F.sum("n_reviews").alias("n_reviews"),
@@ -33,14 +35,16 @@ def reviewer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("last").alias("last_review"),
         F.sum("price").alias("list_value"),
     )
-    tag_counts = per_app.select("steamid", F.explode("tags").alias("favorite_tagid")).groupBy("steamid", "favorite_tagid")
-    favorites = first_per_key(tag_counts.count(), "steamid", [F.desc("count"), "favorite_tagid"])
-    return activity.join(favorites.drop("count"), "steamid", "left")
+    # Partial modes keep one counter per distinct tag, however many apps a reviewer has. Ties go to the smallest id.
+    favorite = F.mode("tagid", deterministic=True).alias("favorite_tagid")
+    favorites = per_app.select("steamid", F.explode("tags").alias("tagid")).groupBy("steamid").agg(favorite)
+    return activity.join(favorites, "steamid", "left")
 
 
 def reviewer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how many of the people who first reviewed in a year are still reviewing in each later year."""
-    years = _dated_reviews(spark, data_dir).groupBy("steamid").agg(F.collect_set(F.year("timestamp_created")).alias("years"))
+    active_years = F.collect_set(F.year("timestamp_created")).alias("years")
+    years = _dated_reviews(spark, data_dir).groupBy("steamid").agg(active_years)
     return (
         years.select(F.array_min("years").alias("cohort_year"), F.explode("years").alias("year"))
         .groupBy("cohort_year", (F.col("year") - F.col("cohort_year")).alias("years_since"))

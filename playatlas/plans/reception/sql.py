@@ -119,7 +119,8 @@ GROUP BY cohort_year, year, cohort_size
 NEXT_REVIEWED_APP = f"""
 WITH {IDENTIFIED},
 moves AS (
-    SELECT appid AS from_appid, lead(appid) OVER (PARTITION BY steamid ORDER BY min(timestamp_created), appid) AS to_appid
+    SELECT appid AS from_appid,
+        lead(appid) OVER (PARTITION BY steamid ORDER BY min(timestamp_created), appid) AS to_appid
     FROM identified WHERE timestamp_created IS NOT NULL GROUP BY steamid, appid
 )
 SELECT from_appid, to_appid, count(*) AS n_reviewers, count(*) / sum(count(*)) OVER (PARTITION BY from_appid) AS share

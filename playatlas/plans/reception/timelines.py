@@ -70,7 +70,8 @@ def launch_review_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Reviews written before the release fall into negative weeks.
     """
-    launches = read_table(spark, data_dir, "apps").select("appid", utc_day("release_date").alias("release_day")).dropna()
+    apps = read_table(spark, data_dir, "apps").where(F.col("release_date").isNotNull())
+    launches = apps.select("appid", utc_day("release_date").alias("release_day"))
     week = F.floor(F.datediff("day", "release_day") / 7).cast("int")
     of_year = Window.partitionBy("release_year")
     share = F.sum("n_reviews").over(of_year.orderBy("week")) / F.sum("n_reviews").over(of_year)

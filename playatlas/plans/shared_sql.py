@@ -58,7 +58,9 @@ def json_elements(documents: str, text: str, path: str) -> str:
     """Each valid document's columns, once per ``position`` and ``record`` of the array at ``path``."""
     return f"""(
         SELECT * EXCLUDE (records), unnest(records) AS record, (generate_subscripts(records, 1) - 1)::INT AS position
-        FROM (SELECT * EXCLUDE ({text}), json_extract(try_cast({text} AS JSON), '{path}[*]') AS records FROM {documents})
+        FROM (
+            SELECT * EXCLUDE ({text}), json_extract(try_cast({text} AS JSON), '{path}[*]') AS records FROM {documents}
+        )
     )"""
 
 

@@ -48,8 +48,14 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return spark
 
 
-def local_session(cores: int | None = None, memory: str = "4g", settings: Mapping[str, str] | None = None) -> SparkSession:
+def local_session(
+    cores: int | None = None, memory: str = "4g", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """A session on this machine alone, by default on all its cores."""
     cores = cores or os.cpu_count()
-    sizing = {"spark.master": f"local[{cores}]", "spark.driver.memory": memory, "spark.sql.shuffle.partitions": str(cores)}
+    sizing = {
+        "spark.master": f"local[{cores}]",
+        "spark.driver.memory": memory,
+        "spark.sql.shuffle.partitions": str(cores),
+    }
     return build_session({**SINGLE_MACHINE, **sizing, **(settings or {})})

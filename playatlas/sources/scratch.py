@@ -2,6 +2,9 @@
 
 import functools
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +14,7 @@ from playatlas.sources.filesystem import OwnFolder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _roots: dict[tuple[str, str], OwnFolder] = {}
+_temporary_folders: ContextVar[list[OwnFolder]] = ContextVar("temporary_folders")
 
 
 @functools.cache
@@ -33,19 +37,29 @@ def _root(spark: SparkSession) -> OwnFolder:
     return _roots.setdefault((spark.sparkContext.applicationId, parent), OwnFolder(spark, parent, "playatlas"))
 
 
-def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
-    """A new folder in this application's scratch space."""
-    return OwnFolder(spark, _root(spark).path, label)
-
-
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     """Where a job writes: ``out_dir``, or a new scratch folder for a trial run without one."""
-    return out_dir or scratch_folder(spark, "output").path
+    return out_dir or OwnFolder(spark, _root(spark).path, "output").path
 
 
 def clear_scratch(spark: SparkSession) -> None:
-    """Remove this application's scratch space. DataFrames that jobs returned earlier become unreadable."""
-    _root(spark).discard()
+    """Remove this application's scratch space. DataFrames that jobs returned earlier may become unreadable."""
+    for (application, _), root in list(_roots.items()):
+        if application == spark.sparkContext.applicationId:
+            root.discard()
+
+
+@contextmanager
+def temporary_scratch() -> Iterator[None]:
+    """On leaving the block, remove the snapshots that this thread took inside it."""
+    folders: list[OwnFolder] = []
+    token = _temporary_folders.set(folders)
+    try:
+        yield
+    finally:
+        _temporary_folders.reset(token)
+        for folder in folders:
+            folder.discard()
 
 
 @dataclass(frozen=True)
@@ -63,11 +77,12 @@ def snapshot(rows: DataFrame) -> Snapshot:
     in place of an estimate, and lets later steps read single columns.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "snapshot")
+    folder = OwnFolder(spark, _root(spark).path, "snapshot")
+    _temporary_folders.get([]).append(folder)
     rows.write.parquet(folder.path)
     return Snapshot(spark.read.schema(rows.schema).parquet(folder.path), folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """A snapshot that stays until the scratch space is cleared."""
+    """The rows of a snapshot that stays until ``temporary_scratch`` ends or the scratch space is cleared."""
     return snapshot(rows).rows

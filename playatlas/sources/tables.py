@@ -7,6 +7,7 @@ A table has one writer at a time.
 
 import json
 import posixpath
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
@@ -53,17 +54,26 @@ class Table:
         self.location = filesystem.qualified(spark, posixpath.join(*location))
         self._format = file_format
 
-    def current(self) -> Version:
-        """The latest version; its number is 0 if there is none."""
-        folder = posixpath.join(self.location, MANIFESTS)
-        manifests = [name for name in filesystem.list_names(self.spark, folder) if name.endswith(".json")]
-        if not manifests:
-            return Version()
-        return Version(**json.loads(filesystem.read_text(self.spark, posixpath.join(folder, manifests[-1]))))
+    def _manifest(self, number: int) -> str:
+        return posixpath.join(self.location, MANIFESTS, f"{number:010d}.json")
+
+    def _lacks(self, number: int) -> bool:
+        return not filesystem.exists(self.spark, self._manifest(number))
 
     def exists(self) -> bool:
         """Whether any version has been committed."""
-        return self.current().number > 0
+        return not self._lacks(1)
+
+    def current(self) -> Version:
+        """The latest version; its number is 0 if there is none.
+
+        Versions are numbered without gaps, so bisection finds it without listing a stream's long history.
+        """
+        beyond = 1
+        while not self._lacks(beyond):
+            beyond *= 2
+        latest = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=self._lacks) - 1
+        return Version(**json.loads(filesystem.read_text(self.spark, self._manifest(latest)))) if latest else Version()
 
     def paths(self, parts: Sequence[str] | None = None) -> list[str]:
         """The folders of ``parts``, by default of the current ones: what to hand to another tool."""
@@ -97,8 +107,7 @@ class Table:
     def commit(self, after: Version, parts: Sequence[str], schema: StructType, **notes: Any) -> None:
         """Make ``parts`` the table's content. Fails if another writer has committed since ``after``."""
         version = Version(after.number + 1, list(parts), schema.jsonValue(), notes)
-        manifest = posixpath.join(self.location, MANIFESTS, f"{version.number:010d}.json")
-        filesystem.create_text(self.spark, manifest, json.dumps(asdict(version)))
+        filesystem.create_text(self.spark, self._manifest(version.number), json.dumps(asdict(version)))
 
     def adopt(self, paths: Sequence[str], schema: StructType) -> None:
         """Start the table from existing files without copying them. They are only ever read."""

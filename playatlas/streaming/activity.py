@@ -1,4 +1,8 @@
-"""Streams over arriving reviews: votes per day, activity per tag, reviewers' sessions and the map's links."""
+"""Streams over arriving reviews: votes per day, activity per tag, reviewers' sessions and the map's links.
+
+Without a watermark, a stateful aggregation would hold the whole result in its state for good. These jobs
+keep no state: they aggregate each batch by itself and leave the merging to their tables.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,24 +20,26 @@ from playatlas.operators.audience import (
 )
 from playatlas.operators.catalog import per_tag
 from playatlas.operators.overlap import gained_overlaps
-from playatlas.operators.sessions import merge_sessions, session_fragments
+from playatlas.operators.sessions import session_fragments
 from playatlas.sources.datasets import read_table, stream_table
 from playatlas.sources.scratch import output_folder
-from playatlas.sources.tables import Table
-from playatlas.streaming.running_table import FILES_PER_BATCH, RunningTable, run_aggregation, run_stream, summing
-
-# A longer pause between two reviews starts a new session.
-SESSION_GAP_MINUTES = 30
+from playatlas.streaming.running_table import FILES_PER_BATCH, run_stream
+from playatlas.streaming.tables import running_table, summing
 
 # The length of a tag-activity window. A new one starts every Monday.
 WINDOW_WEEKS = 4
 
 
 def _author_id() -> Column:
-    """The author cut down to the id. Spark can't prune columns from inside ``foreachBatch``, so streams do it first."""
+    """The author cut down to the id. A stream has to name its columns itself for the scan to skip the others."""
     return F.struct("author.steamid").alias("author")
 
 
+def _dated_votes(reviews: DataFrame) -> DataFrame:
+    dated = reviews.where(F.col("timestamp_created").isNotNull())
+    return dated.select("appid", utc_day("timestamp_created").alias("day"), "voted_up")
+
+
 def stream_daily_votes(
     spark: SparkSession,
     data_dir: str,
@@ -42,13 +48,14 @@ def stream_daily_votes(
     interval: str | None = None,
 ) -> DataFrame:
     """Keep each app's positive and negative reviews per day current in the table ``daily_votes``."""
-    votes = (
-        stream_table(spark, data_dir, "reviews", files_per_batch)
-        .where(F.col("timestamp_created").isNotNull())
-        .groupBy("appid", utc_day("timestamp_created").alias("day"))
-        .agg(F.count("*").alias("n_reviews"), up_votes().alias("n_up"), down_votes().alias("n_down"))
-    )
-    return run_aggregation(votes, ["appid", "day"], Table(spark, output_folder(spark, out_dir), "daily_votes"), interval)
+    sink = running_table(spark, output_folder(spark, out_dir), "daily_votes")
+
+    def take_batch(votes: DataFrame, batch_id: int) -> None:
+        counts = (F.count("*").alias("n_reviews"), up_votes().alias("n_up"), down_votes().alias("n_down"))
+        sink.add(votes.groupBy("appid", "day").agg(*counts), batch_id)
+
+    run_stream(_dated_votes(stream_table(spark, data_dir, "reviews", files_per_batch)), sink, take_batch, interval)
+    return sink.read()
 
 
 def stream_tag_activity(
@@ -62,22 +69,18 @@ def stream_tag_activity(
 
     A batch is summed per app and week before it meets the tags, and per tag and week before it meets the windows.
     """
-    table = Table(spark, output_folder(spark, out_dir), "tag_activity")
-    sink = RunningTable(table, summing(["tagid", "window_start"]))
+    sink = running_table(spark, output_folder(spark, out_dir), "tag_activity")
     app_tags = per_tag(read_table(spark, data_dir, "apps"), "appid")
     window_starts = F.array(*(F.date_sub("week", 7 * weeks) for weeks in range(WINDOW_WEEKS)))
 
-    def take_batch(reviews: DataFrame, batch_id: int) -> None:
-        per_app = reviews.groupBy("appid", "week").agg(F.count("*").alias("n_reviews"), up_votes().alias("n_up"))
-        weekly = summing(["tagid", "week"])(per_app.join(app_tags, "appid").drop("appid"))
+    def take_batch(votes: DataFrame, batch_id: int) -> None:
+        per_app = votes.groupBy("appid", week_start(F.col("day")).alias("week")).agg(
+            F.count("*").alias("n_reviews"), up_votes().alias("n_up")
+        )
+        weekly = summing("tagid", "week")(per_app.join(app_tags, "appid").drop("appid"))
         sink.add(weekly.withColumn("window_start", F.explode(window_starts)).drop("week"), batch_id)
 
-    dated = (
-        stream_table(spark, data_dir, "reviews", files_per_batch)
-        .where(F.col("timestamp_created").isNotNull())
-        .select("appid", week_start(utc_day("timestamp_created")).alias("week"), "voted_up")
-    )
-    run_stream(dated, sink, take_batch, interval)
+    run_stream(_dated_votes(stream_table(spark, data_dir, "reviews", files_per_batch)), sink, take_batch, interval)
     return sink.read()
 
 
@@ -90,14 +93,12 @@ def stream_reviewer_sessions(
 ) -> DataFrame:
     """Group reviews into each reviewer's sittings, in the table ``reviewer_sessions``, to spot bulk posting.
 
-    Spark's own session windows need a watermark to emit anything. Here sessions stay mergeable, so a review
-    that comes years late can still join two of them.
+    Sessions stay mergeable, so a review that comes years late can still join two of them.
     """
-    table = Table(spark, output_folder(spark, out_dir), "reviewer_sessions")
-    sink = RunningTable(table, lambda fragments: merge_sessions(fragments, SESSION_GAP_MINUTES))
+    sink = running_table(spark, output_folder(spark, out_dir), "reviewer_sessions")
 
-    def take_batch(reviews: DataFrame, batch_id: int) -> None:
-        sink.add(session_fragments(reviews, SESSION_GAP_MINUTES), batch_id)
+    def take_batch(batch: DataFrame, batch_id: int) -> None:
+        sink.add(session_fragments(batch), batch_id)
 
     reviews = stream_table(spark, data_dir, "reviews", files_per_batch)
     run_stream(reviews.select(_author_id(), "timestamp_created", "voted_up"), sink, take_batch, interval)
@@ -111,23 +112,23 @@ def stream_map_links(
     files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
 ) -> DataFrame:
-    """Keep shared-reviewer counts current under ``map_links/``, and return the pairs that are linked by now.
+    """Keep shared-reviewer counts current in the table ``link_pairs``, and return the pairs that are linked by now.
 
     Pair counts and app totals are kept apart, so a new review doesn't rewrite all pairs of its app, and a
     link that has faded simply fails the threshold when read.
     """
     out_dir = output_folder(spark, out_dir)
-    pairs = RunningTable(Table(spark, out_dir, "map_links", "pairs"), summing(PAIR_KEY))
-    totals = RunningTable(Table(spark, out_dir, "map_links", "totals"), summing(["appid"]))
-    members = RunningTable(Table(spark, out_dir, "map_links", "members"), lambda rows: rows.distinct())
+    pairs = running_table(spark, out_dir, "link_pairs")
+    totals = running_table(spark, out_dir, "link_totals")
+    members = running_table(spark, out_dir, "link_members")
 
-    def take_batch(reviews: DataFrame, batch_id: int) -> None:
-        arrivals = audience_members(reviews)
+    def take_batch(batch: DataFrame, batch_id: int) -> None:
+        arrivals = audience_members(batch)
         # Members are committed last, so a replayed batch is held against the same ones as the first time.
         if not pairs.has(batch_id):
             known = members.table.read() if members.table.exists() else arrivals.limit(0)
             pairs.add(gained_overlaps(known, arrivals).toDF(*PAIR_KEY, "shared_reviewers"), batch_id)
-        totals.add(review_counts(reviews), batch_id)
+        totals.add(review_counts(batch), batch_id)
         members.add(arrivals, batch_id)
 
     reviews = stream_table(spark, data_dir, "reviews", files_per_batch)

@@ -4,17 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playatlas.operators.crawl import distinct_pages, with_page_headers
-from playatlas.operators.keyed import LOAD_ORDER, first_unseen, last_written
+from playatlas.operators.keyed import LOAD_ORDER, first_unseen
 from playatlas.operators.normalize import accepted, normalize_apps, normalize_reviews, rejected
-from playatlas.operators.ranking import first_per_key
 from playatlas.sources.datasets import read_table, spread, stream_table
 from playatlas.sources.landed import read_store_items, union_review_pages
 from playatlas.sources.quarantine import quarantine
-from playatlas.sources.scratch import output_folder, snapshot
-from playatlas.sources.tables import Table
-from playatlas.streaming.running_table import BEFORE_FIRST_BATCH, FILES_PER_BATCH, RunningTable, run_aggregation, run_stream
-
-FETCH_ORDER = ("fetched_at", "appid", "page_no", "position")
+from playatlas.sources.scratch import materialize, output_folder
+from playatlas.streaming.running_table import BEFORE_FIRST_BATCH, FILES_PER_BATCH, run_aggregation, run_stream
+from playatlas.streaming.tables import FETCH_ORDER, running_table
 
 
 def stream_load_reviews(
@@ -29,19 +26,18 @@ def stream_load_reviews(
     The version that was fetched first wins, even if its page arrives last.
     """
     out_dir = output_folder(spark, out_dir)
-    key = "recommendationid"
-    sink = RunningTable(Table(spark, out_dir, "new_reviews"), lambda rows: first_per_key(rows, key, FETCH_ORDER))
+    sink = running_table(spark, out_dir, "new_reviews")
+    key, content = "recommendationid", ("review", "voted_up", "timestamp_created")
 
     def take_batch(pages: DataFrame, batch_id: int) -> None:
-        fields = (key, "author.steamid", "review", "voted_up", "timestamp_created", *FETCH_ORDER, "reason", "raw")
-        landed = snapshot(normalize_reviews(union_review_pages(spread(pages))).select(*fields))
-        rejects = rejected(landed.rows).select("appid", "page_no", "position", "reason", "raw").distinct()
-        quarantine(rejects, out_dir, "review_page_records")
-        sink.add(first_unseen(read_table(spark, data_dir, "reviews"), accepted(landed.rows), key, FETCH_ORDER), batch_id)
-        landed.folder.discard()
+        records = normalize_reviews(union_review_pages(spread(pages)))
+        landed = materialize(records.select(key, "author.steamid", *content, *FETCH_ORDER, "reason", "raw"))
+        quarantine(rejected(landed, "appid", "page_no").distinct(), out_dir, "streamed_review_pages")
+        stored = read_table(spark, data_dir, "reviews")
+        sink.add(first_unseen(stored, accepted(landed), key, FETCH_ORDER), batch_id)
 
     run_stream(stream_table(spark, data_dir, "review_pages", files_per_batch), sink, take_batch, interval)
-    return sink.read().select(key, "appid", "steamid", "review", "voted_up", "timestamp_created", "fetched_at")
+    return sink.read().select(key, "appid", "steamid", *content, "fetched_at")
 
 
 def stream_upsert_apps(
@@ -56,16 +52,15 @@ def stream_upsert_apps(
     The table starts from the stored catalog. The item in the file with the greatest name wins, whenever it arrives.
     """
     out_dir = output_folder(spark, out_dir)
-    sink = RunningTable(Table(spark, out_dir, "current_apps"), lambda rows: last_written(rows, "appid"))
+    sink = running_table(spark, out_dir, "current_apps")
     fields = ("appid", "name", "reviews.total_reviews", "price", *LOAD_ORDER)
     from_no_file = {"file_name": F.lit(None).cast("string"), "position": F.lit(None).cast("int")}
     sink.add(read_table(spark, data_dir, "apps").withColumns(from_no_file).select(*fields), BEFORE_FIRST_BATCH)
 
     def take_batch(files: DataFrame, batch_id: int) -> None:
-        landed = snapshot(normalize_apps(read_store_items(spread(files))).select(*fields, "reason", "raw"))
-        quarantine(rejected(landed.rows).select(*LOAD_ORDER, "reason", "raw"), out_dir, "streamed_store_item_files")
-        sink.add(accepted(landed.rows), batch_id)
-        landed.folder.discard()
+        landed = materialize(normalize_apps(read_store_items(spread(files))).select(*fields, "reason", "raw"))
+        quarantine(rejected(landed, "file_name"), out_dir, "streamed_store_item_files")
+        sink.add(accepted(landed), batch_id)
 
     run_stream(stream_table(spark, data_dir, "store_item_files", files_per_batch), sink, take_batch, interval)
     return sink.read().drop("position")
@@ -82,18 +77,22 @@ def stream_crawl_progress(
 
     Pages are cut down to their headers before the first shuffle, so the state holds no review text.
     """
+    sink = running_table(spark, output_folder(spark, out_dir), "crawl_progress")
     pages = with_page_headers(stream_table(spark, data_dir, "review_pages", files_per_batch)).drop("payload")
-    readable, page_no = F.col("cursor").isNotNull(), F.col("page_no")
+    is_readable = F.col("cursor").isNotNull()
+    readable_no = F.when(is_readable, F.col("page_no"))
+    announcing_no = F.when(F.col("expected_reviews").isNotNull(), F.col("page_no"))
     progress = (
         distinct_pages(pages)
         .groupBy("appid")
         .agg(
-            F.count_if(readable).alias("n_pages"),
-            F.count_if(~readable).alias("n_bad_pages"),
+            F.count_if(is_readable).alias("n_pages"),
+            F.count_if(~is_readable).alias("n_bad_pages"),
             F.zeroifnull(F.sum("n_reviews")).alias("n_reviews"),
-            F.min_by("expected_reviews", F.when(F.col("expected_reviews").isNotNull(), page_no)).alias("expected_reviews"),
-            F.max_by("is_last", F.when(readable, page_no)).eqNullSafe(True).alias("finished"),
+            F.min_by("expected_reviews", announcing_no).alias("expected_reviews"),
+            F.max_by("is_last", readable_no).eqNullSafe(True).alias("finished"),
             F.max("fetched_at").alias("last_fetched_at"),
         )
     )
-    return run_aggregation(progress, ["appid"], Table(spark, output_folder(spark, out_dir), "crawl_progress"), interval)
+    run_aggregation(progress, sink, interval)
+    return sink.read().drop("batch_id")

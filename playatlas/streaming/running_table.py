@@ -1,12 +1,12 @@
 """The sink of the streaming jobs: a table to which each micro-batch adds a partial result exactly once."""
 
 import posixpath
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playatlas.operators.ranking import first_per_key
+from playatlas.sources.scratch import temporary_scratch
 from playatlas.sources.tables import Table
 
 FILES_PER_BATCH = 10_000
@@ -17,17 +17,12 @@ BEFORE_FIRST_BATCH = -1
 Merge = Callable[[DataFrame], DataFrame]
 
 
-def summing(keys: Sequence[str]) -> Merge:
-    """The merge of partial counts: all other columns are added up."""
-    return lambda rows: rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in keys))
-
-
 class RunningTable:
     """A table whose parts, one per micro-batch, combine under ``merge`` in any order and grouping.
 
-    A batch costs its own size, not the table's. Reads merge the parts, and so does every
-    ``max_parts``-th write, for good. The batch's id is committed together with its rows, which is how a
-    batch that Spark replays after a stop is recognized.
+    A batch costs its own size, not the table's. Reads merge the parts, and once there are ``max_parts`` the
+    next write merges them for good. A batch's id is committed together with its rows, which is how a batch
+    that Spark replays after a stop is recognized.
     """
 
     def __init__(self, table: Table, merge: Merge, max_parts: int = 16):
@@ -46,10 +41,11 @@ class RunningTable:
             return
         before = self.table.current()
         if len(before.parts) >= self._max_parts:
-            self.table.replace(self._merge(rows.unionByName(self.table.read())), batch_id=batch_id)
+            self.table.replace(self._merge(rows.unionByName(self.table.read(before))), batch_id=batch_id)
         else:
             merged = self._merge(rows)
-            self.table.commit(before, [*before.parts, self.table.write_part(merged).name], merged.schema, batch_id=batch_id)
+            part = self.table.write_part(merged)
+            self.table.commit(before, [*before.parts, part.name], merged.schema, batch_id=batch_id)
 
     def read(self) -> DataFrame:
         """The table as of the last batch."""
@@ -65,15 +61,20 @@ def run_stream(
     interval: str | None,
     output_mode: str = "append",
 ) -> None:
-    """Feed a stream to ``take_batch``, which must add each batch to ``sink`` as its last step.
+    """Feed a stream to ``take_batch``, which must add each batch to ``sink`` as its last commit.
 
     The stream's checkpoint lies inside the sink's folder, since batch ids only mean something to both together.
     """
+
+    def take_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with temporary_scratch():
+            take_batch(batch, batch_id)
+
     query = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", posixpath.join(sink.table.location, "_checkpoint"))
         .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
-        .foreachBatch(take_batch)
+        .foreachBatch(take_and_tidy)
         .start()
     )
     try:
@@ -81,12 +82,11 @@ def run_stream(
     finally:
         query.stop()
     if not sink.table.exists():
-        take_batch(stream.sparkSession.createDataFrame([], stream.schema), BEFORE_FIRST_BATCH)
+        take_and_tidy(stream.sparkSession.createDataFrame([], stream.schema), BEFORE_FIRST_BATCH)
 
 
-def run_aggregation(aggregated: DataFrame, keys: Sequence[str], table: Table, interval: str | None) -> DataFrame:
-    """Keep a table equal to a stateful streaming aggregation by writing each batch's changed rows; return it."""
-    sink = RunningTable(table, lambda rows: first_per_key(rows, keys, [F.desc("batch_id")]))
+def run_aggregation(aggregated: DataFrame, sink: RunningTable, interval: str | None) -> None:
+    """Write the rows of a stateful aggregation as they change, each with the ``batch_id`` that changed it."""
 
     def take_batch(changed: DataFrame, batch_id: int) -> None:
         if sink.has(batch_id):
@@ -95,4 +95,3 @@ def run_aggregation(aggregated: DataFrame, keys: Sequence[str], table: Table, in
         sink.add(changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
 
     run_stream(aggregated, sink, take_batch, interval, "update")
-    return sink.read().drop("batch_id")

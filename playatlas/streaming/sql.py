@@ -13,7 +13,10 @@ from playatlas.plans.shared_sql import (
 
 STREAM_LOAD_REVIEWS = f"""
 SELECT recommendationid, appid, author.steamid, review, voted_up, timestamp_created, fetched_at
-FROM (SELECT appid, page_no, position, fetched_at, {REVIEW_FIELDS} FROM {json_elements("review_pages", "payload", "$.reviews")})
+FROM (
+    SELECT appid, page_no, position, fetched_at, {REVIEW_FIELDS}
+    FROM {json_elements("review_pages", "payload", "$.reviews")}
+)
 ANTI JOIN reviews USING (recommendationid)
 WHERE recommendationid IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY recommendationid ORDER BY fetched_at, appid, page_no, position) = 1

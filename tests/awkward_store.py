@@ -32,7 +32,12 @@ RELEASES = [
     datetime(2026, 1, 1),
     datetime(2099, 1, 1),
 ]
-REVIEW_TIMES = [datetime(1969, 12, 31, 23), datetime(2020, 3, 8, 1, 30), datetime(2020, 5, 31, 23), datetime(2025, 1, 1)]
+REVIEW_TIMES = [
+    datetime(1969, 12, 31, 23),
+    datetime(2020, 3, 8, 1, 30),
+    datetime(2020, 5, 31, 23),
+    datetime(2025, 1, 1),
+]
 REVIEW_DELAYS = [timedelta(0), timedelta(minutes=30), timedelta(minutes=60, microseconds=1), timedelta(days=1, hours=1)]
 BROKEN_JSON = ["", "  ", "{", '[{"recommendationid": "1"', "<html>502</html>", "[]\n\n*", "{'single': 1}"]
 OTHER_JSON = ["null", "7", '"text"', "{}", "[]", '{"response": {}}', '{"response": []}', '{"response": null}']
@@ -47,7 +52,8 @@ class Generator(random.Random):
         return value if self.random() > 0.1 else None
 
     def tags(self):
-        tags = [{"tagid": tag, "weight": self.choice([None, -1, 0, 5, 5, 90])} for tag in self.some([*TAGIDS, 77, None], 5)]
+        tagids = self.some([*TAGIDS, 77, None], 5)
+        tags = [{"tagid": tagid, "weight": self.choice([None, -1, 0, 5, 5, 90])} for tagid in tagids]
         return self.maybe([self.maybe(tag) for tag in tags])
 
     def app(self, appid):
@@ -56,7 +62,7 @@ class Generator(random.Random):
         return {
             "appid": appid,
             "name": self.choice(NAMES),
-            "reviews": self.maybe({"total_reviews": self.choice(COUNTS), "percent_positive": percent, "review_score": 5}),
+            "reviews": self.maybe({"total_reviews": self.choice(COUNTS), "percent_positive": percent}),
             "release_date": self.choice(RELEASES),
             "tagids": self.tags(),
             "publishers": self.maybe(self.some(COMPANIES, 3)),
@@ -69,7 +75,8 @@ class Generator(random.Random):
 
     def review(self, number):
         steamid = self.choice([None, 0, STEAMIDS[0], *self.sample(STEAMIDS, 12)])
-        author = {"steamid": steamid, **{name: self.choice([None, -5, 0, 119, 120, 600, 3000]) for name in AUTHOR_COUNTS}}
+        counts = {name: self.choice([None, -5, 0, 119, 120, 600, 3000]) for name in AUTHOR_COUNTS}
+        author = {"steamid": steamid, **counts}
         return {
             "recommendationid": number,
             "appid": self.choice([HOT_APP, *self.sample(APPIDS, 2)]),
@@ -135,10 +142,15 @@ class Generator(random.Random):
     def response(self, key, make):
         return self.document({"response": {key: self.raw_list(make)}})
 
+    def store_item_files(self):
+        names = (f"{no}-{no + 9}{self.choice(['.json'] * 9 + ['.json.bak'])}" for no in range(40))
+        return landed({name: self.response("store_items", self.raw_item) for name in names})
+
     def review_files(self):
         files = {f"{appid}.json": self.document(self.raw_list(self.raw_review)) for appid in self.sample(APPIDS, 45)}
         for appid in self.sample(APPIDS, 12):
-            files[f"{appid}-failed.json"] = self.document([self.raw_review()]) + self.choice(["\n\nAb+c=", "\n\n\n*", ""])
+            so_far = self.document([self.raw_review()])
+            files[f"{appid}-failed.json"] = so_far + self.choice(["\n\nAb+c=", "\n\n\n*", ""])
         foreign = ("copy of 10.json", "10.JSON", "10.json.bak", "10.json\n", ".json", "-10.json")
         names = (*foreign, *(f"00{appid}.json" for appid in APPIDS[:6]))
         return landed(files | {name: json.dumps([self.raw_review()]) for name in names})
@@ -147,7 +159,8 @@ class Generator(random.Random):
         pages = []
         for appid in self.sample(APPIDS, 25):
             for page_no in range(1, self.randint(2, 6)):
-                payload = self.raw(query_summary=self.raw(total_reviews=page_no), reviews=self.raw_list(self.raw_review, 4))
+                summary = self.raw(total_reviews=page_no)
+                payload = self.raw(query_summary=summary, reviews=self.raw_list(self.raw_review, 4))
                 payload["cursor"] = self.choice([None, f"c{page_no}", f"c{page_no}", f"c{page_no + 1}", f"C{page_no}"])
                 place = {"appid": appid, "page_no": page_no, "sent_cursor": f"c{page_no}"}
                 pages.append({**place, "fetched_at": self.choice(REVIEW_TIMES), "payload": self.document(payload)})
@@ -172,12 +185,7 @@ class Generator(random.Random):
             ],
             "app_list_pages": [{"page_no": no, "payload": self.response("apps", self.raw_entry)} for no in range(30)],
             "tag_list_files": landed({f"tags-{no}.json": self.response("tags", self.raw_tag) for no in range(12)}),
-            "store_item_files": landed(
-                {
-                    f"{no}-{no + 9}{self.choice(['.json'] * 9 + ['.json.bak'])}": self.response("store_items", self.raw_item)
-                    for no in range(40)
-                }
-            ),
+            "store_item_files": self.store_item_files(),
             "review_files": self.review_files(),
             "review_pages": self.review_pages(),
         }

@@ -116,7 +116,8 @@ def run_sql(data_dir, statement):
         for name in COLUMNS:
             location = Path(data_dir, f"{name}.parquet")
             if location.exists():
-                connection.read_parquet(str(location / "*.parquet" if location.is_dir() else location)).create_view(name)
+                files = location / "*.parquet" if location.is_dir() else location
+                connection.read_parquet(str(files)).create_view(name)
         return connection.sql(statement).to_arrow_table()
 
 
@@ -130,7 +131,8 @@ def tag_matrix(data_dir):
     (appids, rows), (tagids, columns) = (np.unique(entries[name], return_inverse=True) for name in ("appid", "tagid"))
     matrix = np.zeros((len(appids), len(tagids)))
     matrix[rows, columns] = entries["weight"]
-    return {appid: row for row, appid in enumerate(appids.tolist())}, matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    row_of = {appid: row for row, appid in enumerate(appids.tolist())}
+    return row_of, matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
 def _order(row):

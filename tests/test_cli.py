@@ -20,7 +20,8 @@ def test_the_help_lists_every_job(capsys):
 def test_options_take_the_types_of_the_parameters():
     line = "release_calendar data --as-of 2021-05-06 --years 2019 2020 --no-normalize-years --out-dir out"
     parsed = cli.build_parser().parse_args(line.split())
-    assert (parsed.as_of, parsed.years, parsed.normalize_years, parsed.out_dir) == (date(2021, 5, 6), [2019, 2020], False, "out")
+    assert (parsed.as_of, parsed.years) == (date(2021, 5, 6), [2019, 2020])
+    assert (parsed.normalize_years, parsed.out_dir) == (False, "out")
 
 
 def test_a_job_runs_with_its_options_and_saves_its_result(spark, tmp_path, capsys):

@@ -76,7 +76,8 @@ def test_tag_revenue_deciles(spark, any_dir):
     revenues = "SELECT tagid, list_sort(list(revenue)) FROM earning JOIN app_tags USING (appid) GROUP BY tagid"
     exact = dict(sql_tuples(any_dir, f"WITH {EARNING}, {APP_TAGS} {revenues}"))
     found = tuples(estimates.approx_tag_revenue_deciles(spark, any_dir))
-    assert [row[:3] for row in found] == [(tagid, pct, len(exact[tagid])) for tagid in sorted(exact) for pct in range(0, 101, 10)]
+    expected = [(tagid, pct, len(exact[tagid])) for tagid in sorted(exact) for pct in range(0, 101, 10)]
+    assert [row[:3] for row in found] == expected
     assert all(is_quantile(revenue, exact[tagid], pct / 100) for tagid, pct, _, revenue in found)
 
 

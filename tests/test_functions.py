@@ -37,7 +37,7 @@ def evaluate(spark, expression, schema, *rows):
 def test_tag_filter_truth_table(spark, in_sql):
     tags.register_tags_filter(spark)
     passes = F.expr("tags_filter(t, w, b)") if in_sql else tags.tags_filter(F.col("t"), F.col("w"), F.col("b"))
-    rows = [(ids and [(tagid, 1) for tagid in ids], whitelist, blacklist) for ids, whitelist, blacklist, _ in FILTER_CASES]
+    rows = [(ids and [(tagid, 1) for tagid in ids], *lists) for ids, *lists, _ in FILTER_CASES]
     schema = f"t {WEIGHTED_TAGS}, w array<bigint>, b array<bigint>"
     assert evaluate(spark, passes, schema, *rows) == [expected for *_, expected in FILTER_CASES]
 
@@ -74,7 +74,8 @@ def test_measures_neither_divide_by_zero_nor_overflow(spark, measure):
 
 
 def test_remap_is_unclamped_and_null_for_a_single_point(spark):
-    assert evaluate(spark, scales.remap(F.col("value"), (0, 10), (100, 0)), "int", 0, 5, 20, None) == [100, 50, -100, None]
+    reversed_scale = scales.remap(F.col("value"), (0, 10), (100, 0))
+    assert evaluate(spark, reversed_scale, "int", 0, 5, 20, None) == [100, 50, -100, None]
     assert evaluate(spark, scales.remap(F.col("value"), (3, 3), (0, 1)), "int", 3) == [None]
 
 
@@ -96,7 +97,7 @@ def test_geometric_bins_start_at_the_first_integer_on_or_past_their_edge(bottom,
 def test_wilson_lower_bound(spark):
     bound = votes.wilson_lower_bound(F.col("up"), F.col("n"))
     bounds = evaluate(spark, bound, "up bigint, n bigint", (0, 7), (1, 1), (90, 100), (2**39, 2**40))
-    assert bounds == [0.0, pytest.approx(0.206543, abs=1e-6), pytest.approx(0.825633, abs=1e-6), pytest.approx(0.5, abs=1e-5)]
+    assert bounds[0] == 0 and bounds[1:] == pytest.approx([0.206543, 0.825633, 0.5], abs=1e-6)
 
 
 def test_terms_in_several_scripts(spark):

@@ -69,7 +69,8 @@ def textbook():
     clusters = [ids[start : start + 16] for start in range(0, 96, 16)]
     ends = [pair for cluster in clusters for pair in combinations(cluster, 2) if dice.random() < 0.35]
     ends += [(first[0], second[1]) for first, second in pairwise(clusters)]
-    ends += [*pairwise(ids[95:103]), *((ids[103], leaf) for leaf in ids[104:125]), *combinations(ids[125:130], 2), ids[130:]]
+    tail, star = pairwise(ids[95:103]), ((ids[103], leaf) for leaf in ids[104:125])
+    ends += [*tail, *star, *combinations(ids[125:130], 2), ids[130:]]
     dice.shuffle(ends)
     return Textbook([(min(pair), max(pair), dice.choice([0.125, 0.25, 0.5])) for pair in ends])
 
@@ -153,9 +154,7 @@ def test_communities_improve_on_the_heaviest_neighbors_and_stay_within_component
         members = [other for other in textbook.nodes if community_of[other] == community]
         assert (community, size) == (min(members), len(members))
         assert community in textbook.search(node)[0]
-    heaviest = Textbook(
-        [(node, min((-weight, other) for other, weight in linked.items())[1], 1) for node, linked in textbook.neighbors.items()]
-    )
+    heaviest = Textbook([(node, max(sorted(linked), key=linked.get), 1) for node, linked in textbook.neighbors.items()])
     start = {node: min(heaviest.search(node)[0]) for node in textbook.nodes}
     assert textbook.modularity(community_of) > max(textbook.modularity(start), 0.8)
 
@@ -175,7 +174,8 @@ def test_the_layout_gives_each_node_its_own_point_and_keeps_links_short(spark, g
     point = {row.node: (row.x, row.y) for row in placed}
     assert sorted(row.node for row in placed) == sorted(textbook.nodes + unlinked)
     assert len(set(point.values())) == len(placed)
-    assert all(math.dist(point[a.node], point[b.node]) >= 2 for a, b in combinations(placed, 2) if a.component != b.component)
+    strangers = [(a.node, b.node) for a, b in combinations(placed, 2) if a.component != b.component]
+    assert all(math.dist(point[a], point[b]) >= 2 for a, b in strangers)
     largest = max((textbook.search(node)[0] for node in textbook.nodes), key=len)
     linked = np.mean([math.dist(point[a], point[b]) for a, b, _ in textbook.links if a in largest])
     assert linked < 0.5 * np.mean([math.dist(point[a], point[b]) for a, b in combinations(largest, 2)])

@@ -16,7 +16,8 @@ from playatlas.streaming import sql as streaming_sql
 from tests.support import assert_matches_sql, physical_plan
 
 JOBS = all_jobs()
-SQL_MODULES = (audience_sql, charts_sql, crawl_sql, games_map_sql, loading_sql, market_sql, reception_sql, streaming_sql)
+BATCH_SQL = (audience_sql, charts_sql, crawl_sql, games_map_sql, loading_sql, market_sql, reception_sql)
+SQL_MODULES = (*BATCH_SQL, streaming_sql)
 STATEMENTS = {name: vars(sql)[name.upper()] for name in JOBS for sql in SQL_MODULES if name.upper() in vars(sql)}
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
@@ -30,12 +31,10 @@ def check(spark, name, data_dir):
 @pytest.fixture(scope="module")
 def outcomes(request, spark):
     """On inputs this small a job mostly waits for its next stage, so the selected cases run side by side."""
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [(params["name"], params["store"]) for params in selected]
     with ThreadPoolExecutor(4) as pool:
-        yield {
-            (case["name"], case["store"]): pool.submit(check, spark, case["name"], request.getfixturevalue(case["store"]))
-            for case in cases
-        }
+        yield {(name, store): pool.submit(check, spark, name, request.getfixturevalue(store)) for name, store in cases}
         pool.shutdown(cancel_futures=True)
 
 

@@ -47,7 +47,8 @@ def test_an_absent_price_is_free_but_a_null_one_is_unknown(spark):
 
 
 def test_an_odd_element_is_refused_alone_and_with_its_text(spark):
-    rows = store_items(spark, {"appid": 1, "name": "a"}, 5, None, {"appid": 2}, {"appid": 1.5}, {"appid": 3, "name": "b"})
+    odd_ones = (5, None, {"appid": 2}, {"appid": 1.5})
+    rows = store_items(spark, {"appid": 1, "name": "a"}, *odd_ones, {"appid": 3, "name": "b"})
     assert tuples(accepted(rows).select("position", "appid")) == [(0, 1), (5, 3)]
     assert tuples(rejected(rows).select("position", "reason", "raw")) == [
         (1, "bad_id", "5"),
@@ -61,23 +62,31 @@ def test_a_review_keeps_every_digit_and_its_own_last_played(spark):
     body = """[{"recommendationid": 4294967296, "weighted_vote_score": 0.43580737709999084512, "timestamp_created": 0,
                 "author": {"steamid": 83000000000000001, "last_played": 86400}}, {"recommendationid": "2"}]"""
     rows = review_files(spark, {"10.json": body})
-    columns = ("recommendationid", "appid", "author.steamid", "author.last_played", "timestamp_created", "weighted_vote_score")
-    assert tuples(rows.select(*columns)) == [
-        (2, 10, 0, None, None, None),
-        (2**32, 10, 83_000_000_000_000_001, datetime(1970, 1, 2), datetime(1970, 1, 1), Decimal("0.43580737709999084512")),
-    ]
+    bare, full = rows.orderBy("recommendationid").collect()
+    assert (bare.recommendationid, bare.appid, bare.author) == (2, 10, (0, *[None] * 6))
+    assert (bare.timestamp_created, bare.weighted_vote_score) == (None, None)
+    assert (full.recommendationid, full.appid, full.author.steamid) == (2**32, 10, 83_000_000_000_000_001)
+    assert (full.timestamp_created, full.author.last_played) == (datetime(1970, 1, 1), datetime(1970, 1, 2))
+    assert full.weighted_vote_score == Decimal("0.43580737709999084512")
 
 
 def test_partial_review_files_are_never_loaded(spark):
     array = '[{"recommendationid": 1}]'
-    files = {"1-failed.json": f"{array}\n\nAb=", "2.json": f"{array}\n\nAb=", "3.json": array[:-1], "4.json": array[1:-1]}
+    with_cursor = f"{array}\n\nAb="
+    files = {"1-failed.json": with_cursor, "2.json": with_cursor, "3.json": array[:-1], "4.json": array[1:-1]}
     assert tuples(review_files(spark, files).select("file_name", "position", "reason", "raw")) == [
         (name, -1, "bad_file", files[name]) for name in ("2.json", "3.json", "4.json")
     ]
 
 
 def test_a_crawlers_folder_is_read_with_its_empty_files(spark, tmp_path):
-    files = {"1.json": "[{}, {}]", "2.json": "", "3-failed.json": "[{}]\n\nAb+c=", "copy of 1+%.json": "[]", "4.json": "[]"}
+    files = {
+        "1.json": "[{}, {}]",
+        "2.json": "",
+        "3-failed.json": "[{}]\n\nAb+c=",
+        "4.json": "[]",
+        "copy of 1+%.json": "[]",
+    }
     (tmp_path / "review_files").mkdir()
     for name, body in files.items():
         (tmp_path / "review_files" / name).write_text(body)
@@ -107,8 +116,10 @@ def readable(payload):
 def test_assembled_files_hold_exactly_the_reviews_of_their_pages(spark, awkward_dir, tmp_path, pages_per_piece):
     summary = assemble_review_files(spark, awkward_dir, str(tmp_path), pages_per_piece)
     assert_matches_sql(summary, awkward_dir, ASSEMBLE_REVIEW_FILES)
-    pages = {(page["appid"], page["page_no"]): readable(page["payload"]) for page in stored_rows(awkward_dir, "review_pages")}
-    pieces = tuples(Table(spark, str(tmp_path), "assembled_review_files").read().select("file_name", "piece_no", "body"))
+    crawled = stored_rows(awkward_dir, "review_pages")
+    pages = {(page["appid"], page["page_no"]): readable(page["payload"]) for page in crawled}
+    written = Table(spark, str(tmp_path), "assembled_review_files").read()
+    pieces = tuples(written.select("file_name", "piece_no", "body"))
     for file in summary.collect():
         arrays = [page.get("reviews") for (appid, _), page in sorted(pages.items()) if appid == file.appid and page]
         array, _, cursor = "".join(body for name, _, body in pieces if name == file.file_name).partition("\n\n")

@@ -24,7 +24,8 @@ EXPECTED = {
 @pytest.fixture(scope="module")
 def data_dir(tmp_path_factory):
     reviews = reviews_by([(10, 1), (10, 2), (11, 2), (11, 3), (0, 7), (0, 8), (None, 9)])
-    return write_tables(tmp_path_factory.mktemp("map"), reviews=reviews, apps=[{"appid": 2, "name": "Middle"}, {"appid": 5}])
+    apps = [{"appid": 2, "name": "Middle"}, {"appid": 5}]
+    return write_tables(tmp_path_factory.mktemp("map"), reviews=reviews, apps=apps)
 
 
 @pytest.mark.parametrize("job", EXPECTED)

@@ -38,7 +38,8 @@ def test_recommendations(spark, any_dir, sample_dir):
 
 def test_audience_vectors(spark, any_dir, sample_dir):
     found = tuples(models.app_audience_vectors(spark, any_dir))
-    assert [row[:1] for row in found] == sql_tuples(any_dir, "SELECT DISTINCT appid FROM reviews WHERE author.steamid NOTNULL ORDER BY 1")
+    reviewed = sql_tuples(any_dir, "SELECT DISTINCT appid FROM reviews WHERE author.steamid IS NOT NULL")
+    assert [row[:1] for row in found] == sorted(reviewed)
     assert all(len(vector) == 32 and np.linalg.norm(vector) == pytest.approx(1) for _, vector in found)
     if any_dir == sample_dir:
         vector_of = dict(found)
@@ -103,10 +104,11 @@ def test_topics_tell_planted_themes_apart(spark, tmp_path):
     themes = [[f"{theme}{number}" for number in range(20)] for theme in ("story", "bug")]
     dice = np.random.default_rng(0)
     places = [(appid, voted_up) for appid in (0, 1) for voted_up in (True, False)]
-    reviews = [
-        {"recommendationid": number, "appid": appid, "voted_up": up, "review": " ".join(dice.choice(themes[appid == up], 6))}
-        for number, (appid, up) in enumerate(places * 75)
-    ]
-    found = models.review_topics(spark, write_tables(tmp_path, reviews=reviews), n_topics=2).where("share > 0.8").collect()
+    reviews = []
+    for number, (appid, voted_up) in enumerate(places * 75):
+        text = " ".join(dice.choice(themes[appid == voted_up], 6))
+        reviews.append({"recommendationid": number, "appid": appid, "voted_up": voted_up, "review": text})
+    shares = models.review_topics(spark, write_tables(tmp_path, reviews=reviews), n_topics=2)
+    found = shares.where("share > 0.8").collect()
     assert sorted((row.appid, row.voted_up) for row in found) == sorted(places)
     assert all(set(row.top_terms) <= set(themes[row.appid == row.voted_up]) and row.n_reviews == 75 for row in found)

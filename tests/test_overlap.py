@@ -48,7 +48,8 @@ def members(spark):
     """Five giant groups, some with items of their own; many small ones; one item nearly everywhere; repeats."""
     dice = random.Random(3)
     giants = [(group, item) for group in range(-2, 3) for item in dice.sample(range(70), 40 + 10 * group)]
-    small = [(group, dice.choice([0, dice.randrange(8), dice.randrange(40)])) for group in range(3, 150) for _ in range(4)]
+    four_each = sorted([*range(3, 150)] * 4)
+    small = [(group, dice.choice([0, dice.randrange(8), dice.randrange(40)])) for group in four_each]
     return Members(spark, giants + small + giants[:9])
 
 
@@ -61,11 +62,19 @@ def test_tiles_hold_each_pair_of_a_group_once(members, block_size):
 
 @pytest.mark.parametrize(
     ("name", "threshold", "block_size"),
-    [*(("jaccard", 0.1, size) for size in BLOCK_SIZES), ("jaccard", 0.5, 10), ("dice", 0.4, 2), ("overlap", 0.5, 10), ("cosine", 0.3, 2)],
+    [
+        *(("jaccard", 0.1, size) for size in BLOCK_SIZES),
+        ("jaccard", 0.5, 10),
+        ("dice", 0.4, 2),
+        ("overlap", 0.5, 10),
+        ("cosine", 0.3, 2),
+    ],
 )
 def test_the_search_for_strong_pairs_is_exact(members, name, threshold, block_size):
     measure = similarity.MEASURES[name]
-    found = overlap.strong_overlaps(members.table, members.size_table, lambda *counts: measure(*counts) > threshold, block_size)
+    found = overlap.strong_overlaps(
+        members.table, members.size_table, lambda *counts: measure(*counts) > threshold, block_size
+    )
     expected = [row for row in members.overlaps() if MEASURES[name](row[4], row[2], row[3]) > threshold]
     assert 0 < len(expected) < len(members.overlaps())
     assert tuples(found) == expected
@@ -119,7 +128,7 @@ def test_sampling_finds_nearly_all_strong_pairs_and_counts_them_exactly(spark):
     dice = random.Random(5)
     audiences = {item: dice.sample(range(1500), dice.choice([40, 300, 400, 800])) for item in range(40)}
     members = Members(spark, [(group, item) for item, groups in audiences.items() for group in groups])
-    scored = [(a, b, shared, MEASURES["jaccard"](shared, size_a, size_b)) for a, b, size_a, size_b, shared in members.overlaps()]
+    scored = [(a, b, shared, MEASURES["jaccard"](shared, *sizes)) for a, b, *sizes, shared in members.overlaps()]
     expected = {row for row in scored if row[3] > 0.1}
     found = tuples(sampled_jaccard_pairs(members.table, members.size_table, 0.1, sample_size=128))
     assert len(found) == len(set(found)) >= 0.98 * len(expected) > 100

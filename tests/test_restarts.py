@@ -19,7 +19,8 @@ from playatlas.sources.quarantine import quarantine_table
 from playatlas.sources.tables import Table
 from playatlas.streaming import activity, ingest
 from playatlas.streaming import sql as streaming_sql
-from playatlas.streaming.running_table import RunningTable, summing
+from playatlas.streaming.running_table import RunningTable
+from playatlas.streaming.tables import summing
 from tests.support import assert_matches_sql, landed, stored_rows, tuples, write_tables
 
 
@@ -71,7 +72,8 @@ def test_later_crawls_replace_apps_but_never_reviews(spark, tmp_path):
         return tuples(apps.select("name", "price")), tuples(reviews.select("review"))
 
     assert load("first", name="Old") == ([("Old", 0)], [("first",)])
-    assert load("second", name="New", best_purchase_option={"final_price_in_cents": None}) == ([("New", None)], [("first",)])
+    unpriced = {"final_price_in_cents": None}
+    assert load("second", name="New", best_purchase_option=unpriced) == ([("New", None)], [("first",)])
 
 
 def test_reviews_can_be_merged_without_writing(spark, awkward_dir):
@@ -100,7 +102,7 @@ def test_an_updated_pair_table_equals_a_rebuild_and_a_second_update_changes_noth
         (activity.stream_daily_votes, "reviews", "daily_votes"),
         (activity.stream_tag_activity, "reviews", "tag_activity"),
         (activity.stream_reviewer_sessions, "reviews", "reviewer_sessions"),
-        (activity.stream_map_links, "reviews", "totals"),
+        (activity.stream_map_links, "reviews", "link_totals"),
     ],
 )
 def test_a_stream_that_replays_a_committed_batch_counts_it_once(spark, awkward_dir, tmp_path, job, source, table_name):
@@ -130,7 +132,7 @@ def test_a_stream_starts_on_an_empty_folder_and_picks_up_landed_files(spark, tmp
 
 
 def test_a_running_table_folds_its_parts_together(spark, tmp_path):
-    sink = RunningTable(Table(spark, str(tmp_path)), summing(["key"]), max_parts=2)
+    sink = RunningTable(Table(spark, str(tmp_path)), summing("key"), max_parts=2)
     for batch_id in (0, 1, 1, 2, 3):
         sink.add(spark.range(3).selectExpr("id % 2 AS key", "1L AS n"), batch_id)
         assert len(sink.table.paths()) <= 2

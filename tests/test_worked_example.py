@@ -109,8 +109,10 @@ def test_the_revenue_report_takes_a_tag_filter(apps):
 
 
 def test_the_last_histogram_bin_includes_its_end(apps):
-    assert tuples(distributions.review_histogram(apps)) == [(0, 0, 500, 3), (1, 500, 1000, 1), (199, 99_500, 100_000, 1)]
-    assert tuples(distributions.review_histogram(apps, max_value=301, bin_width=250)) == [(0, 0, 250, 2), (1, 250, 500, 2)]
+    standard = distributions.review_histogram(apps)
+    assert tuples(standard) == [(0, 0, 500, 3), (1, 500, 1000, 1), (199, 99_500, 100_000, 1)]
+    uneven = distributions.review_histogram(apps, max_value=301, bin_width=250)
+    assert tuples(uneven) == [(0, 0, 250, 2), (1, 250, 500, 2)]
 
 
 def test_heatmap_cells(apps):
@@ -143,5 +145,6 @@ def test_views_answer_sql_and_can_be_registered_again(spark, apps, tags, reviews
     views.register_views(apps, tags, reviews, audience.shared_reviewers(reviews))
     revenues = "SELECT revenue_estimate FROM apps_view WHERE price > 0 AND tags_filter(tagids, array(1), array())"
     assert tuples(spark.sql(revenues)) == [(Decimal("12225.5"),), (Decimal("24475.5"),)]
-    names = ("apps", "tags", "reviews", "app_shared_reviewers", views.SIMILARITY_VIEW, views.NODES_VIEW, views.EDGES_VIEW)
+    tables = ("apps", "tags", "reviews", "app_shared_reviewers")
+    names = (*tables, views.SIMILARITY_VIEW, views.NODES_VIEW, views.EDGES_VIEW)
     assert [spark.table(name).count() for name in names] == [6, 3, 10, 3, 3, 5, 2]
