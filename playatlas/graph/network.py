@@ -7,12 +7,15 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playatlas.operators.joins import lookup
+from playatlas.operators.joins import lookup, shuffle_partitions
 from playatlas.sources.scratch import materialize, snapshot
 
 # Steps between two writes of the state: enough to spread the cost of a write, few enough to redo cheaply.
 STEPS_PER_SNAPSHOT = 4
 
+# Above this mean degree, the bytes of a state, by which Spark sizes its tasks, understate the work of sending it.
+DENSE_DEGREE = 32
+
 
 class Graph:
     """A graph given by its links ``(source, target, weight)``, each listed once and none a loop."""
@@ -37,11 +40,17 @@ class Graph:
         The loop lets a node send its state to itself. A step then reads the state once, where joining it
         back would double the plan with every step.
         """
-        loops = self._ends().select("node", F.col("node").alias("neighbor"), F.lit(0.0), F.lit(0)).distinct()
+        loops = self.nodes.select("node", F.col("node").alias("neighbor"), F.lit(0.0), F.lit(0))
         return materialize(self._ends().withColumn("hop", F.lit(1)).union(loops))
 
+    @cached_property
+    def _is_dense(self) -> bool:
+        return (self.nodes.agg(F.avg("degree")).first()[0] or 0) > DENSE_DEGREE
+
     def send(self, state: DataFrame, on: Sequence[str] = ("node",)) -> DataFrame:
         """The state's rows along each of their node's arcs: ``node`` becomes the receiver, beside the ``sender``."""
+        if self._is_dense:
+            state = state.repartition(shuffle_partitions(state))
         return lookup(self.arcs, state, on).withColumnRenamed("node", "sender").withColumnRenamed("neighbor", "node")
 
 

@@ -18,6 +18,11 @@ PAIR_KEY = ["appid1", "appid2"]
 PAIR_COLUMNS = [*PAIR_KEY, "reviews1", "reviews2", "shared_reviewers"]
 
 
+def author_id() -> Column:
+    """The column ``author`` cut down to its id, for places where Spark can't prune it: snapshots and streams."""
+    return F.struct("author.steamid").alias("author")
+
+
 def identified_reviews(reviews: DataFrame) -> DataFrame:
     """The reviews of real accounts, with the author's id as a column ``steamid``."""
     return reviews.withColumn("steamid", F.col("author.steamid")).where(F.col("steamid") != ANONYMOUS)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from playatlas.functions.revenue import app_revenue
 from playatlas.functions.tags import TagList, distinct_tags, tag_vector, tags_filter, vector_length
+from playatlas.operators.joins import shuffle_partitions
 
 # Up to this many tags travel with every task as a constant. A longer list is joined instead.
 MAX_TAGS_IN_MAP = 2000
@@ -104,7 +105,7 @@ def match_filters(apps: DataFrame, filters: DataFrame) -> DataFrame:
     A filter only meets the apps that have the first tag of its whitelist. Filters without a whitelist can
     match any app, and meet all of them under the null anchor, salted so that no task gets them all.
     """
-    n_salts = int(apps.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_salts = shuffle_partitions(apps)
     anchored_filters = filters.withColumns(
         {"filter_anchor": F.get("whitelist", 0), "filter_salt": F.explode(F.sequence(F.lit(0), F.lit(n_salts - 1)))}
     )

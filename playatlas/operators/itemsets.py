@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playatlas.operators.joins import lookup
 from playatlas.operators.overlap import groups_holding, smaller_first, strong_overlaps
 from playatlas.operators.pairs import BLOCK_SIZE, item_pairs, large_groups
 from playatlas.sources.scratch import materialize
@@ -10,7 +11,8 @@ from playatlas.sources.scratch import materialize
 
 def _occurrences(pairs: DataFrame, members: DataFrame, block_size: int) -> DataFrame:
     """Each pair with the groups that hold it. Small groups list their pairs; large ones are probed for them."""
-    involved = members.join(pairs.select(F.explode(F.array("item1", "item2")).alias("item")), "item", "left_semi")
+    paired_items = pairs.select(F.explode(F.array("item1", "item2")).alias("item")).distinct()
+    involved = materialize(lookup(members, paired_items, "item", "left_semi"))
     large = large_groups(involved, block_size)
     listed = item_pairs(involved.join(large, "group", "left_anti"), F.col("item1") != F.col("item2"), large.limit(0))
     probed = groups_holding(pairs, involved.join(large, "group", "left_semi"))

@@ -6,15 +6,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def _forget_partitioning(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same rows. The keys pass through an expression that changes nothing, but that the planner can't see into."""
+    return rows.withColumns({key: F.greatest(key, key) for key in keys})
+
+
 def lookup(rows: DataFrame, per_key: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows with a hot key to an aggregate by that key.
+    """Join rows among which one key may be hot to a table with few rows per key.
 
     Spark broadcasts ``per_key`` while it is under the broadcast threshold. Beyond that, adaptive execution
-    splits a hot key only if both sides come straight out of a shuffle, and an aggregate that is already
-    partitioned by the key gets none. So the key is passed through an expression that leaves it unchanged.
+    splits a hot key, but only if the join shares its partitioning with no aggregation before or after it.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    return rows.join(per_key.withColumns({key: F.greatest(key, key) for key in keys}), keys, how)
+    return _forget_partitioning(rows.join(_forget_partitioning(per_key, keys), keys, how), keys)
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The session's partition count for shuffles. Naming it keeps Spark from merging partitions by their bytes."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def overall(rows: DataFrame, aggregate: Column) -> Column:

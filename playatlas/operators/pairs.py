@@ -11,6 +11,7 @@ without going through those of the largest groups.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playatlas.operators.joins import lookup, shuffle_partitions
 from playatlas.sources.scratch import materialize
 
 # No array holds many more items than this, and no tile many more pairs than its square.
@@ -33,14 +34,15 @@ def _tiles(members: DataFrame, large: DataFrame, block_size: int) -> DataFrame:
     if not has_large:
         return tiles
 
+    n_blocks = large.select("group", F.ceil(F.col("degree") / block_size).alias("n_blocks"))
     blocks = (
-        members.join(large.select("group", F.ceil(F.col("degree") / block_size).alias("n_blocks")), "group")
+        lookup(members, n_blocks, "group")
         .groupBy("group", "n_blocks", F.pmod(F.xxhash64("item"), "n_blocks").alias("block"))
         .agg(items)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
     )
-    # A tile is small but yields many pairs. A fixed partition count keeps Spark from merging partitions by bytes.
-    n_partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # A tile has few bytes but many pairs, so the tiles are dealt out over a fixed number of partitions.
+    n_partitions = shuffle_partitions(members)
     tile = ["group", "row", "column"]
     left = blocks.select("group", "block", "other", "items").toDF(*tile, "left").repartition(n_partitions, *tile)
     right = blocks.select("group", "other", "block", "items").toDF(*tile, "right").repartition(n_partitions, *tile)

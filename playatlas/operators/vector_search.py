@@ -1,5 +1,6 @@
 """Approximate nearest neighbors among sparse vectors with positive weights and length 1."""
 
+import math
 import sys
 from collections.abc import Iterator
 from functools import partial
@@ -34,9 +35,8 @@ def _search_block(block: pa.RecordBatch, k: int) -> pa.RecordBatch:
 
 def _search_blocks(batches: Iterator[pa.RecordBatch], k: int, block_size: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        length = -(-batch.num_rows // -(-batch.num_rows // block_size))
-        for start in range(0, batch.num_rows, length):
-            yield _search_block(batch.slice(start, length), k)
+        for rows in np.array_split(np.arange(batch.num_rows), math.ceil(batch.num_rows / block_size)):
+            yield _search_block(batch.take(rows), k)
 
 
 def _signatures(n_leading: int) -> Column:
@@ -49,15 +49,19 @@ def _signatures(n_leading: int) -> Column:
     return F.filter(F.array(*keys), lambda key: F.array_size(key) > 0)
 
 
-def nearest_vectors(vectors: DataFrame, k: int, n_leading: int = 4, block_size: int = 1024) -> DataFrame:
+def nearest_vectors(vectors: DataFrame, k: int, n_leading: int | None = None, block_size: int = 1024) -> DataFrame:
     """Up to ``k`` near ``partner`` vectors for each ``id``, with their ``rank`` and exact ``cosine`` above 0.
 
     ``vectors`` has the columns ``id``, ``dimensions`` (heaviest first) and ``weights``. Each vector is filed
     under a few signatures, and one sort brings those with the same heavy dimensions together. The sorted
     rows are compared in blocks of fixed size, so the work grows linearly even if one dimension is everywhere.
-    More leading dimensions or larger blocks find more of the true neighbors.
+    More leading dimensions or larger blocks find more of the true neighbors. By default there are four
+    leading dimensions, and one more for every factor of 20 from 200,000 vectors on.
     """
-    filed = materialize(vectors).withColumn("signature", F.explode(_signatures(n_leading)))
+    vectors = materialize(vectors)
+    if n_leading is None:
+        n_leading = 4 + int(math.log(max(vectors.count() / 10_000, 1), 20))
+    filed = vectors.withColumn("signature", F.explode(_signatures(n_leading)))
     found = (
         filed.orderBy("signature", F.desc(F.col("weights")[0]), "id")
         .drop("signature")

@@ -11,6 +11,7 @@ from playatlas.operators.audience import (
     LINK_THRESHOLD,
     PAIR_COLUMNS,
     PAIR_KEY,
+    author_id,
     gained_reviewers,
     memberships,
     review_counts,
@@ -142,10 +143,11 @@ def reviewer_pair_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def anonymous_reviewer_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the pairs that the anonymous placeholder reviewer ties together, with and without it."""
     reviews = read_table(spark, data_dir, "reviews")
-    affected = materialize(reviews.where(F.col("author.steamid") == ANONYMOUS).select("appid").distinct())
+    affected = reviews.where(F.col("author.steamid") == ANONYMOUS).select("appid").distinct()
+    of_affected = materialize(lookup(reviews.select("appid", author_id()), affected, "appid", "left_semi"))
     shared, totals = F.col("shared_reviewers"), (F.col("reviews1"), F.col("reviews2"))
     with_it, without_it = jaccard(shared, *totals), jaccard(shared - 1, *totals)
-    return shared_reviewers(reviews.join(affected, "appid", "left_semi")).select(
+    return shared_reviewers(of_affected).select(
         *PAIR_KEY,
         (shared - 1).alias("shared_known"),
         with_it.alias("jaccard_with"),

@@ -4,7 +4,7 @@ Without a watermark, a stateful aggregation would hold the whole result in its s
 keep no state: they aggregate each batch by itself and leave the merging to their tables.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playatlas.functions.dates import utc_day, week_start
@@ -14,6 +14,7 @@ from playatlas.operators.audience import (
     PAIR_COLUMNS,
     PAIR_KEY,
     audience_members,
+    author_id,
     review_counts,
     with_pair_totals,
     with_similarity,
@@ -30,11 +31,6 @@ from playatlas.streaming.tables import running_table, summing
 WINDOW_WEEKS = 4
 
 
-def _author_id() -> Column:
-    """The author cut down to the id. A stream has to name its columns itself for the scan to skip the others."""
-    return F.struct("author.steamid").alias("author")
-
-
 def _dated_votes(reviews: DataFrame) -> DataFrame:
     dated = reviews.where(F.col("timestamp_created").isNotNull())
     return dated.select("appid", utc_day("timestamp_created").alias("day"), "voted_up")
@@ -101,7 +97,7 @@ def stream_reviewer_sessions(
         sink.add(session_fragments(batch), batch_id)
 
     reviews = stream_table(spark, data_dir, "reviews", files_per_batch)
-    run_stream(reviews.select(_author_id(), "timestamp_created", "voted_up"), sink, take_batch, interval)
+    run_stream(reviews.select(author_id(), "timestamp_created", "voted_up"), sink, take_batch, interval)
     return sink.read()
 
 
@@ -132,6 +128,6 @@ def stream_map_links(
         members.add(arrivals, batch_id)
 
     reviews = stream_table(spark, data_dir, "reviews", files_per_batch)
-    run_stream(reviews.select(_author_id(), "appid"), members, take_batch, interval)
+    run_stream(reviews.select(author_id(), "appid"), members, take_batch, interval)
     scored = with_similarity(with_pair_totals(pairs.read(), totals.read()))
     return scored.where(F.col("jaccard") > LINK_THRESHOLD).select(*PAIR_COLUMNS, "jaccard")

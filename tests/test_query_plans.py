@@ -58,11 +58,12 @@ def test_a_lookup_that_is_too_large_to_broadcast_splits_the_hot_key(spark, confi
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
         }
     )
     rows = spark.range(0, 40_000, numPartitions=8).select(F.greatest(F.col("id") % 1000, F.lit(900)).alias("key"), "id")
-    joined = lookup(rows, rows.groupBy("key").count(), "key")
-    assert len(joined.collect()) == 40_000
+    joined = lookup(rows, rows.groupBy("key").count(), "key").groupBy("key").agg(F.sum(F.col("id") * F.col("count")))
+    assert len(joined.collect()) == 100
     assert "skew=true" in physical_plan(joined)
