@@ -79,6 +79,11 @@ def with_similarity(pairs: DataFrame) -> DataFrame:
     return pairs.withColumns(all_measures("shared_reviewers", "reviews1", "reviews2"))
 
 
+def links_among(pairs: DataFrame, threshold: float = LINK_THRESHOLD) -> DataFrame:
+    """The rows of a pair table whose ``jaccard`` exceeds ``threshold``, with that column."""
+    return with_similarity(pairs).where(F.col("jaccard") > threshold).select(*PAIR_COLUMNS, "jaccard")
+
+
 def linked_pairs(reviews: DataFrame, metric: str = "jaccard", threshold: float = LINK_THRESHOLD) -> DataFrame:
     """The rows of the pair table whose similarity exceeds ``threshold``, found without building that table.
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from playatlas.functions.revenue import app_revenue
 from playatlas.functions.tags import TagList, distinct_tags, tag_vector, tags_filter, vector_length
-from playatlas.operators.joins import shuffle_partitions
 
 # Up to this many tags travel with every task as a constant. A longer list is joined instead.
 MAX_TAGS_IN_MAP = 2000
@@ -102,15 +101,11 @@ def apps_view(apps: DataFrame, tags: DataFrame) -> DataFrame:
 def match_filters(apps: DataFrame, filters: DataFrame) -> DataFrame:
     """One row per app and saved tag filter that it passes, with the columns of both.
 
-    A filter only meets the apps that have the first tag of its whitelist. Filters without a whitelist can
-    match any app, and meet all of them under the null anchor, salted so that no task gets them all.
+    A filter only meets the apps that have the first tag of its whitelist. One without a whitelist can match
+    any app, and meets them under the null anchor, which every app has.
     """
-    n_salts = shuffle_partitions(apps)
-    anchored_filters = filters.withColumns(
-        {"filter_anchor": F.get("whitelist", 0), "filter_salt": F.explode(F.sequence(F.lit(0), F.lit(n_salts - 1)))}
-    )
     anchors = F.array_append(distinct_tags(F.col("tagids")), F.lit(None).cast("bigint"))
-    anchored_apps = apps.withColumns({"anchor": F.explode(anchors), "salt": F.pmod(F.hash("appid"), F.lit(n_salts))})
-    meets = F.col("anchor").eqNullSafe(F.col("filter_anchor")) & (F.col("salt") == F.col("filter_salt"))
+    meets = F.col("anchor").eqNullSafe(F.get("whitelist", 0))
     passes = tags_filter(F.col("tagids"), F.col("whitelist"), F.col("blacklist"))
-    return anchored_apps.join(anchored_filters, meets & passes).select(*filters.columns, *apps.columns)
+    matches = apps.withColumn("anchor", F.explode(anchors)).join(filters, meets & passes)
+    return matches.select(*filters.columns, *apps.columns)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playatlas.operators.joins import lookup
+from playatlas.operators.joins import lookup, overall
 from playatlas.operators.overlap import groups_holding, smaller_first, strong_overlaps
 from playatlas.operators.pairs import BLOCK_SIZE, item_pairs, large_groups
 from playatlas.sources.scratch import materialize
@@ -11,12 +11,13 @@ from playatlas.sources.scratch import materialize
 
 def _occurrences(pairs: DataFrame, members: DataFrame, block_size: int) -> DataFrame:
     """Each pair with the groups that hold it. Small groups list their pairs; large ones are probed for them."""
-    paired_items = pairs.select(F.explode(F.array("item1", "item2")).alias("item")).distinct()
-    involved = materialize(lookup(members, paired_items, "item", "left_semi"))
+    ends = F.stack(F.lit(2), "item1", "size1", "item2", "size2").alias("item", "size")
+    involved = materialize(lookup(members, pairs.select(ends).distinct(), "item"))
     large = large_groups(involved, block_size)
-    listed = item_pairs(involved.join(large, "group", "left_anti"), F.col("item1") != F.col("item2"), large.limit(0))
+    rarer_first = F.struct("size1", "item1") < F.struct("size2", "item2")
+    listed = item_pairs(involved.join(large, "group", "left_anti"), rarer_first, large.limit(0))
     probed = groups_holding(pairs, involved.join(large, "group", "left_semi"))
-    return listed.join(pairs, ["item1", "item2"]).unionByName(probed)
+    return listed.join(pairs, ["item1", "item2"], "left_semi").unionByName(probed)
 
 
 def frequent_triples(members: DataFrame, min_support: int, block_size: int = BLOCK_SIZE) -> DataFrame:
@@ -42,7 +43,7 @@ def frequent_triples(members: DataFrame, min_support: int, block_size: int = BLO
         .agg(F.count("*").alias("support"))
         .where(F.col("support") >= min_support)
     )
-    n_groups = members.agg(F.count_distinct("group")).scalar()
+    n_groups = overall(members, F.count_distinct("group"))
     expected = F.col("rarest_size1") * (F.col("size1") / n_groups) * (F.col("size2") / n_groups)
     items = F.sort_array(F.array("rarest", "item1", "item2"))
     return counted.select(items.alias("items"), "support", (F.col("support") / expected).alias("lift"))

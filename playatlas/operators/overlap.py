@@ -117,7 +117,8 @@ def _nearest_candidates_in_hubs(hub_members: DataFrame, k: int, block_size: int)
     """
     member = F.struct("item", "size", "hubs")
     smallest = top_per_group(hub_members, ["group"], ["size", "item"], k + 1).select("group", member.alias("partner"))
-    with_smallest = hub_members.join(smallest, "group").where(F.col("item") != F.col("partner.item"))
+    # These are at most k + 1 rows for each of MAX_HUBS hubs.
+    with_smallest = hub_members.join(F.broadcast(smallest), "group").where(F.col("item") != F.col("partner.item"))
     ends = {1: F.least(member, "partner"), 2: F.greatest(member, "partner")}
     in_one = with_smallest.select(
         [end[name].alias(f"{name}{side}") for side, end in ends.items() for name in ("item", "size", "hubs")]

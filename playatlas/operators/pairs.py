@@ -46,7 +46,7 @@ def _tiles(members: DataFrame, large: DataFrame, block_size: int) -> DataFrame:
     tile = ["group", "row", "column"]
     left = blocks.select("group", "block", "other", "items").toDF(*tile, "left").repartition(n_partitions, *tile)
     right = blocks.select("group", "other", "block", "items").toDF(*tile, "right").repartition(n_partitions, *tile)
-    return tiles.unionByName(left.join(right, tile).select("group", "left", "right"))
+    return tiles.unionByName(left.join(right.hint("merge"), tile).select("group", "left", "right"))
 
 
 def item_pairs(

@@ -8,18 +8,19 @@ from playatlas.functions.similarity import jaccard
 from playatlas.functions.store_fields import ANONYMOUS
 from playatlas.functions.tags import distinct_tags
 from playatlas.operators.audience import (
+    LINK_THRESHOLD,
     PAIR_KEY,
     audience_members,
     audience_sizes,
     from_both_ends,
     identified_reviews,
-    linked_pairs,
 )
 from playatlas.operators.catalog import unit_tag_vectors
 from playatlas.operators.itemsets import frequent_triples
 from playatlas.operators.joins import lookup
 from playatlas.operators.overlap import all_overlaps, nearest_items
 from playatlas.operators.ranking import top_per_group
+from playatlas.plans.audience.pair_table import read_links
 from playatlas.sources.datasets import read_table
 from playatlas.sources.scratch import materialize
 
@@ -39,11 +40,13 @@ def similar_apps_top_k(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
     )
 
 
-def recommend_from_neighbors(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def recommend_from_neighbors(
+    spark: SparkSession, data_dir: str, k: int = 10, threshold: float = LINK_THRESHOLD
+) -> DataFrame:
     """Recommend to each reviewer the ``k`` unreviewed apps that are most strongly linked to those they liked."""
     reviews = read_table(spark, data_dir, "reviews")
     strength = F.expr(f"{STRENGTH_SCALE} * shared_reviewers DIV (reviews1 + reviews2 - shared_reviewers)")
-    links = from_both_ends(linked_pairs(reviews), strength.alias("strength"))
+    links = from_both_ends(read_links(spark, data_dir, threshold), strength.alias("strength"))
     history = identified_reviews(reviews).groupBy("steamid", "appid").agg(F.bool_or("voted_up").alias("liked"))
     candidates = (
         history.where("liked")
@@ -76,14 +79,14 @@ def publisher_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.toDF("publisher1", "publisher2", "audience1", "audience2", "shared_reviewers", "jaccard")
 
 
-def link_tag_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+def link_tag_agreement(spark: SparkSession, data_dir: str, threshold: float = LINK_THRESHOLD) -> DataFrame:
     """Hold each link's audience similarity against its tag similarity, to find shared fans across genres."""
     apps = read_table(spark, data_dir, "apps")
     vectors = unit_tag_vectors(apps).select("appid", F.map_from_arrays("tags", "weights"))
     first, second = F.col("vector1"), F.col("vector2")
     common = F.array_intersect(F.map_keys(first), F.map_keys(second))
     return (
-        linked_pairs(read_table(spark, data_dir, "reviews"))
+        read_links(spark, data_dir, threshold)
         .join(vectors.toDF("appid1", "vector1"), "appid1", "left")
         .join(vectors.toDF("appid2", "vector2"), "appid2", "left")
         .select(
@@ -95,12 +98,11 @@ def link_tag_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def suggest_missing_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+def suggest_missing_tags(spark: SparkSession, data_dir: str, threshold: float = LINK_THRESHOLD) -> DataFrame:
     """Suggest the tags that an app lacks although at least two, and half, of its tagged neighbors have them."""
     tag_sets = read_table(spark, data_dir, "apps").select("appid", distinct_tags(F.col("tagids")).alias("tags"))
-    neighbors = from_both_ends(linked_pairs(read_table(spark, data_dir, "reviews"))).join(
-        tag_sets.where(F.size("tags") > 0).withColumnRenamed("appid", "other"), "other"
-    )
+    tagged = tag_sets.where(F.size("tags") > 0).withColumnRenamed("appid", "other")
+    neighbors = from_both_ends(read_links(spark, data_dir, threshold)).join(tagged, "other")
     # Each neighbor has exactly one tag in first place, so counting those counts the neighbors.
     votes = materialize(
         neighbors.select("appid", F.posexplode("tags").alias("place", "tagid"))

@@ -13,6 +13,8 @@ from playatlas.operators.audience import (
     PAIR_KEY,
     author_id,
     gained_reviewers,
+    linked_pairs,
+    links_among,
     memberships,
     review_counts,
     shared_reviewers,
@@ -84,6 +86,14 @@ def published_pairs(spark: SparkSession, data_dir: str) -> DataFrame | None:
     return pair_table.read() if pair_table.counted_paths() == Table(spark, data_dir, "reviews").paths() else None
 
 
+def read_links(spark: SparkSession, data_dir: str, threshold: float) -> DataFrame:
+    """The pairs with a ``jaccard`` above ``threshold``: from the published table if there is one, else searched."""
+    pairs = published_pairs(spark, data_dir)
+    if pairs is None:
+        return linked_pairs(read_table(spark, data_dir, "reviews"), threshold=threshold)
+    return links_among(pairs, threshold)
+
+
 def build_shared_reviewers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Count the reviewers that each pair of apps shares, publish the pair table and return it."""
     review_paths = parquet_paths(spark, data_dir, "reviews")

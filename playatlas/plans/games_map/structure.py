@@ -15,13 +15,14 @@ from playatlas.graph.components import connected_components, maximum_spanning_fo
 from playatlas.graph.layout import grid_layout
 from playatlas.graph.network import Graph
 from playatlas.graph.paths import shortest_paths
-from playatlas.operators.audience import LINK_THRESHOLD, PAIR_KEY, linked_pairs
+from playatlas.operators.audience import LINK_THRESHOLD, PAIR_KEY
 from playatlas.operators.ranking import top_per_group
+from playatlas.plans.audience.pair_table import read_links
 from playatlas.sources.datasets import read_table
 
 
 def _graph(spark: SparkSession, data_dir: str, threshold: float) -> Graph:
-    links = linked_pairs(read_table(spark, data_dir, "reviews"), threshold=threshold)
+    links = read_links(spark, data_dir, threshold)
     return Graph(links.select(*PAIR_KEY, "jaccard").toDF("source", "target", "weight"))
 
 

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from playatlas.functions.dates import DEFAULT_AS_OF
 from playatlas.functions.revenue import app_revenue
 from playatlas.functions.similarity import all_measures
-from playatlas.functions.tags import register_tags_filter
+from playatlas.functions.tags import distinct_tags, register_tags_filter
 from playatlas.operators.catalog import earning_apps, match_filters, per_tag
-from playatlas.operators.overlap import all_overlaps
+from playatlas.operators.joins import lookup
 from playatlas.operators.quantiles import exact_median
 from playatlas.operators.ranking import top_per_group
 from playatlas.operators.releases import released_apps
@@ -61,11 +61,24 @@ def top_apps_per_tag(spark: SparkSession, data_dir: str, k: int = 10) -> DataFra
 
 
 def tag_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the tags that go together in the catalog, scored by the same measures as pairs of apps."""
-    members = per_tag(read_table(spark, data_dir, "apps"), "appid").toDF("item", "group")
-    overlaps = all_overlaps(members, members.groupBy("item").agg(F.count("*").alias("size")))
-    pairs = overlaps.toDF("tagid1", "tagid2", "apps1", "apps2", "shared_apps")
-    return pairs.withColumns(all_measures("shared_apps", "apps1", "apps2"))
+    """Find the tags that go together in the catalog, scored by the same measures as pairs of apps.
+
+    An app's tags lie in one row, so they are counted during the scan, and only each task's counts are shuffled.
+    """
+    apps = read_table(spark, data_dir, "apps")
+    totals = per_tag(apps).groupBy("tagid").count()
+    pairs = (
+        apps.select(distinct_tags(F.col("tagids")).alias("tags"))
+        .withColumn("tagid1", F.explode("tags"))
+        .withColumn("tagid2", F.explode("tags"))
+        .where(F.col("tagid1") < F.col("tagid2"))
+        .groupBy("tagid1", "tagid2")
+        .agg(F.count("*").alias("shared_apps"))
+    )
+    for side in (1, 2):
+        pairs = lookup(pairs, totals.toDF(f"tagid{side}", f"apps{side}"), f"tagid{side}", "left")
+    counts = pairs.select("tagid1", "tagid2", "apps1", "apps2", "shared_apps")
+    return counts.withColumns(all_measures("shared_apps", "apps1", "apps2"))
 
 
 def tag_release_trends(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:

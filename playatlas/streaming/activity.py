@@ -10,14 +10,12 @@ from pyspark.sql import functions as F
 from playatlas.functions.dates import utc_day, week_start
 from playatlas.functions.votes import down_votes, up_votes
 from playatlas.operators.audience import (
-    LINK_THRESHOLD,
-    PAIR_COLUMNS,
     PAIR_KEY,
     audience_members,
     author_id,
+    links_among,
     review_counts,
     with_pair_totals,
-    with_similarity,
 )
 from playatlas.operators.catalog import per_tag
 from playatlas.operators.overlap import gained_overlaps
@@ -129,5 +127,4 @@ def stream_map_links(
 
     reviews = stream_table(spark, data_dir, "reviews", files_per_batch)
     run_stream(reviews.select(author_id(), "appid"), members, take_batch, interval)
-    scored = with_similarity(with_pair_totals(pairs.read(), totals.read()))
-    return scored.where(F.col("jaccard") > LINK_THRESHOLD).select(*PAIR_COLUMNS, "jaccard")
+    return links_among(with_pair_totals(pairs.read(), totals.read()))
