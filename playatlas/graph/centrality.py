@@ -13,13 +13,6 @@ from playatlas.operators.joins import overall
 from playatlas.sources.scratch import materialize
 
 
-def _chebyshev_weight(step: int, damping: float) -> float:
-    weight = 1.0 if step == 1 else 2.0
-    for _ in range(step - 1):
-        weight = 1 / (1 - damping**2 * weight / 4)
-    return weight
-
-
 def pagerank(graph: Graph, damping: float = 0.85, tolerance: float = 0.005) -> DataFrame:
     """Each ``node`` with its weighted PageRank ``score``, within the relative ``tolerance``. Scores sum to 1.
 
@@ -30,21 +23,24 @@ def pagerank(graph: Graph, damping: float = 0.85, tolerance: float = 0.005) -> D
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("the damping must lie in [0, 1) and the tolerance above 0")
 
-    def step(state: DataFrame, number: int) -> DataFrame:
+    def step(state: DataFrame) -> DataFrame:
         received = 1 - damping + damping * F.sum(F.col("guess") * F.col("weight") / F.col("strength"))
-        weight = _chebyshev_weight(number, damping)
+        # How far to overshoot. The first step is plain, and the recurrence goes on as if it had been 2.
+        last_stretch = F.when(own("stretch") == 1, 2).otherwise(own("stretch"))
+        stretch = 1 / (1 - damping**2 * last_stretch / 4)
         return (
             graph.send(state)
             .groupBy("node")
             .agg(
                 own("strength").alias("strength"),
                 received.alias("score"),
-                (weight * received + (1 - weight) * own("last_guess")).alias("guess"),
+                stretch.alias("stretch"),
+                (stretch * received + (1 - stretch) * own("last_guess")).alias("guess"),
                 own("guess").alias("last_guess"),
             )
         )
 
-    start = graph.nodes.withColumns({"guess": F.lit(1.0), "last_guess": F.lit(1.0)})
+    start = graph.nodes.withColumns({"guess": F.lit(1.0), "last_guess": F.lit(1.0), "stretch": F.lit(0.0)})
     settled = iterate(start, step, F.abs(F.col("score") - F.col("last_guess")) > tolerance * (1 - damping))
     return settled.select("node", (F.col("score") / overall(settled, F.sum("score"))).alias("score"))
 
@@ -56,45 +52,46 @@ def harmonic_closeness(graph: Graph, sketch_bits: int = 10) -> DataFrame:
     those within d + 1 (Boldi and Vigna, 2013). The standard error is about ``2 ** (-sketch_bits / 2)``.
     """
 
-    def widen(state: DataFrame, distance: int) -> DataFrame:
-        merged = (
+    def widen(state: DataFrame) -> DataFrame:
+        distance = F.col("distance")
+        estimate = F.greatest(F.hll_sketch_estimate("ball"), "last_reach")
+        return (
             graph.send(state)
             .groupBy("node")
             .agg(
                 F.hll_union_agg("ball").alias("ball"),
                 F.sum("hop").alias("degree"),
+                (own("distance") + 1).alias("distance"),
                 own("reach").alias("last_reach"),
                 own("closeness").alias("closeness"),
             )
+            .withColumn("reach", F.when(distance == 1, F.col("degree") + 1).otherwise(estimate))
+            .withColumn("closeness", F.col("closeness") + (F.col("reach") - F.col("last_reach")) / distance)
         )
-        reach = F.col("degree") + 1 if distance == 1 else F.greatest(F.hll_sketch_estimate("ball"), "last_reach")
-        newly_reached = F.col("reach") - F.col("last_reach")
-        return merged.withColumn("reach", reach).withColumn("closeness", F.col("closeness") + newly_reached / distance)
 
-    start = graph.nodes.groupBy("node").agg(
-        F.hll_sketch_agg("node", sketch_bits).alias("ball"), F.lit(1).alias("reach"), F.lit(0.0).alias("closeness")
-    )
+    alone = graph.nodes.groupBy("node").agg(F.hll_sketch_agg("node", sketch_bits).alias("ball"))
+    start = alone.withColumns({"distance": F.lit(0), "reach": F.lit(1), "closeness": F.lit(0.0)})
     return iterate(start, widen, F.col("reach") > F.col("last_reach")).select("node", "degree", "closeness")
 
 
-def _pass_credit_back(graph: Graph, state: DataFrame, receivers: DataFrame, level: int) -> DataFrame:
-    """Add the ``receivers`` of a level to the state, with the credits that their neighbors one level deeper send.
+def _pass_credit_back(graph: Graph, state: DataFrame, receivers: DataFrame) -> DataFrame:
+    """Add a level of ``receivers`` to the state, with the credits that the state's newest level sends them.
 
     A node's credit for power p sums 1 / (n_paths * hops^p) over the ends of all shortest paths that go on
     from it. Offers also reach neighbors on other levels; they are dropped there.
     """
-    hops_to_take = F.sequence(F.lit(0), (F.col("hops") == level + 1).cast("int"))
-    sent = graph.send(state.withColumn("hop", F.explode(hops_to_take)), ["node", "hop"])
+    sent = graph.send(state, senders=F.col("is_new")).withColumn("is_new", F.lit(False))
 
     def credit(name: str, power: int) -> Column:
         offered = F.sum(F.col("hop") * (F.col(name) + 1 / (F.col("n_paths") * F.pow("hops", power))))
-        return F.when(own("hops") == level, offered).otherwise(own(name)).alias(name)
+        return F.when(own("is_new"), offered).otherwise(own(name)).alias(name)
 
+    kept = (own(name).alias(name) for name in ("hops", "n_paths", "is_new"))
     return (
         sent.select(*state.columns, "hop")
         .unionByName(receivers.withColumn("hop", F.lit(0)))
         .groupBy("origin", "node")
-        .agg(own("hops").alias("hops"), own("n_paths").alias("n_paths"), credit("credit2", 2), credit("credit3", 3))
+        .agg(*kept, credit("credit2", 2), credit("credit3", 3))
         .where(F.col("hops").isNotNull())
     )
 
@@ -102,16 +99,17 @@ def _pass_credit_back(graph: Graph, state: DataFrame, receivers: DataFrame, leve
 def _dependencies(graph: Graph, search: Search) -> Iterator[DataFrame]:
     """Brandes' accumulation for all origins at once, from the deepest level back: ``(node, dependency)`` in parts."""
     dependency = F.expr("n_paths * greatest(3 * pow(hops, 2) * credit2 - 2 * pow(hops, 3) * credit3, 0)")
+    without_credit = {"credit2": F.lit(0.0), "credit3": F.lit(0.0), "is_new": F.lit(True)}
     state = None
     for hops in range(search.depth, 0, -1):
-        receivers = search.level(hops).drop("via").withColumns({"credit2": F.lit(0.0), "credit3": F.lit(0.0)})
-        state = receivers if state is None else _pass_credit_back(graph, state, receivers, hops)
+        receivers = search.level(hops).drop("via").withColumns(without_credit)
+        state = receivers if state is None else _pass_credit_back(graph, state, receivers)
         if hops == 1:
             yield state.select("node", dependency)
         elif hops % STEPS_PER_SNAPSHOT == 1:
             state = materialize(state)
-            yield state.where(F.col("hops") > hops).select("node", dependency)
-            state = state.where(F.col("hops") == hops)
+            yield state.where(~F.col("is_new")).select("node", dependency)
+            state = state.where("is_new")
 
 
 def betweenness(graph: Graph, min_origins: int = 64, max_origins: int = 512) -> DataFrame:

@@ -44,7 +44,7 @@ def core_numbers(graph: Graph) -> DataFrame:
     """
     highest_first = Window.partitionBy("node").orderBy(F.desc("core"))
 
-    def lower(state: DataFrame, _: int) -> DataFrame:
+    def lower(state: DataFrame) -> DataFrame:
         return (
             graph.send(state.select("node", "core"))
             .groupBy("node", "core")

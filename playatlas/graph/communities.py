@@ -11,6 +11,9 @@ from playatlas.operators.joins import lookup
 from playatlas.operators.ranking import first_per_key
 from playatlas.sources.scratch import materialize
 
+# A gain or loss below this is floating-point noise.
+NEGLIGIBLE = 1e-12
+
 
 class Grouping:
     """A ``community`` for each ``node``, with the sums from which its modularity and its improvements follow."""
@@ -18,6 +21,7 @@ class Grouping:
     def __init__(self, graph: Graph, labels: DataFrame):
         self._graph = graph
         self.labels = materialize(labels.select("node", "community", "strength"))
+        # Each node's link weight to every community it touches. The loops add its own community, if need be with 0.
         self._ties = materialize(
             graph.send(self.labels.select("node", F.col("community").alias("other")))
             .groupBy("node", "other")
@@ -65,12 +69,12 @@ class Grouping:
     def improved(self, change: Callable[["Grouping", bool], "Grouping"]) -> "Grouping":
         """Make all changes of a kind, or only independent ones if together they would lower the modularity."""
         bold = change(self, False)
-        return bold if bold.modularity >= self.modularity - 1e-12 else change(self, True)
+        return bold if bold.modularity >= self.modularity - NEGLIGIBLE else change(self, True)
 
 
 def _worth_making(proposals: DataFrame, cautious: bool) -> DataFrame:
     """The proposals with a gain. If cautious, at most one per community, so that their gains add up exactly."""
-    gainful = proposals.where(F.col("gain") > 1e-12)
+    gainful = proposals.where(F.col("gain") > NEGLIGIBLE)
     if not cautious:
         return gainful
     at_both_ends = gainful.withColumn("touched", F.explode(F.array("community", "other")))

@@ -1,7 +1,6 @@
 """The graph's tables, and the loop that the iterative algorithms share."""
 
-import itertools
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -47,11 +46,18 @@ class Graph:
     def _is_dense(self) -> bool:
         return (self.nodes.agg(F.avg("degree")).first()[0] or 0) > DENSE_DEGREE
 
-    def send(self, state: DataFrame, on: Sequence[str] = ("node",)) -> DataFrame:
-        """The state's rows along each of their node's arcs: ``node`` becomes the receiver, beside the ``sender``."""
+    def send(self, state: DataFrame, senders: Column | None = None) -> DataFrame:
+        """The state's rows along their node's arcs: ``node`` becomes the receiver, beside the ``sender``.
+
+        Rows that don't satisfy ``senders`` only take their loop, and stay where they are.
+        """
         if self._is_dense:
             state = state.repartition(shuffle_partitions(state))
-        return lookup(self.arcs, state, on).withColumnRenamed("node", "sender").withColumnRenamed("neighbor", "node")
+        keys = ["node"]
+        if senders is not None:
+            state = state.withColumn("hop", F.explode(F.sequence(F.lit(0), senders.cast("int"))))
+            keys.append("hop")
+        return lookup(self.arcs, state, keys).withColumnsRenamed({"node": "sender", "neighbor": "node"})
 
 
 def own(column: str) -> Column:
@@ -59,16 +65,16 @@ def own(column: str) -> Column:
     return F.max(F.when(F.col("hop") == 0, F.col(column)))
 
 
-def iterate(state: DataFrame, step: Callable[[DataFrame, int], DataFrame], unsettled: Column) -> DataFrame:
-    """Apply ``step(state, number)``, counting from 1, until no row is ``unsettled``.
+def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], unsettled: Column) -> DataFrame:
+    """Apply ``step`` until no row is ``unsettled``.
 
     The state is written to the shared folder every few steps, and each copy replaces the one before.
+    Whatever changes from step to step belongs in the state, so that Spark compiles the step only once.
     """
     previous = None
-    for number in itertools.count(1):
-        state = step(state, number)
-        if number % STEPS_PER_SNAPSHOT:
-            continue
+    while True:
+        for _ in range(STEPS_PER_SNAPSHOT):
+            state = step(state)
         written = snapshot(state)
         if previous:
             previous.folder.discard()

@@ -18,17 +18,17 @@ def sample_origins(components: DataFrame, per_component: int) -> DataFrame:
     return materialize(drawn.withColumnRenamed("node", "origin"))
 
 
-def _advance(graph: Graph, reached: DataFrame, frontier: int) -> DataFrame:
-    """Add the nodes one link beyond those at ``frontier`` hops. Rows that are there already stay as they are."""
-    hops_to_take = F.sequence(F.lit(0), (F.col("hops") == frontier).cast("int"))
-    is_known = F.min("hop") == 0
+def _advance(graph: Graph, reached: DataFrame) -> DataFrame:
+    """Add the nodes one link beyond the newest ones. Rows that are there already stay as they are."""
+    is_new = F.min("hop") == 1
     return (
-        graph.send(reached.withColumn("hop", F.explode(hops_to_take)), ["node", "hop"])
+        graph.send(reached, senders=F.col("is_new"))
         .groupBy("origin", "node")
         .agg(
             F.min(F.col("hops") + F.col("hop")).alias("hops"),
-            F.when(is_known, own("n_paths")).otherwise(F.sum("n_paths")).alias("n_paths"),
-            F.when(is_known, own("via")).otherwise(F.min("sender")).alias("via"),
+            F.when(is_new, F.sum("n_paths")).otherwise(own("n_paths")).alias("n_paths"),
+            F.when(is_new, F.min("sender")).otherwise(own("via")).alias("via"),
+            is_new.alias("is_new"),
         )
     )
 
@@ -59,14 +59,15 @@ def shortest_paths(graph: Graph, origins: DataFrame) -> Search:
     A link never skips a level, so carrying the last two levels past each write keeps the search from turning back.
     """
     reached = origins.select("origin", F.col("origin").alias("node")).withColumns(
-        {"hops": F.lit(0), "n_paths": F.lit(1.0), "via": F.lit(None).cast("bigint")}
+        {"hops": F.lit(0), "n_paths": F.lit(1.0), "via": F.lit(None).cast("bigint"), "is_new": F.lit(True)}
     )
     snapshots = []
     for start in itertools.count(0, STEPS_PER_SNAPSHOT):
-        for frontier in range(start, start + STEPS_PER_SNAPSHOT):
-            reached = _advance(graph, reached, frontier)
+        for _ in range(STEPS_PER_SNAPSHOT):
+            reached = _advance(graph, reached)
         reached = materialize(reached)
-        snapshots.append(reached.where(F.col("hops") > start) if snapshots else reached)
+        found = reached.where(F.col("hops") > start) if snapshots else reached
+        snapshots.append(found.drop("is_new"))
         depth = reached.agg(F.max("hops")).first()[0] or 0
         if depth < start + STEPS_PER_SNAPSHOT:
             return Search(depth, snapshots)

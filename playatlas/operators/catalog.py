@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from playatlas.functions.revenue import app_revenue
 from playatlas.functions.tags import TagList, distinct_tags, tag_vector, tags_filter, vector_length
+from playatlas.operators.joins import lookup
 
 # Up to this many tags travel with every task as a constant. A longer list is joined instead.
 MAX_TAGS_IN_MAP = 2000
@@ -41,6 +42,16 @@ def per_tag(apps: DataFrame, *columns: Column | str) -> DataFrame:
     return apps.select(F.explode(distinct_tags(F.col("tagids"))).alias("tagid"), *columns)
 
 
+def tag_sets(apps: DataFrame, *columns: str) -> DataFrame:
+    """Each ``appid`` with its distinct ``tags`` as an array, and the given columns."""
+    return apps.select("appid", distinct_tags(F.col("tagids")).alias("tags"), *columns)
+
+
+def for_each_app_tag(rows: DataFrame, apps: DataFrame) -> DataFrame:
+    """Each row once per ``tagid`` of its app, in place of ``appid``. Rows are multiplied only after the join."""
+    return lookup(rows, tag_sets(apps), "appid").withColumn("tagid", F.explode("tags")).drop("appid", "tags")
+
+
 def unit_tag_vectors(apps: DataFrame) -> DataFrame:
     """Per app with a weighted tag: its ``tags``, heaviest first, and their ``weights`` scaled to length 1."""
     tagged = apps.where(F.exists("tagids", lambda tag: tag["tagid"].isNotNull() & (tag["weight"] > 0)))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playatlas.operators.joins import lookup, overall
-from playatlas.operators.overlap import groups_holding, smaller_first, strong_overlaps
+from playatlas.operators.overlap import groups_holding, has_smaller_first, smaller_first, strong_overlaps
 from playatlas.operators.pairs import BLOCK_SIZE, item_pairs, large_groups
 from playatlas.sources.scratch import materialize
 
@@ -14,8 +14,7 @@ def _occurrences(pairs: DataFrame, members: DataFrame, block_size: int) -> DataF
     ends = F.stack(F.lit(2), "item1", "size1", "item2", "size2").alias("item", "size")
     involved = materialize(lookup(members, pairs.select(ends).distinct(), "item"))
     large = large_groups(involved, block_size)
-    rarer_first = F.struct("size1", "item1") < F.struct("size2", "item2")
-    listed = item_pairs(involved.join(large, "group", "left_anti"), rarer_first, large.limit(0))
+    listed = item_pairs(involved.join(large, "group", "left_anti"), has_smaller_first(), large.limit(0))
     probed = groups_holding(pairs, involved.join(large, "group", "left_semi"))
     return listed.join(pairs, ["item1", "item2"], "left_semi").unionByName(probed)
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from playatlas.functions.similarity import jaccard
 from playatlas.operators.joins import lookup
-from playatlas.operators.pairs import BLOCK_SIZE, item_pairs, large_groups
+from playatlas.operators.pairs import BLOCK_SIZE, item_pairs, large_groups, order_ends
 from playatlas.operators.ranking import top_per_group
 from playatlas.sources.scratch import materialize
 
@@ -24,6 +24,7 @@ from playatlas.sources.scratch import materialize
 MAX_HUBS = 62
 
 PAIR = ("item1", "item2", "size1", "size2")
+HUB_TRAITS = ("item", "size", "hubs")
 
 Condition = Callable[[Column, Column, Column], Column]
 
@@ -70,19 +71,27 @@ def _split_off_hubs(members: DataFrame, sizes: DataFrame, block_size: int) -> _H
     return _HubSplit(item_pairs(ordinary, large=large.where(is_ordinary), block_size=block_size), hub_members)
 
 
+def _count_hubs(bits: Column) -> Column:
+    return F.bit_count(bits).cast("bigint")
+
+
 def _shared_hubs() -> Column:
-    return F.bit_count(F.col("hubs1").bitwiseAND(F.col("hubs2"))).cast("bigint")
+    return _count_hubs(F.col("hubs1").bitwiseAND(F.col("hubs2")))
 
 
 def _pairs_passing_on_hubs(hub_members: DataFrame, passes: Condition, block_size: int) -> DataFrame:
     """The pairs whose shared hubs alone satisfy ``passes``, found by a prefix filter (Bayardo et al., 2007).
 
     A pair only needs to be found in the smallest hub it shares. An item is therefore left out of a hub if
-    that hub and the item's larger ones are too few to pass even with the best possible partner.
+    that hub and the item's larger ones are too few to pass even with the best possible partner. And only an
+    item that could pass with its equal goes looking for partners, since it is the smaller one of its pairs.
     """
-    at_most = F.bit_count(F.col("hubs").bitwiseAND(F.col("group") * 2 - 1)).cast("bigint")
+    size1, size2 = F.col("size1"), F.col("size2")
+    at_most = _count_hubs(F.col("hubs").bitwiseAND(F.col("group") * 2 - 1))
     hopeful = hub_members.where(passes(at_most, F.col("size"), at_most))
-    return item_pairs(hopeful, block_size=block_size).where(passes(_shared_hubs(), F.col("size1"), F.col("size2")))
+    looks_for_partners = passes(_count_hubs(F.col("hubs1")), size1, size1)
+    keep = looks_for_partners & has_smaller_first() & passes(_shared_hubs(), size1, size2)
+    return order_ends(item_pairs(hopeful, keep, block_size=block_size), *HUB_TRAITS)
 
 
 def _count_shared(ordinary_pairs: DataFrame, hub_pairs: DataFrame | None) -> DataFrame:
@@ -115,16 +124,15 @@ def _nearest_candidates_in_hubs(hub_members: DataFrame, k: int, block_size: int)
     Either they share two hubs or more, or they share one. Then the partner is one of that hub's ``k + 1``
     smallest items, since each of those is at least as near.
     """
-    member = F.struct("item", "size", "hubs")
-    smallest = top_per_group(hub_members, ["group"], ["size", "item"], k + 1).select("group", member.alias("partner"))
-    # These are at most k + 1 rows for each of MAX_HUBS hubs.
-    with_smallest = hub_members.join(F.broadcast(smallest), "group").where(F.col("item") != F.col("partner.item"))
-    ends = {1: F.least(member, "partner"), 2: F.greatest(member, "partner")}
-    in_one = with_smallest.select(
-        [end[name].alias(f"{name}{side}") for side, end in ends.items() for name in ("item", "size", "hubs")]
+    smallest = top_per_group(hub_members, ["group"], ["size", "item"], k + 1)
+    everyone, partners = (
+        rows.select("group", *(F.col(name).alias(f"{name}{side}") for name in HUB_TRAITS))
+        for side, rows in ((1, hub_members), (2, smallest))
     )
+    # The partners are at most k + 1 rows for each of MAX_HUBS hubs.
+    in_one = everyone.join(F.broadcast(partners), "group").where(F.col("item1") != F.col("item2"))
     in_several = _pairs_passing_on_hubs(hub_members, lambda shared, size1, size2: shared >= 2, block_size)
-    return in_one.unionByName(in_several.drop("group"))
+    return order_ends(in_one, *HUB_TRAITS).unionByName(in_several)
 
 
 def nearest_items(members: DataFrame, sizes: DataFrame, k: int, block_size: int = BLOCK_SIZE) -> DataFrame:
@@ -159,11 +167,15 @@ def gained_overlaps(members: DataFrame, arrivals: DataFrame, block_size: int = B
     )
 
 
+def has_smaller_first() -> Column:
+    """Whether a pair is turned as ``smaller_first`` would turn it."""
+    size1, size2 = F.col("size1"), F.col("size2")
+    return (size1 < size2) | ((size1 == size2) & (F.col("item1") < F.col("item2")))
+
+
 def smaller_first(pairs: DataFrame) -> DataFrame:
     """Pairs and their sizes, turned so that ``item1`` is the item with the smaller size."""
-    ends = [F.struct(F.col(f"size{side}").alias("size"), F.col(f"item{side}").alias("item")) for side in (1, 2)]
-    smaller, larger = F.least(*ends), F.greatest(*ends)
-    return pairs.select(smaller["item"], larger["item"], smaller["size"], larger["size"]).toDF(*PAIR)
+    return order_ends(pairs, "size", "item").select(*PAIR)
 
 
 def groups_holding(pairs: DataFrame, members: DataFrame) -> DataFrame:

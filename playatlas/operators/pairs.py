@@ -66,3 +66,10 @@ def item_pairs(
         .drop("right")
         .where(F.col("item1") < F.col("item2") if keep is None else keep)
     )
+
+
+def order_ends(pairs: DataFrame, *traits: str) -> DataFrame:
+    """The given columns of both ends, with each pair turned so that end 1 sorts first by them."""
+    ends = [F.struct(*(F.col(f"{name}{side}").alias(name) for name in traits)) for side in (1, 2)]
+    turned = {1: F.least(*ends), 2: F.greatest(*ends)}
+    return pairs.select([end[name].alias(f"{name}{side}") for side, end in turned.items() for name in traits])

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from playatlas.functions.companies import company_names
 from playatlas.functions.similarity import jaccard
 from playatlas.functions.store_fields import ANONYMOUS
-from playatlas.functions.tags import distinct_tags
 from playatlas.operators.audience import (
     LINK_THRESHOLD,
     PAIR_KEY,
@@ -15,7 +14,7 @@ from playatlas.operators.audience import (
     from_both_ends,
     identified_reviews,
 )
-from playatlas.operators.catalog import unit_tag_vectors
+from playatlas.operators.catalog import tag_sets, unit_tag_vectors
 from playatlas.operators.itemsets import frequent_triples
 from playatlas.operators.joins import lookup
 from playatlas.operators.overlap import all_overlaps, nearest_items
@@ -70,10 +69,13 @@ def frequent_app_triples(spark: SparkSession, data_dir: str, min_support: int =
 
 def publisher_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the publishers that compete for the same reviewers, scored by the Jaccard similarity of their audiences."""
-    apps = read_table(spark, data_dir, "apps")
-    published = apps.select("appid", F.explode(company_names("publishers")).alias("item"))
-    reviews = identified_reviews(read_table(spark, data_dir, "reviews"))
-    members = materialize(reviews.join(published, "appid").select(F.col("steamid").alias("group"), "item").distinct())
+    published = read_table(spark, data_dir, "apps").select("appid", company_names("publishers").alias("publishers"))
+    members = materialize(
+        identified_reviews(read_table(spark, data_dir, "reviews"))
+        .join(published, "appid")
+        .select(F.col("steamid").alias("group"), F.explode("publishers").alias("item"))
+        .distinct()
+    )
     overlaps = all_overlaps(members, members.groupBy("item").agg(F.count("*").alias("size")))
     scored = overlaps.withColumn("jaccard", jaccard(F.col("shared"), F.col("size1"), F.col("size2")))
     return scored.toDF("publisher1", "publisher2", "audience1", "audience2", "shared_reviewers", "jaccard")
@@ -100,8 +102,8 @@ def link_tag_agreement(spark: SparkSession, data_dir: str, threshold: float = LI
 
 def suggest_missing_tags(spark: SparkSession, data_dir: str, threshold: float = LINK_THRESHOLD) -> DataFrame:
     """Suggest the tags that an app lacks although at least two, and half, of its tagged neighbors have them."""
-    tag_sets = read_table(spark, data_dir, "apps").select("appid", distinct_tags(F.col("tagids")).alias("tags"))
-    tagged = tag_sets.where(F.size("tags") > 0).withColumnRenamed("appid", "other")
+    catalog = tag_sets(read_table(spark, data_dir, "apps"))
+    tagged = catalog.where(F.size("tags") > 0).withColumnRenamed("appid", "other")
     neighbors = from_both_ends(read_links(spark, data_dir, threshold)).join(tagged, "other")
     # Each neighbor has exactly one tag in first place, so counting those counts the neighbors.
     votes = materialize(
@@ -113,7 +115,7 @@ def suggest_missing_tags(spark: SparkSession, data_dir: str, threshold: float =
     return (
         lookup(votes.where(F.col("n_with_tag") >= 2), n_neighbors, "appid")
         .where(2 * F.col("n_with_tag") >= F.col("n_neighbors"))
-        .join(tag_sets, "appid")
+        .join(catalog, "appid")
         .where(~F.array_contains("tags", F.col("tagid")))
         .select("appid", "tagid", "n_with_tag", "n_neighbors")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from playatlas.functions.revenue import SALES_PER_REVIEW
 from playatlas.functions.similarity import jaccard
 from playatlas.operators.audience import LINK_THRESHOLD, PAIR_KEY, audience_members, audience_sizes, identified_reviews
-from playatlas.operators.catalog import earning_apps, per_tag, unit_tag_vectors
+from playatlas.operators.catalog import earning_apps, for_each_app_tag, per_tag, unit_tag_vectors
 from playatlas.operators.pairs import item_pairs
 from playatlas.operators.quantiles import DECILES
 from playatlas.operators.sampled_overlap import sampled_jaccard_pairs
@@ -35,7 +35,7 @@ def approx_tag_audience(spark: SparkSession, data_dir: str, sketch_bits: int = 1
         .groupBy("appid", F.year("timestamp_created").alias("year"))
         .agg(F.count("*").alias("n_reviews"), F.hll_sketch_agg("steamid", sketch_bits).alias("sketch"))
     )
-    yearly = merged(per_app.join(per_tag(read_table(spark, data_dir, "apps"), "appid"), "appid"), "tagid", "year")
+    yearly = merged(for_each_app_tag(per_app, read_table(spark, data_dir, "apps")), "tagid", "year")
     periods = F.array_compact(F.array(F.lit("all"), F.lpad("year", 4, "0")))
     return merged(yearly.withColumn("period", F.explode(periods)), "tagid", "period").select(
         "tagid", "period", "n_reviews", F.least(F.hll_sketch_estimate("sketch"), "n_reviews").alias("n_reviewers")
@@ -54,7 +54,7 @@ def approx_tag_audience_overlap(spark: SparkSession, data_dir: str, sketch_bits:
         .agg(F.theta_sketch_agg("steamid", sketch_bits).alias("sketch"))
     )
     audiences = materialize(
-        per_app.join(per_tag(read_table(spark, data_dir, "apps"), "appid"), "appid")
+        for_each_app_tag(per_app, read_table(spark, data_dir, "apps"))
         .groupBy(F.col("tagid").alias("item"))
         .agg(F.theta_union_agg("sketch", sketch_bits).alias("sketch"))
         .withColumns({"size": F.theta_sketch_estimate("sketch"), "group": F.lit("tags")})

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playatlas.functions.dates import utc_day
-from playatlas.functions.tags import distinct_tags
 from playatlas.functions.votes import vote_counts
 from playatlas.operators.audience import identified_reviews
+from playatlas.operators.catalog import tag_sets
 from playatlas.operators.joins import lookup
 from playatlas.operators.ranking import successions
 from playatlas.sources.datasets import read_table
@@ -25,7 +25,7 @@ def reviewer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
         identified_reviews(read_table(spark, data_dir, "reviews"))
         .groupBy("steamid", "appid")
         .agg(*vote_counts(), F.min(created).alias("first"), F.max(created).alias("last"))
-        .join(apps.select("appid", "price", distinct_tags(F.col("tagids")).alias("tags")), "appid", "left")
+        .join(tag_sets(apps, "price"), "appid", "left")
     )
     activity = per_app.groupBy("steamid").agg(
         F.sum("n_reviews").alias("n_reviews"),

@@ -17,7 +17,7 @@ from playatlas.operators.audience import (
     review_counts,
     with_pair_totals,
 )
-from playatlas.operators.catalog import per_tag
+from playatlas.operators.catalog import for_each_app_tag
 from playatlas.operators.overlap import gained_overlaps
 from playatlas.operators.sessions import session_fragments
 from playatlas.sources.datasets import read_table, stream_table
@@ -64,14 +64,14 @@ def stream_tag_activity(
     A batch is summed per app and week before it meets the tags, and per tag and week before it meets the windows.
     """
     sink = running_table(spark, output_folder(spark, out_dir), "tag_activity")
-    app_tags = per_tag(read_table(spark, data_dir, "apps"), "appid")
+    apps = read_table(spark, data_dir, "apps")
     window_starts = F.array(*(F.date_sub("week", 7 * weeks) for weeks in range(WINDOW_WEEKS)))
 
     def take_batch(votes: DataFrame, batch_id: int) -> None:
         per_app = votes.groupBy("appid", week_start(F.col("day")).alias("week")).agg(
             F.count("*").alias("n_reviews"), up_votes().alias("n_up")
         )
-        weekly = summing("tagid", "week")(per_app.join(app_tags, "appid").drop("appid"))
+        weekly = summing("tagid", "week")(for_each_app_tag(per_app, apps))
         sink.add(weekly.withColumn("window_start", F.explode(window_starts)).drop("week"), batch_id)
 
     run_stream(_dated_votes(stream_table(spark, data_dir, "reviews", files_per_batch)), sink, take_batch, interval)

@@ -74,7 +74,9 @@ def write_tables(folder, **tables):
         location = Path(folder, f"{name}.parquet")
         location.mkdir(parents=True, exist_ok=True)
         file_name = f"{len(list(location.iterdir())):04d}.parquet"
-        pq.write_table(pa.Table.from_pylist(list(rows), pa.schema(COLUMNS[name])), location / file_name)
+        # Spark skips names with a leading underscore, so a running stream never sees half a file.
+        pq.write_table(pa.Table.from_pylist(list(rows), pa.schema(COLUMNS[name])), location / "_arriving")
+        (location / "_arriving").rename(location / file_name)
     return str(folder)
 
 

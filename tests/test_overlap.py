@@ -94,11 +94,12 @@ def test_the_search_for_nearest_items_is_exact(members, block_size):
     assert tuples(overlap.nearest_items(members.table, members.size_table, 4, block_size)) == sorted(expected)
 
 
-def test_a_group_with_billions_of_pairs_is_not_expanded(spark):
+@pytest.mark.parametrize("size", [6, 10], ids=["too large for each other", "too large for any partner"])
+def test_a_group_with_billions_of_pairs_is_not_expanded(spark, size):
     """One group holds all 60,000 items, and each item has a twin with which it shares one more."""
     items = spark.range(60_000).select(F.col("id").alias("item"))
     members = items.select(F.explode(F.array(F.lit(-1), F.floor(F.col("item") / 2))).alias("group"), "item")
-    sizes = items.withColumn("size", F.lit(10).cast("bigint"))
+    sizes = items.withColumn("size", F.lit(size).cast("bigint"))
     strong = overlap.strong_overlaps(members, sizes, lambda *counts: similarity.jaccard(*counts) > 0.1)
     assert tuples(strong.groupBy(F.col("item2") - F.col("item1"), "shared").count()) == [(1, 2, 30_000)]
     nearest = overlap.nearest_items(members, sizes, 2)

@@ -1,14 +1,17 @@
 """The jobs that write tables give the same tables when run again, whether they had finished or stopped midway."""
 
 import json
+import time
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from datetime import datetime
 
 import pytest
 
-from playatlas.operators.audience import shared_reviewers
+from playatlas.operators.audience import linked_pairs, shared_reviewers
 from playatlas.operators.keyed import insert_new_reviews
 from playatlas.plans.audience import sql as audience_sql
-from playatlas.plans.audience.pair_table import PairTable, published_pairs, update_shared_reviewers
+from playatlas.plans.audience.pair_table import PairTable, published_pairs, read_links, update_shared_reviewers
 from playatlas.plans.games_map.views import query_map_views
 from playatlas.plans.loading import sql as loading_sql
 from playatlas.plans.loading.checks import preview_landed_reviews
@@ -20,7 +23,7 @@ from playatlas.sources.tables import Table
 from playatlas.streaming import activity, ingest
 from playatlas.streaming import sql as streaming_sql
 from playatlas.streaming.running_table import RunningTable
-from playatlas.streaming.tables import summing
+from playatlas.streaming.tables import running_table, summing
 from tests.support import assert_matches_sql, landed, stored_rows, tuples, write_tables
 
 
@@ -57,6 +60,9 @@ def test_a_refresh_that_stops_twice_ends_with_the_right_tables(spark, awkward_di
         assert_matches_sql(quarantine_table(spark, out_dir, source).read().drop("raw"), awkward_dir, refused)
     assert Table(spark, out_dir, "app_shared_reviewers").current().number == 1
     assert published_pairs(spark, out_dir) is not None
+    links = read_links(spark, out_dir, 0.1)
+    assert all("/app_shared_reviewers/" in file for file in links.inputFiles())
+    assert tuples(links) == tuples(linked_pairs(read_table(spark, out_dir, "reviews")))
     edges = query_map_views(spark, out_dir, "SELECT * FROM games_map_edges_gephi_view")
     assert edges.count() == dict(counts.collect())["map_edges"]
 
@@ -131,6 +137,28 @@ def test_a_stream_starts_on_an_empty_folder_and_picks_up_landed_files(spark, tmp
     assert tuples(refused) == [("1-2.json", 1, "no_name", '{"appid":2}')]
 
 
+def test_a_stream_with_an_interval_keeps_its_table_readable_while_it_runs(spark, tmp_path):
+    review = {"recommendationid": 1, "appid": 7, "timestamp_created": datetime(2025, 1, 1), "voted_up": True}
+    data_dir, out_dir = write_tables(tmp_path, reviews=[review]), str(tmp_path / "tables")
+    votes = running_table(spark, out_dir, "daily_votes")
+
+    def rows_after(batch_id):
+        deadline = time.monotonic() + 120
+        while not votes.has(batch_id) and time.monotonic() < deadline:
+            time.sleep(0.2)
+        return tuples(votes.read().drop("day"))
+
+    with ThreadPoolExecutor(1) as pool:
+        pool.submit(activity.stream_daily_votes, spark, data_dir, out_dir, interval="1 second")
+        try:
+            assert rows_after(0) == [(7, 1, 1, 0)]
+            write_tables(data_dir, reviews=[{**review, "recommendationid": 2, "voted_up": False}])
+            assert rows_after(1) == [(7, 2, 1, 1)]
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+
+
 def test_a_running_table_folds_its_parts_together(spark, tmp_path):
     sink = RunningTable(Table(spark, str(tmp_path)), summing("key"), max_parts=2)
     for batch_id in (0, 1, 1, 2, 3):

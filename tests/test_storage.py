@@ -50,6 +50,12 @@ def test_appending_nothing_makes_no_version(spark, table):
     assert (table.current().number, table.unused_paths()) == (1, [])
 
 
+def test_the_latest_version_is_found_at_every_length_of_history(spark, table):
+    for number in range(1, 19):
+        table.commit(table.current(), [], spark.range(0).schema, written_as=number)
+        assert (table.current().number, table.current().notes) == (number, {"written_as": number})
+
+
 def test_the_slower_of_two_writers_fails(spark, table):
     stale = table.current()
     table.replace(spark.range(2))
@@ -121,6 +127,14 @@ def test_snapshots_go_to_the_configured_folder_and_clearing_spares_everything_el
     assert (shared / "someone else's").exists() and not any(file.exists() for file in files)
 
 
+def test_temporary_scratch_removes_only_the_snapshots_taken_inside_it(spark):
+    before = scratch.snapshot(spark.range(1))
+    with scratch.temporary_scratch():
+        inside = scratch.snapshot(spark.range(1))
+    after = scratch.snapshot(spark.range(1))
+    assert [local(taken.folder.path).exists() for taken in (before, inside, after)] == [True, False, True]
+
+
 def test_a_cluster_has_to_name_its_shared_folder():
     def session_on(master):
         return SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
