@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from datetime import date
 from types import NoneType, UnionType
@@ -54,9 +55,7 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     parameters = inspect.signature(arguments.job).parameters
     result = arguments.job(spark, **{name: value for name, value in vars(arguments).items() if name in parameters})
     if arguments.save_to:
-        table = Table(spark, arguments.save_to)
-        result = table.replace(result)
-        print("saved to", *table.paths())
+        result = Table(spark, arguments.save_to).replace(result)
     if arguments.show:
         result.show(arguments.show)
 
@@ -64,6 +63,8 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job in a session of its own, and clear that session's scratch space afterwards."""
     arguments = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger(playatlas.__name__).setLevel(logging.INFO)
     with local_session(arguments.local, arguments.memory) if arguments.local else build_session() as spark:
         try:
             run(spark, arguments)

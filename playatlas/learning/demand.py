@@ -2,34 +2,31 @@
 
 from datetime import date
 
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playatlas.functions.dates import utc_day
 from playatlas.functions.tags import distinct_tags
 
-TAG_BUCKETS = 1 << 14
+# The commonest tags get an effect of their own. So few unknowns are solved exactly, in one pass over the apps.
+TAGS_WITH_EFFECT = 1000
 
-# A tag's effect is shrunk as if this many further apps with the tag had shown none.
-PRIOR_APPS = 20
+# The ridge penalty, relative to the loss summed over all apps. It holds back the effects of rare tags.
+PENALTY = 20
 
 
-def _with_features(apps: DataFrame, as_of: date) -> DataFrame:
-    tags = distinct_tags(F.col("tagids"))
+def _numbers(as_of: date) -> dict[str, Column]:
     years_on_sale = F.greatest(F.datediff(F.lit(as_of), utc_day("release_date")), F.lit(0)) / 365
-    numbers = {
+    return {
         "log_price": F.log1p(F.greatest("price", F.lit(0))),
         "is_free": F.col("price").eqNullSafe(0),
         "is_unpriced": F.col("price").isNull(),
         "log_age": F.log1p(years_on_sale),
-        "log_tags": F.log1p(F.size(tags)),
+        "log_tags": F.log1p(F.size(distinct_tags(F.col("tagids")))),
     }
-    described = apps.withColumns({**numbers, "tags": tags.cast("array<string>")})
-    hashed = HashingTF(inputCol="tags", outputCol="tag_flags", numFeatures=TAG_BUCKETS).transform(described)
-    assembler = VectorAssembler(inputCols=[*numbers, "tag_flags"], outputCol="features")
-    return assembler.transform(hashed).select(*apps.columns, "features")
 
 
 def predict_demand(training: DataFrame, apps: DataFrame, label: str, as_of: date) -> DataFrame:
@@ -37,6 +34,12 @@ def predict_demand(training: DataFrame, apps: DataFrame, label: str, as_of: date
     n_training = training.count()
     if not n_training:
         return apps.withColumn("predicted", F.lit(0.0))
-    ridge = LinearRegression(labelCol=label, predictionCol="predicted", standardization=False, maxIter=50, tol=1e-4)
-    model = ridge.setRegParam(PRIOR_APPS / n_training).fit(_with_features(training, as_of))
-    return model.transform(_with_features(apps, as_of)).drop("features")
+    numbers = _numbers(as_of)
+    inputs = {**numbers, "tags": distinct_tags(F.col("tagids")).cast("array<string>")}
+    stages = [
+        CountVectorizer(inputCol="tags", outputCol="tag_flags", vocabSize=TAGS_WITH_EFFECT),
+        VectorAssembler(inputCols=[*numbers, "tag_flags"], outputCol="features"),
+        LinearRegression(labelCol=label, regParam=PENALTY / n_training, standardization=False, solver="normal"),
+    ]
+    model = Pipeline(stages=stages).fit(training.withColumns(inputs))
+    return model.transform(apps.withColumns(inputs)).select(*apps.columns, F.col("prediction").alias("predicted"))

@@ -1,6 +1,6 @@
 """Short vectors for items, by random projection and propagation over who-chose-what (Chen et al., 2019)."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playatlas.operators.joins import lookup
@@ -10,19 +10,20 @@ from playatlas.sources.scratch import materialize
 CENTERING = 0.95
 
 
-def _per_axis(axes: list[str], template: str) -> list:
+def _per_axis(axes: list[str], template: str) -> list[Column]:
+    """One SQL expression per axis. Vectors are kept as plain columns, which Spark sums before it shuffles."""
     return [F.expr(f"{template.format(axis)} AS {axis}") for axis in axes]
 
 
-def _unit_sums(rows: DataFrame, axes: list[str]) -> DataFrame:
-    return _to_unit_length(rows.groupBy("item").agg(*_per_axis(axes, "sum({})")), axes)
-
-
 def _to_unit_length(vectors: DataFrame, axes: list[str]) -> DataFrame:
     length = F.sqrt(F.expr(" + ".join(f"{axis} * {axis}" for axis in axes)))
     return vectors.withColumn("length", length).select("item", *_per_axis(axes, "{} / length"))
 
 
+def _unit_sums(rows: DataFrame, axes: list[str]) -> DataFrame:
+    return _to_unit_length(rows.groupBy("item").agg(*_per_axis(axes, "sum({})")), axes)
+
+
 def _centered(vectors: DataFrame, axes: list[str]) -> DataFrame:
     """Take out the direction that all vectors drift toward, which is that of the most popular items."""
     mean = vectors.agg(*_per_axis(axes, "coalesce(avg({}), 0)")).first()

@@ -56,9 +56,9 @@ def _with_hub_sets(sizes: DataFrame, members: DataFrame, hubs: list, bits: Colum
 def _split_off_hubs(members: DataFrame, sizes: DataFrame, block_size: int) -> _HubSplit:
     # Hubs only pay off if some group exceeds a block. Then the spare bits go to somewhat smaller groups too.
     sizable = large_groups(members, block_size // 8)
-    large = sizable.where(F.col("degree") > block_size)
-    largest = sizable.orderBy(F.desc("degree"), "group").take(MAX_HUBS)
-    if not largest or largest[0].degree <= block_size:
+    large = sizable.where(F.col("n_rows") > block_size)
+    largest = sizable.orderBy(F.desc("n_rows"), "group").take(MAX_HUBS)
+    if not largest or largest[0].n_rows <= block_size:
         return _HubSplit(item_pairs(lookup(members, sizes, "item"), large=large.limit(0)), None)
 
     hubs = [row.group for row in largest]

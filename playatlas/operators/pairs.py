@@ -19,26 +19,27 @@ BLOCK_SIZE = 1024
 
 
 def large_groups(members: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """The groups that don't fit one block, with their number of items as ``degree``."""
-    degrees = members.groupBy("group").agg(F.count_distinct("item").alias("degree"))
-    return materialize(degrees.where(F.col("degree") > block_size))
-
-
-def _tiles(members: DataFrame, large: DataFrame, block_size: int) -> DataFrame:
-    """Rows ``(group, left, right)`` of two item arrays. Each ordered pair of a group lies in exactly one."""
-    items = F.collect_set(F.struct(*(name for name in members.columns if name != "group"))).alias("items")
-    has_large = not large.isEmpty()
-    small = members.join(large, "group", "left_anti") if has_large else members
-    whole = small.groupBy("group").agg(items).where(F.size("items") > 1)
-    tiles = whole.select("group", F.col("items").alias("left"), F.col("items").alias("right"))
-    if not has_large:
-        return tiles
-
-    n_blocks = large.select("group", F.ceil(F.col("degree") / block_size).alias("n_blocks"))
+    """The groups that may not fit one block, with their ``n_rows``.
+
+    Repeats count here, so that finding these few groups doesn't take a shuffle of all members.
+    """
+    counts = members.groupBy("group").agg(F.count("*").alias("n_rows"))
+    return materialize(counts.where(F.col("n_rows") > block_size))
+
+
+def _whole_tiles(members: DataFrame, items: Column) -> DataFrame:
+    """One tile per group, with all its items on both sides."""
+    whole = members.groupBy("group").agg(items.alias("left")).where(F.size("left") > 1)
+    return whole.withColumn("right", F.col("left"))
+
+
+def _block_tiles(members: DataFrame, items: Column, block_size: int) -> DataFrame:
+    """Hash each group's distinct items into blocks, and make a tile of every block beside every block."""
+    n_blocks = members.groupBy("group").agg(F.ceil(F.count("*") / block_size).alias("n_blocks"))
     blocks = (
         lookup(members, n_blocks, "group")
         .groupBy("group", "n_blocks", F.pmod(F.xxhash64("item"), "n_blocks").alias("block"))
-        .agg(items)
+        .agg(items.alias("items"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
     )
     # A tile has few bytes but many pairs, so the tiles are dealt out over a fixed number of partitions.
@@ -46,7 +47,7 @@ def _tiles(members: DataFrame, large: DataFrame, block_size: int) -> DataFrame:
     tile = ["group", "row", "column"]
     left = blocks.select("group", "block", "other", "items").toDF(*tile, "left").repartition(n_partitions, *tile)
     right = blocks.select("group", "other", "block", "items").toDF(*tile, "right").repartition(n_partitions, *tile)
-    return tiles.unionByName(left.join(right.hint("merge"), tile).select("group", "left", "right"))
+    return left.join(right.hint("merge"), tile).select("group", "left", "right")
 
 
 def item_pairs(
@@ -59,9 +60,15 @@ def item_pairs(
     """
     large = large_groups(members, block_size) if large is None else large
     traits = [name for name in members.columns if name != "group"]
+    items = F.collect_set(F.struct(*traits))
+    if large.isEmpty():
+        tiles = _whole_tiles(members, items)
+    else:
+        in_small = lookup(members, large, "group", "left_anti")
+        in_large = materialize(lookup(members, large, "group", "left_semi").distinct())
+        tiles = _whole_tiles(in_small, items).unionByName(_block_tiles(in_large, items, block_size))
     return (
-        _tiles(members, large, block_size)
-        .select("group", "right", F.inline_outer("left").alias(*(f"{name}1" for name in traits)))
+        tiles.select("group", "right", F.inline_outer("left").alias(*(f"{name}1" for name in traits)))
         .select("*", F.inline_outer("right").alias(*(f"{name}2" for name in traits)))
         .drop("right")
         .where(F.col("item1") < F.col("item2") if keep is None else keep)

@@ -53,7 +53,7 @@ def with_position(rows: DataFrame, order: Order, keys: Sequence[str] = ()) -> Da
 def successions(rows: DataFrame, key: str, value: str, order: Order, stretch: Column) -> DataFrame:
     """One row ``(key, value, next)`` for every two neighbors in each key's order; values must not be null.
 
-    ``stretch`` cuts a key's rows into consecutive pieces, such as months, that are ordered in separate
+    ``stretch`` cuts a key's rows into consecutive pieces, such as days, that are ordered in separate
     tasks. Only the two ends of each piece meet in one place.
     """
     within = Window.partitionBy(key, "stretch").orderBy(*order)

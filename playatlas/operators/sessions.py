@@ -1,6 +1,6 @@
 """Sittings in which a reviewer posts one review after another."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playatlas.functions.votes import down_votes
@@ -9,12 +9,11 @@ from playatlas.operators.audience import identified_reviews
 # A longer pause between two reviews starts a new session.
 SESSION_GAP_MINUTES = 30
 
+COUNTS = ("n_reviews", "n_down")
 
-def session_fragments(reviews: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
-    """Each reviewer's reviews summed per slot of ``gap_minutes``, within which no session can end.
 
-    However many reviews one account has, what remains of them is bounded by the calendar.
-    """
+def session_fragments(reviews: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """Each reviewer's reviews summed per slot of ``gap_minutes``, within which no session can end."""
     return (
         identified_reviews(reviews)
         .groupBy("steamid", F.window("timestamp_created", f"{gap_minutes} minutes")["start"].alias("slot"))
@@ -28,20 +27,36 @@ def session_fragments(reviews: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES
     )
 
 
-def merge_sessions(fragments: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
-    """Join a reviewer's fragments, or earlier sessions, that overlap or lie at most ``gap_minutes`` apart."""
-    in_order = Window.partitionBy("steamid").orderBy("session_start")
+def _join_close(fragments: DataFrame, keys: list[str], gap: Column) -> DataFrame:
+    in_order = Window.partitionBy(*keys).orderBy("session_start")
     active_until = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    gap = F.make_dt_interval(mins=F.lit(gap_minutes))
     return (
         fragments.withColumn("after_pause", F.col("session_start") > active_until + gap)
         .withColumn("session_no", F.count_if("after_pause").over(in_order))
-        .groupBy("steamid", "session_no")
+        .groupBy(*keys, "session_no")
         .agg(
             F.min("session_start").alias("session_start"),
             F.max("session_end").alias("session_end"),
-            F.sum("n_reviews").alias("n_reviews"),
-            F.sum("n_down").alias("n_down"),
+            *(F.sum(name).alias(name) for name in COUNTS),
         )
-        .drop("session_no")
+        .select("steamid", "session_start", "session_end", *COUNTS)
     )
+
+
+def _month(time: Column) -> Column:
+    return F.year(time) * 12 + F.month(time)
+
+
+def merge_sessions(fragments: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """Join a reviewer's fragments, or earlier sessions, that overlap or lie at most ``gap_minutes`` apart.
+
+    Each month of a reviewer is merged by itself. Only the sessions near a turn of the month then meet in one
+    task. A fragment that spans several months takes part in all of them, and counts in the first.
+    """
+    start, end = F.col("session_start"), F.col("session_end")
+    gap = F.make_dt_interval(mins=F.lit(gap_minutes))
+    counted_once = {name: F.when(F.col("month") == _month(start), F.col(name)).otherwise(0) for name in COUNTS}
+    by_month = fragments.withColumn("month", F.explode(F.sequence(_month(start), _month(end))))
+    monthly = _join_close(by_month.withColumns(counted_once), ["steamid", "month"], gap)
+    is_settled = _month(start - gap) == _month(end + gap)
+    return monthly.where(is_settled).unionByName(_join_close(monthly.where(~is_settled), ["steamid"], gap))

@@ -58,7 +58,7 @@ def next_reviewed_app(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace where audiences move: which app people review right after each app, going by their first reviews."""
     visits = _dated_reviews(spark, data_dir).groupBy("steamid", "appid").agg(F.min("timestamp_created").alias("time"))
     moves = (
-        successions(visits, "steamid", "appid", ["time", "appid"], stretch=F.trunc(utc_day("time"), "month"))
+        successions(visits, "steamid", "appid", ["time", "appid"], stretch=utc_day("time"))
         .groupBy(F.col("appid").alias("from_appid"), F.col("next").alias("to_appid"))
         .agg(F.count("*").alias("n_reviewers"))
     )

@@ -2,6 +2,7 @@
 
 import posixpath
 import uuid
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
@@ -60,7 +61,7 @@ class OwnFolder:
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
         self._spark = spark
-        self.name = f"{label}-{uuid.uuid4().hex}"
+        self.name = f"{label}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
         self.path = posixpath.join(parent, self.name)
 
     def discard(self) -> None:

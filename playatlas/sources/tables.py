@@ -6,6 +6,7 @@ A table has one writer at a time.
 """
 
 import json
+import logging
 import posixpath
 from bisect import bisect_left
 from collections.abc import Mapping, Sequence
@@ -18,6 +19,8 @@ from pyspark.sql.types import StructType
 from playatlas.sources import filesystem
 from playatlas.sources.filesystem import OwnFolder
 
+log = logging.getLogger(__name__)
+
 MANIFESTS = "_versions"
 
 
@@ -108,6 +111,7 @@ class Table:
         """Make ``parts`` the table's content. Fails if another writer has committed since ``after``."""
         version = Version(after.number + 1, list(parts), schema.jsonValue(), notes)
         filesystem.create_text(self.spark, self._manifest(version.number), json.dumps(asdict(version)))
+        log.info("%s is at version %d: %s", self.location, version.number, ", ".join(parts) or "no rows")
 
     def adopt(self, paths: Sequence[str], schema: StructType) -> None:
         """Start the table from existing files without copying them. They are only ever read."""

@@ -23,7 +23,8 @@ UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPyt
 
 
 def check(spark, name, data_dir):
-    result = JOBS[name](spark, data_dir)
+    """Each case has a session of its own, since some jobs register views."""
+    result = JOBS[name](spark.newSession(), data_dir)
     assert not [step for step in UNSCALABLE_STEPS if step in physical_plan(result)]
     assert_matches_sql(result, data_dir, STATEMENTS[name])
 
