@@ -102,14 +102,14 @@ def _dependencies(graph: Graph, search: Search) -> Iterator[DataFrame]:
     without_credit = {"credit2": F.lit(0.0), "credit3": F.lit(0.0), "is_new": F.lit(True)}
     state = None
     for hops in range(search.depth, 0, -1):
-        receivers = search.level(hops).drop("via").withColumns(without_credit)
+        receivers = graph.by_origin(search.level(hops).drop("via")).withColumns(without_credit)
         state = receivers if state is None else _pass_credit_back(graph, state, receivers)
         if hops == 1:
             yield state.select("node", dependency)
         elif hops % STEPS_PER_SNAPSHOT == 1:
             state = materialize(state)
             yield state.where(~F.col("is_new")).select("node", dependency)
-            state = state.where("is_new")
+            state = graph.by_origin(state.where("is_new"))
 
 
 def betweenness(graph: Graph, min_origins: int = 64, max_origins: int = 512) -> DataFrame:

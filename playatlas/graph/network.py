@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from playatlas.operators.joins import lookup, shuffle_partitions
@@ -15,12 +15,16 @@ STEPS_PER_SNAPSHOT = 4
 # Above this mean degree, the bytes of a state, by which Spark sizes its tasks, understate the work of sending it.
 DENSE_DEGREE = 32
 
+# Up to this many arcs, some 40 MB, are broadcast. More are joined by a shuffle.
+MAX_BROADCAST_ARCS = 1_000_000
+
 
 class Graph:
     """A graph given by its links ``(source, target, weight)``, each listed once and none a loop."""
 
-    def __init__(self, links: DataFrame):
+    def __init__(self, links: DataFrame, max_broadcast_arcs: int = MAX_BROADCAST_ARCS):
         self.links = materialize(links.select("source", "target", "weight").hint("rebalance"))
+        self._max_broadcast_arcs = max_broadcast_arcs
 
     def _ends(self) -> DataFrame:
         ends = F.stack(F.lit(2), "source", "target", "target", "source")
@@ -43,21 +47,32 @@ class Graph:
         return materialize(self._ends().withColumn("hop", F.lit(1)).union(loops))
 
     @cached_property
-    def _is_dense(self) -> bool:
-        return (self.nodes.agg(F.avg("degree")).first()[0] or 0) > DENSE_DEGREE
+    def _size(self) -> Row:
+        n_arcs = F.zeroifnull(F.sum(F.col("degree") + 1))
+        return self.nodes.agg(F.count("*").alias("n_nodes"), n_arcs.alias("n_arcs")).first()
+
+    @property
+    def _broadcasts_arcs(self) -> bool:
+        return self._size.n_arcs <= self._max_broadcast_arcs
+
+    def by_origin(self, state: DataFrame) -> DataFrame:
+        """Deal many searches out to the tasks by ``origin`` if the arcs are broadcast. Steps then need no shuffle."""
+        return state.repartition(shuffle_partitions(state), "origin") if self._broadcasts_arcs else state
 
     def send(self, state: DataFrame, senders: Column | None = None) -> DataFrame:
         """The state's rows along their node's arcs: ``node`` becomes the receiver, beside the ``sender``.
 
         Rows that don't satisfy ``senders`` only take their loop, and stay where they are.
         """
-        if self._is_dense:
+        is_dealt_by_origin = self._broadcasts_arcs and "origin" in state.columns
+        if self._size.n_arcs > DENSE_DEGREE * self._size.n_nodes and not is_dealt_by_origin:
             state = state.repartition(shuffle_partitions(state))
         keys = ["node"]
         if senders is not None:
             state = state.withColumn("hop", F.explode(F.sequence(F.lit(0), senders.cast("int"))))
             keys.append("hop")
-        return lookup(self.arcs, state, keys).withColumnsRenamed({"node": "sender", "neighbor": "node"})
+        arcs = F.broadcast(self.arcs) if self._broadcasts_arcs else self.arcs
+        return lookup(arcs, state, keys).withColumnsRenamed({"node": "sender", "neighbor": "node"})
 
 
 def own(column: str) -> Column:

@@ -61,8 +61,11 @@ def shortest_paths(graph: Graph, origins: DataFrame) -> Search:
     reached = origins.select("origin", F.col("origin").alias("node")).withColumns(
         {"hops": F.lit(0), "n_paths": F.lit(1.0), "via": F.lit(None).cast("bigint"), "is_new": F.lit(True)}
     )
+    has_several_origins = len(origins.take(2)) == 2
     snapshots = []
     for start in itertools.count(0, STEPS_PER_SNAPSHOT):
+        if has_several_origins:
+            reached = graph.by_origin(reached)
         for _ in range(STEPS_PER_SNAPSHOT):
             reached = _advance(graph, reached)
         reached = materialize(reached)

@@ -16,6 +16,7 @@ from playatlas.operators.ranking import first_per_key
 from playatlas.plans.loading.loaders import landed_rows
 from playatlas.sources import schemas
 from playatlas.sources.datasets import read_table
+from playatlas.sources.scratch import materialize
 
 
 def _differs(field: str) -> Column:
@@ -80,7 +81,7 @@ def missed_review_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         read_table(spark, data_dir, "reviews")
         .select("recommendationid", "appid", *version("old"))
-        .join(latest, "recommendationid")
+        .join(materialize(latest), "recommendationid")
         .where(F.col("old_updated") < F.col("new_updated"))
         .select(
             "recommendationid",

@@ -8,6 +8,9 @@ from playatlas.operators.quantiles import exact_median
 from playatlas.operators.ranking import top_per_group, with_position
 from playatlas.sources.datasets import read_table
 
+# Up to this many picked reviews, some 70 MB without their texts, are broadcast.
+MAX_BROADCAST_PICKS = 1_000_000
+
 # The playtime in hours at which each band ends. After the last comes '50h_plus'.
 PLAYTIME_LIMITS = (2, 10, 50)
 
@@ -85,8 +88,16 @@ def votes_by_review_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def most_helpful_reviews(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
-    """Pick each app's ``k`` most helpful positive reviews and its ``k`` most helpful negative ones."""
+    """Pick each app's ``k`` most helpful positive reviews and its ``k`` most helpful negative ones.
+
+    Reviews are ranked without their texts, which the picks then fetch from a scan. If the picks are too many
+    to broadcast, that join would shuffle every text, so the texts go through the ranking instead.
+    """
+    votes = _votes(spark, data_dir)
     order = [F.desc_nulls_last("weighted_vote_score"), "recommendationid"]
-    return top_per_group(_votes(spark, data_dir), ["appid", "voted_up"], order, k).select(
-        "appid", "voted_up", "rank", "recommendationid", "weighted_vote_score", "review"
-    )
+    columns = ["appid", "voted_up", "rank", "recommendationid", "weighted_vote_score", "review"]
+    ranked = top_per_group(votes, ["appid", "voted_up"], order, k).select(columns)
+    if 2 * k * votes.select("appid").distinct().count() > MAX_BROADCAST_PICKS:
+        return ranked
+    picks = F.broadcast(ranked.drop("review"))
+    return votes.select("recommendationid", "review").join(picks, "recommendationid").select(columns)

@@ -81,14 +81,17 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
         # A stream refuses a plain path that names a single file, but takes a pattern that matches it.
         pattern = posixpath.join(re.sub(r"([][{}*?\\])", r"\\\1", data_dir), f"{{{name}.parquet}}")
         return reader.schema(schemas.TABLES[name]).parquet(pattern)
+    if Table(spark, data_dir, name).exists():
+        raise ValueError(f"{name} in {data_dir} is a written table; a stream would see its uncommitted files")
     binary_file = "path string, modificationTime timestamp, length bigint, content binary"
     folder = _landed_folder(spark, data_dir, name)
     return _as_landed_files(reader.format("binaryFile").schema(binary_file).load(folder))
 
 
 def continue_table(spark: SparkSession, data_dir: str, out_dir: str, name: str) -> Table:
-    """The written table ``name`` in ``out_dir``. A new one starts from the rows in ``data_dir``, if any."""
+    """The written table ``name`` in ``out_dir``. A new one starts from Parquet there or in ``data_dir``, if any."""
     table = Table(spark, out_dir, name)
     if not table.exists():
-        table.adopt(parquet_paths(spark, data_dir, name) or [], StructType.fromDDL(schemas.TABLES[name]))
+        stored = parquet_paths(spark, out_dir, name) or parquet_paths(spark, data_dir, name) or []
+        table.adopt(stored, StructType.fromDDL(schemas.TABLES[name]))
     return table

@@ -14,7 +14,7 @@ from playatlas.graph.communities import Grouping, communities
 from playatlas.graph.components import connected_components, maximum_spanning_forest
 from playatlas.graph.layout import grid_layout
 from playatlas.graph.local_forests import LINKS_PER_CHUNK
-from playatlas.graph.network import Graph
+from playatlas.graph.network import MAX_BROADCAST_ARCS, Graph
 from playatlas.graph.paths import shortest_paths
 from tests.support import tuples
 
@@ -137,7 +137,10 @@ def test_closeness(graph, textbook):
     assert tuples(harmonic_closeness(graph)) == expected
 
 
-def test_betweenness_is_exact_from_all_origins(graph, textbook):
+@pytest.mark.parametrize("max_broadcast_arcs", [MAX_BROADCAST_ARCS, 0], ids=["broadcast", "shuffled"])
+def test_betweenness_is_exact_from_all_origins(graph, textbook, configure, max_broadcast_arcs):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    graph = Graph(graph.links, max_broadcast_arcs)
     assert dict(betweenness(graph, len(textbook.nodes)).collect()) == pytest.approx(textbook.betweenness())
 
 

@@ -12,10 +12,11 @@ from playatlas.operators import crawl
 from playatlas.operators.normalize import accepted, normalize_apps, normalize_reviews, rejected
 from playatlas.plans.crawl.reviews import assemble_review_files, audit_review_files, resume_review_crawl
 from playatlas.plans.crawl.sql import ASSEMBLE_REVIEW_FILES
+from playatlas.plans.loading.loaders import load_review_pages, load_reviews
 from playatlas.sources.landed import read_review_files, read_store_items
 from playatlas.sources.quarantine import quarantine_table
 from playatlas.sources.tables import Table
-from tests.support import assert_matches_sql, frame, landed, stored_rows, tuples
+from tests.support import assert_matches_sql, frame, landed, stored_rows, tuples, write_tables
 
 
 def store_items(spark, *items):
@@ -127,3 +128,13 @@ def test_assembled_files_hold_exactly_the_reviews_of_their_pages(spark, awkward_
         assert cursor == (file.resume_cursor or "")
     set_aside = quarantine_table(spark, str(tmp_path), "review_pages").read().select("appid", "page_no")
     assert tuples(set_aside) == sorted(place for place, page in pages.items() if page is None)
+
+
+def test_loading_the_pages_equals_loading_the_files_assembled_from_them(spark, awkward_dir, tmp_path):
+    assemble_review_files(spark, awkward_dir, str(tmp_path))
+    files = Table(spark, str(tmp_path), "assembled_review_files").read().select("file_name", "body")
+    stored = stored_rows(awkward_dir, "reviews")
+    data_dir = write_tables(tmp_path / "landed", reviews=stored, review_files=landed(dict(files.collect())))
+    from_pages = tuples(load_review_pages(spark, awkward_dir))
+    assert len(from_pages) > len(stored)
+    assert from_pages == tuples(load_reviews(spark, data_dir))

@@ -12,8 +12,8 @@ from playatlas.plans.games_map.exports import overlap_map_edges
 from playatlas.plans.games_map.views import publish_apps_view
 from playatlas.plans.loading.checks import preview_landed_reviews
 from playatlas.plans.market.tags import top_apps_per_tag
-from playatlas.plans.reception.ratings import most_helpful_reviews
-from tests.support import physical_plan
+from playatlas.plans.reception import ratings
+from tests.support import physical_plan, tuples
 
 
 @pytest.fixture(autouse=True)
@@ -40,11 +40,20 @@ def test_filters_reach_every_scan(spark, sample_dir, job, pushed):
     assert scans and all(pushed in scan for scan in scans)
 
 
-@pytest.mark.parametrize("job", [most_helpful_reviews, top_apps_per_tag])
-def test_top_lists_are_cut_before_their_shuffle(spark, sample_dir, job):
+@pytest.mark.parametrize("job", [ratings.most_helpful_reviews, top_apps_per_tag])
+def test_top_lists_are_cut_before_their_shuffle(spark, sample_dir, monkeypatch, job):
+    monkeypatch.setattr(ratings, "MAX_BROADCAST_PICKS", 0)
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", physical_plan(job(spark, sample_dir)))
 
 
+def test_helpful_reviews_fetch_their_texts_without_a_shuffle(spark, awkward_dir, monkeypatch):
+    fetched = ratings.most_helpful_reviews(spark, awkward_dir)
+    scan_of_texts, _, ranking = physical_plan(fetched).partition("BroadcastExchange")
+    assert "Exchange" not in scan_of_texts and "review#" not in ranking
+    monkeypatch.setattr(ratings, "MAX_BROADCAST_PICKS", 0)
+    assert tuples(ratings.most_helpful_reviews(spark, awkward_dir)) == tuples(fetched)
+
+
 def test_the_apps_view_needs_no_shuffle(spark, sample_dir):
     assert "Exchange" not in physical_plan(publish_apps_view(spark, sample_dir))
 

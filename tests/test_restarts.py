@@ -82,6 +82,14 @@ def test_later_crawls_replace_apps_but_never_reviews(spark, tmp_path):
     assert load("second", name="New", best_purchase_option=unpriced) == ([("New", None)], [("first",)])
 
 
+def test_a_load_continues_the_plain_parquet_in_its_output_folder(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "landed", review_files=landed({"1.json": '[{"recommendationid": 2}]'}))
+    out_dir = write_tables(tmp_path / "tables", reviews=[{"recommendationid": 1, "appid": 1}])
+    load_reviews(spark, data_dir, out_dir)
+    assert tuples(read_table(spark, out_dir, "reviews").select("recommendationid")) == [(1,), (2,)]
+    assert len(stored_rows(out_dir, "reviews")) == 1
+
+
 def test_reviews_can_be_merged_without_writing(spark, awkward_dir):
     merged = insert_new_reviews(read_table(spark, awkward_dir, "reviews"), preview_landed_reviews(spark, awkward_dir))
     assert_matches_sql(merged, awkward_dir, loading_sql.LOAD_REVIEWS)
