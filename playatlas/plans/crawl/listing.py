@@ -7,40 +7,55 @@ from pyspark.sql import functions as F
 
 from playatlas.operators.crawl import APPS_PER_REQUEST, request_batches
 from playatlas.operators.normalize import accepted, elements, normalize_app_list
+from playatlas.operators.ranking import with_position
 from playatlas.plans.loading.loaders import landed_rows
+from playatlas.sources import filesystem
 from playatlas.sources.csv_exports import read_app_list, write_app_list
-from playatlas.sources.datasets import read_documents, read_table
+from playatlas.sources.datasets import parquet_paths, read_documents, read_table
 from playatlas.sources.landed import read_app_list_pages
-from playatlas.sources.scratch import output_folder
+from playatlas.sources.scratch import materialize, output_folder
 
+APP_LIST_CSV = "app_list.csv"
 
-def _new_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    entries = normalize_app_list(read_app_list_pages(read_documents(spark, data_dir, "app_list_pages")))
-    return elements(entries).select("appid", "name", "last_modified", "price_change_number")
+
+def _entries(pages: DataFrame) -> DataFrame:
+    entries = elements(normalize_app_list(read_app_list_pages(pages)))
+    return entries.select("appid", "name", "last_modified", "price_change_number")
+
+
+def listed_apps(spark: SparkSession, folder: str) -> DataFrame:
+    """The table ``app_list``, or where there is none, ``app_list.csv`` with its lines numbered in file order."""
+    location = posixpath.join(folder, APP_LIST_CSV)
+    if parquet_paths(spark, folder, "app_list") is not None or not filesystem.exists(spark, location):
+        return read_table(spark, folder, "app_list")
+    # A CSV file with line breaks in its values is never split, so row ids rise in the order of its lines.
+    place = {"file": F.input_file_name(), "row": F.monotonically_increasing_id()}
+    lines = materialize(read_app_list(spark, location).withColumns(place))
+    return with_position(lines, list(place)).drop(*place).withColumnRenamed("position", "line_no")
 
 
 def export_app_list(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Flatten the saved app-list pages into the CSV export ``app_list_csv``, and return it as read back.
+    """Flatten the saved app-list pages, in order, into the export ``app_list.csv``, and return it as read back.
 
     Repeated entries are kept. CSV can't tell an empty name from a missing one; all others survive.
     """
-    location = posixpath.join(output_folder(spark, out_dir), "app_list_csv")
-    write_app_list(_new_listing(spark, data_dir), location)
+    location = posixpath.join(output_folder(spark, out_dir), APP_LIST_CSV)
+    write_app_list(_entries(read_table(spark, data_dir, "app_list_pages").orderBy("page_no")), location)
     return read_app_list(spark, location)
 
 
 def plan_store_item_batches(spark: SparkSession, data_dir: str, batch_size: int = APPS_PER_REQUEST) -> DataFrame:
     """Cut the app list into the requests of the catalog crawl."""
-    return request_batches(read_table(spark, data_dir, "app_list"), batch_size)
+    return request_batches(listed_apps(spark, data_dir), batch_size)
 
 
 def resume_catalog_crawl(spark: SparkSession, data_dir: str, batch_size: int = APPS_PER_REQUEST) -> DataFrame:
     """Plan new requests for the listed apps of which no loadable store item has landed, each app once.
 
-    The catalog crawler gives up on a batch without leaving a trace, so such gaps only show here.
+    A batch that the crawler gave up on leaves no file, so such gaps only show here.
     """
     landed = accepted(landed_rows(spark, data_dir, "store_item_files")).select("appid").distinct()
-    listed = read_table(spark, data_dir, "app_list").groupBy("appid").agg(F.min("line_no").alias("line_no"))
+    listed = listed_apps(spark, data_dir).groupBy("appid").agg(F.min("line_no").alias("line_no"))
     return request_batches(listed.join(landed, "appid", "left_anti"), batch_size)
 
 
@@ -49,12 +64,13 @@ def app_list_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     An app listed several times goes by its latest time of modification.
     """
-    old, new = (
-        listing.where(F.col("appid").isNotNull())
-        .groupBy("appid")
-        .agg(F.max("last_modified").alias(f"{side}_modified"), F.lit(True).alias(f"in_{side}"))
-        for side, listing in (("old", read_table(spark, data_dir, "app_list")), ("new", _new_listing(spark, data_dir)))
-    )
+
+    def latest_times(listing: DataFrame, side: str) -> DataFrame:
+        per_app = listing.where(F.col("appid").isNotNull()).groupBy("appid")
+        return per_app.agg(F.max("last_modified").alias(f"{side}_modified"), F.lit(True).alias(f"in_{side}"))
+
+    old = latest_times(listed_apps(spark, data_dir), "old")
+    new = latest_times(_entries(read_documents(spark, data_dir, "app_list_pages")), "new")
     status = (
         F.when(F.col("in_old").isNull(), "added")
         .when(F.col("in_new").isNull(), "removed")

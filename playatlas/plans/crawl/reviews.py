@@ -10,6 +10,7 @@ from playatlas.operators import crawl
 from playatlas.operators.audience import review_counts
 from playatlas.operators.catalog import total_reviews
 from playatlas.operators.normalize import elements, normalize_reviews
+from playatlas.plans.crawl.listing import listed_apps
 from playatlas.sources.datasets import read_documents, read_table
 from playatlas.sources.landed import union_review_pages
 from playatlas.sources.quarantine import quarantine
@@ -21,7 +22,7 @@ def total_reviews_to_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size the review crawl: the store's review counts summed over the catalog and over the listed apps."""
     apps = read_table(spark, data_dir, "apps")
     everything = total_reviews(apps).select(F.lit("all").alias("scope"), "*")
-    listed = total_reviews(apps, read_table(spark, data_dir, "app_list")).select(F.lit("listed").alias("scope"), "*")
+    listed = total_reviews(apps, listed_apps(spark, data_dir)).select(F.lit("listed").alias("scope"), "*")
     return everything.unionByName(listed)
 
 
@@ -73,7 +74,7 @@ def resume_review_crawl(spark: SparkSession, data_dir: str, appids: Collection[i
 
     Non-empty ``appids`` take the place of the app list.
     """
-    pending = crawl.pending_apps(read_table(spark, data_dir, "app_list"), audit_review_files(spark, data_dir), appids)
+    pending = crawl.pending_apps(listed_apps(spark, data_dir), audit_review_files(spark, data_dir), appids)
     apps = read_table(spark, data_dir, "apps")
     expected = apps.select("appid", F.col("reviews.total_reviews").alias("expected_reviews"))
     return pending.join(expected, "appid", "left")

@@ -1,16 +1,19 @@
 """Written tables, CSV exports and scratch space."""
 
 import csv
+import json
+import random
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from playatlas.plans.crawl.listing import export_app_list, plan_store_item_batches
 from playatlas.sources import csv_exports, schemas, scratch
 from playatlas.sources.datasets import read_table
 from playatlas.sources.tables import RowCountMismatch, Table, publish_checked
-from tests.support import tuples
+from tests.support import tuples, write_tables
 
 NAMES = ["a,b", '"q"', '""', "back\\", '\\"', "l\nf", "c\rr", "dos\r\n", " pad ", " ", "\t", "#x", "null", "丁 🎲"]
 
@@ -94,9 +97,25 @@ def test_the_app_list_survives_csv_and_replaces_the_earlier_one(spark, tmp_path)
 
 
 def test_another_tools_app_list_is_read_by_column_name(spark, tmp_path):
-    with open(tmp_path / "apps.csv", "w", newline="") as file:
+    with open(tmp_path / "app_list.csv", "w", newline="") as file:
         csv.writer(file).writerows([("name", "unknown", "appid"), ('Say "hi",\nagain', "x", 7)])
-    assert tuples(csv_exports.read_app_list(spark, str(tmp_path / "apps.csv"))) == [(7, 'Say "hi",\nagain', None, None)]
+    entries = csv_exports.read_app_list(spark, str(tmp_path / "app_list.csv"))
+    assert tuples(entries) == [(7, 'Say "hi",\nagain', None, None)]
+    assert tuples(plan_store_item_batches(spark, str(tmp_path))) == [(0, [7], "7-7.json")]
+
+
+def test_the_crawl_is_planned_from_the_exported_list_in_the_order_of_its_pages(spark, tmp_path, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    appids = random.Random(0).sample(range(1000), 60)
+    entries = [{"appid": appid, "name": "x" * appid} for appid in appids]
+    pages = [
+        {"page_no": start, "payload": json.dumps({"response": {"apps": entries[start : start + 3]}})}
+        for start in range(57, -1, -3)
+    ]
+    data_dir = write_tables(tmp_path, app_list_pages=pages)
+    export_app_list(spark, data_dir, data_dir)
+    batches = tuples(plan_store_item_batches(spark, data_dir, batch_size=25))
+    assert [batch for _, batch, _ in batches] == [appids[:25], appids[25:50], appids[50:]]
 
 
 def test_the_exported_map_is_ordered_csv_that_other_tools_read(spark, tmp_path, configure):
