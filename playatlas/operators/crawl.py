@@ -9,6 +9,7 @@ from playatlas.functions.json_text import fits_shape, is_json, json_array_size,
 from playatlas.operators.joins import lookup
 from playatlas.operators.ranking import with_position
 from playatlas.sources import schemas
+from playatlas.sources.folders import has_split_files
 from playatlas.sources.landed import FAILED_FILE_NAME, REVIEW_FILE_NAME, appid_in_name
 from playatlas.sources.scratch import materialize
 
@@ -53,17 +54,24 @@ def audit_review_files(files: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     appid = F.coalesce(appid_in_name(REVIEW_FILE_NAME), appid_in_name(FAILED_FILE_NAME))
+    n_reviews = json_array_size(F.when(is_finished, body).otherwise(before_separator))
+    if has_split_files(files):
+        # A file is only split once it is known to be a valid array, so its elements just need counting.
+        is_element = F.col("element_no").isNotNull()
+        counted = files.where(is_element).groupBy("file_name").count()
+        files = files.where(~is_element).unionByName(counted, allowMissingColumns=True)
+        n_reviews = F.coalesce(F.when(is_finished, F.col("count")), n_reviews)
     return (
         files.withColumn("resume_cursor", F.when(is_failed & body.contains(CURSOR_SEPARATOR), after_separator))
-        .withColumn("n_reviews", json_array_size(F.when(is_finished, body).otherwise(before_separator)))
+        .withColumn("n_reviews", n_reviews)
         .select("file_name", appid.alias("appid"), status.alias("status"), "n_reviews", "resume_cursor")
     )
 
 
-def pending_apps(app_list: DataFrame, audit: DataFrame, appids: Collection[int] | None = None) -> DataFrame:
+def pending_apps(app_list: DataFrame | None, audit: DataFrame, appids: Collection[int] | None = None) -> DataFrame:
     """The listed apps without a sound review file, with the ``reason`` and whether a failed file exists.
 
-    Non-empty ``appids`` take the place of the list.
+    Non-empty ``appids`` take the place of the list, which may then be None.
     """
     if appids:
         app_list = audit.sparkSession.createDataFrame([(appid,) for appid in appids], "appid bigint")

@@ -74,7 +74,8 @@ def resume_review_crawl(spark: SparkSession, data_dir: str, appids: Collection[i
 
     Non-empty ``appids`` take the place of the app list.
     """
-    pending = crawl.pending_apps(listed_apps(spark, data_dir), audit_review_files(spark, data_dir), appids)
+    app_list = None if appids else listed_apps(spark, data_dir)
+    pending = crawl.pending_apps(app_list, audit_review_files(spark, data_dir), appids)
     apps = read_table(spark, data_dir, "apps")
     expected = apps.select("appid", F.col("reviews.total_reviews").alias("expected_reviews"))
     return pending.join(expected, "appid", "left")

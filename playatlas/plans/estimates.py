@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playatlas.functions.revenue import SALES_PER_REVIEW
 from playatlas.functions.similarity import jaccard
 from playatlas.operators.audience import LINK_THRESHOLD, PAIR_KEY, audience_members, audience_sizes, identified_reviews
 from playatlas.operators.catalog import earning_apps, for_each_app_tag, per_tag, unit_tag_vectors
@@ -17,12 +16,15 @@ from playatlas.sources.scratch import materialize
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 1000
 
+# The quantile sketch holds doubles. Below this they keep all three decimals; larger revenues are looked up again.
+EXACT_IN_A_DOUBLE = 1e12
+
 # Sketches per block when all tags are compared with each other. A sketch takes up to 64 KB.
 SKETCHES_PER_BLOCK = 32
 
 
-def approx_tag_audience(spark: SparkSession, data_dir: str, sketch_bits: int = 12) -> DataFrame:
-    """Estimate each tag's distinct reviewers per year and over 'all' time; the standard error is about 1.6%.
+def approx_tag_audience(spark: SparkSession, data_dir: str, sketch_bits: int = 13) -> DataFrame:
+    """Estimate each tag's distinct reviewers per year and over 'all' time; the standard error is about 1.2%.
 
     Reviews are sketched once per app and year (HyperLogLog). Only the sketches are multiplied by the tags.
     """
@@ -94,16 +96,19 @@ def approx_playtime_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_tag_revenue_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the revenue deciles of every tag at once. Each estimate is the revenue of one of the tag's apps."""
-    # The sketch holds doubles. Leaving the multiplier out until afterwards spares digits, so the values stay exact.
-    takings = (F.col("price") * F.col("reviews.total_reviews")).alias("takings")
-    deciles = F.percentile_approx("takings", [pct / 100 for pct in DECILES], QUANTILE_ACCURACY)
-    return (
-        per_tag(earning_apps(read_table(spark, data_dir, "apps")), takings)
-        .groupBy("tagid")
-        .agg(F.count("*").alias("n_apps"), F.map_from_arrays(F.lit(list(DECILES)), deciles).alias("deciles"))
-        .select("tagid", "n_apps", F.explode("deciles").alias("pct", "takings"))
-        .select("tagid", "pct", "n_apps", (F.col("takings") * F.lit(SALES_PER_REVIEW)).alias("revenue_estimate"))
+    revenue = F.col("revenue_estimate")
+    apps = earning_apps(read_table(spark, data_dir, "apps"))
+    revenues = per_tag(apps, revenue, revenue.cast("double").alias("rough"))
+    sketched = F.percentile_approx("rough", [pct / 100 for pct in DECILES], QUANTILE_ACCURACY)
+    deciles = materialize(
+        revenues.groupBy("tagid")
+        .agg(F.count("*").alias("n_apps"), F.map_from_arrays(F.lit(list(DECILES)), sketched).alias("deciles"))
+        .select("tagid", "n_apps", F.explode("deciles").alias("pct", "rough"))
     )
+    if deciles.where(F.abs("rough") >= EXACT_IN_A_DOUBLE).isEmpty():
+        return deciles.select("tagid", "pct", "n_apps", F.col("rough").cast("decimal(27,3)").alias("revenue_estimate"))
+    matched = deciles.join(revenues.distinct(), ["tagid", "rough"])
+    return matched.groupBy("tagid", "pct", "n_apps").agg(F.min(revenue).alias("revenue_estimate"))
 
 
 def approx_tag_neighbors(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

@@ -7,13 +7,12 @@ job's output folder can be the next one's data folder.
 
 import posixpath
 import re
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playatlas.sources import filesystem, schemas
+from playatlas.sources.folders import SPLIT_ABOVE, as_landed_files, read_landed_folder
 from playatlas.sources.tables import Table
 
 
@@ -33,32 +32,13 @@ def _landed_folder(spark: SparkSession, data_dir: str, name: str) -> str:
     return folder
 
 
-def _as_landed_files(binary_files: DataFrame) -> DataFrame:
-    return binary_files.select(
-        F.substring_index("path", "/", -1).alias("file_name"), F.col("content").cast("string").alias("body")
-    )
-
-
-def read_landed_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One row ``(file_name, body)`` per file in a crawler's output folder.
-
-    Spark lists empty files but doesn't scan them. They are what a killed crawler leaves behind and have
-    to be reported, so they are put back from the listing.
-    """
-    scan = spark.read.format("binaryFile").load(folder)
-    files = _as_landed_files(scan)
-    listed = spark.createDataFrame(
-        [(unquote(posixpath.basename(address)), "") for address in scan.inputFiles()], schemas.LANDED_FILE
-    )
-    return files.unionByName(listed.join(files, "file_name", "left_anti"))
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``name`` under its declared schema."""
     paths = parquet_paths(spark, data_dir, name)
     if paths is not None:
         return spark.read.schema(schemas.TABLES[name]).parquet(*paths)
-    return read_landed_folder(spark, _landed_folder(spark, data_dir, name))
+    split_above = SPLIT_ABOVE if name == "review_files" else None
+    return read_landed_folder(spark, _landed_folder(spark, data_dir, name), split_above)
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -85,7 +65,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
         raise ValueError(f"{name} in {data_dir} is a written table; a stream would see its uncommitted files")
     binary_file = "path string, modificationTime timestamp, length bigint, content binary"
     folder = _landed_folder(spark, data_dir, name)
-    return _as_landed_files(reader.format("binaryFile").schema(binary_file).load(folder))
+    return as_landed_files(reader.format("binaryFile").schema(binary_file).load(folder))
 
 
 def continue_table(spark: SparkSession, data_dir: str, out_dir: str, name: str) -> Table:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from playatlas.functions.json_text import fits_shape, is_json, is_json_array, parse_document, parse_object
 from playatlas.sources import schemas
+from playatlas.sources.folders import has_split_files
 
 REVIEW_FILE_NAME = r"\A([0-9]+)\.json\z"
 FAILED_FILE_NAME = r"\A([0-9]+)-failed\.json\z"
@@ -108,7 +109,10 @@ def read_store_items(files: DataFrame) -> DataFrame:
 def read_review_files(files: DataFrame) -> DataFrame:
     """The reviews of finished crawls, ``<appid>.json``, with the ``appid`` that only the name holds."""
     named = files.withColumn("appid", appid_in_name(REVIEW_FILE_NAME))
-    return read_records(named.where(F.col("appid").isNotNull()), "body", REVIEW_FILE)
+    records = read_records(named.where(F.col("appid").isNotNull()), "body", REVIEW_FILE)
+    if not has_split_files(files):
+        return records
+    return records.withColumn("position", F.coalesce("element_no", "position")).drop("element_no")
 
 
 def union_review_pages(pages: DataFrame) -> DataFrame:

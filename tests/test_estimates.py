@@ -2,6 +2,7 @@
 
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
+from decimal import Decimal
 
 import numpy as np
 import pytest
@@ -81,6 +82,13 @@ def test_tag_revenue_deciles(spark, any_dir):
     assert all(is_quantile(revenue, exact[tagid], pct / 100) for tagid, pct, _, revenue in found)
 
 
+def test_a_decile_is_an_apps_exact_revenue_even_beyond_the_digits_of_a_double(spark, tmp_path):
+    price, count = Decimal("9999999999.99"), 2**31 - 1
+    app = {"appid": 1, "price": price, "reviews": {"total_reviews": count}, "tagids": [{"tagid": 7}]}
+    found = tuples(estimates.approx_tag_revenue_deciles(spark, write_tables(tmp_path, apps=[app])))
+    assert found == [(7, pct, 1, price * count * Decimal("24.5")) for pct in range(0, 101, 10)]
+
+
 def test_tag_neighbors(spark, any_dir):
     row_of, vectors = tag_matrix(any_dir)
     cosines = vectors @ vectors.T - np.eye(len(vectors))

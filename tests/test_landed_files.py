@@ -13,6 +13,7 @@ from playatlas.operators.normalize import accepted, normalize_apps, normalize_re
 from playatlas.plans.crawl.reviews import assemble_review_files, audit_review_files, resume_review_crawl
 from playatlas.plans.crawl.sql import ASSEMBLE_REVIEW_FILES
 from playatlas.plans.loading.loaders import load_review_pages, load_reviews
+from playatlas.sources.folders import read_landed_folder
 from playatlas.sources.landed import read_review_files, read_store_items
 from playatlas.sources.quarantine import quarantine_table
 from playatlas.sources.tables import Table
@@ -100,6 +101,29 @@ def test_a_crawlers_folder_is_read_with_its_empty_files(spark, tmp_path):
     ]
 
 
+def test_large_files_are_read_in_pieces_with_the_same_outcome(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.openCostInBytes": "1"})
+    reviews = [{"recommendationid": number or None, "author": {}, "review": "a,\n  {"} for number in range(80)]
+    indented = json.dumps(reviews, indent=2)
+    files = {
+        "1.json": indented,
+        "2.json": json.dumps(reviews),
+        "3.json": indented[:-1],
+        "4.json": indented.replace("},\n  {", "}]\n  {", 1),
+        "5.json": json.dumps([*reviews, 7, *reviews], indent=2),
+        "6-failed.json": f"{indented}\n\nAb=",
+        "7.json": "[]",
+        "8.json": "",
+        "copy of 1.json": indented,
+    }
+    for name, body in files.items():
+        (tmp_path / name).write_text(body)
+    whole, split = (read_landed_folder(spark, str(tmp_path), split_above) for split_above in (None, 1000))
+    assert tuples(split.groupBy("file_name").count().where("count > 1")) == [("1.json", 80), ("copy of 1.json", 80)]
+    assert tuples(crawl.audit_review_files(split)) == tuples(crawl.audit_review_files(whole))
+    assert tuples(normalize_reviews(read_review_files(split))) == tuples(normalize_reviews(read_review_files(whole)))
+
+
 def test_a_list_of_ids_replaces_the_app_list_unless_it_is_empty(spark, awkward_dir):
     assert tuples(resume_review_crawl(spark, awkward_dir, [404, 404])) == [(404, "missing", False, None)]
     assert tuples(resume_review_crawl(spark, awkward_dir, [])) == tuples(resume_review_crawl(spark, awkward_dir))
