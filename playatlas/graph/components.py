@@ -1,5 +1,6 @@
 """Connected components and the maximum spanning forest, both by contraction."""
 
+import math
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -23,9 +24,10 @@ def _contract(links: DataFrame, chunk_size: int, depth: int = 0) -> DataFrame:
     parents = claims.groupBy("node").agg(F.min_by("root", "priority").alias("parent"))
     disputes = lookup(claims, parents, "node").where(F.col("root") != F.col("parent"))
     smaller = materialize(disputes.select("root", "parent").toDF("left", "right").distinct())
-    if smaller.isEmpty():
+    n_chunks = math.ceil(smaller.count() / chunk_size)
+    if not n_chunks:
         return parents.toDF("node", "root")
-    roots = _contract(smaller, chunk_size, depth + 1).toDF("parent", "root")
+    roots = _contract(smaller.coalesce(n_chunks), chunk_size, depth + 1).toDF("parent", "root")
     final_root = F.coalesce("root", "parent").alias("root")
     return materialize(lookup(parents, roots, "parent", "left").select("node", final_root))
 

@@ -15,6 +15,9 @@ from playatlas.sources import filesystem, schemas
 from playatlas.sources.folders import SPLIT_ABOVE, as_landed_files, read_landed_folder
 from playatlas.sources.tables import Table
 
+# Up to this many bytes, a file is likely to be a single row group, which only one task can read.
+SMALL_SCAN_PER_CORE = 8 << 20
+
 
 def parquet_paths(spark: SparkSession, data_dir: str, name: str) -> list[str] | None:
     """Where the table's Parquet files lie; None if it isn't stored as Parquet."""
@@ -42,9 +45,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal out a scan with too few splits to keep the cores busy, ahead of costly work on each row."""
+    """Deal out a small scan with too few files to keep the cores busy, ahead of costly work on each row."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    is_small = scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= cores * SMALL_SCAN_PER_CORE
+    return scan.repartition(cores) if is_small and 2 * len(scan.inputFiles()) <= cores else scan
 
 
 def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playatlas.sources.filesystem import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _roots: dict[tuple[str, str], OwnFolder] = {}
 _temporary_folders: ContextVar[list[OwnFolder]] = ContextVar("temporary_folders")
@@ -27,7 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if not spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     return f"file:{_single_machine_folder().name}"
 
@@ -62,6 +63,17 @@ def temporary_scratch() -> Iterator[None]:
             folder.discard()
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark frees an action's shuffle files when it ends, not at some later garbage collection."""
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
 @dataclass(frozen=True)
 class Snapshot:
     """Rows written to scratch space, and the folder to discard once nothing reads them any more."""
@@ -70,15 +82,17 @@ class Snapshot:
     folder: OwnFolder
 
 
-def snapshot(rows: DataFrame) -> Snapshot:
+def snapshot(rows: DataFrame, lasting: bool = False) -> Snapshot:
     """Compute ``rows`` once and go on from the written copy.
 
     Besides cutting lineage as ``checkpoint()`` does, Parquet gives the planner the true size of the rows
-    in place of an estimate, and lets later steps read single columns.
+    in place of an estimate, and lets later steps read single columns. A ``lasting`` snapshot outlives the
+    ``temporary_scratch`` that it is taken in.
     """
     spark = rows.sparkSession
     folder = OwnFolder(spark, _root(spark).path, "snapshot")
-    _temporary_folders.get([]).append(folder)
+    if not lasting:
+        _temporary_folders.get([]).append(folder)
     rows.write.parquet(folder.path)
     return Snapshot(spark.read.schema(rows.schema).parquet(folder.path), folder)
 
