@@ -124,14 +124,14 @@ class Table:
         self.commit(before, [part.name], rows.schema, **notes)
         return self.read_parts([part.name], rows.schema)
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, **notes: Any) -> None:
         """Add ``rows`` without rewriting the others. Adding none to an existing table leaves no trace."""
         before = self.current()
         part = self.write_part(rows)
         if before.number and self.read_parts([part.name], rows.schema).isEmpty():
             part.discard()
         else:
-            self.commit(before, [*before.parts, part.name], rows.schema)
+            self.commit(before, [*before.parts, part.name], rows.schema, **notes)
 
 
 def publish_checked(rows: DataFrame, table: Table, sort_by: Sequence[str], **notes: Any) -> tuple[int, int]:
