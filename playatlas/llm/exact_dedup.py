@@ -11,12 +11,15 @@ a third of the corpus shrinks at every level, and no task ever holds more than a
 import itertools
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from playatlas.llm.corpus import texts_of
 from playatlas.operators.joins import lookup, shuffle_partitions
@@ -77,6 +80,11 @@ def _fold_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield from _fold(pa.table(batch)).to_batches()
 
 
+def _fold_groups(groups: GroupedData, schema: StructType) -> DataFrame:
+    wanted = to_arrow_schema(schema)
+    return groups.applyInArrow(lambda records: _fold(records).select(wanted.names).cast(wanted), schema)
+
+
 def _records(documents: DataFrame, bucket_bytes: int) -> DataFrame:
     """One record per row, its own keeper. No text weighs above a quarter bucket, so copies of any size can meet."""
     text = F.coalesce("document.text", F.lit(""))
@@ -113,7 +121,7 @@ def _levels(documents: DataFrame, bucket_bytes: int) -> Iterator[tuple[DataFrame
             return
         yield spill, lookup(keepers, overfull, "bucket", "left_anti").groupBy("bucket")
         slices = lookup(keepers, overfull, "bucket").withColumn("slice", F.pmod(F.xxhash64("record"), "n_slices"))
-        folded = slices.groupBy("bucket", "slice").applyInArrow(_fold, schema)
+        folded = _fold_groups(slices.groupBy("bucket", "slice"), schema)
 
 
 def copy_groups(documents: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
@@ -124,7 +132,7 @@ def copy_groups(documents: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataF
     """
     verdicts = None
     for spill, buckets in reversed(list(_levels(texts_of(documents), bucket_bytes))):
-        settled = buckets.applyInArrow(lambda bucket: _fold(bucket).select(VERDICT), spill.select(VERDICT).schema)
+        settled = _fold_groups(buckets, spill.select(VERDICT).schema)
         if verdicts is not None:
             settled = settled.union(verdicts.select(VERDICT))
         followers = spill.select("record", "doc_id", "text_sha256", F.col("keeper").alias("delegate"))
@@ -135,8 +143,5 @@ def copy_groups(documents: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataF
 
 def drop_copies(documents: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """The rows that ``copy_groups`` keeps, with all their columns unchanged. They come straight from the tables."""
-    settled = None
-    for spill, buckets in _levels(documents, bucket_bytes):
-        level = buckets.applyInArrow(_fold, spill.schema)
-        settled = level if settled is None else settled.union(level)
-    return settled.where(F.col("record") == F.col("keeper")).select("document.*")
+    levels = (_fold_groups(buckets, spill.schema) for spill, buckets in _levels(documents, bucket_bytes))
+    return reduce(DataFrame.union, levels).where(F.col("record") == F.col("keeper")).select("document.*")

@@ -1,17 +1,22 @@
 """Each operator with its production settings over a data folder, reduced to columns that are easy to compare."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playatlas.llm.bpe import load_vocabulary
+from playatlas.llm.chat import audit_conversations, format_conversations
 from playatlas.llm.corpus import read_corpus
 from playatlas.llm.exact_dedup import copy_groups
+from playatlas.llm.language_id import identify_languages, train_language_identifier
+from playatlas.llm.lm_scoring import score_documents, train_language_model
 from playatlas.llm.mixing import Recipe, Weights, mix_sources
 from playatlas.llm.near_dedup import near_duplicate_groups
 from playatlas.llm.passages import remove_repeated_passages
 from playatlas.llm.quality import assess_quality
+from playatlas.llm.token_shards import write_token_shards
 from playatlas.llm.tokenization import round_trip
 from playatlas.llm.words import words_of
+from playatlas.sources.scratch import output_folder
 
 # Curated sources and languages other than English count for more than their share of the corpus.
 RECIPE = Recipe(
@@ -22,6 +27,13 @@ RECIPE = Recipe(
     max_epochs=3,
 )
 
+HELD_OUT_FOLD = 2
+
+
+def _held_out(n_folds: int) -> Column:
+    """Whether a document is kept from training, by a checksum of its id. One without an id never is."""
+    return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(HELD_OUT_FOLD)
+
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the group of identical texts that it belongs to, and whether it is the one kept."""
@@ -46,6 +58,14 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixture.select("document.doc_id", "epoch", "domain", "document.lang", "document.source", "n_tokens")
 
 
+def training_shards(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, tokenizer_file: str | None = None, key: int = 0
+) -> DataFrame:
+    """Write all documents as shuffled sequences of 2,048 tokens, and return where each sequence lies."""
+    documents, vocabulary = read_corpus(spark, data_dir), load_vocabulary(tokenizer_file)
+    return write_token_shards(documents, vocabulary, output_folder(spark, out_dir), key=key)
+
+
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """Every document's number of tokens, with digests of their ids and of the text decoded from them."""
     coded = round_trip(read_corpus(spark, data_dir), load_vocabulary(tokenizer_file), packed=True)
@@ -53,9 +73,31 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_file: str | N
     return coded.select("doc_id", "n_tokens", *digests)
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under a language model learned from six sevenths of them."""
+    documents, held_out = read_corpus(spark, data_dir), _held_out(7)
+    model = train_language_model(documents.where(~held_out))
+    train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
+    return score_documents(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language according to a network that learns from three quarters of them."""
+    documents, held_out = read_corpus(spark, data_dir), _held_out(4)
+    predicted = identify_languages(documents, train_language_identifier(documents.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's main counts and verdict. ``base_failed`` marks those that are too short or too repetitive."""
     assessed = assess_quality(read_corpus(spark, data_dir))
     base_failed = F.arrays_overlap("broken_rules", F.lit(["length", "repeated_words"])).alias("base_failed")
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     return assessed.select("doc_id", *counts, base_failed, "kept", F.concat_ws(",", "broken_rules").alias("reasons"))
+
+
+def formatted_chats(conversations: DataFrame) -> DataFrame:
+    """Format all conversations, and sum up for each what can be read back from the result."""
+    return audit_conversations(format_conversations(conversations))
