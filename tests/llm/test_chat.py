@@ -27,7 +27,7 @@ def test_a_conversation_becomes_marked_segments_with_loss_on_the_answers(spark):
     (formatted,) = format_conversations(conversations(spark, rows)).collect()
     assert formatted.text == "[SYS] Be brief. [/SYS]\n[INST] a < b[0] \\ [/INST]\n<s>Bye <\\/s></s>\n"
     assert [segment.text for segment in formatted.segments if segment.loss] == ["Bye <\\/s>"]
-    assert list(formatted.asDict()) == ["conv_id", "first_turn", "n_turns", "out_of_order", "may_end", "segments", "text"]
+    assert " ".join(formatted.asDict()) == "conv_id first_turn n_turns out_of_order may_end segments text"
 
 
 @pytest.mark.parametrize("turns_per_part", [2, 1024])

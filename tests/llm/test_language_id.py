@@ -62,7 +62,8 @@ def test_the_order_of_bytes_decides_and_the_whole_text_counts(spark, identifier)
 
 def test_spans_label_every_byte(spark, identifier):
     rows = [(1, f"{speak('up', 64)} {speak('down', 32)}"), (2, None), (3, speak("up", 3))]
-    spans = {doc_id: list(map(tuple, found)) for doc_id, found in language_spans(corpus(spark, rows), identifier).collect()}
+    labeled = language_spans(corpus(spark, rows), identifier).collect()
+    spans = {doc_id: list(map(tuple, found)) for doc_id, found in labeled}
     assert spans == {1: [(0, 256, "up"), (256, 383, "down")], 2: [], 3: [(0, 11, "up")]}
 
 

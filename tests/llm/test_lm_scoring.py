@@ -56,8 +56,8 @@ def test_the_next_symbol_s_probabilities_sum_to_one(context):
 
 
 def test_a_text_s_score_doesn_t_depend_on_the_text_before_it():
-    alone, second = (random_model(2).log10_probabilities(np.array(s, np.uint16)) for s in ([4, 2, 0], [9, 8, 0, 4, 2, 0]))
-    assert second[3:] == pytest.approx(alone)
+    score, two_texts = random_model(2).log10_probabilities, np.array([9, 8, END, 4, 2, END], np.uint16)
+    assert score(two_texts)[3:] == pytest.approx(score(two_texts[3:]))
 
 
 def test_the_tallies_estimate_the_gradient_of_the_likelihood():

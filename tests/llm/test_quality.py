@@ -59,7 +59,7 @@ def test_each_rule_rejects_its_own_kind_of_junk(spark):
 
 def test_stop_words_are_only_demanded_of_languages_with_a_list(spark):
     text = " ".join(word for word in CLEAN if word != "the")
-    documents = corpus(spark, [(1, text, "en", None), (2, text, "fi", None), (3, text, None, None), (4, None, None, None)])
+    documents = corpus(spark, [(1, text, "en", None), (2, text, "fi", None), (3, text, None, None), (4, None)])
     assert sorted(row.doc_id for row in drop_low_quality(documents).collect()) == [2, 3]
 
 
