@@ -1,10 +1,15 @@
-"""Strict JSON parsing.
+"""Strict and lossless JSON parsing.
 
 Spark's parser stops after the first complete value, so it would take a failed crawl's ``[...] <cursor>``
-for a sound array. Each text is therefore parsed as the first member of an object whose second member can
-only be reached if nothing else follows the text.
+for a sound array. Each text is therefore parsed as the first member of an object, whose second and last
+member has a name that no text can guess.
 """
 
+import uuid
+from collections.abc import Sequence
+from functools import reduce
+from operator import getitem
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,23 +19,26 @@ STRICT = {
     "columnNameOfCorruptRecord": "misfit",
 }
 
+SEAL = f"seal_{uuid.uuid4().hex}"
 
-def _enclosed(text: Column) -> Column:
-    return F.concat(F.lit('{"document":'), text, F.lit(',"ended":true}'))
+# A decimal too long for a double, behind a key. Only a closing quote can follow a letter, so it is in no string.
+LONG_DECIMAL = r'(?<=[A-Za-z]")(\s*:\s*)(-?[0-9]+\.[0-9]{15,})(?=\s*[,}])'
 
 
-def _reaches_end(text: Column) -> Column:
-    return F.from_json(_enclosed(text), "ended boolean", STRICT)["ended"].isNotNull()
+def _sealed(text: Column) -> Column:
+    return F.concat(F.lit('{"members":{"document":'), text, F.lit(f',"{SEAL}":null}},"{SEAL}":true}}'))
 
 
-def _adds_no_members(text: Column) -> Column:
-    """A text such as ``1, "a": 2`` blends into the enclosing object, but can't do so inside an array."""
-    return _reaches_end(F.concat(F.lit("["), text, F.lit("]")))
+def _reaches_seal(text: Column) -> Column:
+    return F.from_json(_sealed(text), f"{SEAL} boolean", STRICT)[SEAL].isNotNull()
 
 
 def is_json(text: Column) -> Column:
-    """Whether the whole text is one JSON value. The parser only skips over it and builds nothing."""
-    return _reaches_end(text) & _adds_no_members(text)
+    """Whether the whole text is one JSON value of any shape. The parser only skips over it and builds nothing.
+
+    A text such as ``1, "a": 2`` blends into the enclosing object, but can't do so inside an array as well.
+    """
+    return _reaches_seal(text) & _reaches_seal(F.concat(F.lit("["), text, F.lit("]")))
 
 
 def is_json_array(text: Column) -> Column:
@@ -38,19 +46,31 @@ def is_json_array(text: Column) -> Column:
     return text.rlike(r"\A\s*\[") & is_json(text)
 
 
-def json_array_size(text: Column) -> Column:
-    """The number of elements if the whole text is one JSON array, else null."""
-    return F.when(is_json(text), F.json_array_length(text)).cast("bigint")
+def parse_document(text: Column, shape: str) -> Column:
+    """Parse a text once under a declared shape, for ``document_of`` and ``fits_shape`` to look at."""
+    return F.from_json(_sealed(text), f"members map<string, {shape}>, misfit string", STRICT)
 
 
-def parse_document(text: Column, shape: str) -> Column:
-    """A struct whose field ``document`` holds what could be read of the text under the declared shape."""
-    return F.from_json(_enclosed(text), f"document {shape}, ended boolean, misfit string", STRICT)
+def document_of(parsed: Column) -> Column:
+    """What could be read of the text."""
+    return F.get(F.map_values(parsed["members"]), 0)
+
 
+def fits_shape(parsed: Column) -> Column:
+    """Whether the whole text was one JSON value, of which nothing had to be left out."""
+    return F.map_keys(parsed["members"]).eqNullSafe(F.lit(["document", SEAL])) & parsed["misfit"].isNull()
 
-def fits_shape(parsed: Column, text: Column) -> Column:
-    """Whether ``parse_document`` met valid JSON in the text and had to leave nothing out."""
-    return parsed["ended"].isNotNull() & parsed["misfit"].isNull() & _adds_no_members(text)
+
+def fitting_document(text: Column, shape: str) -> Column:
+    """The text under a shape, or null unless it fits. The lambda makes one parse serve both questions."""
+    parsed = F.array(parse_document(text, shape))
+    return F.get(F.flatten(F.transform(F.filter(parsed, fits_shape), lambda fit: F.map_values(fit["members"]))), 0)
+
+
+def json_array_size(text: Column) -> Column:
+    """The number of elements if the whole text is one JSON array, else null. One of objects takes a single pass."""
+    of_objects = F.array_size(fitting_document(text, f"array<struct<{SEAL}: boolean>>"))
+    return F.coalesce(of_objects, F.when(is_json(text), F.json_array_length(text))).cast("bigint")
 
 
 def parse_object(text: Column, shape: str) -> Column:
@@ -58,6 +78,42 @@ def parse_object(text: Column, shape: str) -> Column:
     return F.from_json(text, shape, STRICT)
 
 
+def array_shape(path: Sequence[str], element_shape: str) -> str:
+    """The shape of a document that holds an array under a path of keys."""
+    return reduce(lambda shape, key: f"struct<{key}: {shape}>", reversed(path), f"array<{element_shape}>")
+
+
+def at_path(document: Column, path: Sequence[str]) -> Column:
+    """What a parsed document holds under a path of keys."""
+    return reduce(getitem, path, document)
+
+
+def with_quoted_decimals(text: Column) -> Column:
+    """Put long decimals in quotes. Spark rounds bare ones when it reads an object or an array as a string."""
+    return F.regexp_replace(text, LONG_DECIMAL, '$1"$2"')
+
+
+def element_texts(text: Column, path: Sequence[str]) -> Column:
+    """The elements of an array in a valid document, each as JSON with all its digits. Only objects start with ``{``.
+
+    Variants do this, but refuse a document that repeats a key. Its elements are read as strings instead, whereby a
+    string loses its quotes and could pass for an object. A copy with a space behind every brace tells them apart:
+    objects are written anew without these spaces, and strings keep them.
+    """
+
+    def as_strings(document: Column) -> Column:
+        return at_path(parse_object(document, array_shape(path, "string")), path)
+
+    def requoted(element: Column, spaced: Column) -> Column:
+        quoted = F.regexp_extract(F.to_json(F.array(element)), r"(?s)\A\[(.*)\]\z", 1)
+        return F.when(element.rlike(r"\A\s*\{") & ~spaced.rlike(r'\A\{["}]'), quoted).otherwise(element)
+
+    variants = at_path(fitting_document(text, array_shape(path, "variant")), path)
+    spaced_out = F.replace(F.regexp_replace(text, "u007[bB]", "u0020"), F.lit("{"), F.lit("{ "))
+    from_strings = F.zip_with(as_strings(with_quoted_decimals(text)), as_strings(spaced_out), requoted)
+    return F.coalesce(F.transform(variants, lambda element: F.to_json(element)), from_strings)
+
+
 def text_of(variant: Column, path: str = "$") -> Column:
     """A value inside a variant as text, without quotes; null if it is absent or a JSON null."""
     return F.try_variant_get(variant, path, "string")

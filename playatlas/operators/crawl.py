@@ -1,44 +1,55 @@
 """The data work around the crawlers: what to request, what has come back, and what is still to do."""
 
+import math
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playatlas.functions.json_text import fits_shape, is_json, json_array_size, parse_document, parse_object
+from playatlas.functions.json_text import (
+    element_texts,
+    fitting_document,
+    is_json,
+    json_array_size,
+    parse_object,
+    with_quoted_decimals,
+)
 from playatlas.operators.joins import lookup
 from playatlas.operators.ranking import with_position
 from playatlas.sources import schemas
 from playatlas.sources.folders import has_split_files
 from playatlas.sources.landed import FAILED_FILE_NAME, REVIEW_FILE_NAME, appid_in_name
 from playatlas.sources.scratch import materialize
+from playatlas.sources.streamed_files import CURSOR_SEPARATOR, FAILED_ENDING
 
 # The store answers for this many apps in one request.
 APPS_PER_REQUEST = 100
 
-# The cursor that asks for an app's first page, and what precedes the cursor in a failed review file.
+# The cursor that asks for an app's first page.
 FIRST_CURSOR = "*"
-CURSOR_SEPARATOR = "\n\n"
 
-# A stored row holds at most this many pages of a review file, at up to 100 reviews each.
-PAGES_PER_PIECE = 200
 
-
-def request_batches(app_list: DataFrame, batch_size: int = APPS_PER_REQUEST) -> DataFrame:
-    """Cut the listed ids, in list order, into batches, each with the ``file_name`` its answer will land under."""
+def with_request_batches(app_list: DataFrame, batch_size: int = APPS_PER_REQUEST) -> DataFrame:
+    """The lines with an id, cut in list order into batches: ``batch_no``, and the ``file_name`` of its answer."""
     if batch_size < 1:
         raise ValueError("a batch holds at least one app")
-    listed = with_position(app_list.where(F.col("appid").isNotNull()).select("line_no", "appid"), ["line_no"])
-    batches = listed.groupBy(F.floor(F.col("position") / batch_size).alias("batch_no")).agg(
-        F.sort_array(F.collect_list(F.struct("position", "appid")))["appid"].alias("appids")
-    )
-    ends = F.concat_ws("-", F.element_at("appids", 1), F.element_at("appids", -1))
-    return batches.withColumn("file_name", F.concat(ends, F.lit(".json")))
+    listed = with_position(app_list.where(F.col("appid").isNotNull()), ["line_no"])
+    batch = Window.partitionBy("batch_no")
+    ends = F.concat_ws("-", F.min_by("appid", "position").over(batch), F.max_by("appid", "position").over(batch))
+    batched = listed.withColumn("batch_no", F.floor(F.col("position") / batch_size))
+    return batched.withColumn("file_name", F.concat(ends, F.lit(".json"))).drop("position")
+
+
+def request_batches(app_list: DataFrame, batch_size: int = APPS_PER_REQUEST) -> DataFrame:
+    """One row per batch of ``with_request_batches``, with its ``appids`` in order."""
+    batches = with_request_batches(app_list.select("line_no", "appid"), batch_size).groupBy("batch_no")
+    appids = F.sort_array(F.collect_list(F.struct("line_no", "appid")))["appid"]
+    return batches.agg(appids.alias("appids"), F.max("file_name").alias("file_name"))
 
 
 def review_file_name(is_finished: Column) -> Column:
     """The name of the review file of a row's ``appid``, or of its failed file."""
-    return F.concat(F.col("appid").cast("string"), F.when(is_finished, ".json").otherwise("-failed.json"))
+    return F.concat(F.col("appid").cast("string"), F.when(is_finished, ".json").otherwise(FAILED_ENDING))
 
 
 def audit_review_files(files: DataFrame) -> DataFrame:
@@ -54,18 +65,12 @@ def audit_review_files(files: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     appid = F.coalesce(appid_in_name(REVIEW_FILE_NAME), appid_in_name(FAILED_FILE_NAME))
+    has_cursor = is_failed & body.contains(CURSOR_SEPARATOR)
     n_reviews = json_array_size(F.when(is_finished, body).otherwise(before_separator))
+    audited = files.withColumn("resume_cursor", F.when(has_cursor, after_separator)).withColumn("n_reviews", n_reviews)
     if has_split_files(files):
-        # A file is only split once it is known to be a valid array, so its elements just need counting.
-        is_element = F.col("element_no").isNotNull()
-        counted = files.where(is_element).groupBy("file_name").count()
-        files = files.where(~is_element).unionByName(counted, allowMissingColumns=True)
-        n_reviews = F.coalesce(F.when(is_finished, F.col("count")), n_reviews)
-    return (
-        files.withColumn("resume_cursor", F.when(is_failed & body.contains(CURSOR_SEPARATOR), after_separator))
-        .withColumn("n_reviews", n_reviews)
-        .select("file_name", appid.alias("appid"), status.alias("status"), "n_reviews", "resume_cursor")
-    )
+        audited = audited.groupBy("file_name", "resume_cursor").agg(F.sum("n_reviews").alias("n_reviews"))
+    return audited.select("file_name", appid.alias("appid"), status.alias("status"), "n_reviews", "resume_cursor")
 
 
 def pending_apps(app_list: DataFrame | None, audit: DataFrame, appids: Collection[int] | None = None) -> DataFrame:
@@ -97,26 +102,56 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
     return pages.dropDuplicates(["appid", "page_no"])
 
 
-def with_page_headers(pages: DataFrame) -> DataFrame:
-    """Add what each page says about its crawl: ``cursor``, ``is_last``, ``n_reviews`` and ``expected_reviews``.
+def _parsed_page(payload: Column, page: Column) -> Column:
+    """A payload's ``cursor`` and ``total``, the text of its ``array`` of reviews, and their ``ids``.
 
-    A page is readable if it is a JSON object with a cursor. For other pages all four are null.
+    All come from the one parse in ``page``, unless that is null because the payload is odd or repeats a key.
     """
-    payload, parsed, header = F.col("payload"), F.col("parsed"), F.col("header")
-    is_readable = parsed["document"]["cursor"].isNotNull() & (fits_shape(parsed, payload) | is_json(payload))
+
+    def fields(header: Column, array: Column, ids: Column) -> Column:
+        total = header["query_summary"]["total_reviews"].try_cast("bigint")
+        return F.struct(header["cursor"].alias("cursor"), total.alias("total"), array.alias("array"), ids.alias("ids"))
+
+    reviews = page["reviews"].try_cast("array<variant>")
+    ids = F.transform(reviews, lambda review: F.try_variant_get(review, "$.recommendationid", "string"))
+    odd_page = parse_object(with_quoted_decimals(payload), schemas.RAW_PAGE.format(reviews="string"))
+    odd_ids = F.transform(
+        element_texts(payload, ["reviews"]),
+        lambda review: parse_object(review, "recommendationid string")["recommendationid"],
+    )
+    at_once = F.when(page.isNotNull(), fields(page, F.to_json(page["reviews"]), ids))
+    return at_once.when(is_json(payload), fields(odd_page, odd_page["reviews"], odd_ids))
+
+
+def with_page_contents(pages: DataFrame) -> DataFrame:
+    """Add each page's header, the ``recommendationids`` of its reviews, and its array's text without the brackets.
+
+    The header is ``cursor``, ``is_last``, ``n_reviews`` and ``expected_reviews``. A page is readable if it is a JSON
+    object with a cursor. For other pages all these columns are null, and for one without reviews ``elements`` is.
+    """
+    payload, parsed = F.col("payload"), F.col("parsed")
+    ids = F.coalesce(parsed["ids"], F.array())
+    contents = {
+        "cursor": parsed["cursor"],
+        "is_last": parsed["cursor"] == F.col("sent_cursor"),
+        "n_reviews": F.size(ids),
+        "expected_reviews": parsed["total"],
+        "recommendationids": F.transform(ids, lambda raw: raw.try_cast("bigint")),
+        "elements": F.when(F.size(ids) > 0, F.substring(parsed["array"], 2, F.length(parsed["array"]) - 2)),
+    }
+    if_readable = (F.when(parsed["cursor"].isNotNull(), value).alias(name) for name, value in contents.items())
     return (
-        pages.withColumn("parsed", parse_document(payload, schemas.RAW_PAGE_HEADER))
-        .withColumn("header", F.when(is_readable, parsed["document"]))
-        .select(
-            *pages.columns,
-            header["cursor"].alias("cursor"),
-            (header["cursor"] == F.col("sent_cursor")).alias("is_last"),
-            F.when(header.isNotNull(), F.zeroifnull(F.json_array_length(header["reviews"]))).alias("n_reviews"),
-            header["query_summary"]["total_reviews"].try_cast("bigint").alias("expected_reviews"),
-        )
+        pages.withColumn("page", fitting_document(payload, schemas.RAW_PAGE.format(reviews="variant")))
+        .withColumn("parsed", _parsed_page(payload, F.col("page")))
+        .select(*pages.columns, *if_readable)
     )
 
 
+def with_page_headers(pages: DataFrame) -> DataFrame:
+    """Add only what each page says about its crawl."""
+    return with_page_contents(pages).drop("recommendationids", "elements")
+
+
 def _last_readable_page() -> Column:
     """Aggregate: the header of an app's highest readable page, which says whether its crawl has finished."""
     return F.max(F.when(F.col("cursor").isNotNull(), F.struct("page_no", "cursor", "is_last"))).alias("last_page")
@@ -130,55 +165,25 @@ def pages_of_finished_crawls(pages: DataFrame) -> DataFrame:
     return readable.select("appid", review_file_name(F.lit(True)).alias("file_name"), "page_no", "payload")
 
 
-def _page_contents() -> Column:
-    """A page's number, the ids of its reviews and the text of its array without the brackets; null if it has none."""
-
-    def reviews_as(shape: str) -> Column:
-        return parse_object(F.col("payload"), f"reviews {shape}")["reviews"]
-
-    # A variant keeps every digit of a number but refuses an object that repeats a key; plain text is the reverse.
-    array_text = F.coalesce(F.to_json(reviews_as("variant")), reviews_as("string"))
-    ids = F.transform(
-        reviews_as("array<string>"),
-        lambda review: parse_object(review, "recommendationid string")["recommendationid"].try_cast("bigint"),
-    )
-    text = F.regexp_extract(array_text, r"(?s)\A\[(.*)\]\z", 1)
-    return F.when(F.col("n_reviews") > 0, F.struct("page_no", ids.alias("ids"), text.alias("text")))
-
-
-def review_file_pieces(pages: DataFrame, pages_per_piece: int = PAGES_PER_PIECE) -> DataFrame:
-    """Assemble distinct pages, with their headers, into each app's review file.
-
-    A file is one row ``(file_name, piece_no, body)``. Only an app with more than ``pages_per_piece`` pages
-    takes several, built in separate tasks, whose bodies in order of ``piece_no`` are the file's text. Each
-    row also has its ``n_pages`` and ``recommendationids``, and the file's ``resume_cursor``.
-    """
-    piece_no = F.col("piece_no")
-    pages = pages.withColumn("piece_no", F.floor((F.col("page_no").cast("bigint") - 1) / pages_per_piece))
-    pieces = pages.groupBy("appid", "piece_no").agg(
-        F.count("cursor").alias("n_pages"), F.sort_array(F.collect_list(_page_contents())).alias("contents")
-    )
-    outlines = pages.groupBy("appid").agg(
+def review_file_outlines(pages: DataFrame) -> DataFrame:
+    """From distinct pages with their headers, one row per app that describes its review file."""
+    is_finished = F.col("last_page.is_last").eqNullSafe(True)
+    per_app = pages.groupBy("appid").agg(
         _last_readable_page(),
-        F.min(piece_no).alias("first_piece"),
-        F.min(F.when(F.col("n_reviews") > 0, piece_no)).alias("first_filled_piece"),
-        F.max(piece_no).alias("last_piece"),
+        F.count("cursor").alias("n_pages"),
+        F.zeroifnull(F.sum("n_reviews")).alias("n_reviews"),
+        F.min(F.when(F.col("n_reviews") > 0, F.col("page_no"))).alias("first_filled_page"),
     )
-    is_finished = F.col("last_page.is_last").eqNullSafe(True)
     resume_cursor = F.when(~is_finished, F.coalesce("last_page.cursor", F.lit(FIRST_CURSOR)))
-    body = F.concat_ws(
-        "",
-        F.when(piece_no == F.col("first_piece"), "["),
-        F.when((piece_no > F.col("first_filled_piece")) & (F.size("contents") > 0), ","),
-        F.array_join("contents.text", ","),
-        F.when(piece_no == F.col("last_piece"), F.concat_ws(CURSOR_SEPARATOR, F.lit("]"), resume_cursor)),
-    )
-    return lookup(pieces, outlines, "appid").select(
-        "appid",
-        review_file_name(is_finished).alias("file_name"),
-        "piece_no",
-        body.alias("body"),
-        "n_pages",
-        F.flatten("contents.ids").alias("recommendationids"),
-        resume_cursor.alias("resume_cursor"),
-    )
+    described = per_app.withColumns({"file_name": review_file_name(is_finished), "resume_cursor": resume_cursor})
+    return described.drop("last_page")
+
+
+def review_file_texts(pages: DataFrame, outlines: DataFrame) -> DataFrame:
+    """The review files as rows ``(file_name, place, text)``: an opening, one row per filled page, and a closing."""
+    comma = F.when(F.col("page_no") > F.col("first_filled_page"), ",")
+    filled = lookup(pages.where(F.col("elements").isNotNull()), outlines, "appid")
+    closing = F.concat_ws(CURSOR_SEPARATOR, F.lit("]"), "resume_cursor")
+    ends = F.stack(F.lit(2), F.lit(-math.inf), F.lit("["), F.lit(math.inf), closing).alias("place", "text")
+    middles = filled.select("file_name", "page_no", F.concat_ws("", comma, "elements"))
+    return outlines.select("file_name", ends).union(middles)

@@ -14,6 +14,9 @@ Order = Sequence[Column | str]
 # monotonically_increasing_id() counts a partition's rows in its lower 33 bits.
 ROW_BITS = 33
 
+# A running total is taken within blocks of this many rows, and across the sums of these blocks.
+BLOCK_ROWS = 100_000
+
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, k: int) -> DataFrame:
     """The first ``k`` rows of each group, with their ``rank`` from 1.
@@ -50,6 +53,16 @@ def with_position(rows: DataFrame, order: Order, keys: Sequence[str] = ()) -> Da
     return lookup(placed, firsts, keys).withColumn("position", in_group).drop("first_position")
 
 
+def with_running_total(rows: DataFrame, order: Order, value: Column, name: str) -> DataFrame:
+    """Add the sum of the non-null values up to and including each row, in an ``order`` over the whole table."""
+    placed = with_position(rows.withColumn(name, F.zeroifnull(value)), order)
+    placed = placed.withColumn("block", F.floor(F.col("position") / BLOCK_ROWS))
+    sums = placed.groupBy("block").agg(F.sum(name).alias("sum"))
+    offsets = sums.select("block", (F.sum("sum").over(Window.orderBy("block")) - F.col("sum")).alias("offset"))
+    total = F.col("offset") + F.sum(name).over(Window.partitionBy("block").orderBy("position"))
+    return placed.join(offsets, "block").withColumn(name, total).drop("block", "position", "offset")
+
+
 def successions(rows: DataFrame, key: str, value: str, order: Order, stretch: Column) -> DataFrame:
     """One row ``(key, value, next)`` for every two neighbors in each key's order; values must not be null.
 

@@ -1,19 +1,26 @@
 """The app list, from which the catalog crawl and the review crawl both start."""
 
+import logging
 import posixpath
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playatlas.operators.crawl import APPS_PER_REQUEST, request_batches
+from playatlas.operators.catalog import total_reviews
+from playatlas.operators.crawl import APPS_PER_REQUEST, request_batches, with_request_batches
+from playatlas.operators.joins import lookup
 from playatlas.operators.normalize import accepted, elements, normalize_app_list
-from playatlas.operators.ranking import with_position
+from playatlas.operators.ranking import with_position, with_running_total
 from playatlas.plans.loading.loaders import landed_rows
 from playatlas.sources import filesystem
 from playatlas.sources.csv_exports import read_app_list, write_app_list
 from playatlas.sources.datasets import parquet_paths, read_documents, read_table
 from playatlas.sources.landed import read_app_list_pages
 from playatlas.sources.scratch import materialize, output_folder
+from playatlas.sources.tables import Table
+
+log = logging.getLogger(__name__)
 
 APP_LIST_CSV = "app_list.csv"
 
@@ -23,15 +30,25 @@ def _entries(pages: DataFrame) -> DataFrame:
     return entries.select("appid", "name", "last_modified", "price_change_number")
 
 
+def _numbered_lines(csv: DataFrame) -> DataFrame:
+    """A CSV file with line breaks in its values is never split, so row ids rise in the order of its lines."""
+    place = {"file": F.input_file_name(), "row": F.monotonically_increasing_id()}
+    lines = materialize(csv.withColumns(place))
+    return with_position(lines, list(place)).drop(*place).withColumnRenamed("position", "line_no")
+
+
 def listed_apps(spark: SparkSession, folder: str) -> DataFrame:
     """The table ``app_list``, or where there is none, ``app_list.csv`` with its lines numbered in file order."""
     location = posixpath.join(folder, APP_LIST_CSV)
     if parquet_paths(spark, folder, "app_list") is not None or not filesystem.exists(spark, location):
         return read_table(spark, folder, "app_list")
-    # A CSV file with line breaks in its values is never split, so row ids rise in the order of its lines.
-    place = {"file": F.input_file_name(), "row": F.monotonically_increasing_id()}
-    lines = materialize(read_app_list(spark, location).withColumns(place))
-    return with_position(lines, list(place)).drop(*place).withColumnRenamed("position", "line_no")
+    return _numbered_lines(read_app_list(spark, location))
+
+
+def with_expected_reviews(rows: DataFrame, apps: DataFrame) -> DataFrame:
+    """Add the store's review count of each row's app; null if the catalog lacks either."""
+    expected = apps.select("appid", F.col("reviews.total_reviews").alias("expected_reviews"))
+    return rows.join(expected, "appid", "left")
 
 
 def export_app_list(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -44,6 +61,40 @@ def export_app_list(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return read_app_list(spark, location)
 
 
+def prepare_crawls(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    appids: Collection[int] | None = None,
+    batch_size: int = APPS_PER_REQUEST,
+) -> DataFrame:
+    """Export the saved listing as ``app_list.csv``, and plan both crawls from that file in ``crawl_work_list``.
+
+    The work list has a row per entry with an id: its place ``entry_no`` in the listing, the batch and file of its store
+    item, its ``expected_reviews``, and their running total, in which an app listed twice counts once.
+
+    The review crawl's size is logged and written to ``review_crawl_size``: the store's review counts summed over the
+    catalog, or over non-empty ``appids``.
+    """
+    out_dir, apps = output_folder(spark, out_dir), read_table(spark, data_dir, "apps")
+    size = Table(spark, out_dir, "review_crawl_size").replace(total_reviews(apps, appids or None)).first()
+    log.info("the review crawl covers %d apps with %d reviews", size.n_apps, size.total_reviews or 0)
+
+    lines = _numbered_lines(export_app_list(spark, data_dir, out_dir).select("appid"))
+    first_lines = lines.groupBy("appid").agg(F.min("line_no").alias("first_line"))
+    work = with_expected_reviews(lookup(with_request_batches(lines, batch_size), first_lines, "appid"), apps)
+    counted_once = F.when(F.col("line_no") == F.col("first_line"), F.col("expected_reviews"))
+    work = with_running_total(work, ["line_no"], counted_once, "reviews_so_far").select(
+        (F.col("line_no") + 1).alias("entry_no"),
+        "appid",
+        "batch_no",
+        F.col("file_name").alias("item_file"),
+        "expected_reviews",
+        "reviews_so_far",
+    )
+    return Table(spark, out_dir, "crawl_work_list").replace(work)
+
+
 def plan_store_item_batches(spark: SparkSession, data_dir: str, batch_size: int = APPS_PER_REQUEST) -> DataFrame:
     """Cut the app list into the requests of the catalog crawl."""
     return request_batches(listed_apps(spark, data_dir), batch_size)

@@ -1,5 +1,6 @@
 """The review crawl: its size, its pages and files, and what remains of it."""
 
+import posixpath
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,20 +10,25 @@ from playatlas.concurrency import side_by_side
 from playatlas.operators import crawl
 from playatlas.operators.audience import review_counts
 from playatlas.operators.catalog import total_reviews
-from playatlas.operators.normalize import elements, normalize_reviews
-from playatlas.plans.crawl.listing import listed_apps
-from playatlas.sources.datasets import read_documents, read_table
-from playatlas.sources.landed import union_review_pages
+from playatlas.operators.keyed import LOAD_ORDER, first_unseen
+from playatlas.operators.normalize import accepted, elements, normalize_reviews
+from playatlas.plans.crawl.listing import listed_apps, with_expected_reviews
+from playatlas.plans.loading.loaders import add_landed_reviews
+from playatlas.sources.datasets import continue_table, parquet_paths, read_documents, read_table
+from playatlas.sources.folders import SPLIT_ABOVE, land_files, read_landed_folder
+from playatlas.sources.landed import read_review_files, union_review_pages
 from playatlas.sources.quarantine import quarantine
 from playatlas.sources.scratch import materialize, output_folder
-from playatlas.sources.tables import Table
 
 
-def total_reviews_to_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Size the review crawl: the store's review counts summed over the catalog and over the listed apps."""
+def total_reviews_to_crawl(spark: SparkSession, data_dir: str, appids: Collection[int] | None = None) -> DataFrame:
+    """Size the review crawl: the store's review counts summed over the catalog and over the listed apps.
+
+    Non-empty ``appids`` take the place of the app list.
+    """
     apps = read_table(spark, data_dir, "apps")
     everything = total_reviews(apps).select(F.lit("all").alias("scope"), "*")
-    listed = total_reviews(apps, listed_apps(spark, data_dir)).select(F.lit("listed").alias("scope"), "*")
+    listed = total_reviews(apps, appids or listed_apps(spark, data_dir)).select(F.lit("listed").alias("scope"), "*")
     return everything.unionByName(listed)
 
 
@@ -36,31 +42,66 @@ def flatten_review_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def assemble_review_files(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, pages_per_piece: int = crawl.PAGES_PER_PIECE
-) -> DataFrame:
+def _land_pages(spark: SparkSession, data_dir: str, out_dir: str, landing_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Write the review files and quarantine unreadable pages. Return the parsed pages and the files' outlines."""
+    pages = crawl.with_page_contents(crawl.distinct_pages(read_table(spark, data_dir, "review_pages")))
+    is_unreadable = F.col("cursor").isNull()
+    pages = materialize(pages.withColumn("raw", F.when(is_unreadable, F.col("payload"))).drop("payload"))
+    unreadable = pages.where(is_unreadable).select("appid", "page_no", F.lit("bad_page").alias("reason"), "raw")
+    outlines = crawl.review_file_outlines(pages)
+    side_by_side(
+        spark,
+        lambda: land_files(crawl.review_file_texts(pages, outlines), landing_dir),
+        lambda: quarantine(unreadable, out_dir, "review_pages"),
+    )
+    return pages, outlines
+
+
+def assemble_review_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Join each app's pages into its review file, or into a failed file that ends in the cursor to resume from.
 
-    The files go to the table ``assembled_review_files`` and unreadable pages to the quarantine. The result
-    describes each file, and lists the ids of its reviews in crawl order.
+    The files land in the folder ``review_files``, where the audit and the load find them, and unreadable pages go to
+    the quarantine. The result describes each file, and lists the ids of its reviews in crawl order.
     """
     out_dir = output_folder(spark, out_dir)
-    pages = materialize(crawl.with_page_headers(crawl.distinct_pages(read_table(spark, data_dir, "review_pages"))))
-    unreadable = pages.where(F.col("cursor").isNull()).select(
-        "appid", "page_no", F.lit("bad_page").alias("reason"), F.col("payload").alias("raw")
-    )
-    files = Table(spark, out_dir, "assembled_review_files")
-    pieces, _ = side_by_side(
-        spark,
-        lambda: files.replace(crawl.review_file_pieces(pages, pages_per_piece)),
-        lambda: quarantine(unreadable, out_dir, "review_pages"),
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("piece_no", "recommendationids")))
-    return pieces.groupBy("appid", "file_name").agg(
-        F.sum("n_pages").alias("n_pages"),
-        F.sum(F.size("recommendationids")).alias("n_reviews"),
-        F.flatten(in_order["recommendationids"]).alias("recommendationids"),
-        F.max("resume_cursor").alias("resume_cursor"),
+    pages, outlines = _land_pages(spark, data_dir, out_dir, posixpath.join(out_dir, "review_files"))
+    by_page = F.sort_array(F.collect_list(F.when(F.col("n_reviews") > 0, F.struct("page_no", "recommendationids"))))
+    ids = pages.groupBy("appid").agg(F.flatten(by_page["recommendationids"]).alias("recommendationids"))
+    described = outlines.join(ids, "appid")
+    return described.select("appid", "file_name", "n_pages", "n_reviews", "recommendationids", "resume_cursor")
+
+
+def land_and_load_reviews(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, landing_dir: str | None = None
+) -> DataFrame:
+    """Land the crawled pages as review files, load these into the table ``reviews``, and account for every element.
+
+    The files go to ``landing_dir``, by default ``review_files`` in the output folder. Of an app's ``n_landed``
+    elements, each is rejected, inserted or a duplicate, unless its crawl is unfinished and none is loaded. Inserted
+    means new to the reviews in ``data_dir``, if that has any, so a rerun reports the same as the first run.
+    ``n_stored`` counts the app's rows in the written table.
+    """
+    out_dir = output_folder(spark, out_dir)
+    landing_dir = landing_dir or posixpath.join(out_dir, "review_files")
+    _, outlines = _land_pages(spark, data_dir, out_dir, landing_dir)
+
+    table = continue_table(spark, data_dir, out_dir, "reviews")
+    has_reviews = parquet_paths(spark, data_dir, "reviews") is not None
+    given = read_table(spark, data_dir, "reviews") if has_reviews else table.read()
+    parsed = materialize(normalize_reviews(read_review_files(read_landed_folder(spark, landing_dir, SPLIT_ABOVE))))
+    add_landed_reviews(table, parsed, out_dir)
+
+    places = accepted(parsed).select("recommendationid", *LOAD_ORDER)
+    winners = first_unseen(given, places, "recommendationid", LOAD_ORDER)
+    read = parsed.groupBy("file_name").agg(F.count("*").alias("n_read"), F.count("reason").alias("n_rejected"))
+    n_duplicate = (F.col("n_read") - F.col("n_rejected") - F.col("n_inserted")).alias("n_duplicate")
+    return (
+        outlines.withColumnRenamed("n_reviews", "n_landed")
+        .join(read, "file_name", "left")
+        .join(winners.groupBy("file_name").agg(F.count("*").alias("n_inserted")), "file_name", "left")
+        .join(review_counts(table.read()).toDF("appid", "n_stored"), "appid", "left")
+        .fillna(0)
+        .select("appid", "file_name", "n_landed", "n_rejected", "n_inserted", n_duplicate, "n_stored")
     )
 
 
@@ -76,9 +117,7 @@ def resume_review_crawl(spark: SparkSession, data_dir: str, appids: Collection[i
     """
     app_list = None if appids else listed_apps(spark, data_dir)
     pending = crawl.pending_apps(app_list, audit_review_files(spark, data_dir), appids)
-    apps = read_table(spark, data_dir, "apps")
-    expected = apps.select("appid", F.col("reviews.total_reviews").alias("expected_reviews"))
-    return pending.join(expected, "appid", "left")
+    return with_expected_reviews(pending, read_table(spark, data_dir, "apps"))
 
 
 def crawl_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

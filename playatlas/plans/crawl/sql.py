@@ -25,6 +25,25 @@ GROUP BY batch_no
 
 PLAN_STORE_ITEM_BATCHES = f"WITH wanted AS (FROM app_list) {_BATCHES_OF_WANTED}"
 
+PREPARE_CRAWLS = f"""
+WITH listing AS (
+    SELECT row_number() OVER (ORDER BY page_no, position) AS entry_no, {json_integer("appid")} AS appid
+    FROM {json_elements("app_list_pages", "payload", "$.response.apps")}
+),
+work AS (
+    SELECT entry_no, appid, (row_number() OVER (ORDER BY entry_no) - 1) // 100 AS batch_no,
+        a.reviews.total_reviews AS expected_reviews, entry_no = min(entry_no) OVER (PARTITION BY appid) AS is_first
+    FROM listing LEFT JOIN apps a USING (appid)
+    WHERE appid IS NOT NULL
+)
+SELECT entry_no, appid, batch_no,
+    arg_min(appid, entry_no) OVER batch || '-' || arg_max(appid, entry_no) OVER batch || '.json' AS item_file,
+    expected_reviews,
+    coalesce(sum(expected_reviews) FILTER (is_first) OVER (ORDER BY entry_no), 0)::BIGINT AS reviews_so_far
+FROM work
+WINDOW batch AS (PARTITION BY batch_no)
+"""
+
 RESUME_CATALOG_CRAWL = f"""
 WITH {LANDED_APPS},
 wanted AS (SELECT appid, min(line_no) AS line_no FROM app_list ANTI JOIN landed_apps USING (appid) GROUP BY appid)
@@ -70,6 +89,24 @@ SELECT appid, appid || CASE WHEN complete THEN '.json' ELSE '-failed.json' END A
 FROM (SELECT DISTINCT appid FROM pages) LEFT JOIN readable USING (appid)
 """
 
+LAND_AND_LOAD_REVIEWS = f"""
+WITH files AS ({ASSEMBLE_REVIEW_FILES}),
+loaded AS (SELECT file_name, unnest(recommendationids) AS recommendationid FROM files WHERE resume_cursor IS NULL),
+winners AS (
+    SELECT min(file_name) AS file_name FROM loaded ANTI JOIN reviews USING (recommendationid)
+    WHERE recommendationid IS NOT NULL GROUP BY recommendationid
+)
+SELECT appid, file_name, n_reviews AS n_landed, coalesce(n_read - n_valid, 0) AS n_rejected,
+    coalesce(n_won, 0) AS n_inserted, coalesce(n_valid, 0) - n_inserted AS n_duplicate,
+    coalesce(n_given, 0) + n_inserted AS n_stored
+FROM files
+LEFT JOIN (
+    SELECT file_name, count(*) AS n_read, count(recommendationid) AS n_valid FROM loaded GROUP BY ALL
+) USING (file_name)
+LEFT JOIN (SELECT file_name, count(*) AS n_won FROM winners GROUP BY ALL) USING (file_name)
+LEFT JOIN (SELECT appid, count(*) AS n_given FROM reviews GROUP BY ALL) USING (appid)
+"""
+
 AUDIT_REVIEW_FILES = rf"""
 WITH named AS (
     SELECT *, {IS_REVIEW_FILE} AS finished, regexp_full_match(file_name, '[0-9]+-failed\.json') AS failed,

@@ -5,7 +5,7 @@ file is applied wholly or not at all, and a load that stopped, or finished, can
 that ``out_dir`` doesn't hold yet starts from the one in ``data_dir``.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +28,10 @@ PARSERS = {
     "review_files": (read_review_files, normalize_reviews),
 }
 
+BY_FILE = ("file_name",)
+
+Change = Callable[[DataFrame], object]
+
 
 def landed_rows(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
     """The typed records of one landed folder, accepted and refused alike."""
@@ -35,27 +39,29 @@ def landed_rows(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
     return normalize(read(read_documents(spark, data_dir, source)))
 
 
-def _load(
-    rows: DataFrame,
-    out_dir: str,
-    source: str,
-    apply: Callable[[DataFrame], object],
-    document: tuple[str, ...] = ("file_name",),
-) -> None:
+def _apply(parsed: DataFrame, out_dir: str, source: str, change: Change, document: Sequence[str] = BY_FILE) -> None:
     """Apply the accepted rows, and quarantine the others under the columns that name their document."""
+    side_by_side(
+        parsed.sparkSession,
+        lambda: quarantine(rejected(parsed, *document), out_dir, source),
+        lambda: change(accepted(parsed)),
+    )
+
+
+def _load(rows: DataFrame, out_dir: str, source: str, change: Change, document: Sequence[str] = BY_FILE) -> None:
     with temporary_scratch():
-        parsed = materialize(rows)
-        side_by_side(
-            rows.sparkSession,
-            lambda: quarantine(rejected(parsed, *document), out_dir, source),
-            lambda: apply(accepted(parsed)),
-        )
+        _apply(materialize(rows), out_dir, source, change, document)
 
 
 def _append_unseen(table: Table, batch: DataFrame, order: Order = LOAD_ORDER) -> None:
     table.append(unseen_reviews(table.read(), batch, order).sortWithinPartitions("appid"))
 
 
+def add_landed_reviews(table: Table, parsed: DataFrame, out_dir: str) -> None:
+    """Append the unseen ones among the parsed rows of review files to a review table, and quarantine the refused."""
+    _apply(parsed, out_dir, "review_files", lambda batch: _append_unseen(table, batch))
+
+
 def load_tags(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert the downloaded tag lists into the table ``store_tags``, and return it. The last name wins."""
     out_dir = output_folder(spark, out_dir)
@@ -81,8 +87,8 @@ def load_reviews(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """
     out_dir = output_folder(spark, out_dir)
     table = continue_table(spark, data_dir, out_dir, "reviews")
-    rows = landed_rows(spark, data_dir, "review_files")
-    _load(rows, out_dir, "review_files", lambda batch: _append_unseen(table, batch))
+    with temporary_scratch():
+        add_landed_reviews(table, materialize(landed_rows(spark, data_dir, "review_files")), out_dir)
     return table.read()
 
 

@@ -1,44 +1,67 @@
-"""CSV files for the crawlers and for graph viewers."""
+"""CSV files for the crawlers and for graph viewers.
+
+An export is a folder at a fixed path with the files ``part-00000.csv``, ``part-00001.csv`` and so on. Each has a
+header, and their names follow the order of the rows, so any CSV reader can be pointed at it.
+"""
+
+import posixpath
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playatlas.sources import schemas
-from playatlas.sources.tables import FileFormat, Table
+from playatlas.concurrency import side_by_side
+from playatlas.sources import filesystem, schemas
+from playatlas.sources.filesystem import OwnFolder
 
 # RFC 4180 quoting, and none of Spark's trimming or line-ending detection, so that any name survives.
-CSV = FileFormat(
-    "csv",
-    {
-        "header": True,
-        "enforceSchema": False,
-        "escape": '"',
-        "multiLine": True,
-        "lineSep": "\n",
-        "ignoreLeadingWhiteSpace": False,
-        "ignoreTrailingWhiteSpace": False,
-    },
-)
+CSV = {
+    "header": True,
+    "enforceSchema": False,
+    "escape": '"',
+    "multiLine": True,
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
+def _part(location: str, number: int) -> str:
+    return posixpath.join(location, f"part-{number:05d}.csv")
+
 
+def export_csv(rows: DataFrame, location: str) -> DataFrame:
+    """Make ``rows`` the content of the export at ``location``, and return them as read back.
 
-def csv_table(spark: SparkSession, *location: str) -> Table:
-    """An export: a table of CSV files, each with a header. The files' names follow the order of the rows."""
-    return Table(spark, *location, file_format=CSV)
+    All files are written aside first, so a failing query leaves the earlier export as it is. Then each takes the place
+    of its namesake. Nothing is deleted: if the earlier export had more files, those are left with just the header.
+    """
+    spark = rows.sparkSession
+    stage = OwnFolder(spark, location, "_stage")
+    try:
+        rows.write.options(**CSV).csv(stage.path)
+        names = [name for name in filesystem.list_names(spark, stage.path) if name.startswith("part-")]
+        names.sort(key=lambda name: int(re.search("[0-9]+", name)[0]))
+        while filesystem.exists(spark, _part(location, len(names))):
+            names.append(f"header-{len(names)}")
+            filesystem.create_text(spark, posixpath.join(stage.path, names[-1]), ",".join(rows.columns) + "\n")
+        for number, name in enumerate(names):
+            filesystem.move_into_place(spark, posixpath.join(stage.path, name), _part(location, number))
+    finally:
+        stage.discard()
+    return spark.read.options(**CSV).schema(rows.schema).csv(location)
 
 
 def write_app_list(entries: DataFrame, location: str) -> None:
     """Write the app list from which both crawls start, replacing an earlier one."""
-    csv_table(entries.sparkSession, location).replace(entries)
+    export_csv(entries, location)
 
 
 def read_app_list(spark: SparkSession, location: str) -> DataFrame:
     """Read an app list by column name, be it an export or another tool's CSV. Missing columns are null."""
-    export = csv_table(spark, location)
-    if export.exists():
-        return export.read()
-    any_line_ending = {key: value for key, value in CSV.options.items() if key != "lineSep"}
-    text = spark.read.options(**any_line_ending).csv(location)
+    any_line_ending = {key: value for key, value in CSV.items() if key != "lineSep"}
+    text = spark.read.options(**CSV if filesystem.exists(spark, _part(location, 0)) else any_line_ending).csv(location)
     fields = StructType.fromDDL(schemas.APP_LIST_ENTRY)
     text = text.withColumns({field.name: F.lit(None) for field in fields if field.name not in text.columns})
     return text.select([F.col(field.name).try_cast(field.dataType).alias(field.name) for field in fields])
@@ -46,14 +69,14 @@ def read_app_list(spark: SparkSession, location: str) -> DataFrame:
 
 def export_nodes(nodes: DataFrame, out_dir: str) -> DataFrame:
     """Write map nodes to ``map_nodes`` in order of id, and return them as read back."""
-    return csv_table(nodes.sparkSession, out_dir, "map_nodes").replace(nodes.orderBy("id"))
+    return export_csv(nodes.orderBy("id"), posixpath.join(out_dir, "map_nodes"))
 
 
 def export_edges(edges: DataFrame, out_dir: str) -> DataFrame:
     """Write map edges to ``map_edges`` in order of source and target, and return them as read back."""
-    return csv_table(edges.sparkSession, out_dir, "map_edges").replace(edges.orderBy("source", "target"))
+    return export_csv(edges.orderBy("source", "target"), posixpath.join(out_dir, "map_edges"))
 
 
-def export_graph(nodes: DataFrame, edges: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Write both files of the games map."""
-    return export_nodes(nodes, out_dir), export_edges(edges, out_dir)
+def export_graph(nodes: DataFrame, edges: DataFrame, out_dir: str) -> list[DataFrame]:
+    """Write both exports of the games map."""
+    return side_by_side(nodes.sparkSession, lambda: export_nodes(nodes, out_dir), lambda: export_edges(edges, out_dir))

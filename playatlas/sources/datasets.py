@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from playatlas.sources import filesystem, schemas
-from playatlas.sources.folders import SPLIT_ABOVE, as_landed_files, read_landed_folder
+from playatlas.sources.folders import SPLIT_ABOVE, as_landed_files, empty_files, read_landed_folder
 from playatlas.sources.tables import Table
 
 # Up to this many bytes, a file is likely to be a single row group, which only one task can read.
@@ -72,6 +72,16 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     return as_landed_files(reader.format("binaryFile").schema(binary_file).load(folder))
 
 
+def with_empty_files(batch: DataFrame, data_dir: str, name: str, checkpoint: str, batch_id: int) -> DataFrame:
+    """Add to a micro-batch of a landed folder its empty files, which give no rows but are in the stream's log."""
+    spark = batch.sparkSession
+    if filesystem.exists(spark, posixpath.join(data_dir, f"{name}.parquet")):
+        return batch
+    entries = (posixpath.join(checkpoint, "sources", "0", f"{batch_id}{ending}") for ending in ("", ".compact"))
+    log = spark.read.schema("path string, batchId bigint").json([at for at in entries if filesystem.exists(spark, at)])
+    return batch.unionByName(empty_files(log.where(log.batchId == batch_id).select("path").toDF("address"), batch))
+
+
 def continue_table(spark: SparkSession, data_dir: str, out_dir: str, name: str) -> Table:
     """The written table ``name`` in ``out_dir``. A new one starts from Parquet there or in ``data_dir``, if any."""
     table = Table(spark, out_dir, name)

@@ -2,9 +2,11 @@
 
 import posixpath
 import uuid
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -42,20 +44,67 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small text file that appears whole or not at all. An existing file is never replaced."""
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The escaped ``address`` of each file that a scan has listed. The list goes to tasks straight from the JVM."""
+    spark = scan.sparkSession
+    as_sequence = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(scan._jdf.inputFiles())
+    addresses = getattr(spark._jvm, "scala.jdk.javaapi.CollectionConverters").asJavaCollection(as_sequence)
+    dealt = spark._jsc.parallelize(getattr(spark._jvm, "java.util.ArrayList")(addresses))
+    as_strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    listed = spark._jsparkSession.createDataset(dealt.rdd(), as_strings)
+    return DataFrame(listed.toDF(), spark).toDF("address")
+
+
+def fingerprint(spark: SparkSession, paths: Sequence[str]) -> int:
+    """A number that changes when a file at these paths is added, removed or written anew. No content is read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0] or 0
+
+
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Make sure that a folder exists, and return its absolute address."""
     filesystem, located = _resolve(spark, path)
-    draft = located.suffix(f".{uuid.uuid4().hex}.draft")
-    stream = filesystem.create(draft, False)
+    filesystem.mkdirs(located)
+    return qualified(spark, path)
+
+
+def _draft(spark: SparkSession, path: str, text: str) -> str:
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    filesystem, located = _resolve(spark, draft)
+    stream = filesystem.create(located, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
+    return draft
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file that appears whole or not at all. An existing file is never replaced."""
+    filesystem, located = _resolve(spark, path)
+    _, draft = _resolve(spark, _draft(spark, path, text))
     if filesystem.exists(located) or not filesystem.rename(draft, located):
         filesystem.delete(draft, False)
         raise FileExistsError(f"another writer has created {path}")
 
 
+def move_into_place(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished file its name, in place of an earlier version of it."""
+    (filesystem, source), (_, target) = _resolve(spark, draft), _resolve(spark, path)
+    if not filesystem.rename(source, target):
+        # HDFS and object stores rename over a file only when told to.
+        option = getattr(spark._jvm, "org.apache.hadoop.fs.Options$Rename")
+        options = spark.sparkContext._gateway.new_array(option, 1)
+        options[0] = option.OVERWRITE
+        context = getattr(spark._jvm, "org.apache.hadoop.fs.FileContext")
+        context.getFileContext(filesystem.getUri(), filesystem.getConf()).rename(source, target, options)
+
+
+def replace_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file that takes the place of its earlier version in one step."""
+    move_into_place(spark, _draft(spark, path, text), path)
+
+
 class OwnFolder:
     """A folder under a name that this run made up. It is the only kind of folder the library removes."""
 

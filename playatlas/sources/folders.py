@@ -1,93 +1,88 @@
-"""A crawler's output folder as a table of ``(file_name, body)``."""
+"""A crawler's output folder as a table of ``(file_name, body)``, and the way back."""
 
-import posixpath
-from urllib.parse import unquote
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from playatlas.functions.json_text import json_array_size
-from playatlas.sources import schemas
+from playatlas.operators.joins import lookup, shuffle_partitions
+from playatlas.sources import filesystem, streamed_files
 from playatlas.sources.scratch import materialize
 
-# Review files above this many bytes are read by several tasks. No Spark string can be longer than the second size.
-SPLIT_ABOVE = 128 << 20
-LARGEST_BODY = 2**31 - 1024
+# Review files above this many bytes are streamed into pieces, which many tasks then parse.
+SPLIT_ABOVE = 32 << 20
+PIECES_AT_LEAST = 16
 
-# How the crawler's indented JSON opens each element of its array. A raw line break can't occur inside a string.
-ELEMENT_START = "\n  {"
 
+def as_landed_files(binary_files: DataFrame, *columns: str) -> DataFrame:
+    """Rows of ``path`` and ``content``, as Spark's ``binaryFile`` source gives them, as names and texts."""
+    name = F.substring_index("path", "/", -1).alias("file_name")
+    return binary_files.select(name, F.col("content").cast("string").alias("body"), *columns)
 
-def as_landed_files(binary_files: DataFrame) -> DataFrame:
-    """The rows of Spark's ``binaryFile`` source as names and texts."""
-    return binary_files.select(
-        F.substring_index("path", "/", -1).alias("file_name"), F.col("content").cast("string").alias("body")
-    )
 
+def empty_files(addresses: DataFrame, scanned: DataFrame) -> DataFrame:
+    """Rows for the files that Spark listed, by escaped ``address``, but whose ``file_name`` no scan came up with.
 
-def _numbered_pieces(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Cut files wherever an element starts. The text before a file's first element has ``element_no`` -1."""
-    pieces = materialize(
-        spark.read.text(paths, lineSep=ELEMENT_START).select(
-            F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("row"),
-            "value",
-        )
-    )
-    of_file = Window.partitionBy("file_name")
-    blocks = (
-        pieces.groupBy("file_name", "block")
-        .agg(F.count("*").alias("n_rows"), F.min("row").alias("first_row"))
-        .withColumn("n_before", F.sum("n_rows").over(of_file.orderBy("block")) - F.col("n_rows"))
-        .withColumn("n_pieces", F.sum("n_rows").over(of_file))
-    )
-    piece_no = F.col("n_before") + F.col("row") - F.col("first_row")
-    numbering = {"element_no": (piece_no - 1).cast("int"), "is_last": piece_no == F.col("n_pieces") - 1}
-    return pieces.join(blocks, ["file_name", "block"]).withColumns(numbering)
+    Those are the empty ones. A killed crawler leaves them behind, so they have to be reported.
+    """
+    name = F.url_decode(F.replace(F.substring_index("address", "/", -1), F.lit("+"), F.lit("%2B")))
+    listed = addresses.select(name.alias("file_name"), F.lit("").alias("body"))
+    return listed.join(scanned.select("file_name"), "file_name", "left_anti")
 
 
-def _split_arrays(spark: SparkSession, paths: list[str]) -> tuple[DataFrame, set[str]]:
-    """Each element of the files as an array of its own, and the names of the files that fell apart that way.
+def _large_files(paths: DataFrame, block_bytes: int) -> DataFrame:
+    """The pieces of the files that hold a valid array, and the other files whole.
 
-    A file is a valid array if every piece is one element with a comma after it, or the closing bracket
-    after the last. Any other file is damaged or laid out differently, and gives no rows.
+    An array is valid if all its pieces are, and no cut has left one without an element.
     """
-    text, is_element = F.col("value"), F.col("element_no") >= 0
-    closed = F.when(F.col("is_last"), text).when(text.endswith(","), F.overlay(text, F.lit("]"), F.length(text)))
-    body = F.when(is_element, F.concat(F.lit("[{"), closed)).when(~F.col("is_last"), F.concat(text, F.lit("]")))
-    pieces = _numbered_pieces(spark, paths).withColumn("body", body)
-    is_sound = json_array_size(F.col("body")).eqNullSafe(is_element.cast("int"))
-    verdicts = pieces.groupBy("file_name").agg(F.bool_and(is_sound)).collect()
-    sound = {name for name, all_sound in verdicts if all_sound}
-    elements = pieces.where(is_element & F.col("file_name").isin(sound))
-    return elements.select("file_name", "body", "element_no"), sound
+    dealt = paths.repartition(shuffle_partitions(paths))
+    read = partial(streamed_files.read_pieces, block_bytes=block_bytes)
+    pieces = materialize(dealt.mapInArrow(read, from_arrow_schema(streamed_files.PIECE)).hint("rebalance"))
+    size, of_file = F.col("size"), Window.partitionBy("path")
+    least_size = (F.max("piece_no").over(of_file) > 0).cast("int")
+    places = materialize(
+        pieces.select("path", "piece_no", json_array_size(F.col("array").cast("string")).alias("size"))
+        .withColumn("is_sound", F.min(F.coalesce(size, F.lit(-1))).over(of_file) >= least_size)
+        .withColumn("element_no", (F.sum(size).over(of_file.orderBy("piece_no")) - size).cast("int"))
+    )
+    sound = lookup(pieces, places.where("is_sound"), ["path", "piece_no"])
+    read = partial(streamed_files.read_damaged, block_bytes=block_bytes)
+    damaged = places.where(~F.col("is_sound") & (F.col("piece_no") == 0)).select("path")
+    whole = damaged.repartition(shuffle_partitions(paths)).mapInArrow(read, from_arrow_schema(streamed_files.BODY))
+    split = as_landed_files(sound.withColumn("content", F.concat("array", "ending")), "element_no")
+    return split.unionByName(as_landed_files(whole), allowMissingColumns=True)
 
 
 def read_landed_folder(spark: SparkSession, folder: str, split_above: int | None = None) -> DataFrame:
-    """One row per file, or for a JSON array of more than ``split_above`` bytes, one per element.
+    """One row per file, or several for a valid JSON array of more than ``split_above`` bytes, whatever its layout.
 
-    Such rows hold an array of that element alone, and its place in the file as ``element_no``, which is null
-    for whole files. A large file that can't be split is read whole, or gets an empty body if it is too large.
+    Each of those reads like a file with some of the elements, of which the first has the place ``element_no`` in the
+    whole. That column is null for other rows. A damaged file too large for any string has a null body.
     """
     scan = spark.read.format("binaryFile").load(folder)
-    names = {unquote(posixpath.basename(address)) for address in scan.inputFiles()}
-    is_large = F.col("length") > (split_above or LARGEST_BODY)
-    large = [row.path for row in scan.where(is_large).select("path").collect()] if split_above else []
-    whole, elements = scan.where(~is_large), None
-    if large:
-        elements, split = _split_arrays(spark, large)
-        names -= split
-        unsplit = [path for path in large if posixpath.basename(path) not in split]
-        whole = whole.union(spark.read.format("binaryFile").load(unsplit).where(F.col("length") <= LARGEST_BODY))
-
-    # Spark lists empty files but doesn't scan them. A killed crawler leaves them behind, so they have to be reported.
-    files = as_landed_files(whole)
-    listed = spark.createDataFrame([(name, "") for name in names], schemas.LANDED_FILE)
-    files = files.unionByName(listed.join(files, "file_name", "left_anti"))
-    return files if elements is None else files.unionByName(elements, allowMissingColumns=True)
+    empty = empty_files(filesystem.listed_files(scan), as_landed_files(scan))
+    is_large = F.col("length") > split_above if split_above else F.lit(False)
+    files = as_landed_files(scan.where(~is_large)).unionByName(empty)
+    large = scan.where(is_large).select("path")
+    if not large.count():
+        return files
+    return files.unionByName(_large_files(large, split_above // PIECES_AT_LEAST), allowMissingColumns=True)
 
 
 def has_split_files(files: DataFrame) -> bool:
     """Whether a file may take several rows of a table of landed files."""
     return "element_no" in files.columns
+
+
+def land_files(texts: DataFrame, folder: str) -> None:
+    """Write rows ``(file_name, place, text)`` as files that hold their texts in order of place.
+
+    The texts stream through one task per file, so a file can be of any size. It appears whole or not at all, and
+    takes the place of an earlier file with its name.
+    """
+    folder = filesystem.make_folder(texts.sparkSession, folder)
+    in_order = texts.repartition("file_name").sortWithinPartitions("file_name", "place")
+    written = in_order.mapInArrow(partial(streamed_files.write_files, folder=folder), "file_name string")
+    written.write.format("noop").mode("append").save()

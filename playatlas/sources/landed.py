@@ -5,13 +5,19 @@ and for a refusal its ``reason`` and ``raw`` text. A document refused as a whole
 """
 
 from dataclasses import dataclass
-from functools import reduce
-from operator import getitem
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playatlas.functions.json_text import fits_shape, is_json, is_json_array, parse_document, parse_object
+from playatlas.functions.json_text import (
+    array_shape,
+    at_path,
+    element_texts,
+    fitting_document,
+    is_json,
+    is_json_array,
+    parse_object,
+)
 from playatlas.sources import schemas
 from playatlas.sources.folders import has_split_files
 
@@ -30,17 +36,6 @@ class Feed:
     id_field: str
     needs_name: bool = False
 
-    def parse(self, text: Column, element_shape: str) -> Column:
-        """Parse a document, reading its elements under the given shape."""
-        shape = f"array<{element_shape}>"
-        for key in reversed(self.path):
-            shape = f"struct<{key}: {shape}>"
-        return parse_document(text, shape)
-
-    def elements(self, parsed: Column) -> Column:
-        """The array within a parsed document."""
-        return reduce(getitem, self.path, parsed["document"])
-
     def fault(self, record: Column) -> Column:
         """Why a record can't be loaded; null if it can."""
         reason = F.when(record[self.id_field].try_cast("bigint").isNull(), "bad_id")
@@ -57,32 +52,30 @@ REVIEW_PAGE = Feed(("reviews",), schemas.RAW_REVIEW, "recommendationid")
 def read_records(documents: DataFrame, text_column: str, feed: Feed) -> DataFrame:
     """Split documents into records. A valid document without the feed's array gives no rows.
 
-    A sound document is parsed once. Only one that doesn't fit the declared shape is looked at again, an
-    element at a time, so that an odd element can't take its neighbors with it.
+    A document without faults is parsed once. Any other is looked at again an element at a time, so that an odd
+    element can't take its neighbors with it or change them. Only an object can be a record.
     """
-    text = F.col(text_column)
+    text, at_once = F.col(text_column), F.col("at_once")
     own_columns = [name for name in documents.columns if name != text_column]
-    parsed, at_once = F.col("parsed"), F.col("at_once")
-    texts = feed.elements(feed.parse(text, "string"))
-    one_by_one = F.transform(texts, lambda element: parse_object(element, feed.shape))
-    has_faults = F.exists("record", lambda record: feed.fault(record).isNotNull())
-    elements = F.arrays_zip("record", F.when(has_faults, texts).otherwise(F.array()).alias("raw"))
+    is_faultless = F.forall(at_once, lambda record: feed.fault(record).isNull()).eqNullSafe(True)
+    one_by_one = F.transform("raw", lambda element: F.when(element.startswith("{"), parse_object(element, feed.shape)))
+    elements = F.arrays_zip(F.coalesce(at_once, one_by_one).alias("record"), F.coalesce("raw", F.array()).alias("raw"))
     exploded = (
-        documents.withColumn("parsed", feed.parse(text, feed.shape))
-        .withColumn("at_once", F.when(fits_shape(parsed, text), feed.elements(parsed)))
+        documents.withColumn("at_once", at_path(fitting_document(text, array_shape(feed.path, feed.shape)), feed.path))
         .withColumn("valid", at_once.isNotNull() | (is_json(text) if feed.path else is_json_array(text)))
-        .withColumn("record", F.coalesce(at_once, F.when(F.col("valid"), one_by_one)))
+        .withColumn("raw", F.when(F.col("valid") & ~is_faultless, element_texts(text, feed.path)))
         .withColumn("bad_text", F.when(~F.col("valid"), text))
-        .select(*own_columns, "bad_text", F.posexplode_outer(elements).alias("position", "element"))
+        .select(*own_columns, "valid", "bad_text", F.posexplode_outer(elements).alias("position", "element"))
     )
     bad_document = F.col("position").isNull()
     reason = F.when(bad_document, "bad_file").otherwise(feed.fault(F.col("element.record")))
-    return exploded.where(~bad_document | F.col("bad_text").isNotNull()).select(
+    raw = F.when(bad_document, F.col("bad_text")).when(reason.isNotNull(), F.coalesce("element.raw", F.lit("null")))
+    return exploded.where(~bad_document | ~F.col("valid")).select(
         *own_columns,
         F.coalesce("position", F.lit(WHOLE_DOCUMENT)).alias("position"),
         F.col("element.record").alias("record"),
         reason.alias("reason"),
-        F.when(reason.isNotNull(), F.coalesce("bad_text", "element.raw", F.lit("null"))).alias("raw"),
+        raw.alias("raw"),
     )
 
 
@@ -112,7 +105,7 @@ def read_review_files(files: DataFrame) -> DataFrame:
     records = read_records(named.where(F.col("appid").isNotNull()), "body", REVIEW_FILE)
     if not has_split_files(files):
         return records
-    return records.withColumn("position", F.coalesce("element_no", "position")).drop("element_no")
+    return records.withColumn("position", F.zeroifnull("element_no") + F.col("position")).drop("element_no")
 
 
 def union_review_pages(pages: DataFrame) -> DataFrame:

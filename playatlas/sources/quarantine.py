@@ -1,6 +1,7 @@
 """Where refused input is kept for inspection: one table per source under ``quarantine/``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playatlas.sources.tables import Table
 
@@ -13,4 +14,7 @@ def quarantine_table(spark: SparkSession, out_dir: str, source: str) -> Table:
 def quarantine(rejects: DataFrame, out_dir: str, source: str) -> None:
     """Add rejects, with their place, ``reason`` and ``raw`` text, unless an earlier run recorded them already."""
     table = quarantine_table(rejects.sparkSession, out_dir, source)
-    table.append(rejects.join(table.read(), rejects.columns, "left_anti") if table.exists() else rejects)
+    if table.exists():
+        digest = F.unhex(F.sha2(F.to_json(F.struct(*rejects.columns)), 256)).alias("digest")
+        rejects = rejects.select("*", digest).join(table.read().select(digest), "digest", "left_anti").drop("digest")
+    table.append(rejects)

@@ -49,4 +49,4 @@ RAW_REVIEW = """struct<recommendationid: string,
     votes_funny: string, weighted_vote_score: variant, comment_count: string, steam_purchase: string,
     received_for_free: string, written_during_early_access: string, primarily_steam_deck: string>"""
 
-RAW_PAGE_HEADER = "struct<cursor: string, query_summary: struct<total_reviews: string>, reviews: string>"
+RAW_PAGE = "struct<cursor: string, query_summary: struct<total_reviews: string>, reviews: {reviews}>"

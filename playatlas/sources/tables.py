@@ -9,7 +9,7 @@ import json
 import logging
 import posixpath
 from bisect import bisect_left
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
@@ -24,17 +24,6 @@ log = logging.getLogger(__name__)
 MANIFESTS = "_versions"
 
 
-@dataclass(frozen=True)
-class FileFormat:
-    """A Spark data source and the options under which it both writes and reads."""
-
-    name: str
-    options: Mapping[str, Any] = field(default_factory=dict)
-
-
-PARQUET = FileFormat("parquet")
-
-
 @dataclass(frozen=True)
 class Version:
     """One state of a table. ``notes`` record how far its writer had come, such as a stream's batch."""
@@ -52,10 +41,9 @@ class RowCountMismatch(RuntimeError):
 class Table:
     """The table at ``location``, whether or not it has been written yet."""
 
-    def __init__(self, spark: SparkSession, *location: str, file_format: FileFormat = PARQUET):
+    def __init__(self, spark: SparkSession, *location: str):
         self.spark = spark
         self.location = filesystem.qualified(spark, posixpath.join(*location))
-        self._format = file_format
 
     def _manifest(self, number: int) -> str:
         return posixpath.join(self.location, MANIFESTS, f"{number:010d}.json")
@@ -83,9 +71,14 @@ class Table:
         parts = self.current().parts if parts is None else parts
         return [part if "/" in part else posixpath.join(self.location, part) for part in parts]
 
+    def folders_of(self, version: Version) -> set[str]:
+        """The names of the folders that a version's parts, and any that its writer notes as pending, are or lie in."""
+        parts = [*version.parts, *version.notes.get("pending", ())]
+        return {name for part in parts for name in part.split("/")[-2:]}
+
     def unused_paths(self) -> list[str]:
         """Folders left by older versions and stopped runs. When they go is for the table's owner to say."""
-        live = set(self.current().parts)
+        live = self.folders_of(self.current())
         names = filesystem.list_names(self.spark, self.location)
         return self.paths([name for name in names if name.startswith(("rows-", "stage-")) and name not in live])
 
@@ -98,13 +91,12 @@ class Table:
 
     def read_parts(self, parts: Sequence[str], schema: StructType) -> DataFrame:
         """The rows of written parts, committed or not."""
-        reader = self.spark.read.format(self._format.name).options(**self._format.options)
-        return reader.schema(schema).load(self.paths(parts))
+        return self.spark.read.schema(schema).parquet(*self.paths(parts))
 
     def write_part(self, rows: DataFrame, label: str = "rows") -> OwnFolder:
         """Write rows that stay invisible until a commit lists them."""
         part = OwnFolder(self.spark, self.location, label)
-        rows.write.format(self._format.name).options(**self._format.options).save(part.path)
+        rows.write.parquet(part.path)
         return part
 
     def commit(self, after: Version, parts: Sequence[str], schema: StructType, **notes: Any) -> None:

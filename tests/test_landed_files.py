@@ -7,18 +7,27 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from playatlas.functions.json_text import is_json
+from playatlas.functions.json_text import fitting_document, is_json
 from playatlas.operators import crawl
 from playatlas.operators.normalize import accepted, normalize_apps, normalize_reviews, rejected
-from playatlas.plans.crawl.reviews import assemble_review_files, audit_review_files, resume_review_crawl
+from playatlas.plans.crawl.reviews import (
+    assemble_review_files,
+    audit_review_files,
+    resume_review_crawl,
+    total_reviews_to_crawl,
+)
 from playatlas.plans.crawl.sql import ASSEMBLE_REVIEW_FILES
-from playatlas.plans.loading.loaders import load_review_pages, load_reviews
+from playatlas.plans.loading.loaders import load_rejects, load_review_pages, load_reviews
+from playatlas.sources import streamed_files
 from playatlas.sources.folders import read_landed_folder
 from playatlas.sources.landed import read_review_files, read_store_items
 from playatlas.sources.quarantine import quarantine_table
-from playatlas.sources.tables import Table
 from tests.support import assert_matches_sql, frame, landed, stored_rows, tuples, write_tables
 
+LONG_SCORE = "0.52380955219268798828"
+PRECISE_REVIEW = f'{{"recommendationid": 1, "review": "a\\": {LONG_SCORE}, {{", "weighted_vote_score": {LONG_SCORE}}}'
+REPEATED_KEY = '{"a": 1, "a": 2}'
+
 
 def store_items(spark, *items):
     files = frame(spark, "store_item_files", landed({"1-9.json": json.dumps({"response": {"store_items": items}})}))
@@ -32,8 +41,10 @@ def review_files(spark, files):
 def test_only_a_whole_json_value_is_valid(spark):
     valid = ["[]", ' {"a": 1, "a": 2}\n', "null", '"text"']
     invalid = ["", "[", "[1]]", "[1]}", "[] []", "[]\n\n*", "[1,]", "[NaN]", "{'a': 1}", '["a\nb"]', '[1], "x": 2']
+    invalid += ['[], "document": []', '[], "x": null', "[]}}"]
     texts = spark.createDataFrame(valid + invalid, "string")
     assert [row.value for row in texts.where(is_json(F.col("value"))).collect()] == valid
+    assert tuples(texts.where(fitting_document(F.col("value"), "array<int>").isNotNull())) == [("[]",)]
 
 
 def test_a_bare_item_gets_the_stores_defaults(spark):
@@ -72,6 +83,25 @@ def test_a_review_keeps_every_digit_and_its_own_last_played(spark):
     assert full.weighted_vote_score == Decimal("0.43580737709999084512")
 
 
+@pytest.mark.parametrize("odd", ["5", '{"recommendationid": 2, "author": "x"}', f"5, {REPEATED_KEY}"])
+def test_an_odd_element_costs_its_neighbors_no_digit(spark, odd):
+    review = review_files(spark, {"10.json": f"[{odd}, {PRECISE_REVIEW}]"}).where("recommendationid = 1").first()
+    assert (review.weighted_vote_score, review.review) == (Decimal(LONG_SCORE), f'a": {LONG_SCORE}, {{')
+
+
+@pytest.mark.parametrize("neighbor", ["{}", REPEATED_KEY])
+def test_a_string_that_spells_a_record_is_none(spark, tmp_path, neighbor):
+    spelled = json.dumps('{"recommendationid":77,"appid":77,"tagid":77,"name":"x"}')
+    array = f"[{spelled}, {spelled.replace('{', r'\u007b')}, {neighbor}]"
+    files = landed({"7.json": f'{{"response": {{"tags": {array}, "store_items": {array}}}}}'})
+    page = {"appid": 7, "page_no": 1, "sent_cursor": "*", "payload": f'{{"cursor": "*", "reviews": {array}}}'}
+    feeds = {"tag_list_files": files, "store_item_files": files, "review_files": landed({"7.json": array})}
+    data_dir = write_tables(tmp_path, review_pages=[page], **feeds)
+    expected = [(source, "7.json", position, "bad_id") for source in sorted(feeds) for position in range(3)]
+    assert tuples(load_rejects(spark, data_dir)) == expected
+    assert assemble_review_files(spark, data_dir).first().recommendationids == [None] * 3
+
+
 def test_partial_review_files_are_never_loaded(spark):
     array = '[{"recommendationid": 1}]'
     with_cursor = f"{array}\n\nAb="
@@ -101,27 +131,41 @@ def test_a_crawlers_folder_is_read_with_its_empty_files(spark, tmp_path):
     ]
 
 
-def test_large_files_are_read_in_pieces_with_the_same_outcome(spark, tmp_path, configure):
-    configure({"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.openCostInBytes": "1"})
-    reviews = [{"recommendationid": number or None, "author": {}, "review": "a,\n  {"} for number in range(80)]
-    indented = json.dumps(reviews, indent=2)
-    files = {
+def test_large_files_of_any_layout_are_read_in_pieces_with_the_same_outcome(spark, tmp_path, monkeypatch):
+    texts = ("a,\n  {", "\\", '\\"],[{', "丁" * 9)
+    reviews = [{"recommendationid": n or None, "author": {}, "review": texts[n % 4] * (n % 7)} for n in range(80)]
+    indented, compact = json.dumps(reviews, indent=2), json.dumps(reviews, separators=",:", ensure_ascii=False)
+    sound = {
         "1.json": indented,
-        "2.json": json.dumps(reviews),
+        "2.json": f" {compact}\n\n",
+        "5.json": json.dumps([*reviews, 7, [8, 9], *reviews], indent=3),
+        "6-failed.json": f"{indented}\n\n\nA,]b=",
+        "copy of 1.json": indented,
+    }
+    others = {
         "3.json": indented[:-1],
         "4.json": indented.replace("},\n  {", "}]\n  {", 1),
-        "5.json": json.dumps([*reviews, 7, *reviews], indent=2),
-        "6-failed.json": f"{indented}\n\nAb=",
         "7.json": "[]",
         "8.json": "",
-        "copy of 1.json": indented,
+        "9.json": f"{compact[:-1]},{' ' * 200}]",
+        "10-failed.json": f"{compact[:-1]}\n\nAb=",
+        "11-failed.json": compact,
+        "12.json": f"{compact}\n\nAb=",
+        "13.json": compact.replace('"', "", 1),
     }
-    for name, body in files.items():
-        (tmp_path / name).write_text(body)
+    for name, body in (sound | others).items():
+        (tmp_path / name).write_text(body, encoding="utf-8")
     whole, split = (read_landed_folder(spark, str(tmp_path), split_above) for split_above in (None, 1000))
-    assert tuples(split.groupBy("file_name").count().where("count > 1")) == [("1.json", 80), ("copy of 1.json", 80)]
-    assert tuples(crawl.audit_review_files(split)) == tuples(crawl.audit_review_files(whole))
-    assert tuples(normalize_reviews(read_review_files(split))) == tuples(normalize_reviews(read_review_files(whole)))
+    in_pieces = split.groupBy("file_name").count().where("count > 40")
+    assert {row.file_name for row in in_pieces.collect()} == {*sound, "11-failed.json"}
+    audit, rows = tuples(crawl.audit_review_files(whole)), normalize_reviews(read_review_files(whole))
+    assert tuples(crawl.audit_review_files(split)) == audit
+    assert tuples(normalize_reviews(read_review_files(split))) == tuples(rows)
+
+    monkeypatch.setattr(streamed_files, "LARGEST_BODY", 1000)
+    beyond_any_string = read_landed_folder(spark, str(tmp_path), 1000)
+    assert tuples(crawl.audit_review_files(beyond_any_string)) == audit
+    assert tuples(normalize_reviews(read_review_files(beyond_any_string)).drop("raw")) == tuples(rows.drop("raw"))
 
 
 def test_a_list_of_ids_replaces_the_app_list_unless_it_is_empty(spark, awkward_dir):
@@ -129,6 +173,11 @@ def test_a_list_of_ids_replaces_the_app_list_unless_it_is_empty(spark, awkward_d
     assert tuples(resume_review_crawl(spark, awkward_dir, [])) == tuples(resume_review_crawl(spark, awkward_dir))
 
 
+def test_the_crawl_can_be_sized_for_a_list_of_ids(spark, tmp_path):
+    data_dir = write_tables(tmp_path, apps=[{"appid": n, "reviews": {"total_reviews": 10**n}} for n in (1, 2, 3)])
+    assert tuples(total_reviews_to_crawl(spark, data_dir, [1, 3, 3, 404])) == [("all", 3, 1110), ("listed", 2, 1010)]
+
+
 def readable(payload):
     try:
         page = json.loads(payload)
@@ -137,17 +186,14 @@ def readable(payload):
     return page if isinstance(page, dict) and page.get("cursor") is not None else None
 
 
-@pytest.mark.parametrize("pages_per_piece", [crawl.PAGES_PER_PIECE, 2, 1])
-def test_assembled_files_hold_exactly_the_reviews_of_their_pages(spark, awkward_dir, tmp_path, pages_per_piece):
-    summary = assemble_review_files(spark, awkward_dir, str(tmp_path), pages_per_piece)
+def test_assembled_files_hold_exactly_the_reviews_of_their_pages(spark, awkward_dir, tmp_path):
+    summary = assemble_review_files(spark, awkward_dir, str(tmp_path))
     assert_matches_sql(summary, awkward_dir, ASSEMBLE_REVIEW_FILES)
     crawled = stored_rows(awkward_dir, "review_pages")
     pages = {(page["appid"], page["page_no"]): readable(page["payload"]) for page in crawled}
-    written = Table(spark, str(tmp_path), "assembled_review_files").read()
-    pieces = tuples(written.select("file_name", "piece_no", "body"))
     for file in summary.collect():
         arrays = [page.get("reviews") for (appid, _), page in sorted(pages.items()) if appid == file.appid and page]
-        array, _, cursor = "".join(body for name, _, body in pieces if name == file.file_name).partition("\n\n")
+        array, _, cursor = (tmp_path / "review_files" / file.file_name).read_text(encoding="utf-8").partition("\n\n")
         assert json.loads(array) == [review for found in arrays if isinstance(found, list) for review in found]
         assert cursor == (file.resume_cursor or "")
     set_aside = quarantine_table(spark, str(tmp_path), "review_pages").read().select("appid", "page_no")
@@ -156,9 +202,22 @@ def test_assembled_files_hold_exactly_the_reviews_of_their_pages(spark, awkward_
 
 def test_loading_the_pages_equals_loading_the_files_assembled_from_them(spark, awkward_dir, tmp_path):
     assemble_review_files(spark, awkward_dir, str(tmp_path))
-    files = Table(spark, str(tmp_path), "assembled_review_files").read().select("file_name", "body")
     stored = stored_rows(awkward_dir, "reviews")
-    data_dir = write_tables(tmp_path / "landed", reviews=stored, review_files=landed(dict(files.collect())))
+    data_dir = write_tables(tmp_path, reviews=stored)
     from_pages = tuples(load_review_pages(spark, awkward_dir))
     assert len(from_pages) > len(stored)
     assert from_pages == tuples(load_reviews(spark, data_dir))
+
+
+def test_an_app_of_many_pages_becomes_one_sound_file_that_loads(spark, tmp_path, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    reviews = [f"{PRECISE_REVIEW}, {REPEATED_KEY}", *(f'{{"recommendationid": {n}}}' for n in range(2, 452))]
+    pages = [
+        {"appid": 7, "page_no": number, "sent_cursor": "*", "payload": f'{{"cursor": "*", "reviews": [{review}]}}'}
+        for number, review in enumerate(reviews, 1)
+    ]
+    folder = write_tables(tmp_path / "with space", review_pages=pages[::-1])
+    assemble_review_files(spark, folder, folder)
+    assert tuples(audit_review_files(spark, folder)) == [("7.json", 7, "ok", 452, None)]
+    loaded = tuples(load_reviews(spark, folder).select("recommendationid", "weighted_vote_score"))
+    assert loaded == [(1, Decimal(LONG_SCORE)), *((n, None) for n in range(2, 452))]

@@ -9,7 +9,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from playatlas.plans.crawl.listing import export_app_list, plan_store_item_batches
+from playatlas.plans.crawl.listing import export_app_list, plan_store_item_batches, prepare_crawls
 from playatlas.sources import csv_exports, schemas, scratch
 from playatlas.sources.datasets import read_table
 from playatlas.sources.tables import RowCountMismatch, Table, publish_checked
@@ -118,25 +118,48 @@ def test_the_crawl_is_planned_from_the_exported_list_in_the_order_of_its_pages(s
     assert [batch for _, batch, _ in batches] == [appids[:25], appids[25:50], appids[50:]]
 
 
-def test_the_exported_map_is_ordered_csv_that_other_tools_read(spark, tmp_path, configure):
+def test_other_tools_find_only_the_current_map_at_its_fixed_paths(spark, tmp_path, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     nodes = [(appid, name, appid / 3) for appid, name in enumerate(NAMES)]
     edges = [(source, target, 1 / target) for source in range(12) for target in range(source + 1, 12)]
+    for name in ("map_nodes", "map_edges"):
+        csv_exports.export_csv(spark.range(100, numPartitions=11), str(tmp_path / name))
     csv_exports.export_graph(
         spark.createDataFrame(nodes[::-1], "id bigint, label string, size double"),
         spark.createDataFrame(edges[::-1], "source bigint, target bigint, weight double"),
         str(tmp_path),
     )
     for name, header, rows in (("map_nodes", "id,label,size", nodes), ("map_edges", "source,target,weight", edges)):
-        (folder,) = csv_exports.csv_table(spark, str(tmp_path), name).paths()
         found = []
-        for path in sorted(local(folder).glob("*.csv")):
+        for path in sorted((tmp_path / name).rglob("*.csv")):
             with open(path, newline="", encoding="utf-8") as file:
                 assert file.readline() == f"{header}\n"
                 found += csv.reader(file)
         assert found == [[str(value) for value in row] for row in rows]
 
 
+def test_a_failed_export_leaves_the_earlier_one(spark, tmp_path):
+    csv_exports.export_csv(spark.range(2).coalesce(1), str(tmp_path))
+    with pytest.raises(Exception, match="stopped"):
+        csv_exports.export_csv(spark.range(9).selectExpr("if(id < 8, id, raise_error('stopped'))"), str(tmp_path))
+    assert [path.read_text() for path in tmp_path.glob("[!.]*")] == ["id\n0\n1\n"]
+
+
+def test_preparing_the_crawls_reports_their_size(spark, tmp_path):
+    apps = [{"appid": n, "reviews": {"total_reviews": 10**n}} for n in (1, 2, 3)]
+    listing = [{"appid": 2}, {"appid": "x"}, {"appid": "1"}, {"appid": 2}, {"appid": 9}]
+    page = {"page_no": 1, "payload": json.dumps({"response": {"apps": listing}})}
+    folder = write_tables(tmp_path, apps=apps, app_list_pages=[page])
+    for appids, size in (([], (3, 1110)), ([1, 3], (2, 1010))):
+        assert tuples(prepare_crawls(spark, folder, folder, appids, batch_size=3)) == [
+            (1, 2, 0, "2-2.json", 100, 100),
+            (3, 1, 0, "2-2.json", 10, 110),
+            (4, 2, 0, "2-2.json", 100, 110),
+            (5, 9, 1, "9-9.json", None, 110),
+        ]
+        assert tuples(Table(spark, folder, "review_crawl_size").read()) == [size]
+
+
 def test_snapshots_go_to_the_configured_folder_and_clearing_spares_everything_else(spark):
     shared = local(spark.conf.get(scratch.SHARED_FOLDER_SETTING))
     (shared / "someone else's").mkdir()
