@@ -10,6 +10,7 @@ from playatlas.functions.store_fields import ANONYMOUS
 from playatlas.operators.joins import lookup
 from playatlas.operators.overlap import all_overlaps, gained_overlaps, strong_overlaps
 from playatlas.operators.pairs import item_pairs
+from playatlas.sources.scratch import materialize
 
 # Two apps are linked when their Jaccard similarity is strictly above this.
 LINK_THRESHOLD = 0.1
@@ -37,9 +38,11 @@ def audience_members(reviews: DataFrame, exclude_users: Collection[int] = ()) ->
     return members.where(F.col("group").isNotNull() & ~F.col("group").isin(*exclude_users))
 
 
-def audience_sizes(reviews: DataFrame) -> DataFrame:
-    """``review_counts`` as the overlap operators take them."""
-    return review_counts(reviews).toDF("item", "size")
+def audiences(reviews: DataFrame, exclude_users: Collection[int] = ()) -> tuple[DataFrame, DataFrame]:
+    """The distinct ``audience_members`` and each app's ``size`` in review rows, from a single scan of the reviews."""
+    tallies = materialize(reviews.groupBy("author.steamid", "appid").count())
+    members = audience_members(tallies.withColumn("author", F.struct("steamid")), exclude_users)
+    return members, tallies.groupBy(F.col("appid").alias("item")).agg(F.sum("count").alias("size"))
 
 
 def memberships(reviews: DataFrame, exclude_users: Collection[int] = ()) -> DataFrame:
@@ -66,7 +69,7 @@ def with_pair_totals(pairs: DataFrame, counts: DataFrame) -> DataFrame:
 
 def shared_reviewers(reviews: DataFrame, exclude_users: Collection[int] = ()) -> DataFrame:
     """The pair table: every two apps with a common reviewer, their review counts and the reviewers they share."""
-    return all_overlaps(audience_members(reviews, exclude_users), audience_sizes(reviews)).toDF(*PAIR_COLUMNS)
+    return all_overlaps(*audiences(reviews, exclude_users)).toDF(*PAIR_COLUMNS)
 
 
 def gained_reviewers(reviews: DataFrame, new_reviews: DataFrame) -> DataFrame:
@@ -90,11 +93,7 @@ def linked_pairs(reviews: DataFrame, metric: str = "jaccard", threshold: float =
     The similarity comes as one more column, named after the measure.
     """
     measure = measure_named(metric)
-    pairs = strong_overlaps(
-        audience_members(reviews),
-        audience_sizes(reviews),
-        lambda shared, size1, size2: measure(shared, size1, size2) > threshold,
-    )
+    pairs = strong_overlaps(*audiences(reviews), lambda *counts: measure(*counts) > threshold)
     return with_similarity(pairs.toDF(*PAIR_COLUMNS)).select(*PAIR_COLUMNS, metric)
 
 

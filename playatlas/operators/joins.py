@@ -5,6 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+FORCED_SPLITS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+
+ROWS_PER_SALT = 2_000_000
+
 
 def _forget_partitioning(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The same rows. The keys pass through an expression that changes nothing, but that the planner can't see into."""
@@ -14,11 +18,27 @@ def _forget_partitioning(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def lookup(rows: DataFrame, per_key: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows among which one key may be hot to a table with few rows per key.
 
-    Spark broadcasts ``per_key`` while it is under the broadcast threshold. Beyond that, adaptive execution
-    splits a hot key, but only if the join shares its partitioning with no aggregation before or after it.
+    Spark broadcasts ``per_key`` while it is under the broadcast threshold. Beyond that, adaptive execution splits a
+    hot key, but not if the join inherits the partitioning of an aggregation, so that of ``per_key`` is hidden. Unless
+    the session forces such splits, the same goes for an aggregation afterwards, at the price of filter pushdown.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    return _forget_partitioning(rows.join(_forget_partitioning(per_key, keys), keys, how), keys)
+    joined = rows.join(_forget_partitioning(per_key, keys), keys, how)
+    return joined if rows.sparkSession.conf.get(FORCED_SPLITS) == "true" else _forget_partitioning(joined, keys)
+
+
+def fan_out(rows: DataFrame, partners: DataFrame, key: str, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
+    """An inner join in which a key may have many rows on both sides.
+
+    Adaptive execution goes by the bytes that enter a join. This salts each key by the rows that will come out of it.
+    """
+    counts = (side.groupBy(key).agg(F.count("*").alias(name)) for side, name in ((rows, "n"), (partners, "m")))
+    n_salts = F.least(F.ceil(F.col("n") * F.col("m") / rows_per_salt), "n").alias("n_salts")
+    hot = DataFrame.join(*counts, key).select(key, n_salts).where(F.col("n_salts") > 1)
+    salted, copied = (lookup(side, hot, key, "left").fillna({"n_salts": 1}) for side in (rows, partners))
+    salted = salted.withColumn("salt", F.pmod(F.xxhash64(*rows.columns), "n_salts")).drop("n_salts")
+    copied = copied.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1))).drop("n_salts")
+    return salted.repartition(shuffle_partitions(rows), key, "salt").join(copied, [key, "salt"]).drop("salt")
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

@@ -118,21 +118,42 @@ def strong_overlaps(members: DataFrame, sizes: DataFrame, passes: Condition, blo
     return _count_shared(alike_in_size, hub_pairs).where(passes(F.col("shared"), size1, size2))
 
 
+def _as_side(rows: DataFrame, side: int, *columns: str) -> DataFrame:
+    return rows.select(*columns, *(F.col(name).alias(f"{name}{side}") for name in HUB_TRAITS))
+
+
+def _is_lowest_of(bits: Column) -> Column:
+    """Whether the row's hub is the one with the lowest of these bits."""
+    return bits.bitwiseAND(-bits) == F.col("group")
+
+
+def _nearest_in_several_hubs(hub_members: DataFrame, k: int, block_size: int) -> DataFrame:
+    """For each item and each number from two on, the ``k + 1`` smallest items that share just so many hubs with it.
+
+    Items in the same hubs have the same answer. So only one item of each such kind searches, only the ``k + 1``
+    smallest of each kind can be found, and the work follows the number of kinds instead of the number of items.
+    """
+    in_several = hub_members.where(_count_hubs(F.col("hubs")) >= 2)
+    leaders = materialize(top_per_group(in_several, ["group", "hubs"], ["size", "item"], k + 1))
+    meets_here = (_shared_hubs() >= 2) & _is_lowest_of(F.col("hubs1").bitwiseAND(F.col("hubs2")))
+    found = item_pairs(leaders, (F.col("rank1") == 1) & meets_here, block_size=block_size)
+    best = top_per_group(found.withColumn("n_shared", _shared_hubs()), ["hubs1", "n_shared"], ["size2", "item2"], k + 1)
+    offers = best.groupBy("hubs1").agg(F.collect_list(F.struct("item2", "size2", "hubs2")).alias("offers"))
+    searching = _as_side(in_several.where(_is_lowest_of(F.col("hubs"))), 1)
+    return lookup(searching, offers, "hubs1").select(*searching.columns, F.inline("offers"))
+
+
 def _nearest_candidates_in_hubs(hub_members: DataFrame, k: int, block_size: int) -> DataFrame:
     """Pairs that may be among an item's ``k`` nearest although they share nothing but hubs.
 
-    Either they share two hubs or more, or they share one. Then the partner is one of that hub's ``k + 1``
-    smallest items, since each of those is at least as near.
+    Of the partners that share equally many, the smaller is the nearer. If they share one hub, the partner is therefore
+    one of that hub's ``k + 1`` smallest items, since each of those is at least as near.
     """
     smallest = top_per_group(hub_members, ["group"], ["size", "item"], k + 1)
-    everyone, partners = (
-        rows.select("group", *(F.col(name).alias(f"{name}{side}") for name in HUB_TRAITS))
-        for side, rows in ((1, hub_members), (2, smallest))
-    )
     # The partners are at most k + 1 rows for each of MAX_HUBS hubs.
-    in_one = everyone.join(F.broadcast(partners), "group").where(F.col("item1") != F.col("item2"))
-    in_several = _pairs_passing_on_hubs(hub_members, lambda shared, size1, size2: shared >= 2, block_size)
-    return order_ends(in_one, *HUB_TRAITS).unionByName(in_several)
+    in_one = _as_side(hub_members, 1, "group").join(F.broadcast(_as_side(smallest, 2, "group")), "group").drop("group")
+    candidates = in_one.unionByName(_nearest_in_several_hubs(hub_members, k, block_size))
+    return order_ends(candidates.where(F.col("item1") != F.col("item2")), *HUB_TRAITS)
 
 
 def nearest_items(members: DataFrame, sizes: DataFrame, k: int, block_size: int = BLOCK_SIZE) -> DataFrame:

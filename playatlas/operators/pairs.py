@@ -28,13 +28,13 @@ def large_groups(members: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
 
 
 def _whole_tiles(members: DataFrame, items: Column) -> DataFrame:
-    """One tile per group, with all its items on both sides."""
+    """One tile per group. A tile without a ``right`` side pairs its ``left`` one with itself."""
     whole = members.groupBy("group").agg(items.alias("left")).where(F.size("left") > 1)
-    return whole.withColumn("right", F.col("left"))
+    return whole.withColumn("right", F.when(F.lit(False), F.col("left")))
 
 
-def _block_tiles(members: DataFrame, items: Column, block_size: int) -> DataFrame:
-    """Hash each group's distinct items into blocks, and make a tile of every block beside every block."""
+def _block_tiles(members: DataFrame, items: Column, block_size: int, both_ways: bool) -> DataFrame:
+    """Hash each group's distinct items into blocks, and make a tile of every two: a triangle, or else the square."""
     n_blocks = members.groupBy("group").agg(F.ceil(F.count("*") / block_size).alias("n_blocks"))
     blocks = (
         lookup(members, n_blocks, "group")
@@ -42,12 +42,16 @@ def _block_tiles(members: DataFrame, items: Column, block_size: int) -> DataFram
         .agg(items.alias("items"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
     )
-    # A tile has few bytes but many pairs, so the tiles are dealt out over a fixed number of partitions.
-    n_partitions = shuffle_partitions(members)
     tile = ["group", "row", "column"]
-    left = blocks.select("group", "block", "other", "items").toDF(*tile, "left").repartition(n_partitions, *tile)
-    right = blocks.select("group", "other", "block", "items").toDF(*tile, "right").repartition(n_partitions, *tile)
-    return left.join(right.hint("merge"), tile).select("group", "left", "right")
+
+    def side(name: str, *place: str) -> DataFrame:
+        placed = blocks.select("group", *place, "items").toDF(*tile, name)
+        wanted = placed if both_ways else placed.where(F.col("row") <= F.col("column"))
+        # A tile has few bytes but many pairs, so the tiles are dealt out over a fixed number of partitions.
+        return wanted.repartition(shuffle_partitions(members), *tile)
+
+    tiles = side("left", "block", "other").join(side("right", "other", "block").hint("merge"), tile)
+    return tiles.select("group", "left", F.when(F.col("row") != F.col("column"), F.col("right")).alias("right"))
 
 
 def item_pairs(
@@ -55,7 +59,7 @@ def item_pairs(
 ) -> DataFrame:
     """One row per group and two of its items, with each item's columns suffixed ``1`` and ``2``.
 
-    ``keep`` selects among the ordered pairs; by default each pair comes once, with ``item1 < item2``.
+    Each pair is made once, with ``item1 < item2``, unless ``keep`` selects among the pairs in both orders.
     ``large`` passes in the result of ``large_groups`` where the caller has it already.
     """
     large = large_groups(members, block_size) if large is None else large
@@ -66,13 +70,19 @@ def item_pairs(
     else:
         in_small = lookup(members, large, "group", "left_anti")
         in_large = materialize(lookup(members, large, "group", "left_semi").distinct())
-        tiles = _whole_tiles(in_small, items).unionByName(_block_tiles(in_large, items, block_size))
-    return (
-        tiles.select("group", "right", F.inline_outer("left").alias(*(f"{name}1" for name in traits)))
-        .select("*", F.inline_outer("right").alias(*(f"{name}2" for name in traits)))
-        .drop("right")
-        .where(F.col("item1") < F.col("item2") if keep is None else keep)
-    )
+        tiles = _whole_tiles(in_small, items).unionByName(_block_tiles(in_large, items, block_size, keep is not None))
+
+    own_side = F.slice("left", F.col("place") + 2, F.size("left")) if keep is None else F.col("left")
+    firsts = tiles.select("*", F.posexplode_outer("left").alias("place", "first"))
+    pairs = firsts.select("group", "first", F.explode(F.coalesce("right", own_side)).alias("second"))
+    first, second = F.col("first"), F.col("second")
+    in_order = first["item"] < second["item"] if keep is None else F.lit(True)
+    ends = [
+        F.when(in_order, one[name]).otherwise(other[name]).alias(f"{name}{side}")
+        for side, one, other in ((1, first, second), (2, second, first))
+        for name in traits
+    ]
+    return pairs.select("group", *ends).where(F.lit(True) if keep is None else keep)
 
 
 def order_ends(pairs: DataFrame, *traits: str) -> DataFrame:

@@ -1,9 +1,6 @@
 """Approximate nearest neighbors among sparse vectors with positive weights and length 1."""
 
-import math
 import sys
-from collections.abc import Iterator
-from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -12,16 +9,19 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playatlas.operators.ranking import top_per_group
-from playatlas.sources.scratch import materialize
+from playatlas.operators.joins import shuffle_partitions
+from playatlas.operators.ranking import top_per_group, with_position
 
 # The search within a block travels with its tasks, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+N_LEADING = 5
+BLOCK_SIZE = 1024
 
-def _search_block(block: pa.RecordBatch, k: int) -> pa.RecordBatch:
-    ids, first = np.unique(block["id"].to_numpy(), return_index=True)
-    block = block.take(first)
+
+def _search_block(filed: pa.Table, k: int) -> pa.Table:
+    ids, first = np.unique(filed["id"].to_numpy(), return_index=True)
+    (block,) = filed.take(first).combine_chunks().to_batches()
     _, columns = np.unique(block["dimensions"].flatten().to_numpy(), return_inverse=True)
     matrix = np.zeros((len(ids), columns.max() + 1))
     matrix[block["dimensions"].value_parent_indices().to_numpy(), columns] = block["weights"].flatten().to_numpy()
@@ -29,16 +29,10 @@ def _search_block(block: pa.RecordBatch, k: int) -> pa.RecordBatch:
     np.fill_diagonal(cosines, 0)
     nearest = np.argpartition(-cosines, min(k, len(ids)) - 1, axis=1)[:, :k]
     rows, partners = np.repeat(np.arange(len(ids)), nearest.shape[1]), nearest.ravel()
-    found = pa.record_batch({"id": ids[rows], "partner": ids[partners], "cosine": cosines[rows, partners]})
+    found = pa.table({"id": ids[rows], "partner": ids[partners], "cosine": cosines[rows, partners]})
     return found.filter(cosines[rows, partners] > 0)
 
 
-def _search_blocks(batches: Iterator[pa.RecordBatch], k: int, block_size: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for rows in np.array_split(np.arange(batch.num_rows), math.ceil(batch.num_rows / block_size)):
-            yield _search_block(batch.take(rows), k)
-
-
 def _signatures(n_leading: int) -> Column:
     """A vector's sort keys: each two of its heaviest dimensions followed by the others, and the heaviest two alone."""
     leading = F.slice("dimensions", 1, n_leading)
@@ -49,23 +43,22 @@ def _signatures(n_leading: int) -> Column:
     return F.filter(F.array(*keys), lambda key: F.array_size(key) > 0)
 
 
-def nearest_vectors(vectors: DataFrame, k: int, n_leading: int | None = None, block_size: int = 1024) -> DataFrame:
+def nearest_vectors(vectors: DataFrame, k: int, n_leading: int = N_LEADING, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Up to ``k`` near ``partner`` vectors for each ``id``, with their ``rank`` and exact ``cosine`` above 0.
 
     ``vectors`` has the columns ``id``, ``dimensions`` (heaviest first) and ``weights``. Each vector is filed
     under a few signatures, and one sort brings those with the same heavy dimensions together. The sorted
     rows are compared in blocks of fixed size, so the work grows linearly even if one dimension is everywhere.
-    More leading dimensions or larger blocks find more of the true neighbors. By default there are four
-    leading dimensions, and one more for every factor of 20 from 200,000 vectors on.
+    More leading dimensions or larger blocks find more of the true neighbors. Blocks are cut by position in the
+    sorted order, so the result depends on these two settings and not on how the rows are partitioned.
     """
-    vectors = materialize(vectors)
-    if n_leading is None:
-        n_leading = 4 + int(math.log(max(vectors.count() / 10_000, 1), 20))
     filed = vectors.withColumn("signature", F.explode(_signatures(n_leading)))
     found = (
-        filed.orderBy("signature", F.desc(F.col("weights")[0]), "id")
-        .drop("signature")
-        .mapInArrow(partial(_search_blocks, k=k, block_size=block_size), "id bigint, partner bigint, cosine double")
+        with_position(filed, ["signature", F.desc(F.col("weights")[0]), "id"])
+        .select(F.floor(F.col("position") / block_size).alias("block"), "id", "dimensions", "weights")
+        .repartition(shuffle_partitions(vectors), "block")
+        .groupBy("block")
+        .applyInArrow(lambda block: _search_block(block, k), "id bigint, partner bigint, cosine double")
     )
     distinct = found.repartition("id").groupBy("id", "partner").agg(F.max("cosine").alias("cosine"))
     return top_per_group(distinct, ["id"], [F.desc("cosine"), "partner"], k)

@@ -10,13 +10,13 @@ from playatlas.operators.audience import (
     LINK_THRESHOLD,
     PAIR_KEY,
     audience_members,
-    audience_sizes,
+    audiences,
     from_both_ends,
     identified_reviews,
 )
 from playatlas.operators.catalog import tag_sets, unit_tag_vectors
 from playatlas.operators.itemsets import frequent_triples
-from playatlas.operators.joins import lookup
+from playatlas.operators.joins import fan_out, lookup
 from playatlas.operators.overlap import all_overlaps, nearest_items
 from playatlas.operators.ranking import top_per_group
 from playatlas.plans.audience.pair_table import read_links
@@ -32,7 +32,7 @@ def similar_apps_top_k(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
     reviews = read_table(spark, data_dir, "reviews")
     names = read_table(spark, data_dir, "apps").select(F.col("appid").alias("partner"), "name")
     return (
-        nearest_items(audience_members(reviews), audience_sizes(reviews), k)
+        nearest_items(*audiences(reviews), k)
         .join(names, "partner", "left")
         .select("item", "rank", "partner", "name", "shared", "jaccard")
         .toDF("appid", "rank", "similar_appid", "similar_name", "shared_reviewers", "jaccard")
@@ -45,11 +45,10 @@ def recommend_from_neighbors(
     """Recommend to each reviewer the ``k`` unreviewed apps that are most strongly linked to those they liked."""
     reviews = read_table(spark, data_dir, "reviews")
     strength = F.expr(f"{STRENGTH_SCALE} * shared_reviewers DIV (reviews1 + reviews2 - shared_reviewers)")
-    links = from_both_ends(read_links(spark, data_dir, threshold), strength.alias("strength"))
+    links = materialize(from_both_ends(read_links(spark, data_dir, threshold), strength.alias("strength")))
     history = identified_reviews(reviews).groupBy("steamid", "appid").agg(F.bool_or("voted_up").alias("liked"))
     candidates = (
-        history.where("liked")
-        .join(links, "appid")
+        fan_out(history.where("liked"), links, "appid")
         .groupBy("steamid", F.col("other").alias("appid"))
         .agg(F.sum("strength").alias("score"))
         .join(history, ["steamid", "appid"], "left_anti")

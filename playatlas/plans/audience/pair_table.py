@@ -1,6 +1,7 @@
 """Building the table of shared reviewers, keeping it current, and sizing it up."""
 
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,14 +25,18 @@ from playatlas.operators.audience import (
 from playatlas.operators.joins import lookup
 from playatlas.operators.views import SIMILARITY_VIEW, publish_view
 from playatlas.plans.loading.loaders import load_reviews
-from playatlas.sources import schemas
+from playatlas.sources import filesystem, schemas
 from playatlas.sources.datasets import continue_table, parquet_paths, read_table
-from playatlas.sources.scratch import materialize, output_folder
+from playatlas.sources.scratch import materialize, output_folder, temporary_scratch
 from playatlas.sources.tables import Table, publish_checked
 
 
 class PairTable:
-    """The written table ``app_shared_reviewers``. Each version records which review files it has counted."""
+    """The written table ``app_shared_reviewers``.
+
+    Each version records the paths of the reviews that it has counted, and a fingerprint of the files there. That is
+    taken before counting, so a file that arrives meanwhile makes the table stale instead of being overlooked.
+    """
 
     def __init__(self, spark: SparkSession, out_dir: str):
         self._table = Table(spark, out_dir, "app_shared_reviewers")
@@ -43,9 +48,14 @@ class PairTable:
         """The published pairs."""
         return self._table.read()
 
+    def _provenance(self, review_paths: Sequence[str]) -> dict[str, Any]:
+        fingerprint = filesystem.fingerprint(self._table.spark, review_paths)
+        return {"review_paths": list(review_paths), "fingerprint": fingerprint}
+
     def counted_paths(self) -> list[str] | None:
-        """The review files behind the published pairs; None before the first build."""
-        return self._table.current().notes.get("review_paths")
+        """The review paths behind the published pairs; None before the first build, or if their files have changed."""
+        notes = self._table.current().notes
+        return notes["review_paths"] if notes and notes == self._provenance(notes["review_paths"]) else None
 
     def can_extend_to(self, review_paths: Sequence[str]) -> bool:
         """Whether the table is built, and from none but the given review files."""
@@ -54,15 +64,16 @@ class PairTable:
 
     def rebuild(self, review_paths: Sequence[str]) -> None:
         """Count all pairs anew and publish them through a checked stage."""
-        pairs = shared_reviewers(self._reviews(review_paths))
-        publish_checked(pairs, self._table, PAIR_KEY, review_paths=list(review_paths))
+        provenance = self._provenance(review_paths)
+        with temporary_scratch():
+            publish_checked(shared_reviewers(self._reviews(review_paths)), self._table, PAIR_KEY, **provenance)
 
     def extend(self, review_paths: Sequence[str]) -> DataFrame:
         """Count in the review files that are new among ``review_paths``; return the pairs that gained reviewers.
 
         The stored pairs are probed by the gains and rewritten with fresh totals, but never counted again.
         """
-        counted = self.counted_paths()
+        counted, provenance = self._table.current().notes["review_paths"], self._provenance(review_paths)
         new_paths = [path for path in review_paths if path not in counted]
         pairs = self.read().select(*PAIR_KEY, "shared_reviewers")
         gains = materialize(gained_reviewers(self._reviews(counted), self._reviews(new_paths)))
@@ -76,14 +87,15 @@ class PairTable:
         if new_paths:
             merged = pairs.join(changes, PAIR_KEY, "left_anti").union(changes.select(*PAIR_KEY, "shared_after"))
             updated = with_pair_totals(merged, totals).select(PAIR_COLUMNS).sortWithinPartitions(PAIR_KEY)
-            self._table.replace(updated, review_paths=list(review_paths))
+            self._table.replace(updated, **provenance)
         return with_pair_totals(changes, totals)
 
 
 def published_pairs(spark: SparkSession, data_dir: str) -> DataFrame | None:
-    """The pair table in ``data_dir``, provided it is up to date with the written review table there."""
+    """The pair table in ``data_dir``, provided it is up to date with the reviews there."""
     pair_table = PairTable(spark, data_dir)
-    return pair_table.read() if pair_table.counted_paths() == Table(spark, data_dir, "reviews").paths() else None
+    counted = pair_table.counted_paths()
+    return pair_table.read() if counted is not None and counted == parquet_paths(spark, data_dir, "reviews") else None
 
 
 def read_links(spark: SparkSession, data_dir: str, threshold: float) -> DataFrame:

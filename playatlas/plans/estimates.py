@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playatlas.functions.similarity import jaccard
-from playatlas.operators.audience import LINK_THRESHOLD, PAIR_KEY, audience_members, audience_sizes, identified_reviews
+from playatlas.operators.audience import LINK_THRESHOLD, PAIR_KEY, audiences, identified_reviews
 from playatlas.operators.catalog import earning_apps, for_each_app_tag, per_tag, unit_tag_vectors
 from playatlas.operators.pairs import item_pairs
 from playatlas.operators.quantiles import DECILES
 from playatlas.operators.sampled_overlap import sampled_jaccard_pairs
-from playatlas.operators.vector_search import nearest_vectors
+from playatlas.operators.vector_search import BLOCK_SIZE, N_LEADING, nearest_vectors
 from playatlas.sources.datasets import read_table, spread
 from playatlas.sources.scratch import materialize
 
@@ -75,7 +75,7 @@ def approx_map_links(
 ) -> DataFrame:
     """Find nearly all of the map's links from about ``sample_size`` reviewers per app. Every link returned is exact."""
     reviews = read_table(spark, data_dir, "reviews")
-    links = sampled_jaccard_pairs(audience_members(reviews), audience_sizes(reviews), threshold, sample_size)
+    links = sampled_jaccard_pairs(*audiences(reviews), threshold, sample_size)
     return links.toDF(*PAIR_KEY, "shared_reviewers", "jaccard")
 
 
@@ -111,9 +111,15 @@ def approx_tag_revenue_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     return matched.groupBy("tagid", "pct", "n_apps").agg(F.min(revenue).alias("revenue_estimate"))
 
 
-def approx_tag_neighbors(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """Find about the ``k`` closest apps to each app by weighted tags, which also serves apps without reviews."""
+def approx_tag_neighbors(
+    spark: SparkSession, data_dir: str, k: int = 10, n_leading: int = N_LEADING, block_size: int = BLOCK_SIZE
+) -> DataFrame:
+    """Find about the ``k`` closest apps to each app by weighted tags, which also serves apps without reviews.
+
+    An app is compared with ``block_size`` others for every two of its ``n_leading`` heaviest tags. Raise either to
+    find more of the true neighbors in a larger catalog.
+    """
     apps = spread(read_table(spark, data_dir, "apps").select("appid", "tagids"))
     vectors = unit_tag_vectors(apps).toDF("id", "dimensions", "weights")
-    nearest = nearest_vectors(vectors, k).select("id", "rank", "partner", "cosine")
+    nearest = nearest_vectors(vectors, k, n_leading, block_size).select("id", "rank", "partner", "cosine")
     return nearest.toDF("appid", "rank", "similar_appid", "cosine")

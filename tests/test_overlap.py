@@ -106,6 +106,24 @@ def test_a_group_with_billions_of_pairs_is_not_expanded(spark, size):
     assert tuples(nearest.groupBy("rank", "shared").count()) == [(1, 2, 60_000), (2, 1, 60_000)]
 
 
+@pytest.mark.parametrize("n_hubs", [2, 3])
+def test_items_in_several_giant_groups_get_a_few_candidates_each(spark, n_hubs):
+    """Group h holds the multiples of h among 60,000 items, and the smaller an item's id, the smaller its size."""
+    items = spark.range(60_000).select(F.col("id").alias("item"))
+    members = items.withColumn("group", F.explode(F.lit([1, 2, 3][:n_hubs]))).where("item % group = 0")
+    sizes = items.withColumn("size", F.floor(F.col("item") / 1000) + 5)
+    hub_members = overlap._split_off_hubs(members, sizes, BLOCK_SIZE).hub_members
+    assert overlap._nearest_candidates_in_hubs(hub_members, 3, BLOCK_SIZE).count() < 12 * 60_000
+
+    def nearest(item):
+        shared = {other: sum(item % hub == other % hub == 0 for hub in range(1, n_hubs + 1)) for other in range(30)}
+        return sorted(shared.keys() - {item}, key=lambda other: (-shared[other], other))[:3]
+
+    of_kind = {kind: nearest(kind) for kind in range(36)}
+    found = overlap.nearest_items(members, sizes, 3).orderBy("item", "rank").toArrow()["partner"].to_pylist()
+    assert found == [partner for item in range(60_000) for partner in of_kind[min(item, 30 + item % 6)]]
+
+
 @pytest.mark.parametrize("block_size", [BLOCK_SIZE, 10])
 def test_gains_are_the_difference_between_two_counts(spark, members, block_size):
     before, arrivals = Members(spark, members.rows[::2]), Members(spark, members.rows[1::2])

@@ -1,18 +1,21 @@
 """Properties of the physical plans on which the jobs' behavior at scale depends."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
-from playatlas.operators.joins import lookup
-from playatlas.plans.audience.pair_table import pair_similarity
+from playatlas.operators.joins import fan_out, lookup
+from playatlas.operators.pairs import item_pairs
+from playatlas.plans.audience.pair_table import audience_memberships, pair_similarity
 from playatlas.plans.charts.calendars import daily_releases
 from playatlas.plans.games_map.exports import overlap_map_edges
 from playatlas.plans.games_map.views import publish_apps_view
 from playatlas.plans.loading.checks import preview_landed_reviews
 from playatlas.plans.market.tags import top_apps_per_tag
 from playatlas.plans.reception import ratings
+from playatlas.sources import scratch
 from tests.support import physical_plan, tuples
 
 
@@ -21,9 +24,37 @@ def unabridged_plans(configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
 
 
-def test_counting_pairs_reads_only_the_two_ids(spark, sample_dir):
-    read = set(re.findall(r"ReadSchema: (\S+)", physical_plan(pair_similarity(spark, sample_dir))))
-    assert read == {"struct<appid:bigint>", "struct<appid:bigint,author:struct<steamid:bigint>>"}
+def scans_of_tables(job, spark, data_dir):
+    """The scans of the data folder in the job's result, and in all the snapshots that it takes on the way."""
+    with patch.object(scratch, "snapshot", wraps=scratch.snapshot) as snapshot:
+        result = job(spark, data_dir)
+    plans = "\n".join(physical_plan(rows) for rows in [result, *(call.args[0] for call in snapshot.call_args_list)])
+    return [line for line in plans.splitlines() if "FileScan" in line and data_dir in line]
+
+
+def test_counting_pairs_reads_only_the_two_ids_and_only_once(spark, sample_dir):
+    (scan,) = scans_of_tables(pair_similarity, spark, sample_dir)
+    assert scan.endswith("ReadSchema: struct<appid:bigint,author:struct<steamid:bigint>>")
+
+
+@pytest.mark.parametrize("block_size", [1024, 10])
+def test_no_pair_is_made_only_to_be_dropped(spark, block_size):
+    pairs = item_pairs(spark.range(50).selectExpr("1 AS group", "id AS item"), block_size=block_size)
+    assert "Filter" not in physical_plan(pairs).split("Generate")[0]
+    assert pairs.count() == 50 * 49 // 2
+
+
+def test_a_filter_on_the_key_passes_through_a_lookup(spark, sample_dir):
+    assert "EqualTo(appid,10)" in physical_plan(audience_memberships(spark, sample_dir).where("appid = 10"))
+
+
+def test_a_join_that_multiplies_rows_spreads_its_hot_key(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = spark.range(1000).selectExpr("if(id < 900, 0, id) AS key", "id")
+    partners = spark.range(900, 1000).selectExpr("if(id < 950, 0, id) AS key", "id AS partner")
+    joined = fan_out(rows, partners, "key", rows_per_salt=1000)
+    assert tuples(joined) == tuples(rows.join(partners, "key"))
+    assert max(n_rows for _, n_rows in joined.groupBy(F.spark_partition_id()).count().collect()) < 900 * 50 / 3
 
 
 def test_pairs_are_shuffled_once_even_if_nothing_can_be_broadcast(spark, sample_dir, configure):
@@ -36,7 +67,7 @@ def test_pairs_are_shuffled_once_even_if_nothing_can_be_broadcast(spark, sample_
     ("job", "pushed"), [(overlap_map_edges, "LessThan(appid,500000)"), (daily_releases, "LessThanOrEqual(release_date")]
 )
 def test_filters_reach_every_scan(spark, sample_dir, job, pushed):
-    scans = [line for line in physical_plan(job(spark, sample_dir)).splitlines() if "FileScan" in line]
+    scans = scans_of_tables(job, spark, sample_dir)
     assert scans and all(pushed in scan for scan in scans)
 
 
