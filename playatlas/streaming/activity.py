@@ -21,13 +21,16 @@ from playatlas.operators.catalog import for_each_app_tag
 from playatlas.operators.overlap import gained_overlaps
 from playatlas.operators.sessions import session_fragments
 from playatlas.sources.datasets import read_table, stream_table
-from playatlas.sources.scratch import output_folder
+from playatlas.sources.scratch import materialize, output_folder
 from playatlas.streaming.running_table import FILES_PER_BATCH, run_stream
 from playatlas.streaming.tables import running_table, summing
 
 # The length of a tag-activity window. A new one starts every Monday.
 WINDOW_WEEKS = 4
 
+# Who reviewed what is stored in order of this many buckets of reviewers, of which a batch reads only its own.
+REVIEWER_BUCKETS = 4096
+
 
 def _dated_votes(reviews: DataFrame) -> DataFrame:
     dated = reviews.where(F.col("timestamp_created").isNotNull())
@@ -99,6 +102,12 @@ def stream_reviewer_sessions(
     return sink.read()
 
 
+def _of_same_buckets(rows: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The buckets are spelled out, so that the condition reaches Parquet and skips the pages of all others."""
+    buckets = [str(row.bucket) for row in arrivals.select("bucket").distinct().collect()]
+    return rows.where(f"bucket IN ({', '.join(buckets) or 'NULL'})")
+
+
 def stream_map_links(
     spark: SparkSession,
     data_dir: str,
@@ -117,14 +126,17 @@ def stream_map_links(
     members = running_table(spark, out_dir, "link_members")
 
     def take_batch(batch: DataFrame, batch_id: int) -> None:
-        arrivals = audience_members(batch)
+        batch = materialize(batch)
+        arrivals = audience_members(batch).withColumn("bucket", F.pmod(F.hash("group"), REVIEWER_BUCKETS))
         # Members are committed last, so a replayed batch is held against the same ones as the first time.
         if not pairs.has(batch_id):
-            known = members.table.read() if members.table.exists() else arrivals.limit(0)
+            known = _of_same_buckets(members.unmerged(), arrivals) if members.table.exists() else arrivals.limit(0)
             pairs.add(gained_overlaps(known, arrivals).toDF(*PAIR_KEY, "shared_reviewers"), batch_id)
         totals.add(review_counts(batch), batch_id)
         members.add(arrivals, batch_id)
 
     reviews = stream_table(spark, data_dir, "reviews", files_per_batch)
     run_stream(reviews.select(author_id(), "appid"), members, take_batch, interval)
+    pairs.settle()
+    totals.settle()
     return links_among(with_pair_totals(pairs.read(), totals.read()))

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playatlas.operators.crawl import distinct_pages, with_page_headers
+from playatlas.operators.distributions import value_bounds
 from playatlas.operators.keyed import LOAD_ORDER, first_unseen
 from playatlas.operators.normalize import accepted, normalize_apps, normalize_reviews, rejected
-from playatlas.sources.datasets import read_table, spread, stream_table
+from playatlas.sources.datasets import read_table, spread, stream_table, with_empty_files
 from playatlas.sources.landed import read_store_items, union_review_pages
 from playatlas.sources.quarantine import quarantine
 from playatlas.sources.scratch import materialize, output_folder
@@ -33,7 +34,8 @@ def stream_load_reviews(
         records = normalize_reviews(union_review_pages(spread(pages)))
         landed = materialize(records.select(key, "author.steamid", *content, *FETCH_ORDER, "reason", "raw"))
         quarantine(rejected(landed, "appid", "page_no").distinct(), out_dir, "streamed_review_pages")
-        stored = read_table(spark, data_dir, "reviews")
+        # Ids rise with time, so the range of a batch's ids lets Parquet skip most of the stored ones.
+        stored = read_table(spark, data_dir, "reviews").where(F.col(key).between(*value_bounds(landed, key).first()))
         sink.add(first_unseen(stored, accepted(landed), key, FETCH_ORDER), batch_id)
 
     run_stream(stream_table(spark, data_dir, "review_pages", files_per_batch), sink, take_batch, interval)
@@ -58,7 +60,8 @@ def stream_upsert_apps(
     sink.add(read_table(spark, data_dir, "apps").withColumns(from_no_file).select(*fields), BEFORE_FIRST_BATCH)
 
     def take_batch(files: DataFrame, batch_id: int) -> None:
-        landed = materialize(normalize_apps(read_store_items(spread(files))).select(*fields, "reason", "raw"))
+        files = with_empty_files(spread(files), data_dir, "store_item_files", sink.checkpoint, batch_id)
+        landed = materialize(normalize_apps(read_store_items(files)).select(*fields, "reason", "raw"))
         quarantine(rejected(landed, "file_name"), out_dir, "streamed_store_item_files")
         sink.add(accepted(landed), batch_id)
 

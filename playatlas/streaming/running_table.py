@@ -1,57 +1,121 @@
 """The sink of the streaming jobs: a table to which each micro-batch adds a partial result exactly once."""
 
 import posixpath
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from playatlas.sources.filesystem import OwnFolder
 from playatlas.sources.scratch import temporary_scratch
-from playatlas.sources.tables import Table
+from playatlas.sources.tables import Table, Version
 
 FILES_PER_BATCH = 10_000
 
 # The batch id under which a table gets the rows it starts with.
 BEFORE_FIRST_BATCH = -1
 
+# Pending parts are merged when there are this many of about one size.
+FAN_IN = 4
+
 Merge = Callable[[DataFrame], DataFrame]
 
 
 class RunningTable:
-    """A table whose parts, one per micro-batch, combine under ``merge`` in any order and grouping.
+    """A table whose rows with equal ``keys`` combine under ``merge``, in any order and grouping.
+
+    A batch costs its own size, not the table's: it becomes a *pending* part, and pending parts merge only with others
+    of their size. ``read`` includes them. They are *settled* into the table proper when they have grown as large as it,
+    and whenever a stream stops. So a plain read of the table always gives merged rows, as of the last settling.
 
-    A batch costs its own size, not the table's. Reads merge the parts, and once there are ``max_parts`` the
-    next write merges them for good. A batch's id is committed together with its rows, which is how a batch
-    that Spark replays after a stop is recognized.
+    A batch's id is committed together with its rows, which is how a batch that Spark replays is recognized.
     """
 
-    def __init__(self, table: Table, merge: Merge, max_parts: int = 16):
+    def __init__(self, table: Table, keys: Sequence[str], merge: Merge):
         self.table = table
+        self._keys = list(keys)
         self._merge = merge
-        self._max_parts = max_parts
+        self._own_parts: list[OwnFolder] = []
+
+    @property
+    def checkpoint(self) -> str:
+        """The stream's checkpoint lies inside the table's folder, since batch ids only mean something to both."""
+        return posixpath.join(self.table.location, "_checkpoint")
 
     def has(self, batch_id: int) -> bool:
         """Whether the batch has been added."""
         notes = self.table.current().notes
         return "batch_id" in notes and notes["batch_id"] >= batch_id
 
+    def _write(self, rows: DataFrame) -> tuple[str, int]:
+        """Write a part in order of key, so that Parquet can skip most of it in a lookup. Give its name and size."""
+        self._own_parts.append(self.table.write_part(rows.sortWithinPartitions(self._keys)))
+        name = self._own_parts[-1].name
+        return name, self.table.read_parts([name], rows.schema).count()
+
+    def _tidy(self, version: Version) -> None:
+        """Remove the parts that this run wrote and has merged away. Readers have had a batch's time to finish."""
+        used = self.table.folders_of(version)
+        for part in self._own_parts:
+            if part.name not in used:
+                part.discard()
+        self._own_parts = [part for part in self._own_parts if part.name in used]
+
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Merge a batch's rows among themselves and add them, unless that has happened before."""
         if self.has(batch_id):
             return
+        before, merged = self.table.current(), self._merge(rows)
+        self._tidy(before)
+        pending = [*before.notes.get("pending", {}).items(), self._write(merged)]
+        while len(pending) >= FAN_IN and pending[-FAN_IN][1] <= sum(size for _, size in pending[1 - FAN_IN :]):
+            alike = self.table.read_parts([name for name, _ in pending[-FAN_IN:]], merged.schema)
+            pending[-FAN_IN:] = [self._write(self._merge(alike))]
+        n_rows = before.notes.get("n_rows", 0)
+        self.table.commit(before, before.parts, merged.schema, batch_id=batch_id, n_rows=n_rows, pending=dict(pending))
+        if sum(size for _, size in pending) >= n_rows:
+            self.settle()
+
+    def _untouched_files(self, stored: DataFrame, arrivals: DataFrame, n_arrivals: int) -> dict[str, int]:
+        """The files that can stay, by their last two names, with their rows.
+
+        A file must go if it shares a key with the arrivals. So does one not much larger than they are, which keeps
+        small files from piling up.
+        """
+        arrived = arrivals.select(self._keys).distinct().withColumn("arrived", F.lit(True))
+        keys = stored.select(*self._keys, F.substring_index("_metadata.file_path", "/", -2).alias("file"))
+        files = keys.join(arrived, self._keys, "left").groupBy("file").agg(F.count("arrived"), F.count("*"))
+        return {file: size for file, n_shared, size in files.collect() if not n_shared and size > FAN_IN * n_arrivals}
+
+    def settle(self) -> None:
+        """Merge the pending parts into the table proper. Its files hold ranges of keys, so that few are affected."""
         before = self.table.current()
-        if len(before.parts) >= self._max_parts:
-            self.table.replace(self._merge(rows.unionByName(self.table.read(before))), batch_id=batch_id)
-        else:
-            merged = self._merge(rows)
-            part = self.table.write_part(merged)
-            self.table.commit(before, [*before.parts, part.name], merged.schema, batch_id=batch_id)
+        pending = before.notes.get("pending")
+        if not pending:
+            return
+        schema, parts, n_rows = StructType.fromJson(before.schema), list(pending), sum(pending.values())
+        if before.parts:
+            stored = self.table.read(before)
+            untouched = self._untouched_files(stored, self.table.read_parts(parts, schema), n_rows)
+            paths = {"/".join(address.split("/")[-2:]): unquote(address) for address in stored.inputFiles()}
+            kept = [paths.pop(file) for file in untouched]
+            merged = self._merge(self.table.read_parts([*paths.values(), *parts], schema))
+            name, n_written = self._write(merged.repartitionByRange(*self._keys))
+            parts, n_rows = [*kept, name], sum(untouched.values()) + n_written
+        self.table.commit(before, parts, schema, batch_id=before.notes["batch_id"], n_rows=n_rows)
+
+    def unmerged(self, version: Version | None = None) -> DataFrame:
+        """The settled and the pending rows, as they lie."""
+        version = version or self.table.current()
+        settled = self.table.read(version)
+        return self.table.read_parts([*version.parts, *version.notes.get("pending", ())], settled.schema)
 
     def read(self) -> DataFrame:
         """The table as of the last batch."""
         version = self.table.current()
-        rows = self.table.read(version)
-        return self._merge(rows) if len(version.parts) > 1 else rows
+        return self._merge(self.unmerged(version)) if version.notes.get("pending") else self.table.read(version)
 
 
 def run_stream(
@@ -61,10 +125,7 @@ def run_stream(
     interval: str | None,
     output_mode: str = "append",
 ) -> None:
-    """Feed a stream to ``take_batch``, which must add each batch to ``sink`` as its last commit.
-
-    The stream's checkpoint lies inside the sink's folder, since batch ids only mean something to both together.
-    """
+    """Feed a stream to ``take_batch``, which must add each batch to ``sink`` as its last commit, and settle that."""
 
     def take_and_tidy(batch: DataFrame, batch_id: int) -> None:
         with temporary_scratch():
@@ -72,7 +133,7 @@ def run_stream(
 
     query = (
         stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", posixpath.join(sink.table.location, "_checkpoint"))
+        .option("checkpointLocation", sink.checkpoint)
         .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         .foreachBatch(take_and_tidy)
         .start()
@@ -83,6 +144,7 @@ def run_stream(
         query.stop()
     if not sink.table.exists():
         take_and_tidy(stream.sparkSession.createDataFrame([], stream.schema), BEFORE_FIRST_BATCH)
+    sink.settle()
 
 
 def run_aggregation(aggregated: DataFrame, sink: RunningTable, interval: str | None) -> None:

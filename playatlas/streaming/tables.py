@@ -1,5 +1,7 @@
 """The tables that the streaming jobs keep, and how the parts of each combine."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,19 +24,24 @@ def summing(*keys: str) -> Merge:
     return merge
 
 
-MERGES: dict[str, Merge] = {
-    "new_reviews": lambda rows: first_per_key(rows, "recommendationid", FETCH_ORDER),
-    "current_apps": lambda rows: last_written(rows, "appid"),
-    "crawl_progress": lambda rows: first_per_key(rows, "appid", [F.desc("batch_id")]),
-    "daily_votes": summing("appid", "day"),
-    "tag_activity": summing("tagid", "window_start"),
-    "reviewer_sessions": merge_sessions,
-    "link_pairs": summing("appid1", "appid2"),
-    "link_totals": summing("appid"),
-    "link_members": lambda rows: rows.distinct(),
+def _counts(*keys: str) -> tuple[Sequence[str], Merge]:
+    return keys, summing(*keys)
+
+
+# Each table's keys, and the merge of rows that share them.
+TABLES: dict[str, tuple[Sequence[str], Merge]] = {
+    "new_reviews": (["recommendationid"], lambda rows: first_per_key(rows, "recommendationid", FETCH_ORDER)),
+    "current_apps": (["appid"], lambda rows: last_written(rows, "appid")),
+    "crawl_progress": (["appid"], lambda rows: first_per_key(rows, "appid", [F.desc("batch_id")])),
+    "daily_votes": _counts("appid", "day"),
+    "tag_activity": _counts("tagid", "window_start"),
+    "reviewer_sessions": (["steamid"], merge_sessions),
+    "link_pairs": _counts("appid1", "appid2"),
+    "link_totals": _counts("appid"),
+    "link_members": (["bucket", "group", "item"], lambda rows: rows.distinct()),
 }
 
 
 def running_table(spark: SparkSession, out_dir: str, name: str) -> RunningTable:
     """One of the streams' tables. Any session may ``read()`` it, also while its stream is running."""
-    return RunningTable(Table(spark, out_dir, name), MERGES[name])
+    return RunningTable(Table(spark, out_dir, name), *TABLES[name])

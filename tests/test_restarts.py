@@ -5,18 +5,28 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
+from unittest.mock import patch
 
 import pytest
 
 from playatlas.operators.audience import linked_pairs, shared_reviewers
 from playatlas.operators.keyed import insert_new_reviews
 from playatlas.plans.audience import sql as audience_sql
-from playatlas.plans.audience.pair_table import PairTable, published_pairs, read_links, update_shared_reviewers
+from playatlas.plans.audience.pair_table import (
+    PairTable,
+    pair_similarity,
+    published_pairs,
+    read_links,
+    update_shared_reviewers,
+)
+from playatlas.plans.crawl.reviews import land_and_load_reviews
+from playatlas.plans.crawl.sql import LAND_AND_LOAD_REVIEWS
 from playatlas.plans.games_map.views import query_map_views
 from playatlas.plans.loading import sql as loading_sql
 from playatlas.plans.loading.checks import preview_landed_reviews
 from playatlas.plans.loading.loaders import PARSERS, load_apps, load_reviews
 from playatlas.plans.loading.refresh import refresh_all_tables
+from playatlas.sources import filesystem
 from playatlas.sources.datasets import read_table
 from playatlas.sources.quarantine import quarantine_table
 from playatlas.sources.tables import Table
@@ -24,7 +34,7 @@ from playatlas.streaming import activity, ingest
 from playatlas.streaming import sql as streaming_sql
 from playatlas.streaming.running_table import RunningTable
 from playatlas.streaming.tables import running_table, summing
-from tests.support import assert_matches_sql, landed, stored_rows, tuples, write_tables
+from tests.support import assert_matches_sql, landed, reviews_by, stored_rows, tuples, write_tables
 
 
 @contextmanager
@@ -39,16 +49,16 @@ def stopping_at_commit(table_name, committed=False):
         if is_target:
             raise RuntimeError("stopped on purpose")
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
-        patch.setattr(Table, "commit", failing_commit)
+    with patch.object(Table, "commit", failing_commit), pytest.raises(Exception, match="stopped on purpose"):
         yield
 
 
 def test_a_refresh_that_stops_twice_ends_with_the_right_tables(spark, awkward_dir, tmp_path):
     out_dir = str(tmp_path)
-    for table_name in ("app_shared_reviewers", "map_edges"):
-        with stopping_at_commit(table_name):
-            refresh_all_tables(spark, awkward_dir, out_dir)
+    with stopping_at_commit("app_shared_reviewers"):
+        refresh_all_tables(spark, awkward_dir, out_dir)
+    with patch.object(filesystem, "move_into_place", side_effect=InterruptedError), pytest.raises(InterruptedError):
+        refresh_all_tables(spark, awkward_dir, out_dir)
     counts = refresh_all_tables(spark, awkward_dir, out_dir)
 
     assert_matches_sql(counts, awkward_dir, loading_sql.REFRESH_ALL_TABLES)
@@ -67,6 +77,29 @@ def test_a_refresh_that_stops_twice_ends_with_the_right_tables(spark, awkward_di
     assert edges.count() == dict(counts.collect())["map_edges"]
 
 
+@pytest.mark.parametrize("job", [refresh_all_tables, update_shared_reviewers])
+def test_a_file_added_to_the_given_reviews_makes_the_pair_table_stale(spark, tmp_path, job):
+    nothing_landed = dict.fromkeys(PARSERS, [])
+    data_dir = write_tables(tmp_path, reviews=reviews_by([(1, 10), (1, 20)]), **nothing_landed)
+    out_dir = str(tmp_path / "tables")
+    job(spark, data_dir, out_dir)
+    write_tables(data_dir, reviews=[{"recommendationid": 3, "appid": 30, "author": {"steamid": 1}}])
+    assert published_pairs(spark, out_dir) is None
+    assert pair_similarity(spark, out_dir).count() == 3
+    job(spark, data_dir, out_dir)
+    assert tuples(published_pairs(spark, out_dir)) == [(10, 20, 1, 1, 1), (10, 30, 1, 1, 1), (20, 30, 1, 1, 1)]
+
+
+def test_landing_and_loading_again_gives_the_same_files_table_and_account(spark, awkward_dir, tmp_path):
+    folders = str(tmp_path / "tables"), str(tmp_path / "landing")
+    with stopping_at_commit("review_files", committed=True):
+        land_and_load_reviews(spark, awkward_dir, *folders)
+    first_files = {path: path.read_bytes() for path in (tmp_path / "landing").iterdir()}
+    assert_matches_sql(land_and_load_reviews(spark, awkward_dir, *folders), awkward_dir, LAND_AND_LOAD_REVIEWS)
+    assert {path: path.read_bytes() for path in (tmp_path / "landing").iterdir()} == first_files
+    assert_matches_sql(read_table(spark, folders[0], "reviews"), awkward_dir, loading_sql.LOAD_REVIEW_PAGES)
+
+
 def test_later_crawls_replace_apps_but_never_reviews(spark, tmp_path):
     def load(crawl, **fields):
         data_dir = write_tables(
@@ -130,6 +163,7 @@ def test_a_stream_that_replays_a_committed_batch_counts_it_once(spark, awkward_d
         job(spark, data_dir, out_dir, files_per_batch=1)
     result = job(spark, data_dir, out_dir, files_per_batch=1)
     assert_matches_sql(result, awkward_dir, getattr(streaming_sql, job.__name__.upper()))
+    assert tuples(Table(spark, out_dir, table_name).read()) == tuples(running_table(spark, out_dir, table_name).read())
 
 
 def test_a_stream_starts_on_an_empty_folder_and_picks_up_landed_files(spark, tmp_path):
@@ -140,9 +174,12 @@ def test_a_stream_starts_on_an_empty_folder_and_picks_up_landed_files(spark, tmp
     assert tuples(ingest.stream_upsert_apps(spark, data_dir, out_dir)) == [(1, "Stored", None, None, None)]
     items = [{"appid": 1, "name": "Landed"}, {"appid": 2}]
     (tmp_path / "store_item_files" / "1-2.json").write_text(json.dumps({"response": {"store_items": items}}))
-    assert tuples(ingest.stream_upsert_apps(spark, data_dir, out_dir)) == [(1, "Landed", 0, 0, "1-2.json")]
+    (tmp_path / "store_item_files" / "3 +4.json").touch()
+    upserted = ingest.stream_upsert_apps(spark, data_dir, out_dir, files_per_batch=1)
+    assert tuples(upserted) == [(1, "Landed", 0, 0, "1-2.json")]
+    assert tuples(spark.read.parquet(*Table(spark, out_dir, "current_apps").paths()).select("name")) == [("Landed",)]
     refused = quarantine_table(spark, out_dir, "streamed_store_item_files").read()
-    assert tuples(refused) == [("1-2.json", 1, "no_name", '{"appid":2}')]
+    assert tuples(refused) == [("1-2.json", 1, "no_name", '{"appid":2}'), ("3 +4.json", -1, "bad_file", "")]
 
 
 def test_a_stream_with_an_interval_keeps_its_table_readable_while_it_runs(spark, tmp_path):
@@ -168,8 +205,27 @@ def test_a_stream_with_an_interval_keeps_its_table_readable_while_it_runs(spark,
 
 
 def test_a_running_table_folds_its_parts_together(spark, tmp_path):
-    sink = RunningTable(Table(spark, str(tmp_path)), summing("key"), max_parts=2)
+    sink = RunningTable(Table(spark, str(tmp_path)), ["key"], summing("key"))
     for batch_id in (0, 1, 1, 2, 3):
         sink.add(spark.range(3).selectExpr("id % 2 AS key", "1L AS n"), batch_id)
         assert len(sink.table.paths()) <= 2
     assert tuples(sink.read()) == [(0, 8), (1, 4)]
+
+
+def test_small_batches_never_rewrite_a_large_running_table(spark, tmp_path, configure):
+    sink = RunningTable(Table(spark, str(tmp_path), "with space"), ["key"], summing("key"))
+    configure({"spark.sql.files.maxRecordsPerFile": "1000"})
+    sink.add(spark.range(10_000).selectExpr("id AS key", "1L AS n"), 0)
+    first_files = set(sink.table.read().inputFiles())
+    for batch_id in range(1, 41):
+        sink.add(spark.sql(f"SELECT {batch_id % 20}L AS key, 1L AS n"), batch_id)
+        assert len(sink.table.current().notes["pending"]) <= 7
+    assert set(sink.table.read().inputFiles()) == first_files
+    assert len(sink.table.unused_paths()) <= 8
+    expected = [(key, 3 if key < 20 else 1) for key in range(10_000)]
+    assert tuples(sink.read()) == expected
+
+    sink.settle()
+    assert tuples(sink.table.read()) == expected
+    assert len(first_files - set(sink.table.read().inputFiles())) == 1
+    assert not any(path.startswith(unused) for path in sink.table.paths() for unused in sink.table.unused_paths())
