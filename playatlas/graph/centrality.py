@@ -12,6 +12,8 @@ from playatlas.graph.paths import Search, sample_origins, shortest_paths
 from playatlas.operators.joins import overall
 from playatlas.sources.scratch import materialize
 
+BETWEENNESS_ERROR = 0.17
+
 
 def pagerank(graph: Graph, damping: float = 0.85, tolerance: float = 0.005) -> DataFrame:
     """Each ``node`` with its weighted PageRank ``score``, within the relative ``tolerance``. Scores sum to 1.
@@ -112,16 +114,19 @@ def _dependencies(graph: Graph, search: Search) -> Iterator[DataFrame]:
             state = graph.by_origin(state.where("is_new"))
 
 
-def betweenness(graph: Graph, min_origins: int = 64, max_origins: int = 512) -> DataFrame:
-    """Each ``node`` with an unbiased estimate of its ``betweenness``; exact in components up to ``min_origins``.
+def betweenness(graph: Graph, error: float = BETWEENNESS_ERROR) -> DataFrame:
+    """Each ``node`` with an unbiased estimate of its ``betweenness``.
+
+    Paths are followed from ln(2n) / (2 error^2) origins among a component's n nodes, or from all if these are fewer.
+    By Hoeffding's inequality, less than one node is then expected to be off by ``error`` times n^2 or more.
 
-    Paths are followed from a sample of origins, about the square root of each component's nodes. A path
-    counts 3x^2 - 2x^3 for a node a share x of the way along it. The weights of both directions add up to 1,
+    A path counts 3x^2 - 2x^3 for a node a share x of the way along it. The weights of both directions add up to 1,
     and nodes aren't overrated just for lying near an origin (after Geisberger et al., 2008).
     """
     components = connected_components(graph.links)
-    n_origins = F.least(F.greatest(F.ceil(F.sqrt("size")), F.lit(min_origins)), F.lit(max_origins), "size")
-    search = shortest_paths(graph, sample_origins(components, max_origins).where(F.col("rank") <= n_origins))
+    n_origins = F.least(F.ceil(F.log(2 * F.col("size")) / (2 * error**2)), "size")
+    most_origins = components.agg(F.max(n_origins)).first()[0] or 1
+    search = shortest_paths(graph, sample_origins(components, most_origins).where(F.col("rank") <= n_origins))
     earned = reduce(DataFrame.union, _dependencies(graph, search), components.select("node", F.lit(0.0).alias("part")))
     totals = earned.groupBy("node").agg(F.sum("part").alias("total")).join(components, "node")
     return totals.select("node", (F.col("total") * F.col("size") / n_origins).alias("betweenness"))

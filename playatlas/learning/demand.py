@@ -3,7 +3,7 @@
 from datetime import date
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, VarianceThresholdSelector, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,9 +11,6 @@ from pyspark.sql import functions as F
 from playatlas.functions.dates import utc_day
 from playatlas.functions.tags import distinct_tags
 
-# The commonest tags get an effect of their own. So few unknowns are solved exactly, in one pass over the apps.
-TAGS_WITH_EFFECT = 1000
-
 # The ridge penalty, relative to the loss summed over all apps. It holds back the effects of rare tags.
 PENALTY = 20
 
@@ -30,16 +27,25 @@ def _numbers(as_of: date) -> dict[str, Column]:
 
 
 def predict_demand(training: DataFrame, apps: DataFrame, label: str, as_of: date) -> DataFrame:
-    """Add ``predicted`` to ``apps``, by ridge regression of ``label`` on price, age and tags; 0 if untrained."""
-    n_training = training.count()
+    """Add ``predicted`` to ``apps``, by ridge regression of ``label`` on price, age and tags; 0 if untrained.
+
+    Every tag of a training app has an effect of its own.
+    """
+    n_training, mean = training.agg(F.count("*"), F.avg(label)).first()
     if not n_training:
         return apps.withColumn("predicted", F.lit(0.0))
     numbers = _numbers(as_of)
     inputs = {**numbers, "tags": distinct_tags(F.col("tagids")).cast("array<string>")}
+    n_tags = training.select(F.explode(inputs["tags"])).distinct().count()
     stages = [
-        CountVectorizer(inputCol="tags", outputCol="tag_flags", vocabSize=TAGS_WITH_EFFECT),
-        VectorAssembler(inputCols=[*numbers, "tag_flags"], outputCol="features"),
-        LinearRegression(labelCol=label, regParam=PENALTY / n_training, standardization=False, solver="normal"),
+        CountVectorizer(inputCol="tags", outputCol="tag_flags", vocabSize=max(n_tags, 1)),
+        VectorAssembler(inputCols=[*numbers, "tag_flags"], outputCol="traits"),
+        # A trait that all apps share would make the equations singular.
+        VarianceThresholdSelector(featuresCol="traits", outputCol="features"),
     ]
-    model = Pipeline(stages=stages).fit(training.withColumns(inputs))
-    return model.transform(apps.withColumns(inputs)).select(*apps.columns, F.col("prediction").alias("predicted"))
+    encoding = Pipeline(stages=stages).fit(training.withColumns(inputs))
+    if not encoding.stages[-1].selectedFeatures:
+        return apps.withColumn("predicted", F.lit(mean))
+    examples, cases = (encoding.transform(rows.withColumns(inputs)) for rows in (training, apps))
+    model = LinearRegression(labelCol=label, regParam=PENALTY / n_training, standardization=False).fit(examples)
+    return model.transform(cases).select(*apps.columns, F.col("prediction").alias("predicted"))

@@ -1,8 +1,7 @@
-"""Models of review texts: whether they recommend, and what they talk about."""
+"""Telling from a review's text whether it recommends its app."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, HashingTF
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,15 +14,6 @@ TERM_BUCKETS = 1 << 17
 # The ridge penalty on a term's weight, relative to the loss summed over all reviews.
 TERM_PENALTY = 4.0
 
-# Topics are made of the commonest terms, short of the stop words: those above both a share and a number of reviews.
-VOCABULARY_SIZE = 20_000
-STOP_WORD_SHARE, STOP_WORD_REVIEWS = 0.05, 100
-
-# The mini-batches add up to one pass over all reviews, or to several where that would make them too small.
-TOPIC_BATCHES, MIN_BATCH_SIZE = 20, 2000
-
-TERMS_PER_TOPIC = 8
-
 
 def _with_term_flags(reviews: DataFrame) -> DataFrame:
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=TERM_BUCKETS, binary=True)
@@ -44,31 +34,3 @@ def predict_votes(training: DataFrame, reviews: DataFrame) -> DataFrame:
     model = LogisticRegression(regParam=TERM_PENALTY / n_examples, standardization=False, maxIter=25).fit(examples)
     scored = model.transform(_with_term_flags(reviews))
     return scored.select(*reviews.columns, vector_to_array(F.col("probability"))[1].alias("p_up"))
-
-
-def _count_terms(reviews: DataFrame) -> tuple[DataFrame, list[str]]:
-    """The reviews with a known term, their text replaced by term counts (``features``), and the vocabulary."""
-    tokenized = materialize(reviews.withColumn("terms", terms(F.col("review"))).drop("review"))
-    most_reviews = max(STOP_WORD_SHARE * tokenized.count(), STOP_WORD_REVIEWS)
-    vectorizer = CountVectorizer(
-        inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE, minDF=2, maxDF=most_reviews
-    ).fit(tokenized)
-    counted = materialize(vectorizer.transform(tokenized).drop("terms"))
-    return counted.where(F.size(F.unwrap_udt("features")["values"]) > 0), vectorizer.vocabulary
-
-
-def topic_mixes(reviews: DataFrame, n_topics: int, seed: int = 1) -> tuple[DataFrame, list[list[str]]]:
-    """Learn topics by online latent Dirichlet allocation.
-
-    Returns the reviews with a known term, their text replaced by their ``mix`` of topics, and each topic's top terms.
-    """
-    documents, vocabulary = _count_terms(reviews)
-    if not vocabulary:
-        return documents.drop("features").withColumn("mix", F.array().cast("array<double>")), []
-    batch_share = min(max(1 / TOPIC_BATCHES, MIN_BATCH_SIZE / documents.count()), 1.0)
-    lda = LDA(k=n_topics, seed=seed, maxIter=TOPIC_BATCHES, subsamplingRate=batch_share, learningOffset=4.0)
-    model = lda.fit(documents)
-    topics = sorted(model.describeTopics(TERMS_PER_TOPIC).collect())
-    top_terms = [[vocabulary[index] for index in topic.termIndices] for topic in topics]
-    mixes = model.transform(documents).withColumn("mix", vector_to_array(F.col("topicDistribution")))
-    return mixes.drop("features", "topicDistribution"), top_terms

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playatlas.functions.scales import node_size
-from playatlas.graph.centrality import betweenness, harmonic_closeness, pagerank
+from playatlas.graph.centrality import BETWEENNESS_ERROR, betweenness, harmonic_closeness, pagerank
 from playatlas.graph.cohesion import core_numbers, triangle_counts
 from playatlas.graph.communities import communities
 from playatlas.graph.components import connected_components, maximum_spanning_forest
@@ -77,9 +77,14 @@ def approx_map_closeness(spark: SparkSession, data_dir: str, threshold: float =
     return harmonic_closeness(_graph(spark, data_dir, threshold)).withColumnRenamed("node", "appid")
 
 
-def approx_bridge_apps(spark: SparkSession, data_dir: str, k: int = 20, threshold: float = LINK_THRESHOLD) -> DataFrame:
-    """Find the ``k`` apps that most often lie between different audiences, by estimated betweenness."""
-    scores = betweenness(_graph(spark, data_dir, threshold)).withColumnRenamed("node", "appid")
+def approx_bridge_apps(
+    spark: SparkSession, data_dir: str, k: int = 20, threshold: float = LINK_THRESHOLD, error: float = BETWEENNESS_ERROR
+) -> DataFrame:
+    """Find the ``k`` apps that most often lie between different audiences, by estimated betweenness.
+
+    Half the ``error`` takes four times as many sampled origins.
+    """
+    scores = betweenness(_graph(spark, data_dir, threshold), error).withColumnRenamed("node", "appid")
     return top_per_group(scores, [], [F.desc("betweenness"), "appid"], k).select("rank", "appid", "betweenness")
 
 

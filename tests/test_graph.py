@@ -141,11 +141,11 @@ def test_closeness(graph, textbook):
 def test_betweenness_is_exact_from_all_origins(graph, textbook, configure, max_broadcast_arcs):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     graph = Graph(graph.links, max_broadcast_arcs)
-    assert dict(betweenness(graph, len(textbook.nodes)).collect()) == pytest.approx(textbook.betweenness())
+    assert dict(betweenness(graph, error=0.01).collect()) == pytest.approx(textbook.betweenness())
 
 
 def test_betweenness_from_a_sample_finds_the_bridges(graph, textbook):
-    exact, estimated = Counter(textbook.betweenness()), Counter(dict(betweenness(graph, min_origins=16).collect()))
+    exact, estimated = Counter(textbook.betweenness()), Counter(dict(betweenness(graph, error=0.38).collect()))
     assert sum(exact[node] for node, _ in estimated.most_common(10)) >= 0.8 * sum(dict(exact.most_common(10)).values())
     assert estimated.total() == pytest.approx(exact.total(), rel=0.2)
 

@@ -1,14 +1,16 @@
 """The models give well-formed results on any store, and beat simple baselines on data that they haven't seen."""
 
 from collections import Counter, defaultdict
-from datetime import datetime
+from datetime import date, datetime
 
 import numpy as np
 import pytest
 
+from playatlas.learning.demand import predict_demand
+from playatlas.learning.recommender import recommend
 from playatlas.plans import models
 from playatlas.plans.shared_sql import IDENTIFIED, LINKS, RELEASED
-from tests.support import sql_tuples, tag_matrix, tuples, write_tables
+from tests.support import frame, sql_tuples, tag_matrix, tuples, write_tables
 
 
 def test_recommendations(spark, any_dir, sample_dir):
@@ -33,7 +35,22 @@ def test_recommendations(spark, any_dir, sample_dir):
         later = [(steamid, appid) for steamid, appid, _ in dated if steamid in known and appid not in known[steamid]]
         beyond_the_hits = [(steamid, appid) for steamid, appid in later if appid in popular[10:]]
         by_chance = 10 / len(popular) * len(beyond_the_hits)
-        assert sum(appid in offered[steamid] for steamid, appid in beyond_the_hits) > 10 * by_chance
+        charts = {steamid: [appid for appid in popular if appid not in known[steamid]][:10] for steamid, _ in later}
+        by_popularity = sum(appid in charts[steamid] for steamid, appid in beyond_the_hits)
+        foreseen = sum(appid in offered[steamid] for steamid, appid in beyond_the_hits)
+        assert foreseen > 10 * by_chance and foreseen >= 2 * by_popularity
+
+
+def test_a_long_list_is_filled_from_neighbors_and_not_from_the_charts(spark):
+    history = spark.createDataFrame([(1, 0), *((2, item) for item in range(40))], "group bigint, item bigint")
+    assert [row.score > 0 for row in recommend(history, 30).where("group = 1").collect()] == [True] * 30
+
+
+def test_the_rarest_of_many_tags_has_an_effect(spark):
+    common = [{"tagid": tagid} for tagid in range(1, 1101)]
+    apps = frame(spark, "apps", [{"appid": n, "tagids": common + [{"tagid": 0}] * (n < 90)} for n in range(200)])
+    apps = apps.selectExpr("*", "if(appid < 90, 9D, 1D) AS actual")
+    assert all(abs(row.predicted - row.actual) < 2 for row in predict_demand(apps, apps, "actual", date.max).collect())
 
 
 def test_audience_vectors(spark, any_dir, sample_dir):
@@ -88,15 +105,31 @@ def test_vote_predictions(spark, any_dir, sample_dir):
         assert (np.sign(ups[:, None] - downs).mean() + 1) / 2 > 0.85
 
 
-def test_topic_shares_sum_to_one(spark, any_dir):
+def test_topic_shares_sum_to_one_over_all_voted_reviews(spark, any_dir):
     totals = Counter()
     for row in models.review_topics(spark, any_dir).collect():
-        assert row.share >= 0 and row.top_terms
-        totals[row.appid, row.voted_up] += row.share
+        assert row.share >= 0 and bool(row.top_terms) == (row.topic is not None)
+        totals[row.appid, row.voted_up, row.n_reviews] += row.share
     assert all(total == pytest.approx(1) for total in totals.values())
-    worded = "SELECT DISTINCT appid, voted_up FROM reviews WHERE voted_up IS NOT NULL AND trim(review) <> ''"
-    with_text = set(sql_tuples(any_dir, worded))
-    assert set(totals) <= with_text and len(totals) >= 0.95 * len(with_text)
+    voted = "SELECT appid, voted_up, count(*) FROM reviews WHERE voted_up IS NOT NULL GROUP BY ALL"
+    assert set(totals) == set(sql_tuples(any_dir, voted))
+
+
+def test_each_of_two_languages_gets_its_own_planted_themes(spark, tmp_path):
+    """Half the words of the made-up reviews are their language's function words. Each app has one theme."""
+    dice, reviews = np.random.default_rng(1), []
+    for number in range(1800):
+        language, appid = "xy"[number % 4 == 0], number % 3
+        words = [f"{language}the", *(f"{language}{word}" for word in dice.choice(["and", "of", "to", "a"], 4))]
+        words += [f"{language}{appid}w{word}" for word in dice.choice(20, 5)]
+        reviews.append({"recommendationid": number, "appid": appid, "voted_up": True, "review": " ".join(words)})
+    shares = models.review_topics(spark, write_tables(tmp_path, reviews=reviews), n_topics=6)
+    explained = Counter()
+    for row in shares.collect():
+        if all(term.startswith(f"{row.language[0]}{row.appid}w") for term in row.top_terms[:4]):
+            explained[row.appid, row.language] += row.share
+    expected = {(appid, language): share for appid in range(3) for language, share in (("xthe", 0.75), ("ythe", 0.25))}
+    assert explained == pytest.approx(expected, abs=0.02)
 
 
 def test_topics_tell_planted_themes_apart(spark, tmp_path):
