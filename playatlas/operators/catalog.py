@@ -1,7 +1,7 @@
 """Selections and enrichments of the app table."""
 
 import json
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -109,7 +109,7 @@ def apps_view(apps: DataFrame, tags: DataFrame) -> DataFrame:
     return with_tag_names(apps.withColumn("revenue_estimate", app_revenue()), tags)
 
 
-def match_filters(apps: DataFrame, filters: DataFrame) -> DataFrame:
+def match_filters(apps: DataFrame, filters: DataFrame, test: Callable[..., Column] = tags_filter) -> DataFrame:
     """One row per app and saved tag filter that it passes, with the columns of both.
 
     A filter only meets the apps that have the first tag of its whitelist. One without a whitelist can match
@@ -117,6 +117,6 @@ def match_filters(apps: DataFrame, filters: DataFrame) -> DataFrame:
     """
     anchors = F.array_append(distinct_tags(F.col("tagids")), F.lit(None).cast("bigint"))
     meets = F.col("anchor").eqNullSafe(F.get("whitelist", 0))
-    passes = tags_filter(F.col("tagids"), F.col("whitelist"), F.col("blacklist"))
+    passes = test(F.col("tagids"), F.col("whitelist"), F.col("blacklist"))
     matches = apps.withColumn("anchor", F.explode(anchors)).join(filters, meets & passes)
     return matches.select(*filters.columns, *apps.columns)

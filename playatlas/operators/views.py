@@ -2,16 +2,53 @@
 
 from pyspark.sql import DataFrame
 
-from playatlas.functions.tags import register_tags_filter
-from playatlas.operators.audience import shared_reviewers, with_similarity
+from playatlas.functions.revenue import SALES_PER_REVIEW
+from playatlas.functions.scales import NODE_SIZE_BASE
+from playatlas.functions.tags import TAGS_FILTER_FUNCTION, register_tags_filter
+from playatlas.operators.audience import LINK_THRESHOLD, shared_reviewers, with_similarity
 from playatlas.operators.catalog import apps_view
-from playatlas.operators.games_map import edges_from_reviews, graph_edges, graph_nodes
+from playatlas.operators.games_map import MAP_ID_LIMIT, edges_from_reviews, graph_edges, graph_nodes
 
 APPS_VIEW = "apps_view"
 SIMILARITY_VIEW = "app_shared_reviewers_view"
 NODES_VIEW = "games_map_nodes_gephi_view"
 EDGES_VIEW = "games_map_edges_gephi_view"
 
+# The same views as ``register_views`` makes, in a form that can be stored with the tables.
+VIEW_QUERIES = {
+    APPS_VIEW: f"""
+WITH named AS (
+    SELECT appid, sort_array(collect_list(struct(place, struct(tagname, tag.weight) AS entry))).entry AS tagnames
+    FROM (SELECT appid, posexplode(tagids) AS (place, tag) FROM apps) JOIN tags ON tags.tagid = tag.tagid
+    GROUP BY appid
+)
+SELECT apps.*, price * reviews.total_reviews * {SALES_PER_REVIEW} AS revenue_estimate, tagnames
+FROM apps LEFT JOIN named ON named.appid = apps.appid""",
+    SIMILARITY_VIEW: """
+SELECT *,
+    try_divide(shared_reviewers, reviews1 + reviews2 - shared_reviewers) AS jaccard,
+    try_divide(2 * shared_reviewers, reviews1 + reviews2) AS dice,
+    try_divide(shared_reviewers, least(reviews1, reviews2)) AS overlap,
+    try_divide(shared_reviewers, sqrt(double(reviews1) * reviews2)) AS cosine
+FROM app_shared_reviewers""",
+    NODES_VIEW: f"""
+SELECT appid AS id, name AS label,
+    CASE WHEN reviews.total_reviews >= 0 THEN log({NODE_SIZE_BASE}D, reviews.total_reviews + 1D) END AS size
+FROM apps
+WHERE appid < {MAP_ID_LIMIT}
+ORDER BY id""",
+    EDGES_VIEW: f"""
+SELECT appid1 AS source, appid2 AS target, jaccard AS weight
+FROM {SIMILARITY_VIEW}
+WHERE jaccard > {LINK_THRESHOLD}D AND appid1 < {MAP_ID_LIMIT} AND appid2 < {MAP_ID_LIMIT}
+ORDER BY source, target""",
+}
+
+DEFINITIONS = [
+    TAGS_FILTER_FUNCTION,
+    *(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS{query}" for name, query in VIEW_QUERIES.items()),
+]
+
 
 def publish_view(rows: DataFrame, name: str) -> DataFrame:
     """Register a view for this session, and return it as SQL sees it."""

@@ -112,3 +112,29 @@ SEMI JOIN apps USING (appid)
 ANTI JOIN app_tags USING (appid, tagid)
 WHERE n_with_tag >= 2 AND 2 * n_with_tag >= n_neighbors
 """
+
+DEVELOPER_RETURNING_AUDIENCE = f"""
+WITH {IDENTIFIED},
+credits AS (SELECT appid, release_date, unnest(developers) AS developer FROM apps),
+predecessors AS (
+    SELECT DISTINCT later.appid, earlier.appid AS predecessor
+    FROM credits later JOIN credits earlier USING (developer)
+    WHERE developer <> '' AND earlier.release_date < later.release_date
+),
+times AS (
+    SELECT steamid, appid, min(timestamp_created) AS written FROM identified
+    WHERE timestamp_created IS NOT NULL GROUP BY ALL
+),
+followers AS (
+    SELECT p.appid, count(DISTINCT own.steamid) AS n_followers
+    FROM predecessors p JOIN times own ON own.appid = p.appid
+    JOIN times earlier ON earlier.appid = predecessor AND earlier.steamid = own.steamid
+    WHERE earlier.written < own.written
+    GROUP BY p.appid
+)
+SELECT appid, n_predecessors, coalesce(n, 0) AS n_reviewers, coalesce(n_followers, 0) AS n_returning,
+    n_returning / n AS returning_share
+FROM (SELECT appid, count(*) AS n_predecessors FROM predecessors GROUP BY appid)
+LEFT JOIN (SELECT appid, count(*) AS n FROM times GROUP BY appid) USING (appid)
+LEFT JOIN followers USING (appid)
+"""

@@ -1,6 +1,6 @@
 """What the games-map jobs return, in DuckDB's SQL, as far as SQL can state it."""
 
-from playatlas.plans.shared_sql import LINKS, PAIRS, REVENUE
+from playatlas.plans.shared_sql import APP_TAGS, LINKS, PAIRS, PASSES_FILTER, REVENUE
 
 _SIZE = "CASE WHEN reviews.total_reviews >= 0 THEN ln(reviews.total_reviews::DOUBLE + 1) / ln(1.1) END"
 
@@ -76,3 +76,45 @@ reached (appid, hops, via_appid) USING KEY (appid) AS (
 )
 FROM reached
 """
+
+PUBLISH_REVIEW_WAREHOUSE = f"""
+WITH {APP_TAGS}, {PAIRS},
+passing AS (SELECT filter_id, appid, {REVENUE} AS revenue FROM tag_filters f, apps a WHERE {PASSES_FILTER}),
+app_figures AS (
+    SELECT filter_id, count(*) AS n_apps, count(*) FILTER (appid < 500000) AS n_nodes, sum(revenue) AS revenue
+    FROM passing GROUP BY filter_id
+),
+pair_figures AS (
+    SELECT x.filter_id, count(*) AS n_pairs, count(*) FILTER (appid2 < 500000 AND jaccard > 0.1) AS n_edges
+    FROM scored JOIN passing x ON x.appid = appid1 JOIN passing y ON y.appid = appid2 AND y.filter_id = x.filter_id
+    GROUP BY x.filter_id
+)
+SELECT filter_id, coalesce(n_apps, 0) AS n_apps, coalesce(n_nodes, 0) AS n_nodes,
+    revenue::DECIMAL(37, 3) AS total_revenue, coalesce(n_pairs, 0) AS n_pairs, coalesce(n_edges, 0) AS n_edges
+FROM tag_filters LEFT JOIN app_figures USING (filter_id) LEFT JOIN pair_figures USING (filter_id)
+"""
+
+MAP_LINK_HISTORY = """
+WITH dated AS (
+    SELECT appid, author.steamid, year(timestamp_created) AS written FROM reviews WHERE timestamp_created IS NOT NULL
+),
+years AS (SELECT unnest(generate_series(min(written), max(written))) AS map_year FROM dated),
+audiences AS (
+    SELECT DISTINCT map_year, appid, steamid, count(*) OVER (PARTITION BY map_year, appid) AS n
+    FROM dated JOIN years ON written <= map_year
+),
+scored AS (
+    SELECT map_year, x.appid AS appid1, y.appid AS appid2, count(*) / (x.n + y.n - count(*)) AS jaccard
+    FROM audiences x JOIN audiences y USING (map_year, steamid)
+    WHERE x.appid < y.appid
+    GROUP BY map_year, x.appid, y.appid, x.n, y.n
+),
+linked AS (
+    SELECT *, map_year - row_number() OVER (PARTITION BY appid1, appid2 ORDER BY map_year) AS spell
+    FROM scored WHERE jaccard > 0.1
+)
+SELECT appid1, appid2, min(map_year)::INT AS first_year, max(map_year)::INT AS last_year, max(jaccard) AS peak_jaccard,
+    max(map_year) = (SELECT max(written) FROM dated) AS is_current
+FROM linked
+GROUP BY appid1, appid2, spell
+"""

@@ -1,11 +1,30 @@
 """The catalog and the map as views for Spark SQL."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from playatlas.operators.catalog import apps_view
-from playatlas.operators.views import APPS_VIEW, EDGES_VIEW, NODES_VIEW, publish_view, register_views
-from playatlas.plans.audience.pair_table import published_pairs
+from playatlas.concurrency import side_by_side
+from playatlas.operators.catalog import apps_view, match_filters
+from playatlas.operators.games_map import graph_edges, graph_nodes
+from playatlas.operators.joins import lookup
+from playatlas.operators.views import (
+    APPS_VIEW,
+    DEFINITIONS,
+    EDGES_VIEW,
+    NODES_VIEW,
+    SIMILARITY_VIEW,
+    publish_view,
+    register_views,
+)
+from playatlas.plans.audience.pair_table import PairTable, published_pairs
+from playatlas.session import fresh_session
+from playatlas.sources.csv_exports import export_graph
 from playatlas.sources.datasets import read_table
+from playatlas.sources.scratch import materialize, output_folder
+from playatlas.sources.tables import Table
+from playatlas.sources.warehouse import open_warehouse, store_definitions
 
 NODE_OVERVIEW = f"""
 WITH degrees AS (
@@ -37,3 +56,52 @@ def query_map_views(spark: SparkSession, data_dir: str, statement: str = NODE_OV
     """Answer a SQL statement over the tables and views; by default, each map node's revenue, first tag and edges."""
     register_all(spark, data_dir)
     return spark.sql(statement)
+
+
+def _publish(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    def copy(name: str) -> DataFrame:
+        return Table(spark, out_dir, name).replace(read_table(spark, data_dir, name))
+
+    apps, *_ = side_by_side(spark, *(partial(copy, name) for name in ("apps", "store_tags", "reviews")))
+    pair_table = PairTable(spark, out_dir)
+    pair_table.rebuild(Table(spark, out_dir, "reviews").paths())
+    export_graph(graph_nodes(apps), graph_edges(pair_table.read()), out_dir)
+    store_definitions(spark, out_dir, DEFINITIONS)
+
+
+def _segment_sizes(warehouse: SparkSession, filters: DataFrame) -> DataFrame:
+    """An app carries the list of its filters, so that the pairs are joined once and not once per filter."""
+    catalog = warehouse.table(APPS_VIEW).select("appid", "tagids", "revenue_estimate")
+    matches = match_filters(catalog, filters, partial(F.call_function, "tags_filter"))
+    matches = materialize(matches.select("filter_id", "appid", "revenue_estimate"))
+    of_app = matches.groupBy("appid").agg(F.collect_list("filter_id"))
+
+    def within_segments(pairs: DataFrame, name: str) -> DataFrame:
+        for side, end in enumerate(pairs.columns):
+            pairs = lookup(pairs, of_app.toDF(end, f"filters{side}"), end)
+        shared = pairs.select(F.explode(F.array_intersect("filters0", "filters1")).alias("filter_id"))
+        return shared.groupBy("filter_id").agg(F.count("*").alias(name))
+
+    on_map = matches.join(warehouse.table(NODES_VIEW), F.col("appid") == F.col("id"), "left").groupBy("filter_id")
+    total_revenue = F.sum("revenue_estimate").alias("total_revenue")
+    figures = [
+        on_map.agg(F.count("*").alias("n_apps"), F.count("id").alias("n_nodes"), total_revenue),
+        within_segments(warehouse.table(SIMILARITY_VIEW).select("appid1", "appid2"), "n_pairs"),
+        within_segments(warehouse.table(EDGES_VIEW).select("source", "target"), "n_edges"),
+    ]
+    sizes = reduce(lambda rows, more: rows.join(more, "filter_id", "left"), figures, filters.select("filter_id"))
+    return sizes.fillna(0, ["n_apps", "n_nodes", "n_pairs", "n_edges"])
+
+
+def publish_review_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the tables with their views, the tag filter and the exported map, and size every saved segment.
+
+    Any later process can query the output folder by name after ``open_warehouse``, and the result comes from a new
+    session that does just that. For each saved tag filter it gives the apps that pass, those on the map, their
+    revenue, and the pairs and map edges among them. Publishing again replaces everything.
+    """
+    out_dir = output_folder(spark, out_dir)
+    _publish(spark, data_dir, out_dir)
+    warehouse = fresh_session(spark)
+    open_warehouse(warehouse, out_dir)
+    return _segment_sizes(warehouse, read_table(warehouse, data_dir, "tag_filters"))

@@ -59,3 +59,11 @@ def local_session(
         "spark.sql.shuffle.partitions": str(cores),
     }
     return build_session({**SINGLE_MACHINE, **sizing, **(settings or {})})
+
+
+def fresh_session(spark: SparkSession) -> SparkSession:
+    """A session with the same settings, but none of the views and functions."""
+    fresh = spark.newSession()
+    for key, value in spark.conf.getAll.items() - fresh.conf.getAll.items():
+        fresh.conf.set(key, value)
+    return fresh
