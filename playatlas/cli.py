@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 
 import playatlas
 from playatlas.jobs import all_jobs
+from playatlas.plans import charts
 from playatlas.session import build_session, local_session
 from playatlas.sources.scratch import clear_scratch
 from playatlas.sources.tables import Table
@@ -41,7 +42,11 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             flag = "--" + parameter.name.replace("_", "-")
             parsing = _parsing_of(parameter.annotation)
-            command.add_argument(flag, default=parameter.default, help="default: %(default)s", **parsing)
+            if parameter.name == "out_dir" and not job.__module__.startswith(charts.__name__):
+                # Without a folder a job writes to scratch space, which is cleared when the command ends.
+                command.add_argument(flag, required=True, help="the folder to write to")
+            else:
+                command.add_argument(flag, default=parameter.default, help="default: %(default)s", **parsing)
         running = command.add_argument_group("running")
         running.add_argument("--save-to", metavar="LOCATION", help="write the job's result as a table there")
         running.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print; default: 20")

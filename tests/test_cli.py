@@ -31,3 +31,9 @@ def test_a_job_runs_with_its_options_and_saves_its_result(spark, tmp_path, capsy
     for location in ("saved", "charts/review_histogram"):
         assert tuples(Table(spark, data_dir, location).read()) == [(2, 20, 30, 1)]
     assert "n_apps" in capsys.readouterr().out
+
+
+def test_a_job_that_writes_tables_must_be_told_where(capsys):
+    with pytest.raises(SystemExit):
+        cli.build_parser().parse_args(["stream_daily_votes", "data"])
+    assert "--out-dir" in capsys.readouterr().err
