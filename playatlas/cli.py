@@ -3,15 +3,15 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
-from types import NoneType, UnionType
+from types import ModuleType, NoneType, UnionType
 from typing import Any, Union, get_args, get_origin
 
 from pyspark.sql import SparkSession
 
 import playatlas
-from playatlas.jobs import all_jobs
+from playatlas.jobs import Job, all_jobs
 from playatlas.plans import charts
 from playatlas.session import build_session, local_session
 from playatlas.sources.scratch import clear_scratch
@@ -29,11 +29,11 @@ def _parsing_of(annotation: Any) -> dict[str, Any]:
     return {"type": date.fromisoformat if annotation is date else annotation}
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser of the whole command line."""
-    parser = argparse.ArgumentParser(prog="playatlas", description=playatlas.__doc__)
+def build_parser(jobs: Mapping[str, Job] | None = None, package: ModuleType = playatlas) -> argparse.ArgumentParser:
+    """The parser of a package's command line, by default with all the store's jobs."""
+    parser = argparse.ArgumentParser(prog=package.__name__, description=package.__doc__)
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -65,9 +65,9 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         result.show(arguments.show)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
     """Run one job in a session of its own, and clear that session's scratch space afterwards."""
-    arguments = build_parser().parse_args(argv)
+    arguments = (parser or build_parser()).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger(playatlas.__name__).setLevel(logging.INFO)
     with local_session(arguments.local, arguments.memory) if arguments.local else build_session() as spark:

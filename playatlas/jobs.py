@@ -4,6 +4,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -19,16 +20,21 @@ def _is_job(function: Callable) -> bool:
     return is_public and required == ["spark", "data_dir"] and signature.return_annotation is DataFrame
 
 
-def all_jobs() -> dict[str, Job]:
-    """By name, every public function under ``plans`` and ``streaming`` that makes a DataFrame of a data folder."""
-    modules = (
-        importlib.import_module(found.name)
-        for package in (plans, streaming)
-        for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
-    )
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """By name, every public function of the modules that makes a DataFrame of a data folder."""
     return {
         name: function
         for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and _is_job(function)
     }
+
+
+def all_jobs() -> dict[str, Job]:
+    """The jobs under ``plans`` and ``streaming``."""
+    modules = (
+        importlib.import_module(found.name)
+        for package in (plans, streaming)
+        for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
+    )
+    return jobs_in(*modules)
