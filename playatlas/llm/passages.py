@@ -158,7 +158,8 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50) -> DataFram
     period = max(period for period in COVERS if window - period + 1 >= MIN_ANCHOR_SHARE * window)
     search, texts = _Search(window, period), texts_of(documents)
 
-    anchors = texts.mapInArrow(search.anchor, "hash long, doc_id long, settled boolean")
+    # Which sightings a chunk settles depends on the order of its rows, so a retried task must get the same order.
+    anchors = texts.sortWithinPartitions("doc_id").mapInArrow(search.anchor, "hash long, doc_id long, settled boolean")
     is_shared = F.min("doc_id").over(_rivals("hash")) < F.max("doc_id").over(_rivals("hash"))
     anchored = _with_marks(texts, anchors, is_shared, "inner")
 
