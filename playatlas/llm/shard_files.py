@@ -7,19 +7,17 @@ little-endian ids, so a slot's file and offset follow by arithmetic.
 
 import json
 import posixpath
-import uuid
 import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import groupby
-from urllib.parse import quote, urlsplit
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 
 from playatlas.llm.batches import binaries, bytes_of, run_starts, whole_groups
 from playatlas.llm.feistel import FeistelPermutation
+from playatlas.sources.streamed_files import located, written_whole
 
 LAYOUT_FILE = "layout.json"
 
@@ -57,11 +55,6 @@ class Layout:
         return FeistelPermutation(self.n_sequences, self.key)
 
 
-def _located(folder: str) -> tuple[FileSystem, str]:
-    """Spark's addresses leave spaces and the like as they are, where PyArrow wants them escaped."""
-    return FileSystem.from_uri(quote(folder, safe="/:@") if urlsplit(folder).scheme else posixpath.abspath(folder))
-
-
 def shard_name(shard: int) -> str:
     """The name of a shard's file."""
     return f"shard-{shard:08d}.bin"
@@ -94,10 +87,9 @@ def write_shards(batches: Iterator[pa.RecordBatch], folder: str, layout: Layout)
 
     A shard gets its name only when it is whole. Attempts of the same task write the same bytes, so any of them may win.
     """
-    filesystem, root = _located(folder)
+    filesystem, root = located(folder)
     for shard, stretches in groupby(_stretches(batches, layout), key=lambda stretch: stretch[0]):
-        draft = posixpath.join(root, f".{shard_name(shard)}.{uuid.uuid4().hex}")
-        with filesystem.open_output_stream(draft) as file:
+        with written_whole(filesystem, posixpath.join(root, shard_name(shard))) as file:
             for _, slots, sequences in stretches:
                 file.write(sequences.ravel())
                 yield pa.record_batch(
@@ -109,14 +101,13 @@ def write_shards(batches: Iterator[pa.RecordBatch], folder: str, layout: Layout)
                         "crc32": pa.array(map(zlib.crc32, sequences), pa.int64()),
                     }
                 )
-        filesystem.move(draft, posixpath.join(root, shard_name(shard)))
 
 
 class ShardReader:
     """Reads the shards in a folder, which is named as it was for writing."""
 
     def __init__(self, folder: str):
-        self._filesystem, self._root = _located(folder)
+        self._filesystem, self._root = located(folder)
         with self._filesystem.open_input_stream(posixpath.join(self._root, LAYOUT_FILE)) as file:
             self.layout = Layout(**json.loads(file.read()))
 
