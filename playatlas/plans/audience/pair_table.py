@@ -52,15 +52,18 @@ class PairTable:
         fingerprint = filesystem.fingerprint(self._table.spark, review_paths)
         return {"review_paths": list(review_paths), "fingerprint": fingerprint}
 
-    def counted_paths(self) -> list[str] | None:
-        """The review paths behind the published pairs; None before the first build, or if their files have changed."""
-        notes = self._table.current().notes
-        return notes["review_paths"] if notes and notes == self._provenance(notes["review_paths"]) else None
+    def _counted_paths(self) -> list[str] | None:
+        return self._table.current().notes.get("review_paths")
 
     def can_extend_to(self, review_paths: Sequence[str]) -> bool:
-        """Whether the table is built, and from none but the given review files."""
-        counted = self.counted_paths()
-        return counted is not None and set(counted) <= set(review_paths)
+        """Whether the table is built from none but the given paths, and the files there are still the same."""
+        counted = self._counted_paths()
+        is_among = counted is not None and set(counted) <= set(review_paths)
+        return is_among and self._table.current().notes == self._provenance(counted)
+
+    def is_current(self, review_paths: Sequence[str]) -> bool:
+        """Whether the table has counted exactly the files that are at the given paths now."""
+        return self._counted_paths() == list(review_paths) and self.can_extend_to(review_paths)
 
     def rebuild(self, review_paths: Sequence[str]) -> None:
         """Count all pairs anew and publish them through a checked stage."""
@@ -73,7 +76,7 @@ class PairTable:
 
         The stored pairs are probed by the gains and rewritten with fresh totals, but never counted again.
         """
-        counted, provenance = self._table.current().notes["review_paths"], self._provenance(review_paths)
+        counted, provenance = self._counted_paths(), self._provenance(review_paths)
         new_paths = [path for path in review_paths if path not in counted]
         pairs = self.read().select(*PAIR_KEY, "shared_reviewers")
         gains = materialize(gained_reviewers(self._reviews(counted), self._reviews(new_paths)))
@@ -94,8 +97,7 @@ class PairTable:
 def published_pairs(spark: SparkSession, data_dir: str) -> DataFrame | None:
     """The pair table in ``data_dir``, provided it is up to date with the reviews there."""
     pair_table = PairTable(spark, data_dir)
-    counted = pair_table.counted_paths()
-    return pair_table.read() if counted is not None and counted == parquet_paths(spark, data_dir, "reviews") else None
+    return pair_table.read() if pair_table.is_current(parquet_paths(spark, data_dir, "reviews") or []) else None
 
 
 def read_links(spark: SparkSession, data_dir: str, threshold: float) -> DataFrame:

@@ -33,7 +33,7 @@ def refresh_all_tables(spark: SparkSession, data_dir: str, out_dir: str | None =
         reviews = load_reviews(spark, data_dir, out_dir)
         review_paths = Table(spark, out_dir, "reviews").paths()
         pair_table = PairTable(spark, out_dir)
-        if pair_table.counted_paths() != review_paths:
+        if not pair_table.is_current(review_paths):
             pair_table.rebuild(review_paths)
         pairs = pair_table.read()
         edges = export_edges(graph_edges(pairs), out_dir)

@@ -55,13 +55,15 @@ def export_csv(rows: DataFrame, location: str) -> DataFrame:
 
 def write_app_list(entries: DataFrame, location: str) -> None:
     """Write the app list from which both crawls start, replacing an earlier one."""
-    export_csv(entries, location)
+    export_csv(entries.select(StructType.fromDDL(schemas.APP_LIST_ENTRY).names), location)
 
 
 def read_app_list(spark: SparkSession, location: str) -> DataFrame:
     """Read an app list by column name, be it an export or another tool's CSV. Missing columns are null."""
+    if filesystem.exists(spark, _part(location, 0)):
+        return spark.read.options(**CSV).schema(schemas.APP_LIST_ENTRY).csv(location)
     any_line_ending = {key: value for key, value in CSV.items() if key != "lineSep"}
-    text = spark.read.options(**CSV if filesystem.exists(spark, _part(location, 0)) else any_line_ending).csv(location)
+    text = spark.read.options(**any_line_ending).csv(location)
     fields = StructType.fromDDL(schemas.APP_LIST_ENTRY)
     text = text.withColumns({field.name: F.lit(None) for field in fields if field.name not in text.columns})
     return text.select([F.col(field.name).try_cast(field.dataType).alias(field.name) for field in fields])

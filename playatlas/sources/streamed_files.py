@@ -47,14 +47,14 @@ def written_whole(filesystem: FileSystem, path: str) -> Iterator[pa.NativeFile]:
 
 
 def write_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
-    """Write each run of rows ``(file_name, text)`` as one file, and give its name."""
+    """Write each run of rows ``(file_name, text)`` as one file. No rows come back."""
     filesystem, root = located(folder)
     rows = (row for batch in batches for row in zip(batch["file_name"].to_pylist(), batch["text"]))
     for name, of_file in groupby(rows, key=lambda row: row[0]):
         with written_whole(filesystem, posixpath.join(root, name)) as file:
             for _, text in of_file:
                 file.write(text.as_buffer())
-        yield pa.record_batch({"file_name": [name]})
+    return iter(())
 
 
 def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.NativeFile]]:

@@ -96,7 +96,7 @@ class RunningTable:
         if not pending:
             return
         schema, parts, n_rows = StructType.fromJson(before.schema), list(pending), sum(pending.values())
-        if before.parts:
+        if before.parts or len(parts) > 1:
             stored = self.table.read(before)
             untouched = self._untouched_files(stored, self.table.read_parts(parts, schema), n_rows)
             paths = {"/".join(address.split("/")[-2:]): unquote(address) for address in stored.inputFiles()}

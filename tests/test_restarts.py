@@ -90,6 +90,13 @@ def test_a_file_added_to_the_given_reviews_makes_the_pair_table_stale(spark, tmp
     assert tuples(published_pairs(spark, out_dir)) == [(10, 20, 1, 1, 1), (10, 30, 1, 1, 1), (20, 30, 1, 1, 1)]
 
 
+def test_a_pair_table_can_start_from_no_stored_reviews(spark, tmp_path):
+    files = {f"{appid}.json": json.dumps([{"recommendationid": appid}]) for appid in (1, 2)}
+    assert tuples(update_shared_reviewers(spark, write_tables(tmp_path, review_files=landed(files)))) == [
+        (1, 2, 0, 1, 1, 1)
+    ]
+
+
 def test_landing_and_loading_again_gives_the_same_files_table_and_account(spark, awkward_dir, tmp_path):
     folders = str(tmp_path / "tables"), str(tmp_path / "landing")
     with stopping_at_commit("review_files", committed=True):
@@ -212,6 +219,14 @@ def test_a_running_table_folds_its_parts_together(spark, tmp_path):
     assert tuples(sink.read()) == [(0, 8), (1, 4)]
 
 
+def test_a_first_batch_that_was_never_settled_is_merged_with_the_next(spark, tmp_path):
+    sink = RunningTable(Table(spark, str(tmp_path), "counts"), ["key"], summing("key"))
+    with stopping_at_commit("counts", committed=True):
+        sink.add(spark.sql("SELECT 1 AS key, 1L AS n"), 0)
+    sink.add(spark.sql("SELECT 1 AS key, 1L AS n"), 1)
+    assert tuples(sink.table.read()) == [(1, 2)]
+
+
 def test_small_batches_never_rewrite_a_large_running_table(spark, tmp_path, configure):
     sink = RunningTable(Table(spark, str(tmp_path), "with space"), ["key"], summing("key"))
     configure({"spark.sql.files.maxRecordsPerFile": "1000"})
