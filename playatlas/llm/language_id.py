@@ -18,6 +18,7 @@ from playatlas.llm.batches import bytes_of, chunks, lists, ranges, run_starts
 from playatlas.llm.corpus import texts_of
 from playatlas.llm.gru import PADDING, ByteTagger
 from playatlas.operators.ranking import top_per_group
+from playatlas.sources.scratch import materialize
 
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
@@ -88,13 +89,21 @@ class LanguageIdentifier:
 
 
 def _sample(documents: DataFrame, per_language: int, max_texts: int, seed: int) -> pa.Table:
-    """Excerpts of the texts with the least hashes, sorted by language. Each task passes on only its own best ones."""
+    """Excerpts of each language's distinct texts with the least hashes, sorted by language.
+
+    A first pass estimates how low these hashes will be, so that hardly more than the sample itself is shuffled.
+    """
     draw = F.xxhash64(F.lit(seed), "text")
     start = F.pmod(draw, F.greatest(F.octet_length("text") - EXCERPT_BYTES + 1, F.lit(1))).cast("int")
     excerpt = F.substring(F.col("text").cast("binary"), start + 1, EXCERPT_BYTES)
     usable = documents.where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER))
     excerpts = usable.select(F.col("lang").cast("string"), draw.alias("draw"), excerpt.alias("excerpt"))
-    ranked = top_per_group(excerpts, ["lang"], ["draw"], per_language)
+    share = (2 * per_language + 20) / F.approx_count_distinct("draw")
+    limits = excerpts.groupBy("lang").agg(((share - 0.5) * 2.0**64).alias("limit"))
+    # No more languages than texts can be sampled, which bounds the broadcast.
+    limited = excerpts.join(F.broadcast(materialize(limits.orderBy("lang").limit(max_texts))), "lang")
+    shortlist = limited.where(F.col("draw") <= F.col("limit")).drop("limit").distinct()
+    ranked = top_per_group(shortlist, ["lang"], ["draw"], per_language)
     return ranked.orderBy("rank", "lang").limit(max_texts).toArrow().sort_by("lang")
 
 

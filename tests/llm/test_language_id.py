@@ -80,8 +80,9 @@ def test_without_labels_every_text_is_undetermined(spark):
     assert identify_languages(documents, train_language_identifier(documents)).first().lang_pred == "und"
 
 
-def test_the_training_sample_is_bounded_and_spares_rare_languages(spark):
-    documents = corpus(spark, [(n, f"text {n}", "rare" if n < 2 else f"big{n % 2}", None) for n in range(200)])
+def test_the_training_sample_is_bounded_free_of_copies_and_spares_rare_languages(spark):
+    rows = [(n, f"text {n}", "rare" if n < 2 else f"big{n % 2}", None) for n in range(2000)]
+    documents = corpus(spark, rows + [rows[0]] * 1000)
     assert Counter(language_id._sample(documents, 9, 100, 0)["lang"].to_pylist()) == {"big0": 9, "big1": 9, "rare": 2}
     assert Counter(language_id._sample(documents, 9, 10, 0)["lang"].to_pylist()) == {"big0": 4, "big1": 4, "rare": 2}
 
