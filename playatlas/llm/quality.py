@@ -52,6 +52,7 @@ RULES = (
     Rule("digits", "n_digits", per="word_chars", at_most=0.4),
     Rule("stop_words", "n_stop_words", per="n_words", at_least=0.03),
     Rule("repeated_words", "n_repeat_words", per="n_words", at_most=0.3),
+    Rule("doubled_words", "n_doubled_words", per="n_words", at_most=0.4),
     Rule("repeated_lines", "n_dup_lines", per="n_lines", at_most=0.5),
     Rule("bullet_lines", "n_bullet_lines", per="n_lines", at_most=0.9),
     Rule("ellipsis_lines", "n_ellipsis_lines", per="n_lines", at_most=0.3),
@@ -111,6 +112,7 @@ def _counts(text: Column, lang: Column, words: Column, lines: Column) -> Column:
         "n_digits": F.regexp_count(text, F.lit("[0-9]")),
         "n_stop_words": F.when(lang.isin(*STOP_WORDS), n_stop_words),
         "n_repeat_words": _n_repeat_words(words),
+        "n_doubled_words": F.size(F.filter(words, lambda word, at: word == F.get(words, at - 1))),
         "n_lines": F.size(lines),
         "n_dup_lines": _n_repeats(lines),
         "n_bullet_lines": F.size(F.filter(lines, lambda line: line.rlike(BULLET_LINE))),
@@ -122,7 +124,8 @@ def _counts(text: Column, lang: Column, words: Column, lines: Column) -> Column:
 def assessment(text: Column, lang: Column, rules: Sequence[Rule] = RULES) -> Column:
     """A struct of the text's counts, the names of its ``broken_rules``, and ``kept`` if there are none.
 
-    Lines end at line feeds, and only those with a word count. ``n_dup_lines`` counts those equal to an earlier one.
+    Lines end at line feeds, and only those with a word count. ``n_dup_lines`` counts those equal to an earlier one,
+    and ``n_doubled_words`` the words equal to the one just before.
     ``n_stop_words`` is null if the language is null or has no list, so no text is rejected for its language.
     """
 

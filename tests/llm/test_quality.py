@@ -48,6 +48,7 @@ def test_each_rule_rejects_its_own_kind_of_junk(spark):
         (["stop_words"], [word for word in CLEAN if word != "the"]),
         ([], CLEAN[:85] + CLEAN[:15]),
         (["repeated_words"], CLEAN[:84] + CLEAN[:16]),
+        (["doubled_words"], [word for word in CLEAN[:10] for _ in range(5)]),
         (["repeated_lines"], [*CLEAN, "\nmenu" * 5]),
         (["bullet_lines"], lines("- {}\n")),
         (["ellipsis_lines"], lines("{}... \n")),
