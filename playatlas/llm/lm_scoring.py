@@ -15,6 +15,7 @@ import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -45,8 +46,8 @@ SYMBOL_CHUNK_BYTES = 1 << 18
 # A task sends tallies as large as the model, so it should have at least this many tokens to show for them.
 MIN_TOKENS_PER_TASK = 1_000_000
 
-# Tallies are summed in this many blocks, each by a task of its own.
-N_BLOCKS = 8
+# Tallies are summed in about as many blocks as there are tasks sending them, but in none smaller than this.
+MIN_BLOCK_SIZE = 1024
 
 SCORED = "doc_id long, n_tokens long, n_known long, log_counts double, log_rest double, tail array<binary>"
 
@@ -89,7 +90,6 @@ class LanguageModel:
     n_tokens: int
     n_distinct: int
     alphabet: Alphabet
-    prior: np.ndarray
     maxent: MaxentModel
 
 
@@ -120,30 +120,41 @@ def _summed(batches: Iterator[pa.RecordBatch]) -> dict[int, np.ndarray]:
     return sums
 
 
-def _gradient_step(texts: DataFrame, prior: np.ndarray, factors: np.ndarray, features: Sequence) -> np.ndarray:
+def _gradient_step(texts: DataFrame, n_tasks: int, model: MaxentModel) -> MaxentModel:
     """Tasks tally their texts under the current factors, the tallies are summed by a shuffle, and a step is taken."""
+    prior, factors, features = model.prior, model.factors, model.features
+    n_blocks = min(n_tasks, math.ceil(factors.size / MIN_BLOCK_SIZE))
     current: Broadcast = texts.sparkSession.sparkContext.broadcast(factors)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = MaxentModel(prior, current.value, features)
-        tallies = np.zeros((2, model.factors.size), np.uint32)
+        local = MaxentModel(prior, current.value, features)
+        tallies = np.zeros((2, local.factors.size), np.uint32)
         for chunk in chunks(batches, SYMBOL_CHUNK_BYTES, "symbols"):
             data, offsets = bytes_of(chunk["symbols"])
             seeds = ranges(chunk["seed"].to_numpy(), np.diff(offsets) // 2).view(np.uint64)
-            model.tally(data.view(np.uint16), seeds, *tallies)
-        return (_block(number, block) for number, block in enumerate(tallies.reshape(N_BLOCKS, -1)))
+            local.tally(data.view(np.uint16), seeds, *tallies)
+        return (_block(*block) for block in enumerate(np.array_split(tallies.ravel(), n_blocks)))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_block(number, block) for number, block in _summed(batches).items())
 
     schema = "block long, dtype string, tallies binary"
-    blocks = texts.mapInArrow(tally, schema).repartitionById(N_BLOCKS, F.col("block").cast("int"))
+    blocks = texts.coalesce(n_tasks).mapInArrow(tally, schema).repartitionById(n_blocks, F.col("block").cast("int"))
     sums = _summed(blocks.mapInArrow(add_up, schema).toArrow().to_batches())
     current.destroy()
     if not sums:
-        return factors
-    tallies = np.concatenate([sums.pop(number) for number in range(N_BLOCKS)], dtype=np.float32)
-    return MaxentModel(prior, factors, features).stepped(*tallies.reshape(2, -1))
+        return model
+    tallies = np.concatenate([sums.pop(number) for number in range(n_blocks)], dtype=np.float32)
+    return model.stepped(*tallies.reshape(2, -1))
+
+
+def _head(counts: DataFrame, size: int) -> pa.Table:
+    """At most ``size`` of the commonest tokens. A histogram of the counts gives the limit, so nothing is sorted."""
+    level = F.floor(4 * F.log2("n"))
+    histogram = sorted(counts.groupBy(level).count().collect(), reverse=True)
+    totals = accumulate(n_tokens for _, n_tokens in histogram)
+    levels = [row[0] for row, total in zip(histogram, totals) if total <= size]
+    return counts.where(level.isin(levels)).toArrow().combine_chunks()
 
 
 def train_language_model(
@@ -165,19 +176,17 @@ def train_language_model(
     counted = texts.mapInArrow(_count, "token binary, n long")
     counts = materialize(counted.groupBy("token").agg(F.sum("n").alias("n")))
     n_own = width**2 // 2
-    commonest = counts.where(F.length("token") <= LONGEST_HEAD_WORD).orderBy(F.desc("n"), "token")
-    head = commonest.limit(max(head_size, n_own)).toArrow().combine_chunks()
-    own = [END_TOKEN, *filter(None, head["token"][:n_own].to_pylist())]
-    alphabet = Alphabet(pa.array(own[:n_own]), width**2)
+    short = counts.where(F.length("token") <= LONGEST_HEAD_WORD)
+    commonest = short.where(F.col("token") != END_TOKEN).orderBy(F.desc("n"), "token").take(n_own - 1)
+    alphabet = Alphabet(pa.array([END_TOKEN, *(bytes(row.token) for row in commonest)]), width**2)
 
     by_symbol = counts.groupBy(alphabet.symbol(F.col("token"))).agg(F.sum("n"), F.count("*")).collect()
     symbols, n_tokens, n_distinct = np.array(by_symbol, dtype=np.int64).reshape(-1, 3).T
     prior = np.bincount(symbols, n_tokens + n_distinct, width**2).astype(float)
     prior[n_own:] += 1
     prior[END] = max(prior[END], 1)
-    prior = prior.reshape(width, width)
 
-    factors = np.ones((1 << table_bits, width), np.float32)
+    maxent = MaxentModel(prior.reshape(width, width), np.ones((1 << table_bits, width), np.float32), features)
     with temporary_scratch():
         seeded = texts.select(F.xxhash64("doc_id", "text").alias("seed"), "text")
         spelled = materialize(seeded.mapInArrow(partial(_spell, alphabet=alphabet), "seed long, symbols binary"))
@@ -185,17 +194,15 @@ def train_language_model(
         for epoch in range(n_epochs):
             reseeded = spelled.withColumn("seed", F.xxhash64("seed", F.lit(epoch)))
             for step in range(n_steps):
-                share = reseeded.where(F.pmod("seed", n_steps) == step).coalesce(n_tasks)
-                factors = _gradient_step(share, prior, factors, features)
-    maxent = MaxentModel(prior, factors, features)
-    return LanguageModel(counts, head, int(n_tokens.sum()), int(n_distinct.sum()), alphabet, prior, maxent)
+                maxent = _gradient_step(reseeded.where(F.pmod("seed", n_steps) == step), n_tasks, maxent)
+    return LanguageModel(counts, _head(short, head_size), int(n_tokens.sum()), int(n_distinct.sum()), alphabet, maxent)
 
 
 def _score(
-    batches: Iterator[pa.RecordBatch], head: pa.Table, alphabet: Alphabet, prior: np.ndarray, maxent: MaxentModel
+    batches: Iterator[pa.RecordBatch], head: pa.Table, alphabet: Alphabet, maxent: MaxentModel
 ) -> Iterator[pa.RecordBatch]:
     """All of each text's score but the counts of its ``tail``, the tokens outside the head."""
-    log_totals = np.log10(np.maximum(prior.ravel(), 1))
+    log_totals = np.log10(np.maximum(maxent.prior.ravel(), 1))
     for chunk in chunks(batches, TEXT_CHUNK_BYTES):
         numbers, distinct, offsets = _tokens(chunk["text"])
         symbols = alphabet.symbols(distinct).take(numbers)
@@ -221,7 +228,7 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     ``score`` is the model's log10 probability of the text, and ``base_score`` that of add-one smoothed unigrams, for
     comparison. An empty or null text is scored as its end token. Null and repeated ids simply pass through.
     """
-    score = partial(_score, head=model.head, alphabet=model.alphabet, prior=model.prior, maxent=model.maxent)
+    score = partial(_score, head=model.head, alphabet=model.alphabet, maxent=model.maxent)
     scored = texts_of(documents).mapInArrow(score, SCORED)
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
     tails = (

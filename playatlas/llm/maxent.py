@@ -34,19 +34,19 @@ class MaxentModel:
     """
 
     def __init__(self, prior: np.ndarray, factors: np.ndarray, features: Sequence[Sequence[int]] = FEATURES):
-        self.width, self.factors, self._features = len(prior), factors, features
+        self.prior, self.factors, self.features, self.width = prior, factors, features, len(prior)
         # Row 0 is the step that picks a class, and row c + 1 the step within class c.
         steps = np.vstack([prior.sum(axis=1), prior])
-        self._prior = (steps / np.maximum(steps.sum(axis=1, keepdims=True), 1)).astype(np.float32)
+        self._shares = (steps / np.maximum(steps.sum(axis=1, keepdims=True), 1)).astype(np.float32)
 
     def _contexts(self, symbols: np.ndarray) -> np.ndarray:
         """For each feature and position, a hash of the feature's symbols before it in the same text."""
         back = [symbols.astype(np.uint64)]
-        for distance in range(max(map(max, self._features))):
+        for distance in range(max(map(max, self.features))):
             earlier = np.append(np.uint64(END), back[-1][:-1])
             back.append(np.where(back[-1] == END, END, earlier) if distance else earlier)
         hashes = []
-        for number, distances in enumerate(self._features):
+        for number, distances in enumerate(self.features):
             context = np.uint64(number << 32)
             for distance in distances:
                 context = scrambled(context ^ back[distance])
@@ -61,7 +61,7 @@ class MaxentModel:
             for start in range(0, len(symbols), BATCH_SYMBOLS):
                 batch = slice(start, start + BATCH_SYMBOLS)
                 rows = contexts[:, batch] + steps[batch] & len(self.factors) - 1
-                odds = self._prior.take(steps[batch], axis=0)
+                odds = self._shares.take(steps[batch], axis=0)
                 for of_feature in rows:
                     odds *= self.factors.take(of_feature, axis=0)
                 yield level, batch, rows, odds, outcomes[batch]
@@ -87,8 +87,8 @@ class MaxentModel:
             np.add.at(observed, (rows * self.width + outcomes).ravel(), one)
             np.add.at(expected, (rows * self.width + drawn).ravel(), one)
 
-    def stepped(self, observed: np.ndarray, expected: np.ndarray) -> np.ndarray:
-        """The factors after one step up the gradient, scaled by each weight's curvature and shared among features."""
-        observed, expected = observed.astype(np.float32), expected.astype(np.float32)
-        step = (observed - expected) / ((observed + expected) / 2 + DAMPING) / len(self._features)
-        return np.exp(np.clip(np.log(self.factors) + step.reshape(self.factors.shape), -MAX_WEIGHT, MAX_WEIGHT))
+    def stepped(self, observed: np.ndarray, expected: np.ndarray) -> "MaxentModel":
+        """The model after one step up the gradient, scaled by each weight's curvature and shared among features."""
+        step = (observed - expected) / ((observed + expected) / 2 + DAMPING) / len(self.features)
+        weights = np.clip(np.log(self.factors) + step.reshape(self.factors.shape), -MAX_WEIGHT, MAX_WEIGHT)
+        return MaxentModel(self.prior, np.exp(weights), self.features)

@@ -2,6 +2,7 @@ import math
 import random
 import zlib
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -79,7 +80,15 @@ def test_odd_rows_get_the_exact_counts_of_all_training_tokens(spark, model):
     counts = assert_base_figures(scored, dict(rows), [text for _, text in TRAINING])
     symbols = model.alphabet.symbols(pa.array([token.encode() for token in counts]))
     shares = np.bincount(symbols, [n + 1 for n in counts.values()], 64) + (np.arange(64) >= 32)
-    assert shares.tolist() == model.prior.ravel().tolist()
+    assert shares.tolist() == model.maxent.prior.ravel().tolist()
+
+
+@pytest.mark.parametrize("head_size", [0, 30, 10_000])
+def test_the_head_is_bounded_and_its_size_changes_no_score(spark, model, head_size):
+    head, documents = lm_scoring._head(model.counts, head_size), corpus(spark, TRAINING[:20])
+    assert min(head_size, model.n_distinct) / 2 <= len(head) <= head_size
+    expected = [pytest.approx(tuple(row)) for row in sorted(score_documents(documents, model).collect())]
+    assert sorted(map(tuple, score_documents(documents, replace(model, head=head)).collect())) == expected
 
 
 def test_word_order_is_learned(spark, model):
