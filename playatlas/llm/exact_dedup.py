@@ -105,21 +105,23 @@ def _records(documents: DataFrame, bucket_bytes: int) -> DataFrame:
 def _levels(documents: DataFrame, bucket_bytes: int) -> Iterator[tuple[DataFrame, GroupedData]]:
     """For each level of the recursion, its spilled records and those buckets of their keepers that fit."""
     records = _records(documents, bucket_bytes)
-    schema = records.schema.toNullable()
+    schema, n_tasks = records.schema.toNullable(), shuffle_partitions(records)
     folded = records.mapInArrow(_fold_batches, schema)
     for depth in itertools.count():
         spill = materialize(folded)
         keepers = spill.where(F.col("record") == F.col("keeper"))
         # Buckets and slices are half full on average, so that few overflow by chance.
         half_buckets = F.sum("weight") * 2 / bucket_bytes
-        n_buckets = max(math.ceil(keepers.agg(half_buckets).first()[0] or 0), 4 * shuffle_partitions(keepers))
-        keepers = keepers.withColumn("bucket", F.pmod(F.xxhash64("text_sha256", F.lit(depth)), n_buckets))
+        n_buckets = n_tasks * math.ceil((keepers.agg(half_buckets).first()[0] or 1) / n_tasks)
+        keepers = keepers.withColumn("bucket", F.pmod(F.xxhash64("text_sha256", F.lit(depth)), n_buckets).cast("int"))
         loads = keepers.groupBy("bucket").agg(F.ceil(half_buckets).alias("n_slices"))
         overfull = materialize(loads.where(F.col("n_slices") > 2))
-        if overfull.isEmpty():
-            yield spill, keepers.groupBy("bucket")
+        all_fit = overfull.isEmpty()
+        fitting = keepers if all_fit else keepers.join(overfull, "bucket", "left_anti")
+        # Dealing the buckets out in turn gives every task equally many, which hashing them again would not.
+        yield spill, fitting.repartitionById(n_tasks, "bucket").groupBy("bucket")
+        if all_fit:
             return
-        yield spill, lookup(keepers, overfull, "bucket", "left_anti").groupBy("bucket")
         slices = lookup(keepers, overfull, "bucket").withColumn("slice", F.pmod(F.xxhash64("record"), "n_slices"))
         folded = _fold_groups(slices.groupBy("bucket", "slice"), schema)
 
