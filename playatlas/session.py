@@ -4,7 +4,8 @@ Results never depend on these settings, so the library also works in a session m
 """
 
 import os
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -67,3 +68,16 @@ def fresh_session(spark: SparkSession) -> SparkSession:
     for key, value in spark.conf.getAll.items() - fresh.conf.getAll.items():
         fresh.conf.set(key, value)
     return fresh
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Let the actions within the block run under settings that affect their cost, but not their results."""
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
