@@ -30,7 +30,7 @@ BUCKET_BYTES = 32 << 20
 # What a record takes in memory besides its text.
 RECORD_BYTES = 200
 
-VERDICT = ["record", "keeper", "keep_id", "group_size"]
+OUTCOME = ["record", "keeper", "keep_id", "group_size"]
 
 
 def find_equal(texts: pa.Array, hashes: np.ndarray) -> np.ndarray:
@@ -134,9 +134,9 @@ def copy_groups(documents: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataF
     """
     verdicts = None
     for spill, buckets in reversed(list(_levels(texts_of(documents), bucket_bytes))):
-        settled = _fold_groups(buckets, spill.select(VERDICT).schema)
+        settled = _fold_groups(buckets, spill.select(OUTCOME).schema)
         if verdicts is not None:
-            settled = settled.union(verdicts.select(VERDICT))
+            settled = settled.union(verdicts.select(OUTCOME))
         followers = spill.select("record", "doc_id", "text_sha256", F.col("keeper").alias("delegate"))
         verdicts = lookup(followers, settled.withColumnRenamed("record", "delegate"), "delegate")
     kept = F.col("record") == F.col("keeper")

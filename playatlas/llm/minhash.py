@@ -6,7 +6,7 @@ inside the task, which gives out no more than the links needed to connect them.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -79,6 +79,24 @@ class ShingleSets:
         return self.values[self.offsets[text] : self.offsets[text + 1]]
 
 
+class _Signatures:
+    """The signatures of some seats, cut into the hashes of each look and into one number per band."""
+
+    def __init__(self, seats: pa.RecordBatch):
+        hashes = bytes_of(seats["signature"])[0].reshape(len(seats), -1)
+        starts = range(0, hashes.shape[1], HASHES_PER_LOOK)
+        self.by_look = [hashes[:, start : start + HASHES_PER_LOOK].copy() for start in starts]
+        self._by_band = (hashes.reshape(len(seats), -1, HASHES_PER_BAND) @ 256 ** np.arange(HASHES_PER_BAND)).T.copy()
+        self._tile_bands = seats["band"].to_numpy()
+
+    def meeting_first(self, pairs: np.ndarray) -> np.ndarray:
+        """The places of the pairs that share no band before their tile's. The others are some other tile's work."""
+        places, tile_bands = np.arange(pairs.shape[1]), self._tile_bands[pairs[0]]
+        for band, keys in enumerate(self._by_band[: tile_bands.max(initial=0)]):
+            places = places[np.not_equal(*keys.take(pairs.take(places, axis=1))) | (tile_bands[places] <= band)]
+        return places
+
+
 class Matcher:
     """Banded MinHash with sequential Bayesian pruning (Satuluri and Parthasarathy, 2012).
 
@@ -118,35 +136,40 @@ class Matcher:
                 }
             )
 
-    def _pruned(self, signatures: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    def _pruned(self, signatures: _Signatures, pairs: np.ndarray) -> np.ndarray:
         """Compare signatures a batch of hashes at a time, and drop each pair as soon as its posterior is hopeless."""
-        matches, seen = np.zeros(pairs.shape[1], dtype=np.int64), 0
-        for look, needed in self.matches_needed.items():
-            matches += np.count_nonzero(np.equal(*signatures[pairs, seen:look]), axis=1)
-            pairs, matches, seen = pairs[:, matches >= needed], matches[matches >= needed], look
+        matches = np.zeros(pairs.shape[1], dtype=np.int32)
+        for look, (hashes, needed) in enumerate(zip(signatures.by_look, self.matches_needed.values())):
+            matches += np.equal(*hashes.take(pairs, axis=0)).sum(axis=1, dtype=np.uint8)
+            going_on = np.flatnonzero(matches >= needed)
+            if look == 0:
+                # Unlike pairs are gone by now, and alike ones show after a band or two that they have met before.
+                going_on = going_on[signatures.meeting_first(pairs.take(going_on, axis=1))]
+            pairs, matches = pairs.take(going_on, axis=1), matches[going_on]
         return pairs
 
-    def _survivors(self, seats: pa.RecordBatch, components: np.ndarray) -> Iterator[np.ndarray]:
+    def _survivors(self, seats: pa.RecordBatch, is_open: Callable[[np.ndarray], np.ndarray]) -> Iterator[np.ndarray]:
         """The unpruned pairs of seats, which are sorted by tile and side, as two rows in the order of the left one.
 
-        Pairs within a component are skipped, and so are those that already met in a band before the tile's.
+        Only pairs that are still open when their turn comes are looked at.
         """
-        sides, bands = seats["side"].to_numpy(), seats["band"].to_numpy()
-        signatures = bytes_of(seats["signature"])[0].reshape(len(seats), -1)
+        sides, signatures = seats["side"].to_numpy(), _Signatures(seats)
         rows, tiles = np.arange(len(seats)), 3 * np.cumsum(run_starts(seats["tile"].to_numpy()))
         firsts = np.maximum(rows + 1, np.searchsorted(tiles + sides, tiles + BOTH))
         counts = np.where(sides == RIGHT, 0, np.searchsorted(tiles, tiles, "right") - firsts)
         for some in portions(offsets_of(counts), PAIRS_AT_ONCE):
             pairs = np.stack([np.repeat(rows[some], counts[some]), ranges(firsts[some], counts[some])])
-            pairs = self._pruned(signatures, pairs[:, np.not_equal(*components[pairs])])
-            shared = np.equal(*signatures[pairs]).reshape(-1, self.n_bands, HASHES_PER_BAND).all(axis=2)
-            yield pairs[:, shared.argmax(axis=1) >= bands[pairs[0]]]
+            yield self._pruned(signatures, pairs.compress(is_open(pairs), axis=1))
 
     def screen(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The seats with a pair that survives pruning. Only for these are the texts fetched."""
         for seats in whole_groups(batches, "tile"):
-            is_hopeful = np.zeros(len(seats), dtype=bool)
-            for pairs in self._survivors(seats, seats["component"].to_numpy()):
+            components, is_hopeful = seats["component"].to_numpy(), np.zeros(len(seats), dtype=bool)
+
+            def is_open(pairs: np.ndarray) -> np.ndarray:
+                return np.not_equal(*components.take(pairs)) & ~np.logical_and(*is_hopeful.take(pairs))
+
+            for pairs in self._survivors(seats, is_open):
                 is_hopeful[pairs] = True
             yield seats.filter(is_hopeful)
 
@@ -164,7 +187,7 @@ class Matcher:
             sets = ShingleSets(seats["text"], self._width, exact=True)
             holders = np.full(sets.values.max(initial=0) + 1, -1, dtype=np.int32)
             components, links = seats["component"].to_numpy().copy(), []
-            for pairs in self._survivors(seats, components):
+            for pairs in self._survivors(seats, lambda pairs: np.not_equal(*components.take(pairs))):
                 lefts, rights = pairs[:, sets.sizes[pairs].all(axis=0)]
                 firsts = np.flatnonzero(run_starts(lefts))
                 for seat, partners in zip(lefts[firsts], np.split(rights, firsts[1:])):

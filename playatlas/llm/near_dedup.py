@@ -5,10 +5,11 @@ MinHash signatures. Only components are wanted, so no bucket is expanded into pa
 
 1. Every member is compared with the bucket's most central one. That connects a group of near copies of any size
    with about one comparison per member.
-2. A bucket whose members still lie in several components is cut into tiles, in which all pairs across components
+2. Where that leaves a bucket many strays, each is compared with two fixed blocks of members, which connects most.
+3. A bucket whose members still lie in several components is cut into tiles, in which all pairs across components
    are compared. So no link is lost, and no bucket is capped.
 
-In both steps, signatures are compared first, and texts are fetched only for what survives.
+In every step, signatures are compared first, and texts are fetched only for what survives.
 """
 
 from collections.abc import Callable
@@ -62,31 +63,39 @@ def _star_seats(members: DataFrame) -> DataFrame:
     return spokes.select(tile, ends).distinct().withColumns({"band": F.lit(0), "component": F.col("doc_id")})
 
 
-def _crossing_seats(members: DataFrame) -> DataFrame:
-    """Tiles that hold every pair of a bucket's members from different components.
+def _mixed_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
+    """The members of the buckets that hold several components, each with its ``own`` block.
 
-    The bucket's main component has blocks of its own, numbered from 0, which never meet each other. The blocks of
-    all other members have negative numbers. So a few strays in a huge group of copies cost one pass over it.
+    A bucket's main component has ``n_main`` blocks, numbered from 0. All other members are *strays*, whose ``n_stray``
+    blocks have negative numbers.
     """
+    members = _with_component(members.where(F.col("n_members") > 2), components)
     shares = members.groupBy("bucket", "component").agg(F.sum("load").alias("load"))
     mixed = shares.groupBy("bucket").agg(
         F.max_by("component", F.struct("load", "component")).alias("main"),
         _n_blocks(F.max("load")).alias("n_main"),
         _n_blocks(F.sum("load") - F.max("load")).alias("n_stray"),
     )
-    is_main, own, other = F.col("component") == F.col("main"), F.col("own"), F.col("other")
-    last_partner = F.when(is_main, -1).otherwise(F.col("n_main") - 1)
-    return (
-        lookup(members, mixed.where(F.col("n_stray") > 0), "bucket")
-        .withColumn("own", F.when(is_main, _block("n_main")).otherwise(-1 - _block("n_stray")))
-        .withColumn("other", F.explode(F.sequence(-F.col("n_stray"), last_partner)))
-        .select(
-            F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)).alias("tile"),
-            "doc_id",
-            F.when(own < other, LEFT).when(own > other, RIGHT).otherwise(BOTH).alias("side"),
-            "band",
-            "component",
-        )
+    own = F.when(F.col("component") == F.col("main"), _block("n_main")).otherwise(-1 - _block("n_stray"))
+    return materialize(lookup(members, mixed.where(F.col("n_stray") > 0), "bucket").withColumn("own", own))
+
+
+def _crossing_seats(mixed: DataFrame, first_blocks_only: bool = False) -> DataFrame:
+    """Tiles of each block of strays with every block, or with just the first one of either kind.
+
+    Blocks of the main component never meet each other, so a few strays in a huge group of copies cost one pass over it.
+    """
+    own, other = F.col("own"), F.col("other")
+    last_partner = F.when(own >= 0, -1).otherwise(F.col("n_main") - 1)
+    seats = mixed.withColumn("other", F.explode(F.sequence(-F.col("n_stray"), last_partner)))
+    if first_blocks_only:
+        seats = seats.where(F.greatest(own, other).isin(-1, 0))
+    return seats.select(
+        F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)).alias("tile"),
+        "doc_id",
+        F.when(own < other, LEFT).when(own > other, RIGHT).otherwise(BOTH).alias("side"),
+        "band",
+        "component",
     )
 
 
@@ -122,8 +131,8 @@ def near_duplicate_groups(
     shingle. Two documents are linked if the Jaccard similarity of their full sets is at least ``threshold``, and a
     component is named by its smallest id. No link is false, and each is missed with at most ``miss_probability``.
 
-    A text without words is linked with nothing. So is a row without an id, which is kept. Rows that share an id are
-    one document, linked through any of their texts: they stay or go together.
+    A text without words is linked with nothing. So is a row without an id, which is kept. Rows that share an id stay
+    or go together: they take the smallest component that any of their texts reaches.
     """
     matcher, texts = Matcher(shingle_words, threshold, miss_probability), texts_of(documents)
     signed = materialize(texts.mapInArrow(matcher.sign, SIGNED))
@@ -134,8 +143,12 @@ def near_duplicate_groups(
     members = _bucket_members(originals, matcher.n_bands)
     components = texts.select("doc_id", F.col("doc_id").alias("component")).limit(0)
     components = _connect(components, _star_seats(members), originals, texts, matcher)
-    unsettled = _with_component(members.where(F.col("n_members") > 2), components)
-    components = _connect(components, _crossing_seats(unsettled), originals, texts, matcher)
+    mixed = _mixed_buckets(members, components)
+    crowded = mixed.where(F.col("n_stray") > 1)
+    if not crowded.isEmpty():
+        components = _connect(components, _crossing_seats(crowded, first_blocks_only=True), originals, texts, matcher)
+        mixed = _mixed_buckets(members, components)
+    components = _connect(components, _crossing_seats(mixed), originals, texts, matcher)
 
     of_set = _with_component(originals.select("digest", "doc_id"), components).drop("doc_id")
     of_id = lookup(linkable, of_set, "digest").groupBy("doc_id").agg(F.min("component").alias("component"))

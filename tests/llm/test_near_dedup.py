@@ -1,12 +1,13 @@
 import math
 import random
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from playatlas.llm import near_dedup, queries
-from playatlas.llm.minhash import HASHES_PER_BAND, Matcher, ShingleSets, posterior_above
+from playatlas.llm.minhash import BOTH, HASHES_PER_BAND, Matcher, ShingleSets, posterior_above
 from playatlas.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
 from tests.llm.support import (
     ODD_TEXTS,
@@ -66,8 +67,9 @@ def test_signatures_agree_like_independent_coins_weighted_by_the_similarity():
     assert agreement.std() == pytest.approx(math.sqrt(0.8 * 0.2 / signatures.shape[1]), rel=0.15)
 
 
-def test_components_equal_those_of_all_pairs_around_the_threshold(spark, monkeypatch):
-    monkeypatch.setattr(near_dedup, "BLOCK_DOCUMENTS", 16)
+@pytest.mark.parametrize("block_documents", [near_dedup.BLOCK_DOCUMENTS, 16, 4])
+def test_components_equal_those_of_all_pairs_around_the_threshold(spark, monkeypatch, block_documents):
+    monkeypatch.setattr(near_dedup, "BLOCK_DOCUMENTS", block_documents)
     rng = random.Random(3)
     bases, chain, edge = [prose(rng, 100) for _ in range(3)], prose(rng, 400), [f"w{n}" for n in range(22)]
     texts = [edited(rng, base, rng.randrange(1, 5)) for base in bases for _ in range(70)]
@@ -79,6 +81,37 @@ def test_components_equal_those_of_all_pairs_around_the_threshold(spark, monkeyp
     assert bag(near_duplicate_groups(corpus(spark, rows), 3, 0.85)) == by_all_pairs(rows, 3, 0.85)
 
 
+def test_tiles_hold_each_pair_with_a_stray_once_and_no_pair_of_the_main_component(spark):
+    columns = "id AS doc_id", "7L AS bucket", "0 AS band", "40 AS n_members", f"{near_dedup.BLOCK_BYTES // 4} AS load"
+    members, main = spark.range(40).selectExpr(*columns), spark.range(25).selectExpr("id AS doc_id", "0L AS component")
+    seats = near_dedup._crossing_seats(near_dedup._mixed_buckets(members, main)).collect()
+    pairs = [
+        sorted([one.doc_id, other.doc_id])
+        for one, other in combinations(seats, 2)
+        if one.tile == other.tile and (one.side != other.side or one.side == BOTH)
+    ]
+    assert bag(pairs) == bag(pair for pair in combinations(range(40), 2) if pair[1] >= 25)
+
+
+def test_links_that_no_central_member_reveals_are_found_in_the_tiles(spark, monkeypatch):
+    """All texts are put into one bucket, whose pivot is like none of them."""
+    bucket = "doc_id", "7L AS bucket", "0 AS band", "91 AS n_members", "1 AS n_blocks", "1L AS pivot", "200000 AS load"
+    monkeypatch.setattr(near_dedup, "_bucket_members", lambda texts, _: texts.where("doc_id <> 1").selectExpr(*bucket))
+    rng = random.Random(19)
+    bases = [prose(rng, 100) for _ in range(3)]
+    rows = [(1, "unlike any other"), *numbered([edited(rng, base, rng.randrange(1, 4)) for base in bases * 30])]
+    assert bag(near_duplicate_groups(corpus(spark, rows), 3, 0.85)) == by_all_pairs(rows, 3, 0.85)
+
+
+def test_a_pair_is_screened_in_the_first_band_that_it_shares_and_in_no_later_one():
+    matcher = Matcher(3, 0.85, 1e-6)
+    blank = bytes(matcher.n_bands * HASHES_PER_BAND)
+    apart_in_two_bands = (b"\1" + bytes(HASHES_PER_BAND - 1)) * 2 + blank[2 * HASHES_PER_BAND :]
+    places = {"tile": [2, 2, 3, 3], "band": [2, 2, 3, 3], "side": [BOTH] * 4, "component": [1, 2] * 2}
+    screened = matcher.screen([pa.record_batch(places | {"signature": [blank, apart_in_two_bands] * 2})])
+    assert pa.Table.from_batches(screened)["band"].to_pylist() == [2, 2]
+
+
 def test_a_large_group_of_near_copies_takes_a_few_seats_per_member(spark, monkeypatch):
     rng, n_seats, connect = random.Random(4), [], near_dedup._connect
 
