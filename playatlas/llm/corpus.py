@@ -1,16 +1,22 @@
-"""Reading a corpus and selecting from it."""
+"""Reading a corpus, passing over it and selecting from it."""
 
 import posixpath
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from playatlas.session import temporary_settings
 from playatlas.sources.datasets import spread
 from playatlas.sources.scratch import materialize
 
 # Up to this many ids, some 50 MB in memory, are broadcast. More are joined by a shuffle.
 MAX_BROADCAST_IDS = 1_000_000
 
+# By default a batch has up to 64 MB, which a task holds several times over, outside the memory that Spark manages.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4000000"}
+
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """The table ``<name>.parquet`` of a data folder, ready for costly work on all cores."""
@@ -22,6 +28,12 @@ def texts_of(documents: DataFrame, *further: Column) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"), *further)
 
 
+def written_pass(rows: DataFrame, work: Callable, schema: StructType | str) -> DataFrame:
+    """Apply ``work`` to the rows in small Arrow batches, and write its result to the shared folder."""
+    with temporary_settings(rows.sparkSession, SMALL_BATCHES):
+        return materialize(rows.mapInArrow(work, schema))
+
+
 def _id_set(rows: DataFrame) -> DataFrame:
     ids = materialize(rows.select("doc_id").distinct())
     return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
