@@ -12,12 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from playatlas.sources import filesystem, schemas
-from playatlas.sources.folders import SPLIT_ABOVE, as_landed_files, empty_files, read_landed_folder
+from playatlas.sources.folders import SPLIT_ABOVE, as_landed_files, empty_files, read_landed_folder, split_large_rows
 from playatlas.sources.tables import Table
 
 # Up to this many bytes, a file is likely to be a single row group, which only one task can read.
 SMALL_SCAN_PER_CORE = 8 << 20
 
+# About how many times smaller indented JSON is in Parquet.
+JSON_COMPRESSION = 10
+
 
 def parquet_paths(spark: SparkSession, data_dir: str, name: str) -> list[str] | None:
     """Where the table's Parquet files lie; None if it isn't stored as Parquet."""
@@ -35,19 +38,24 @@ def _landed_folder(spark: SparkSession, data_dir: str, name: str) -> str:
     return folder
 
 
+def _stored_bytes(scan: DataFrame) -> int:
+    return scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``name`` under its declared schema."""
-    paths = parquet_paths(spark, data_dir, name)
-    if paths is not None:
-        return spark.read.schema(schemas.TABLES[name]).parquet(*paths)
-    split_above = SPLIT_ABOVE if name == "review_files" else None
-    return read_landed_folder(spark, _landed_folder(spark, data_dir, name), split_above)
+    """The table ``name`` under its declared schema. Large review files come in pieces, for many tasks to parse."""
+    paths, split_above = parquet_paths(spark, data_dir, name), SPLIT_ABOVE if name == "review_files" else None
+    if paths is None:
+        return read_landed_folder(spark, _landed_folder(spark, data_dir, name), split_above)
+    scan = spark.read.schema(schemas.TABLES[name]).parquet(*paths)
+    is_worth_a_look = split_above and _stored_bytes(scan) * JSON_COMPRESSION > split_above
+    return split_large_rows(scan, split_above) if is_worth_a_look else scan
 
 
 def spread(scan: DataFrame) -> DataFrame:
     """Deal out a small scan with too few files to keep the cores busy, ahead of costly work on each row."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    is_small = scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= cores * SMALL_SCAN_PER_CORE
+    is_small = _stored_bytes(scan) <= cores * SMALL_SCAN_PER_CORE
     return scan.repartition(cores) if is_small and 2 * len(scan.inputFiles()) <= cores else scan
 
 

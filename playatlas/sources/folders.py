@@ -1,7 +1,9 @@
 """A crawler's output folder as a table of ``(file_name, body)``, and the way back."""
 
+from collections.abc import Callable
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -32,14 +34,16 @@ def empty_files(addresses: DataFrame, scanned: DataFrame) -> DataFrame:
     return listed.join(scanned.select("file_name"), "file_name", "left_anti")
 
 
-def _large_files(paths: DataFrame, block_bytes: int) -> DataFrame:
+def _large_files(files: DataFrame, split_above: int) -> DataFrame:
     """The pieces of the files that hold a valid array, and the other files whole.
 
     An array is valid if all its pieces are, and no cut has left one without an element.
     """
-    dealt = paths.repartition(shuffle_partitions(paths))
-    read = partial(streamed_files.read_pieces, block_bytes=block_bytes)
-    pieces = materialize(dealt.mapInArrow(read, from_arrow_schema(streamed_files.PIECE)).hint("rebalance"))
+
+    def read(rows: DataFrame, reader: Callable, schema: pa.Schema) -> DataFrame:
+        return rows.mapInArrow(partial(reader, block_bytes=split_above // PIECES_AT_LEAST), from_arrow_schema(schema))
+
+    pieces = materialize(read(files, streamed_files.read_pieces, streamed_files.PIECE).hint("rebalance"))
     size, of_file = F.col("size"), Window.partitionBy("path")
     least_size = (F.max("piece_no").over(of_file) > 0).cast("int")
     places = materialize(
@@ -48,9 +52,8 @@ def _large_files(paths: DataFrame, block_bytes: int) -> DataFrame:
         .withColumn("element_no", (F.sum(size).over(of_file.orderBy("piece_no")) - size).cast("int"))
     )
     sound = lookup(pieces, places.where("is_sound"), ["path", "piece_no"])
-    read = partial(streamed_files.read_damaged, block_bytes=block_bytes)
-    damaged = places.where(~F.col("is_sound") & (F.col("piece_no") == 0)).select("path")
-    whole = damaged.repartition(shuffle_partitions(paths)).mapInArrow(read, from_arrow_schema(streamed_files.BODY))
+    damaged = files.join(places.where(~F.col("is_sound") & (F.col("piece_no") == 0)), "path", "left_semi")
+    whole = read(damaged, streamed_files.read_damaged, streamed_files.BODY)
     split = as_landed_files(sound.withColumn("content", F.concat("array", "ending")), "element_no")
     return split.unionByName(as_landed_files(whole), allowMissingColumns=True)
 
@@ -68,7 +71,17 @@ def read_landed_folder(spark: SparkSession, folder: str, split_above: int | None
     large = scan.where(is_large).select("path")
     if not large.count():
         return files
-    return files.unionByName(_large_files(large, split_above // PIECES_AT_LEAST), allowMissingColumns=True)
+    pieces = _large_files(large.repartition(shuffle_partitions(large)), split_above)
+    return files.unionByName(pieces, allowMissingColumns=True)
+
+
+def split_large_rows(files: DataFrame, split_above: int) -> DataFrame:
+    """Cut the large files of a stored table ``(file_name, body)`` as ``read_landed_folder`` cuts those of a folder."""
+    is_large = F.octet_length("body") > split_above
+    large = files.where(is_large).select("file_name", F.col("body").cast("binary")).toDF("path", "content")
+    if large.isEmpty():
+        return files
+    return files.where(~is_large).unionByName(_large_files(large, split_above), allowMissingColumns=True)
 
 
 def has_split_files(files: DataFrame) -> bool:

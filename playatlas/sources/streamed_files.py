@@ -58,10 +58,15 @@ def write_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.R
 
 
 def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.NativeFile]]:
-    for address in (address for batch in batches for address in batch["path"].to_pylist()):
-        filesystem, path = located(address)
-        with filesystem.open_input_file(path) as file:
-            yield address, file
+    """Each row's ``path`` and the file there, or the row's own ``content`` if it has that column."""
+    for batch in batches:
+        for row, address in enumerate(batch["path"].to_pylist()):
+            if "content" in batch.column_names:
+                yield address, pa.BufferReader(batch["content"][row].as_buffer())
+                continue
+            filesystem, path = located(address)
+            with filesystem.open_input_file(path) as file:
+                yield address, file
 
 
 def _ending(address: str, file: pa.NativeFile, block_bytes: int) -> bytes:

@@ -19,7 +19,7 @@ from playatlas.plans.crawl.reviews import (
 from playatlas.plans.crawl.sql import ASSEMBLE_REVIEW_FILES
 from playatlas.plans.loading.loaders import load_rejects, load_review_pages, load_reviews
 from playatlas.sources import streamed_files
-from playatlas.sources.folders import read_landed_folder
+from playatlas.sources.folders import read_landed_folder, split_large_rows
 from playatlas.sources.landed import read_review_files, read_store_items
 from playatlas.sources.quarantine import quarantine_table
 from tests.support import assert_matches_sql, frame, landed, stored_rows, tuples, write_tables
@@ -155,12 +155,13 @@ def test_large_files_of_any_layout_are_read_in_pieces_with_the_same_outcome(spar
     }
     for name, body in (sound | others).items():
         (tmp_path / name).write_text(body, encoding="utf-8")
-    whole, split = (read_landed_folder(spark, str(tmp_path), split_above) for split_above in (None, 1000))
-    in_pieces = split.groupBy("file_name").count().where("count > 40")
-    assert {row.file_name for row in in_pieces.collect()} == {*sound, "11-failed.json"}
+    whole = read_landed_folder(spark, str(tmp_path))
     audit, rows = tuples(crawl.audit_review_files(whole)), normalize_reviews(read_review_files(whole))
-    assert tuples(crawl.audit_review_files(split)) == audit
-    assert tuples(normalize_reviews(read_review_files(split))) == tuples(rows)
+    for split in (read_landed_folder(spark, str(tmp_path), 1000), split_large_rows(whole, 1000)):
+        in_pieces = split.groupBy("file_name").count().where("count > 40")
+        assert {row.file_name for row in in_pieces.collect()} == {*sound, "11-failed.json"}
+        assert tuples(crawl.audit_review_files(split)) == audit
+        assert tuples(normalize_reviews(read_review_files(split))) == tuples(rows)
 
     monkeypatch.setattr(streamed_files, "LARGEST_BODY", 1000)
     beyond_any_string = read_landed_folder(spark, str(tmp_path), 1000)
