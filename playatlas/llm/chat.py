@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from playatlas.llm.chat_template import INSTRUCT, Template
+from playatlas.llm.corpus import map_batches
 
 TURNS_PER_PART = 1024
 
@@ -129,4 +130,4 @@ def audit_conversations(formatted: DataFrame, template: Template = INSTRUCT) ->
         F.size("out_of_order").alias("n_out_of_order"),
     )
     in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
-    return in_order.mapInArrow(_digest_in_order, from_arrow_schema(DIGESTS))
+    return map_batches(in_order, _digest_in_order, from_arrow_schema(DIGESTS))

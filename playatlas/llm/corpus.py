@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playatlas.session import temporary_settings
 from playatlas.sources.datasets import spread
 from playatlas.sources.scratch import materialize
 
@@ -15,7 +14,8 @@ from playatlas.sources.scratch import materialize
 MAX_BROADCAST_IDS = 1_000_000
 
 # By default a batch has up to 64 MB, which a task holds several times over, outside the memory that Spark manages.
-SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4000000"}
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4_000_000
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -28,10 +28,11 @@ def texts_of(documents: DataFrame, *further: Column) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"), *further)
 
 
-def written_pass(rows: DataFrame, work: Callable, schema: StructType | str) -> DataFrame:
-    """Apply ``work`` to the rows in small Arrow batches, and write its result to the shared folder."""
-    with temporary_settings(rows.sparkSession, SMALL_BATCHES):
-        return materialize(rows.mapInArrow(work, schema))
+def map_batches(rows: DataFrame, work: Callable, schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` in small batches. Their size is a session setting, which this sets unless the caller has."""
+    if rows.sparkSession.conf.get(BATCH_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    return rows.mapInArrow(work, schema)
 
 
 def _id_set(rows: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from playatlas.llm.corpus import texts_of
+from playatlas.llm.corpus import map_batches, texts_of
 from playatlas.operators.joins import lookup, shuffle_partitions
 from playatlas.sources.scratch import materialize
 
@@ -106,7 +106,7 @@ def _levels(documents: DataFrame, bucket_bytes: int) -> Iterator[tuple[DataFrame
     """For each level of the recursion, its spilled records and those buckets of their keepers that fit."""
     records = _records(documents, bucket_bytes)
     schema, n_tasks = records.schema.toNullable(), shuffle_partitions(records)
-    folded = records.mapInArrow(_fold_batches, schema)
+    folded = map_batches(records, _fold_batches, schema)
     for depth in itertools.count():
         spill = materialize(folded)
         keepers = spill.where(F.col("record") == F.col("keeper"))

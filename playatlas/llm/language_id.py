@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playatlas.llm.batches import bytes_of, chunks, lists, ranges, run_starts
-from playatlas.llm.corpus import texts_of
+from playatlas.llm.corpus import map_batches, texts_of
 from playatlas.llm.gru import PADDING, ByteTagger
 from playatlas.operators.ranking import top_per_group
 from playatlas.sources.scratch import materialize
@@ -141,10 +141,10 @@ def identify_languages(documents: DataFrame, identifier: LanguageIdentifier) ->
     A text that is null or has no letter is ``und`` with score 0. A tie goes to the language that sorts first.
     Null and repeated ids simply pass through.
     """
-    return texts_of(documents).mapInArrow(identifier.pool, "doc_id long, lang_pred string, score double")
+    return map_batches(texts_of(documents), identifier.pool, "doc_id long, lang_pred string, score double")
 
 
 def language_spans(documents: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
     """For every row, ``doc_id`` and the ``spans`` of one language that cover its text, in bytes with ends excluded."""
     schema = "doc_id long, spans array<struct<start: long, end: long, lang: string>>"
-    return texts_of(documents).mapInArrow(identifier.label, schema)
+    return map_batches(texts_of(documents), identifier.label, schema)

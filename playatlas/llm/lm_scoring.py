@@ -25,8 +25,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playatlas.llm.batches import binaries, bytes_of, chunks, lists, ranges
-from playatlas.llm.corpus import texts_of
+from playatlas.llm.batches import binaries, bytes_of, chunks, lists, portions, ranges
+from playatlas.llm.corpus import map_batches, texts_of
 from playatlas.llm.maxent import END, FEATURES, MaxentModel
 from playatlas.llm.words import Words
 from playatlas.operators.joins import lookup
@@ -41,7 +41,7 @@ ENDING_BYTES = 3
 LONGEST_HEAD_WORD = 32
 
 TEXT_CHUNK_BYTES = 4 << 20
-SYMBOL_CHUNK_BYTES = 1 << 18
+SYMBOLS_AT_ONCE = 1 << 16
 
 # A task sends tallies as large as the model, so it should have at least this many tokens to show for them.
 MIN_TOKENS_PER_TASK = 1_000_000
@@ -129,7 +129,7 @@ def _gradient_step(texts: DataFrame, n_tasks: int, model: MaxentModel) -> Maxent
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         local = MaxentModel(prior, current.value, features)
         tallies = np.zeros((2, local.factors.size), np.uint32)
-        for chunk in chunks(batches, SYMBOL_CHUNK_BYTES, "symbols"):
+        for chunk in chunks(batches, 2 * SYMBOLS_AT_ONCE, "symbols"):
             data, offsets = bytes_of(chunk["symbols"])
             seeds = ranges(chunk["seed"].to_numpy(), np.diff(offsets) // 2).view(np.uint64)
             local.tally(data.view(np.uint16), seeds, *tallies)
@@ -139,8 +139,8 @@ def _gradient_step(texts: DataFrame, n_tasks: int, model: MaxentModel) -> Maxent
         return (_block(number, block) for number, block in _summed(batches).items())
 
     schema = "block long, dtype string, tallies binary"
-    blocks = texts.coalesce(n_tasks).mapInArrow(tally, schema).repartitionById(n_blocks, F.col("block").cast("int"))
-    sums = _summed(blocks.mapInArrow(add_up, schema).toArrow().to_batches())
+    blocks = map_batches(texts.coalesce(n_tasks), tally, schema).repartitionById(n_blocks, F.col("block").cast("int"))
+    sums = _summed(map_batches(blocks, add_up, schema).toArrow().to_batches())
     current.destroy()
     if not sums:
         return model
@@ -173,7 +173,7 @@ def train_language_model(
     or null text is one end token. Without rows, the model knows nothing but still scores.
     """
     texts = texts_of(documents)
-    counted = texts.mapInArrow(_count, "token binary, n long")
+    counted = map_batches(texts, _count, "token binary, n long")
     counts = materialize(counted.groupBy("token").agg(F.sum("n").alias("n")))
     n_own = width**2 // 2
     short = counts.where(F.length("token") <= LONGEST_HEAD_WORD)
@@ -189,7 +189,7 @@ def train_language_model(
     maxent = MaxentModel(prior.reshape(width, width), np.ones((1 << table_bits, width), np.float32), features)
     with temporary_scratch():
         seeded = texts.select(F.xxhash64("doc_id", "text").alias("seed"), "text")
-        spelled = materialize(seeded.mapInArrow(partial(_spell, alphabet=alphabet), "seed long, symbols binary"))
+        spelled = materialize(map_batches(seeded, partial(_spell, alphabet=alphabet), "seed long, symbols binary"))
         n_tasks = max(1, int(n_tokens.sum()) // (n_steps * MIN_TOKENS_PER_TASK))
         for epoch in range(n_epochs):
             reseeded = spelled.withColumn("seed", F.xxhash64("seed", F.lit(epoch)))
@@ -209,7 +209,8 @@ def _score(
         counts = head["n"].take(pc.index_in(distinct, head["token"])).fill_null(0).to_numpy()
         in_tail = np.flatnonzero((counts == 0).take(numbers))
         tail_offsets = np.searchsorted(in_tail, offsets)
-        log_rest = maxent.log10_probabilities(symbols) - log_totals.take(symbols)
+        stretches = (symbols[offsets[some.start] : offsets[some.stop]] for some in portions(offsets, SYMBOLS_AT_ONCE))
+        log_rest = np.concatenate(list(map(maxent.log10_probabilities, stretches))) - log_totals.take(symbols)
         yield pa.record_batch(
             {
                 "doc_id": chunk["doc_id"],
@@ -229,7 +230,7 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     comparison. An empty or null text is scored as its end token. Null and repeated ids simply pass through.
     """
     score = partial(_score, head=model.head, alphabet=model.alphabet, maxent=model.maxent)
-    scored = texts_of(documents).mapInArrow(score, SCORED)
+    scored = map_batches(texts_of(documents), score, SCORED)
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
     tails = (
         lookup(scored.select("row", F.explode("tail").alias("token")), model.counts, "token")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playatlas.graph.components import connected_components
-from playatlas.llm.corpus import among, texts_of, without, written_pass
+from playatlas.llm.corpus import among, map_batches, texts_of, without
 from playatlas.llm.minhash import BOTH, HASHES_PER_BAND, LEFT, RIGHT, Matcher
 from playatlas.operators.joins import lookup, shuffle_partitions
 from playatlas.sources.scratch import materialize
@@ -102,7 +102,7 @@ def _crossing_seats(mixed: DataFrame, first_blocks_only: bool = False) -> DataFr
 def _by_tile(seats: DataFrame, work: Callable, schema: StructType | str) -> DataFrame:
     """Tiles hold more work than bytes, so they are dealt out over a fixed number of partitions."""
     dealt = seats.repartition(shuffle_partitions(seats), "tile").sortWithinPartitions("tile", "side", "doc_id")
-    return written_pass(dealt, work, schema)
+    return materialize(map_batches(dealt, work, schema))
 
 
 def _connect(known: DataFrame, seats: DataFrame, originals: DataFrame, texts: DataFrame, matcher: Matcher) -> DataFrame:
@@ -135,7 +135,7 @@ def near_duplicate_groups(
     or go together: they take the smallest component that any of their texts reaches.
     """
     matcher, texts = Matcher(shingle_words, threshold, miss_probability), texts_of(documents)
-    signed = written_pass(texts, matcher.sign, SIGNED)
+    signed = materialize(map_batches(texts, matcher.sign, SIGNED))
     linkable = signed.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
     traits = (F.min(name).alias(name) for name in ("doc_id", "signature"))
     originals = materialize(linkable.groupBy("digest").agg(*traits, F.max("n_bytes").alias("n_bytes")))

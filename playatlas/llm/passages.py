@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playatlas.llm.batches import binaries, chunks, lists, offsets_of, run_starts, scrambled
-from playatlas.llm.corpus import texts_of
+from playatlas.llm.corpus import map_batches, texts_of
 from playatlas.llm.words import Words, window_hashes
 
 # Perfect difference sets (Singer, 1938) by period: the sparsest covers there are.
@@ -38,6 +38,7 @@ COVERS = {
 # A longer period means fewer but shorter anchors. Below this share of a window, too many would match by chance.
 MIN_ANCHOR_SHARE = 0.4
 
+SIGHTING = "doc_id long, settled boolean"
 CLEANED = "doc_id long, text string, n_words long, n_removed long, spans array<struct<start: long, end: long>>"
 
 
@@ -159,10 +160,10 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50) -> DataFram
     search, texts = _Search(window, period), texts_of(documents)
 
     # Which sightings a chunk settles depends on the order of its rows, so a retried task must get the same order.
-    anchors = texts.sortWithinPartitions("doc_id").mapInArrow(search.anchor, "hash long, doc_id long, settled boolean")
+    anchors = map_batches(texts.sortWithinPartitions("doc_id"), search.anchor, f"hash long, {SIGHTING}")
     is_shared = F.min("doc_id").over(_rivals("hash")) < F.max("doc_id").over(_rivals("hash"))
     anchored = _with_marks(texts, anchors, is_shared, "inner")
 
-    windows = anchored.mapInArrow(search.extend, "hash long, check int, doc_id long, settled boolean")
+    windows = map_batches(anchored, search.extend, f"hash long, check int, {SIGHTING}")
     is_later = F.col("doc_id") > F.min("doc_id").over(_rivals("hash", "check"))
-    return _with_marks(texts, windows, is_later, "left").mapInArrow(search.remove, CLEANED)
+    return map_batches(_with_marks(texts, windows, is_later, "left"), search.remove, CLEANED)

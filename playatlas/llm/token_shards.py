@@ -19,16 +19,20 @@ from pyspark.sql.types import StructType
 
 from playatlas.llm.batches import chunks
 from playatlas.llm.bpe import BLOCK_BYTES, Vocabulary, encode_texts
-from playatlas.llm.corpus import texts_of
+from playatlas.llm.corpus import map_batches, texts_of
 from playatlas.llm.shard_files import LAYOUT_FILE, Layout, fragments_of, write_shards
 from playatlas.operators.joins import shuffle_partitions
+from playatlas.session import temporary_settings
 from playatlas.sources import filesystem
-from playatlas.sources.scratch import materialize, short_lived_shuffles, temporary_scratch
+from playatlas.sources.scratch import materialize, temporary_scratch
 from playatlas.sources.tables import Table
 
 # Shards are written in up to this many waves. Only one wave's shuffle is on disk, and a stop loses only that one.
 MAX_WAVES = 4
 
+# Spark frees an action's shuffle files when it ends, not at some later garbage collection.
+SHORT_LIVED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 RUN = "part int, start long, n_tokens long, digest long, tokens binary"
 INDEX = "slot long, sequence_no long, file_name string, byte_offset long, crc32 long"
 
@@ -92,9 +96,9 @@ def write_token_shards(
     spark = documents.sparkSession
     folder = filesystem.qualified(spark, folder)
     coding = {"dtype": "<u2" if len(vocabulary) <= 1 << 16 else "<u4", "end_token": vocabulary.special_ids[end_token]}
-    with temporary_scratch(), short_lived_shuffles(spark):
+    with temporary_scratch(), temporary_settings(spark, SHORT_LIVED_SHUFFLES):
         ordered = texts_of(documents).orderBy("doc_id", F.xxhash64("text"))
-        runs = materialize(ordered.mapInArrow(partial(_encode_runs, vocabulary=vocabulary, **coding), RUN))
+        runs = materialize(map_batches(ordered, partial(_encode_runs, vocabulary=vocabulary, **coding), RUN))
         totals = F.sum("n_tokens").alias("n_tokens"), F.sum(F.col("digest").cast("decimal(19)")).alias("digest")
         parts = sorted(runs.groupBy("part").agg(*totals).collect())
         *starts, n_tokens = accumulate((row.n_tokens for row in parts), initial=0)
@@ -113,7 +117,8 @@ def write_token_shards(
             # Slots are spread evenly, so the borders of their ranges are known without sampling.
             n_ranges = min(len(shards), shuffle_partitions(runs))
             slot_range = F.expr(f"int((slot div {sequences_per_shard} - {first}) * {n_ranges} div {len(shards)})")
-            fragments = runs.mapInArrow(cut, "slot long, at long, tokens binary").repartitionById(n_ranges, slot_range)
-            write = partial(write_shards, folder=folder, layout=layout)
-            index.append(fragments.sortWithinPartitions("slot", "at").mapInArrow(write, INDEX), shards_done=shards.stop)
+            fragments = map_batches(runs, cut, "slot long, at long, tokens binary")
+            in_order = fragments.repartitionById(n_ranges, slot_range).sortWithinPartitions("slot", "at")
+            written = map_batches(in_order, partial(write_shards, folder=folder, layout=layout), INDEX)
+            index.append(written, shards_done=shards.stop)
     return index.read()

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from playatlas.llm.batches import binaries, chunks, lists, offsets_of
 from playatlas.llm.bpe import BLOCK_BYTES, Vocabulary, decode_texts, encode_texts
-from playatlas.llm.corpus import texts_of
+from playatlas.llm.corpus import map_batches, texts_of
 from playatlas.llm.merges import NO_TOKEN
 
 
@@ -25,7 +25,7 @@ def encode_documents(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             token_ids = lists(*encode_texts(vocabulary, chunk["text"]))
             yield pa.record_batch({"doc_id": chunk["doc_id"], "token_ids": token_ids})
 
-    return texts_of(documents).mapInArrow(encode, "doc_id long, token_ids array<int>")
+    return map_batches(texts_of(documents), encode, "doc_id long, token_ids array<int>")
 
 
 def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -37,7 +37,7 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             offsets = offsets_of(batch["token_ids"].value_lengths().fill_null(0).to_numpy())
             yield pa.record_batch({"doc_id": batch["doc_id"], "text": decode_texts(vocabulary, tokens, offsets)})
 
-    return encoded.select(F.col("doc_id").cast("long"), "token_ids").mapInArrow(decode, "doc_id long, text string")
+    return map_batches(encoded.select(F.col("doc_id").cast("long"), "token_ids"), decode, "doc_id long, text string")
 
 
 def round_trip(documents: DataFrame, vocabulary: Vocabulary, packed: bool = False) -> DataFrame:
@@ -62,4 +62,4 @@ def round_trip(documents: DataFrame, vocabulary: Vocabulary, packed: bool = Fals
 
     ids = "binary" if packed else "array<int>"
     schema = f"doc_id long, n_tokens long, token_ids {ids}, decoded string, lossless boolean"
-    return texts_of(documents).mapInArrow(encode_and_decode, schema)
+    return map_batches(texts_of(documents), encode_and_decode, schema)
