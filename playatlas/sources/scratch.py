@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from playatlas.sources.filesystem import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _roots: dict[tuple[str, str], OwnFolder] = {}
 _temporary_folders: ContextVar[list[OwnFolder]] = ContextVar("temporary_folders")
@@ -63,17 +62,6 @@ def temporary_scratch() -> Iterator[None]:
             folder.discard()
 
 
-@contextmanager
-def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Within the block, Spark frees an action's shuffle files when it ends, not at some later garbage collection."""
-    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
-
-
 @dataclass(frozen=True)
 class Snapshot:
     """Rows written to scratch space, and the folder to discard once nothing reads them any more."""
