@@ -20,7 +20,7 @@ DEFAULT_FILE = "byte_bpe_50k.json"
 
 # Input per step of a transducer. Each distinct piece of a block is merged once, so a larger one saves work,
 # but its arrays take over twenty times its size.
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 
 # The bytes that a byte-level vocabulary spells as themselves. The others take the characters from U+0100 on.
 PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
