@@ -1,16 +1,18 @@
-"""Approximate nearest neighbors among sparse vectors with positive weights and length 1."""
+"""Exact nearest neighbors among sparse vectors with positive weights and length 1."""
 
 import sys
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from playatlas.operators.joins import shuffle_partitions
+from playatlas.operators.joins import lookup, shuffle_partitions
 from playatlas.operators.ranking import top_per_group, with_position
+from playatlas.sources.scratch import materialize
 
 # The search within a block travels with its tasks, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -18,6 +20,14 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 N_LEADING = 5
 BLOCK_SIZE = 1024
 
+# Either side of a tile has up to about this many blocks. A common dimension gets more tiles, not larger ones.
+BLOCKS_PER_TILE = 8
+
+# Cosines that differ by a smaller share than this are tied.
+ROUNDING = 1e-12
+
+FOUND = "id bigint, partner bigint, cosine double"
+
 
 def _search_block(filed: pa.Table, k: int) -> pa.Table:
     ids, first = np.unique(filed["id"].to_numpy(), return_index=True)
@@ -43,22 +53,103 @@ def _signatures(n_leading: int) -> Column:
     return F.filter(F.array(*keys), lambda key: F.array_size(key) > 0)
 
 
-def nearest_vectors(vectors: DataFrame, k: int, n_leading: int = N_LEADING, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """Up to ``k`` near ``partner`` vectors for each ``id``, with their ``rank`` and exact ``cosine`` above 0.
-
-    ``vectors`` has the columns ``id``, ``dimensions`` (heaviest first) and ``weights``. Each vector is filed
-    under a few signatures, and one sort brings those with the same heavy dimensions together. The sorted
-    rows are compared in blocks of fixed size, so the work grows linearly even if one dimension is everywhere.
-    More leading dimensions or larger blocks find more of the true neighbors. Blocks are cut by position in the
-    sorted order, so the result depends on these two settings and not on how the rows are partitioned.
-    """
+def _first_guesses(vectors: DataFrame, k: int, n_leading: int, block_size: int) -> DataFrame:
+    """Good partners in linear time: one sort by signature brings similar vectors together, to be compared in blocks."""
     filed = vectors.withColumn("signature", F.explode(_signatures(n_leading)))
-    found = (
+    return (
         with_position(filed, ["signature", F.desc(F.col("weights")[0]), "id"])
         .select(F.floor(F.col("position") / block_size).alias("block"), "id", "dimensions", "weights")
         .repartition(shuffle_partitions(vectors), "block")
         .groupBy("block")
-        .applyInArrow(lambda block: _search_block(block, k), "id bigint, partner bigint, cosine double")
+        .applyInArrow(lambda block: _search_block(block, k), FOUND)
+    )
+
+
+def _matrix(vectors: pa.RecordBatch, dimensions: pa.Array) -> np.ndarray:
+    """The vectors' weights in the given dimensions."""
+    columns = pc.index_in(vectors["dimensions"].flatten(), dimensions).fill_null(len(dimensions)).to_numpy()
+    matrix = np.zeros((len(vectors), len(dimensions) + 1))
+    matrix[vectors["dimensions"].value_parent_indices().to_numpy(), columns] = vectors["weights"].flatten().to_numpy()
+    return matrix[:, :-1]
+
+
+def _search_tile(seeking: pa.Table, holding: pa.Table, k: int, block_size: int) -> pa.Table:
+    """For each seeker, the ``k`` nearest holders among those that beat its ``floor``."""
+    if not len(seeking) or not len(holding):
+        return pa.schema({"id": pa.int64(), "partner": pa.int64(), "cosine": pa.float64()}).empty_table()
+    order = [("weight", "descending"), ("id", "ascending")]
+    (seekers,), (holders,) = (side.sort_by(order).combine_chunks().to_batches() for side in (seeking, holding))
+    ids, weight, rest, floor = (seekers[name].to_numpy() for name in ("id", "weight", "rest", "floor"))
+    best, partners = np.repeat(floor[:, None], k, axis=1), np.zeros((len(ids), k), np.int64)
+    for start in range(0, len(holders), block_size):
+        block = holders.take(np.arange(start, min(start + block_size, len(holders))))
+        others, held = block["id"].to_numpy(), block["weight"].to_numpy()
+        dimensions = block["dimensions"].flatten().unique()
+        matrix = _matrix(block, dimensions)
+        ideal = np.clip(weight / np.hypot(weight, rest), held.min(), held.max())
+        at_most = weight * ideal + rest * np.sqrt(1 + ROUNDING - ideal**2)
+        hopeful = np.flatnonzero(at_most > best.min(axis=1))
+        for first in range(0, len(hopeful), block_size):
+            rows = hopeful[first : first + block_size]
+            cosines = _matrix(seekers.take(rows), dimensions) @ matrix.T
+            cosines[ids[rows, None] == others] = 0
+            improves = cosines.max(axis=1) > best[rows].min(axis=1)
+            rows = rows[improves]
+            offers = np.hstack([best[rows], cosines[improves]])
+            offered = np.hstack([partners[rows], np.broadcast_to(others, (len(rows), len(others)))])
+            nearest = np.argpartition(-offers, k - 1, axis=1)[:, :k]
+            best[rows], partners[rows] = (np.take_along_axis(values, nearest, 1) for values in (offers, offered))
+    rows, places = np.nonzero(best > floor[:, None])
+    return pa.table({"id": ids[rows], "partner": partners[rows, places], "cosine": best[rows, places]})
+
+
+def _better_partners(vectors: DataFrame, guesses: DataFrame, k: int, block_size: int) -> DataFrame:
+    """The nearest partners that beat a vector's ``floor``, the cosine of its ``k``-th guess or else 0.
+
+    A vector *seeks* a partner among the *holders* of the heaviest of its dimensions that the two share. If they have
+    the weights w and h there, and its lighter weights have the length r, their cosine is at most w h + r sqrt(1 - h^2)
+    by the Cauchy-Schwarz inequality. A dimension or a block is skipped only where this bound can't beat the floor.
+    """
+    entries = vectors.select("*", F.posexplode("dimensions").alias("place", "dimension"))
+    entries = entries.withColumn("weight", F.get("weights", F.col("place")))
+    floors = guesses.where(F.col("rank") == k).select("id", (F.col("cosine") * (1 + ROUNDING)).alias("floor"))
+    lighter = F.slice("weights", F.col("place") + 2, F.size("weights"))
+    rest = F.sqrt(F.aggregate(lighter, F.lit(0.0), lambda total, weight: total + weight * weight))
+    seekers = materialize(
+        entries.join(floors, "id", "left")
+        .withColumns({"floor": F.zeroifnull("floor"), "rest": rest})
+        .where(F.hypot("weight", "rest") > F.col("floor"))
     )
+    n_bands = F.ceil(F.count("*") / (BLOCKS_PER_TILE * block_size))
+    n_rows = seekers.groupBy("dimension").agg(n_bands.alias("n_rows"))
+    grids = materialize(n_rows.join(entries.groupBy("dimension").agg(n_bands.alias("n_columns")), "dimension"))
+    tile = ["dimension", "row", "column"]
+
+    def side(rows: DataFrame, own: str, across: str) -> GroupedData:
+        placed = (
+            lookup(rows, grids, "dimension")
+            .withColumn(own, F.pmod(F.xxhash64("id"), f"n_{own}s"))
+            .withColumn(across, F.explode(F.sequence(F.lit(0), F.col(f"n_{across}s") - 1)))
+        )
+        return placed.drop("place", "n_rows", "n_columns").repartition(shuffle_partitions(rows), *tile).groupBy(*tile)
+
+    tiles = side(seekers, "row", "column").cogroup(side(entries, "column", "row"))
+    return tiles.applyInArrow(lambda seeking, holding: _search_tile(seeking, holding, k, block_size), FOUND)
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
     distinct = found.repartition("id").groupBy("id", "partner").agg(F.max("cosine").alias("cosine"))
     return top_per_group(distinct, ["id"], [F.desc("cosine"), "partner"], k)
+
+
+def nearest_vectors(vectors: DataFrame, k: int, n_leading: int = N_LEADING, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """The up to ``k`` nearest ``partner`` vectors of each ``id``, with their ``rank`` and ``cosine`` above 0.
+
+    ``vectors`` has the columns ``id``, ``dimensions`` (heaviest first) and ``weights``. A first pass guesses
+    partners from the ``n_leading`` heaviest dimensions, and a second finds all that are better, in bounded tiles.
+    The two settings only affect the time taken and the choice among ties. At worst, the work is quadratic in
+    the number of vectors that share a dimension.
+    """
+    vectors = materialize(vectors)
+    guesses = materialize(_ranked(_first_guesses(vectors, k, n_leading, block_size), k))
+    return _ranked(guesses.drop("rank").unionByName(_better_partners(vectors, guesses, k, block_size)), k)

@@ -114,10 +114,10 @@ def approx_tag_revenue_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_tag_neighbors(
     spark: SparkSession, data_dir: str, k: int = 10, n_leading: int = N_LEADING, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
-    """Find about the ``k`` closest apps to each app by weighted tags, which also serves apps without reviews.
+    """Find the ``k`` closest apps to each app by weighted tags, which also serves apps without reviews.
 
-    An app is compared with ``block_size`` others for every two of its ``n_leading`` heaviest tags. Raise either to
-    find more of the true neighbors in a larger catalog.
+    An app is first compared with ``block_size`` others for every two of its ``n_leading`` heaviest tags, and then with
+    all that could still be closer. So the lists are exact under any settings, but for the choice among ties.
     """
     apps = spread(read_table(spark, data_dir, "apps").select("appid", "tagids"))
     vectors = unit_tag_vectors(apps).toDF("id", "dimensions", "weights")

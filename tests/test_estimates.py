@@ -100,3 +100,26 @@ def test_tag_neighbors(spark, any_dir):
     best = {appid: [cosine for cosine in np.sort(cosines[row])[-10:] if cosine > 1e-9] for appid, row in row_of.items()}
     hits = sum(cosine >= best[appid][0] - 1e-9 for appid in found for cosine in found[appid])
     assert hits >= 0.9 * sum(map(len, best.values()))
+
+
+@pytest.mark.parametrize(("n_leading", "block_size"), [(5, 16), (1, 4)])
+def test_tag_neighbors_are_exact_when_a_tag_fills_many_blocks(spark, tmp_path, n_leading, block_size):
+    rng = np.random.default_rng(4)
+    tag_lists = [[1, 2, *rng.choice(np.arange(3, 30), 6, replace=False).tolist()] for _ in range(300)]
+    weighted = [{tagid: int(rng.integers(1, 100)) + 40 * (tagid < 3) for tagid in tags} for tags in tag_lists]
+    copies = [{1: 5}] * 20
+    sharing_only_their_lightest = [{99: 1} | dict.fromkeys(range(start, start + 6), 900) for start in (100, 200)]
+    apps = [
+        {"appid": appid, "tagids": [{"tagid": tagid, "weight": weight} for tagid, weight in tags.items()]}
+        for appid, tags in enumerate([*weighted, *copies, *sharing_only_their_lightest])
+    ]
+    data_dir = write_tables(tmp_path, apps=apps)
+    _, vectors = tag_matrix(data_dir)
+    cosines = vectors @ vectors.T
+    np.fill_diagonal(cosines, 0)
+    found = defaultdict(dict)
+    for appid, _, other, cosine in tuples(estimates.approx_tag_neighbors(spark, data_dir, 10, n_leading, block_size)):
+        assert cosine == pytest.approx(cosines[appid, other])
+        found[appid][other] = cosine
+    for appid, best in enumerate(-np.sort(-cosines)[:, :10]):
+        assert list(found[appid].values()) == pytest.approx(best[best > 0].tolist())
