@@ -46,6 +46,18 @@ def test_a_long_list_is_filled_from_neighbors_and_not_from_the_charts(spark):
     assert [row.score > 0 for row in recommend(history, 30).where("group = 1").collect()] == [True] * 30
 
 
+def test_scores_are_summed_over_all_partners_however_far_down(spark):
+    owns = np.random.default_rng(5).random((80, 70)) < np.linspace(0.03, 0.3, 80)[:, None]
+    history = spark.createDataFrame(np.argwhere(owns).tolist(), "group bigint, item bigint")
+    shared, sizes = owns.T.astype(int) @ owns, owns.sum(axis=0)
+    exact = np.where(owns, 0, owns @ (shared / (sizes[:, None] + sizes - shared)))
+    best = -np.sort(-exact)
+    found = recommend(history, 3).collect()
+    assert len(found) == 3 * owns.any(axis=1).sum()
+    assert [row.score for row in found] == pytest.approx([exact[row.group, row.item] for row in found])
+    assert [row.score for row in found] == pytest.approx([best[row.group, row.rank - 1] for row in found])
+
+
 def test_the_rarest_of_many_tags_has_an_effect(spark):
     common = [{"tagid": tagid} for tagid in range(1, 1101)]
     apps = frame(spark, "apps", [{"appid": n, "tagids": common + [{"tagid": 0}] * (n < 90)} for n in range(200)])
