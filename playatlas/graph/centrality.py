@@ -1,5 +1,6 @@
 """Three senses in which a node is central: PageRank, harmonic closeness and betweenness."""
 
+import itertools
 from collections.abc import Iterator
 from functools import reduce
 
@@ -14,6 +15,11 @@ from playatlas.sources.scratch import materialize
 
 BETWEENNESS_ERROR = 0.17
 
+# The nodes with the highest estimates should hold this share of the betweenness of the truly highest,
+# even if every estimate is off by this many standard errors in the worse direction.
+TOP_SHARE = 0.8
+STANDARD_ERRORS = 3
+
 
 def pagerank(graph: Graph, damping: float = 0.85, tolerance: float = 0.005) -> DataFrame:
     """Each ``node`` with its weighted PageRank ``score``, within the relative ``tolerance``. Scores sum to 1.
@@ -114,19 +120,44 @@ def _dependencies(graph: Graph, search: Search) -> Iterator[DataFrame]:
             state = graph.by_origin(state.where("is_new"))
 
 
-def betweenness(graph: Graph, error: float = BETWEENNESS_ERROR) -> DataFrame:
-    """Each ``node`` with an unbiased estimate of its ``betweenness``.
+def _top_is_backed(estimates: DataFrame, k: int) -> bool:
+    """Whether the best ``k`` keep their ``TOP_SHARE`` when each loses its ``margin`` and all others gain theirs."""
+    estimate, margin = F.col("betweenness"), F.col("margin")
+    leaders = estimates.orderBy(estimate.desc(), "node").limit(k)
+    at_least = dict(leaders.select("node", F.greatest(estimate - margin, "total")).collect())
+    others = estimates.where(~F.col("node").isin(list(at_least))).select((estimate + margin).alias("at_most"))
+    rivals = [row.at_most for row in others.orderBy(F.desc("at_most")).take(k)]
+    return sum(at_least.values()) >= TOP_SHARE * sum(sorted([*at_least.values(), *rivals], reverse=True)[:k])
+
+
+def betweenness(graph: Graph, error: float = BETWEENNESS_ERROR, k: int | None = None) -> DataFrame:
+    """Each ``node`` with an estimate of its ``betweenness``, unbiased for any fixed number of origins.
 
     Paths are followed from ln(2n) / (2 error^2) origins among a component's n nodes, or from all if these are fewer.
-    By Hoeffding's inequality, less than one node is then expected to be off by ``error`` times n^2 or more.
+    With ``k``, the origins are then doubled until the estimates' own standard errors show that the best ``k`` nodes
+    hold ``TOP_SHARE`` of the betweenness of the truly best. At worst all nodes become origins, which is exact.
 
     A path counts 3x^2 - 2x^3 for a node a share x of the way along it. The weights of both directions add up to 1,
     and nodes aren't overrated just for lying near an origin (after Geisberger et al., 2008).
     """
     components = connected_components(graph.links)
-    n_origins = F.least(F.ceil(F.log(2 * F.col("size")) / (2 * error**2)), "size")
-    most_origins = components.agg(F.max(n_origins)).first()[0] or 1
-    search = shortest_paths(graph, sample_origins(components, most_origins).where(F.col("rank") <= n_origins))
-    earned = reduce(DataFrame.union, _dependencies(graph, search), components.select("node", F.lit(0.0).alias("part")))
-    totals = earned.groupBy("node").agg(F.sum("part").alias("total")).join(components, "node")
-    return totals.select("node", (F.col("total") * F.col("size") / n_origins).alias("betweenness"))
+    size, total, part = F.col("size"), F.col("total"), F.col("part")
+    sums = components.select("node", F.lit(0.0).alias("total"), F.lit(0.0).alias("squares"))
+    n_done = F.lit(0)
+    for doublings in itertools.count():
+        n_origins = F.least(F.ceil(F.log(2 * size) / (2 * error**2)) * 2**doublings, size)
+        most_origins, is_sample = components.agg(F.max(n_origins), F.bool_or(n_origins < size)).first()
+        origins = sample_origins(components, most_origins or 1).where(F.col("rank").between(n_done + 1, n_origins))
+        parts = _dependencies(graph, shortest_paths(graph, origins))
+        earned = (rows.toDF("node", "part").select("node", part, part * part) for rows in parts)
+        by_node = reduce(DataFrame.union, earned, sums).groupBy("node")
+        sums = materialize(by_node.sum("total", "squares").toDF(*sums.columns))
+        n_done = n_origins
+        variance = F.greatest(F.col("squares") - total * total / n_done, F.lit(0)) / F.greatest(n_done - 1, F.lit(1))
+        # Origins are drawn without replacement. A single one says nothing about the variance.
+        margin = F.when(n_done > 1, STANDARD_ERRORS * F.sqrt(variance * size * (size - n_done) / n_done))
+        estimates = sums.join(components, "node").withColumns(
+            {"betweenness": total * size / n_done, "margin": margin.otherwise(size**2)}
+        )
+        if not k or not is_sample or _top_is_backed(estimates, k):
+            return estimates.select("node", "betweenness")

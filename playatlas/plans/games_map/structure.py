@@ -82,9 +82,10 @@ def approx_bridge_apps(
 ) -> DataFrame:
     """Find the ``k`` apps that most often lie between different audiences, by estimated betweenness.
 
-    Half the ``error`` takes four times as many sampled origins.
+    Origins are added until the standard errors show that these apps hold 80% of the betweenness of the truly best.
+    Half the ``error`` starts with four times as many.
     """
-    scores = betweenness(_graph(spark, data_dir, threshold), error).withColumnRenamed("node", "appid")
+    scores = betweenness(_graph(spark, data_dir, threshold), error, k).withColumnRenamed("node", "appid")
     return top_per_group(scores, [], [F.desc("betweenness"), "appid"], k).select("rank", "appid", "betweenness")
 
 

@@ -150,6 +150,15 @@ def test_betweenness_from_a_sample_finds_the_bridges(graph, textbook):
     assert estimated.total() == pytest.approx(exact.total(), rel=0.2)
 
 
+def test_origins_are_added_until_the_top_is_backed(spark):
+    dice = random.Random(1)
+    textbook = Textbook([(*pair, 1.0) for pair in combinations(range(16), 2) if dice.random() < 0.45])
+    graph, exact = textbook.on_spark(spark), Counter(textbook.betweenness())
+    leaders = dict(Counter(dict(betweenness(graph, error=0.7, k=3).collect())).most_common(3))
+    assert sum(exact[node] for node in leaders) >= 0.8 * sum(dict(exact.most_common(3)).values())
+    assert leaders == pytest.approx({node: exact[node] for node in leaders}, rel=0.1)
+
+
 def test_communities_improve_on_the_heaviest_neighbors_and_stay_within_components(graph, textbook):
     found = tuples(communities(graph))
     community_of = {node: community for node, community, _ in found}
