@@ -3,11 +3,11 @@
 A text's tokens are its words, with A to Z in lower case, and then one end token. Every token belongs to a *symbol*:
 the end and each of the commonest words have their own, and all other words share one with others by their ending. So
 
-    P(token | context) = P(class | context) · P(symbol | class, context) · P(token | symbol)
+    P(token | context) = P(class | context) · P(symbol | class, context) · P(token | symbol, context)
 
-The first two factors are the softmax steps of ``maxent``. The last is the token's add-one share of its symbol's count,
-with one share left for unknown words. Counts are exact and cover the whole vocabulary, which stays a table: only a
-head of bounded size goes to the tasks, and the remaining words are joined, among which none can be hot.
+All factors are softmax steps of ``maxent``, and contexts are made of whole words. A shared symbol branches until each
+training word has a *leaf* of its own, with one more for unknown words, so the model grows with the vocabulary. Exact
+counts for the unigram score stay a table: a head of bounded size goes to the tasks, and the other words are joined.
 """
 
 import math
@@ -20,6 +20,7 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 import zstandard
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 
 from playatlas.llm.batches import binaries, bytes_of, chunks, lists, portions, ranges
 from playatlas.llm.corpus import map_batches, texts_of
-from playatlas.llm.maxent import END, FEATURES, MaxentModel
+from playatlas.llm.maxent import END, FEATURES, Branches, MaxentModel, grow_branches
 from playatlas.llm.words import Words
 from playatlas.operators.joins import lookup
 from playatlas.sources.scratch import materialize, temporary_scratch
@@ -37,6 +38,9 @@ END_TOKEN = b""
 
 ENDING_BYTES = 3
 
+# A word's key is its symbol followed by this many bits of its hash.
+HASH_BITS = 48
+
 # The head has no longer words, which bounds its size.
 LONGEST_HEAD_WORD = 32
 
@@ -49,7 +53,7 @@ MIN_TOKENS_PER_TASK = 1_000_000
 # Tallies are summed in about as many blocks as there are tasks sending them, but in none smaller than this.
 MIN_BLOCK_SIZE = 1024
 
-SCORED = "doc_id long, n_tokens long, n_known long, log_counts double, log_rest double, tail array<binary>"
+SCORED = "doc_id long, n_tokens long, n_known long, log_counts double, score double, tail array<binary>"
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
@@ -81,6 +85,27 @@ class Alphabet:
         return F.when(token.isin(own), F.array_position(F.lit(own), token) - 1).otherwise(by_ending)
 
 
+def _keys(tokens: pa.Array, alphabet: Alphabet) -> np.ndarray:
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, tokens.to_numpy(zero_copy_only=False)), np.uint64, len(tokens))
+    return alphabet.symbols(tokens).astype(np.uint64) << HASH_BITS | hashes >> 64 - HASH_BITS
+
+
+@dataclass(frozen=True)
+class Vocabulary:
+    """The sorted ``keys`` of the words that share a symbol, and their ``leaves``. Hash 0 stands for unknown words."""
+
+    keys: np.ndarray
+    leaves: np.ndarray
+
+    def leaves_of(self, tokens: pa.Array, alphabet: Alphabet) -> np.ndarray:
+        """The leaf of each token. A symbol that isn't shared is a leaf itself."""
+        keys = _keys(tokens, alphabet)
+        symbols, places = keys >> HASH_BITS, np.searchsorted(self.keys, keys)
+        is_unknown = self.keys.take(places, mode="clip") != keys
+        places[is_unknown] = np.searchsorted(self.keys, symbols[is_unknown] << HASH_BITS)
+        return np.where(symbols < alphabet.n_symbols // 2, symbols, self.leaves[places]).astype(np.uint32)
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """``counts`` has every training ``token`` with its count ``n``, and ``head`` the commonest of these rows."""
@@ -90,6 +115,7 @@ class LanguageModel:
     n_tokens: int
     n_distinct: int
     alphabet: Alphabet
+    vocabulary: Vocabulary
     maxent: MaxentModel
 
 
@@ -99,10 +125,28 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"token": distinct, "n": np.bincount(numbers)})
 
 
-def _spell(batches: Iterator[pa.RecordBatch], alphabet: Alphabet) -> Iterator[pa.RecordBatch]:
+def _vocabulary(counts: DataFrame, alphabet: Alphabet, width: int) -> tuple[Vocabulary, Branches]:
+    """A leaf for every word that shares a symbol, and branches whose priors are the words' add-one counts."""
+    unknown = np.arange(alphabet.n_symbols // 2, alphabet.n_symbols, dtype=np.uint64) << HASH_BITS
+
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = _keys(batch["token"], alphabet)
+            yield pa.record_batch({"key": keys.view(np.int64), "n": batch["n"]}).filter(keys >= unknown[0])
+
+    words = map_batches(counts, keyed, "key long, n long").toArrow()
+    keys = np.append(unknown, words["key"].to_numpy().view(np.uint64))
+    order = np.argsort(keys)
+    shares = np.append(np.zeros(len(unknown), np.float32), words["n"].to_numpy().astype(np.float32))[order] + 1
+    keys = keys[order]
+    leaves, branches = grow_branches((keys >> HASH_BITS).astype(np.uint16), shares, width)
+    return Vocabulary(keys, leaves), branches
+
+
+def _spell(batches: Iterator[pa.RecordBatch], alphabet: Alphabet, vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, TEXT_CHUNK_BYTES):
         numbers, distinct, offsets = _tokens(chunk["text"])
-        symbols = binaries(alphabet.symbols(distinct).take(numbers), offsets)
+        symbols = binaries(vocabulary.leaves_of(distinct, alphabet).take(numbers), offsets)
         yield pa.record_batch({"seed": chunk["seed"], "symbols": symbols})
 
 
@@ -124,15 +168,15 @@ def _gradient_step(texts: DataFrame, n_tasks: int, model: MaxentModel) -> Maxent
     """Tasks tally their texts under the current factors, the tallies are summed by a shuffle, and a step is taken."""
     prior, factors, features = model.prior, model.factors, model.features
     n_blocks = min(n_tasks, math.ceil(factors.size / MIN_BLOCK_SIZE))
-    current: Broadcast = texts.sparkSession.sparkContext.broadcast(factors)
+    current: Broadcast = texts.sparkSession.sparkContext.broadcast((factors, model.branches))
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        local = MaxentModel(prior, current.value, features)
+        local = MaxentModel(prior, current.value[0], features, current.value[1])
         tallies = np.zeros((2, local.factors.size), np.uint32)
-        for chunk in chunks(batches, 2 * SYMBOLS_AT_ONCE, "symbols"):
+        for chunk in chunks(batches, 4 * SYMBOLS_AT_ONCE, "symbols"):
             data, offsets = bytes_of(chunk["symbols"])
-            seeds = ranges(chunk["seed"].to_numpy(), np.diff(offsets) // 2).view(np.uint64)
-            local.tally(data.view(np.uint16), seeds, *tallies)
+            seeds = ranges(chunk["seed"].to_numpy(), np.diff(offsets) // 4).view(np.uint64)
+            local.tally(data.view(np.uint32), seeds, *tallies)
         return (_block(*block) for block in enumerate(np.array_split(tallies.ravel(), n_blocks)))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -186,38 +230,40 @@ def train_language_model(
     prior[n_own:] += 1
     prior[END] = max(prior[END], 1)
 
-    maxent = MaxentModel(prior.reshape(width, width), np.ones((1 << table_bits, width), np.float32), features)
+    vocabulary, branches = _vocabulary(counts, alphabet, width)
+    maxent = MaxentModel(prior.reshape(width, width), np.ones((1 << table_bits, width), np.float32), features, branches)
+    spell = partial(_spell, alphabet=alphabet, vocabulary=vocabulary)
     with temporary_scratch():
         seeded = texts.select(F.xxhash64("doc_id", "text").alias("seed"), "text")
-        spelled = materialize(map_batches(seeded, partial(_spell, alphabet=alphabet), "seed long, symbols binary"))
+        spelled = materialize(map_batches(seeded, spell, "seed long, symbols binary"))
         n_tasks = max(1, int(n_tokens.sum()) // (n_steps * MIN_TOKENS_PER_TASK))
         for epoch in range(n_epochs):
             reseeded = spelled.withColumn("seed", F.xxhash64("seed", F.lit(epoch)))
             for step in range(n_steps):
                 maxent = _gradient_step(reseeded.where(F.pmod("seed", n_steps) == step), n_tasks, maxent)
-    return LanguageModel(counts, _head(short, head_size), int(n_tokens.sum()), int(n_distinct.sum()), alphabet, maxent)
+    head = _head(short, head_size)
+    return LanguageModel(counts, head, int(n_tokens.sum()), int(n_distinct.sum()), alphabet, vocabulary, maxent)
 
 
 def _score(
-    batches: Iterator[pa.RecordBatch], head: pa.Table, alphabet: Alphabet, maxent: MaxentModel
+    batches: Iterator[pa.RecordBatch], head: pa.Table, alphabet: Alphabet, vocabulary: Vocabulary, maxent: MaxentModel
 ) -> Iterator[pa.RecordBatch]:
-    """All of each text's score but the counts of its ``tail``, the tokens outside the head."""
-    log_totals = np.log10(np.maximum(maxent.prior.ravel(), 1))
+    """Each text's score, and its unigram counts but for those of its ``tail``, the tokens outside the head."""
     for chunk in chunks(batches, TEXT_CHUNK_BYTES):
         numbers, distinct, offsets = _tokens(chunk["text"])
-        symbols = alphabet.symbols(distinct).take(numbers)
+        symbols = vocabulary.leaves_of(distinct, alphabet).take(numbers)
         counts = head["n"].take(pc.index_in(distinct, head["token"])).fill_null(0).to_numpy()
         in_tail = np.flatnonzero((counts == 0).take(numbers))
         tail_offsets = np.searchsorted(in_tail, offsets)
         stretches = (symbols[offsets[some.start] : offsets[some.stop]] for some in portions(offsets, SYMBOLS_AT_ONCE))
-        log_rest = np.concatenate(list(map(maxent.log10_probabilities, stretches))) - log_totals.take(symbols)
+        logs = np.concatenate(list(map(maxent.log10_probabilities, stretches)))
         yield pa.record_batch(
             {
                 "doc_id": chunk["doc_id"],
                 "n_tokens": np.diff(offsets),
                 "n_known": np.diff(offsets - tail_offsets),
                 "log_counts": np.add.reduceat(np.log10(counts + 1).take(numbers), offsets[:-1]),
-                "log_rest": np.add.reduceat(log_rest, offsets[:-1]),
+                "score": np.add.reduceat(logs, offsets[:-1]),
                 "tail": lists(distinct.take(numbers[in_tail]), tail_offsets),
             }
         )
@@ -229,7 +275,7 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     ``score`` is the model's log10 probability of the text, and ``base_score`` that of add-one smoothed unigrams, for
     comparison. An empty or null text is scored as its end token. Null and repeated ids simply pass through.
     """
-    score = partial(_score, head=model.head, alphabet=model.alphabet, maxent=model.maxent)
+    score = partial(_score, head=model.head, alphabet=model.alphabet, vocabulary=model.vocabulary, maxent=model.maxent)
     scored = map_batches(texts_of(documents), score, SCORED)
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
     tails = (
@@ -243,5 +289,5 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
         "n_tokens",
         (F.col("n_known") + F.zeroifnull("n_in_tail")).alias("n_known"),
         (log_counts - F.col("n_tokens") * math.log10(model.n_tokens + model.n_distinct + 1)).alias("base_score"),
-        (log_counts + F.col("log_rest")).alias("score"),
+        "score",
     )

@@ -2,14 +2,15 @@
 
 A symbol is predicted in two steps, its class and then its place in the class. Either step is a softmax over ``width``
 outcomes, whose logits are a fixed prior plus one row of a hashed weight table per feature of the context. So a symbol
-costs a few short rows, however many symbols and features there are.
+costs a few short rows, however many symbols and features there are. *Branches* split a symbol into finer ones by
+further steps of the same kind, whose number grows with the logarithm of the finer symbols'.
 """
 
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 
-from playatlas.llm.batches import scrambled
+from playatlas.llm.batches import offsets_of, ranges, scrambled
 
 # The symbol that ends each text. It also stands for everything before a text's start.
 END = 0
@@ -17,6 +18,9 @@ END = 0
 # Each feature is made of the symbols this far back: a bigram, a trigram, and two skip bigrams.
 FEATURES = ((1,), (1, 2), (2,), (3,))
 
+# Further features, made of the symbols that branches start from. They carry over to contexts that are rare or new.
+COARSE_FEATURES = ((1,), (2,))
+
 # Symbols per step, few enough for their rows to stay in the cache.
 BATCH_SYMBOLS = 2048
 
@@ -26,6 +30,26 @@ DAMPING = 4.0
 # Keeps the product of a context's factors within the range of 32-bit floats.
 MAX_WEIGHT = 8.0
 
+# A row of counts for each further step, and the symbol that it splits. Its outcomes are numbered on from the prior's.
+Branches = tuple[np.ndarray, np.ndarray]
+
+
+def grow_branches(symbols: np.ndarray, counts: np.ndarray, width: int) -> tuple[np.ndarray, Branches]:
+    """A finer symbol of its own for each entry of the sorted ``symbols``, and the branches that lead to these."""
+    leaves, tables, parents, first = np.zeros(len(symbols), np.uint32), [], [], width**2
+    below, unplaced = leaves, slice(None)
+    while len(symbols):
+        distinct, sizes = np.unique(symbols, return_counts=True)
+        n_rows = -(-sizes // width)
+        places = ranges(offsets_of(n_rows)[:-1] * width, sizes)
+        table = np.zeros((n_rows.sum(), width), np.float32)
+        table.ravel()[places], below[unplaced] = counts, first + places
+        below, unplaced = np.repeat(distinct.astype(np.int64), n_rows), np.repeat(n_rows > 1, n_rows)
+        tables.append(table)
+        parents.append(below)
+        symbols, counts, first = below[unplaced], table.sum(axis=1)[unplaced], first + table.size
+    return leaves, (np.vstack(tables), np.concatenate(parents))
+
 
 class MaxentModel:
     """``prior`` has each symbol's count, in a row per class. ``factors`` has the weights' exponentials.
@@ -33,38 +57,56 @@ class MaxentModel:
     Multiplying factors in place of adding weights saves an exponential for every outcome of every symbol.
     """
 
-    def __init__(self, prior: np.ndarray, factors: np.ndarray, features: Sequence[Sequence[int]] = FEATURES):
+    def __init__(
+        self,
+        prior: np.ndarray,
+        factors: np.ndarray,
+        features: Sequence[Sequence[int]] = FEATURES,
+        branches: Branches | None = None,
+    ):
         self.prior, self.factors, self.features, self.width = prior, factors, features, len(prior)
-        # Row 0 is the step that picks a class, and row c + 1 the step within class c.
-        steps = np.vstack([prior.sum(axis=1), prior])
-        self._shares = (steps / np.maximum(steps.sum(axis=1, keepdims=True), 1)).astype(np.float32)
+        counts, parents = self.branches = branches or (prior[:0], np.zeros(0, np.int64))
+        # Row 0 is the step that picks a class, and row c + 1 the step within class c. The branches follow.
+        self._shares = np.vstack([prior.sum(axis=1), prior, counts], dtype=np.float32)
+        self._shares /= np.maximum(self._shares.sum(axis=1, keepdims=True), 1)
+        self._led_to_by = np.concatenate([[0], np.arange(self.width), parents + self.width])
+
+    def _coarse(self, symbols: np.ndarray) -> np.ndarray:
+        """The symbol of the prior that each one branches from, or is."""
+        symbols = symbols.astype(np.int64)
+        while (is_fine := symbols >= self.prior.size).any():
+            symbols[is_fine] = self.branches[1][symbols[is_fine] // self.width - self.width]
+        return symbols
 
     def _contexts(self, symbols: np.ndarray) -> np.ndarray:
         """For each feature and position, a hash of the feature's symbols before it in the same text."""
-        back = [symbols.astype(np.uint64)]
-        for distance in range(max(map(max, self.features))):
-            earlier = np.append(np.uint64(END), back[-1][:-1])
-            back.append(np.where(back[-1] == END, END, earlier) if distance else earlier)
         hashes = []
-        for number, distances in enumerate(self.features):
-            context = np.uint64(number << 32)
-            for distance in distances:
-                context = scrambled(context ^ back[distance])
-            hashes.append(context)
+        for sequence, features in ((symbols, self.features), (self._coarse(symbols), COARSE_FEATURES)):
+            back = [sequence.astype(np.uint64)]
+            for distance in range(max(map(max, features))):
+                earlier = np.append(np.uint64(END), back[-1][:-1])
+                back.append(np.where(back[-1] == END, END, earlier) if distance else earlier)
+            for distances in features:
+                context = np.uint64(len(hashes) << 32)
+                for distance in distances:
+                    context = scrambled(context ^ back[distance])
+                hashes.append(context)
         return np.stack(hashes).view(np.int64)
 
-    def _steps(self, symbols: np.ndarray) -> Iterator[tuple[int, slice, np.ndarray, np.ndarray, np.ndarray]]:
-        """Both levels for each batch of positions: the features' rows, the outcomes' odds, and the true outcomes."""
+    def _steps(self, symbols: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """All levels, last first, for each batch of positions: the features' rows, the odds, and the true outcomes."""
         contexts = self._contexts(symbols)
-        classes, members = (part.astype(np.int64) for part in np.divmod(symbols, self.width))
-        for level, (steps, outcomes) in enumerate([(np.zeros_like(classes), classes), (classes + 1, members)]):
-            for start in range(0, len(symbols), BATCH_SYMBOLS):
-                batch = slice(start, start + BATCH_SYMBOLS)
-                rows = contexts[:, batch] + steps[batch] & len(self.factors) - 1
-                odds = self._shares.take(steps[batch], axis=0)
+        for start in range(0, len(symbols), BATCH_SYMBOLS):
+            level, batch = 0, np.arange(start, min(start + BATCH_SYMBOLS, len(symbols)))
+            places = symbols[batch].astype(np.int64) + self.width
+            while len(batch):
+                steps, outcomes = np.divmod(places, self.width)
+                rows = contexts.take(batch, axis=1) + steps & len(self.factors) - 1
+                odds = self._shares.take(steps, axis=0)
                 for of_feature in rows:
                     odds *= self.factors.take(of_feature, axis=0)
-                yield level, batch, rows, odds, outcomes[batch]
+                yield level, batch, rows, odds, outcomes
+                level, batch, places = level + 1, batch[steps > 0], self._led_to_by[steps[steps > 0]]
 
     def log10_probabilities(self, symbols: np.ndarray) -> np.ndarray:
         """The logarithm of each symbol's probability after those before it. Texts lie end to end."""
@@ -79,11 +121,12 @@ class MaxentModel:
         Their difference is an unbiased gradient of the likelihood. Being whole numbers, drawn by one seed per
         position, the tallies of tasks add up to the same however the texts are divided among them.
         """
-        draws = (scrambled(seeds).view(np.uint32).reshape(-1, 2) / 2**32).astype(np.float32)
+        seeds = scrambled(seeds)
         running_sum, one = np.tri(self.width, dtype=np.float32), observed.dtype.type(1)
         for level, batch, rows, odds, outcomes in self._steps(symbols):
+            draws = (scrambled(seeds[batch] + np.uint64(level)) / 2.0**64).astype(np.float32)
             reached = running_sum @ odds.T
-            drawn = (reached[:-1] < reached[-1] * draws[batch, level]).sum(axis=0, dtype=np.uint8)
+            drawn = (reached[:-1] < reached[-1] * draws).sum(axis=0, dtype=np.uint8)
             np.add.at(observed, (rows * self.width + outcomes).ravel(), one)
             np.add.at(expected, (rows * self.width + drawn).ravel(), one)
 
@@ -91,4 +134,4 @@ class MaxentModel:
         """The model after one step up the gradient, scaled by each weight's curvature and shared among features."""
         step = (observed - expected) / ((observed + expected) / 2 + DAMPING) / len(self.features)
         weights = np.clip(np.log(self.factors) + step.reshape(self.factors.shape), -MAX_WEIGHT, MAX_WEIGHT)
-        return MaxentModel(self.prior, np.exp(weights), self.features)
+        return MaxentModel(self.prior, np.exp(weights), self.features, self.branches)

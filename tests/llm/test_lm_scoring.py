@@ -100,6 +100,23 @@ def test_word_order_is_learned(spark, model):
     assert ordered.score > 0.6 * ordered.base_score > ordered.base_score > shuffled.score
 
 
+def test_rarer_words_with_one_ending_are_told_apart_as_context_and_as_outcome(spark):
+    # These texts are made up for the test. Only the seven letters are common enough for symbols of their own.
+    texts = ["a b c d e f g " * 3, "a walking b", "c talking d"] * 50
+    trained = train_language_model(corpus(spark, numbered(texts)), width=4, table_bits=14, n_steps=2)
+    probes = [(1, "a walking"), (2, "a talking"), (3, "e walking b"), (4, "e talking b")]
+    scores = [row.score for row in sorted(score_documents(corpus(spark, probes), trained).collect())]
+    assert scores[0] > scores[1] + 0.05 and scores[2] > scores[3] + 0.05
+
+
+def test_every_training_word_has_its_own_outcome_and_all_outcomes_sum_to_one(model):
+    leaves = model.vocabulary.leaves_of(model.counts.toArrow()["token"].combine_chunks(), model.alphabet)
+    assert len(set(leaves)) == model.n_distinct
+    outcomes = {*leaves, *model.vocabulary.leaves}
+    logs = [model.maxent.log10_probabilities(np.array([leaves.max(), last]))[-1] for last in outcomes]
+    assert np.power(10, logs).sum() == pytest.approx(1, abs=1e-5)
+
+
 def test_the_weights_don_t_depend_on_how_the_texts_are_divided_among_tasks(spark, model, monkeypatch):
     monkeypatch.setattr(lm_scoring, "MIN_TOKENS_PER_TASK", 1)
     other = train_language_model(corpus(spark, TRAINING[::-1], 5), **SMALL)
