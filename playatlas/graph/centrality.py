@@ -7,9 +7,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playatlas.graph.blocks import ARCS_PER_BLOCK, Blocks
 from playatlas.graph.components import connected_components
 from playatlas.graph.network import STEPS_PER_SNAPSHOT, Graph, iterate, own
 from playatlas.graph.paths import Search, sample_origins, shortest_paths
+from playatlas.graph.sweeps import Sweeps
 from playatlas.operators.joins import overall
 from playatlas.sources.scratch import materialize
 
@@ -139,7 +141,11 @@ def betweenness(graph: Graph, error: float = BETWEENNESS_ERROR, k: int | None =
 
     A path counts 3x^2 - 2x^3 for a node a share x of the way along it. The weights of both directions add up to 1,
     and nodes aren't overrated just for lying near an origin (after Geisberger et al., 2008).
+
+    A small graph is searched with a row for each origin and link. A larger one is cut into blocks.
     """
+    is_small = graph.broadcasts_arcs and graph.n_arcs <= ARCS_PER_BLOCK
+    sweeps = None if is_small else Sweeps(Blocks(graph, ARCS_PER_BLOCK))
     components = connected_components(graph.links)
     size, total, part = F.col("size"), F.col("total"), F.col("part")
     sums = components.select("node", F.lit(0.0).alias("total"), F.lit(0.0).alias("squares"))
@@ -148,8 +154,11 @@ def betweenness(graph: Graph, error: float = BETWEENNESS_ERROR, k: int | None =
         n_origins = F.least(F.ceil(F.log(2 * size) / (2 * error**2)) * 2**doublings, size)
         most_origins, is_sample = components.agg(F.max(n_origins), F.bool_or(n_origins < size)).first()
         origins = sample_origins(components, most_origins or 1).where(F.col("rank").between(n_done + 1, n_origins))
-        parts = _dependencies(graph, shortest_paths(graph, origins))
-        earned = (rows.toDF("node", "part").select("node", part, part * part) for rows in parts)
+        if sweeps:
+            earned = sweeps.dependencies(origins.withColumn("search", F.col("rank") - n_done - 1))
+        else:
+            parts = _dependencies(graph, shortest_paths(graph, origins))
+            earned = (rows.toDF("node", "part").select("node", part, part * part) for rows in parts)
         by_node = reduce(DataFrame.union, earned, sums).groupBy("node")
         sums = materialize(by_node.sum("total", "squares").toDF(*sums.columns))
         n_done = n_origins

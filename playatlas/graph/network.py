@@ -52,26 +52,32 @@ class Graph:
         return self.nodes.agg(F.count("*").alias("n_nodes"), n_arcs.alias("n_arcs")).first()
 
     @property
-    def _broadcasts_arcs(self) -> bool:
-        return self._size.n_arcs <= self._max_broadcast_arcs
+    def n_arcs(self) -> int:
+        """The number of ``arcs``."""
+        return self._size.n_arcs
+
+    @property
+    def broadcasts_arcs(self) -> bool:
+        """Whether the graph is small enough for that."""
+        return self.n_arcs <= self._max_broadcast_arcs
 
     def by_origin(self, state: DataFrame) -> DataFrame:
         """Deal many searches out to the tasks by ``origin`` if the arcs are broadcast. Steps then need no shuffle."""
-        return state.repartition(shuffle_partitions(state), "origin") if self._broadcasts_arcs else state
+        return state.repartition(shuffle_partitions(state), "origin") if self.broadcasts_arcs else state
 
     def send(self, state: DataFrame, senders: Column | None = None) -> DataFrame:
         """The state's rows along their node's arcs: ``node`` becomes the receiver, beside the ``sender``.
 
         Rows that don't satisfy ``senders`` only take their loop, and stay where they are.
         """
-        is_dealt_by_origin = self._broadcasts_arcs and "origin" in state.columns
+        is_dealt_by_origin = self.broadcasts_arcs and "origin" in state.columns
         if self._size.n_arcs > DENSE_DEGREE * self._size.n_nodes and not is_dealt_by_origin:
             state = state.repartition(shuffle_partitions(state))
         keys = ["node"]
         if senders is not None:
             state = state.withColumn("hop", F.explode(F.sequence(F.lit(0), senders.cast("int"))))
             keys.append("hop")
-        arcs = F.broadcast(self.arcs) if self._broadcasts_arcs else self.arcs
+        arcs = F.broadcast(self.arcs) if self.broadcasts_arcs else self.arcs
         return lookup(arcs, state, keys).withColumnsRenamed({"node": "sender", "neighbor": "node"})
 
 

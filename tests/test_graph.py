@@ -8,6 +8,7 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
+from playatlas.graph import centrality, sweeps
 from playatlas.graph.centrality import betweenness, harmonic_closeness, pagerank
 from playatlas.graph.cohesion import core_numbers, triangle_counts
 from playatlas.graph.communities import Grouping, communities
@@ -191,3 +192,17 @@ def test_the_layout_gives_each_node_its_own_point_and_keeps_links_short(spark, g
     largest = max((textbook.search(node)[0] for node in textbook.nodes), key=len)
     linked = np.mean([math.dist(point[a], point[b]) for a, b, _ in textbook.links if a in largest])
     assert linked < 0.5 * np.mean([math.dist(point[a], point[b]) for a, b in combinations(largest, 2)])
+
+
+def test_betweenness_in_blocks_is_exact_over_several_waves_and_sweeps(spark, monkeypatch):
+    monkeypatch.setattr(centrality, "ARCS_PER_BLOCK", 10_000)
+    monkeypatch.setattr(sweeps, "SEARCHES_PER_SWEEP", 270)
+    dice = random.Random(7)
+    textbook = Textbook([(*pair, 1.0) for pair in combinations(range(280), 2) if dice.random() < 0.03])
+    graph = Graph(textbook.on_spark(spark).links, 0)
+    searches = [textbook.search(node) for node in textbook.nodes]
+    hops, n_paths = (np.array([[found[node] for node in textbook.nodes] for found in kind]) for kind in zip(*searches))
+    others = n_paths - np.eye(len(n_paths))
+    through = ((np.outer(paths, paths) / n_paths)[far[:, None] + far == hops] for far, paths in zip(hops, others))
+    expected = {node: shares.sum() / 2 for node, shares in zip(textbook.nodes, through)}
+    assert dict(betweenness(graph, error=0.01).collect()) == pytest.approx(expected)
