@@ -55,22 +55,37 @@ def pagerank(graph: Graph, damping: float = 0.85, tolerance: float = 0.005) -> D
     return settled.select("node", (F.col("score") / overall(settled, F.sum("score"))).alias("score"))
 
 
-def harmonic_closeness(graph: Graph, sketch_bits: int = 10) -> DataFrame:
+def _send_merged(blocks: Blocks, state: DataFrame) -> DataFrame:
+    """Send the sketches along the arcs, but merge all that a block has for one receiver before they leave it."""
+    kept = (own(name).alias(name) for name in ("distance", "reach", "closeness"))
+    merged = (
+        blocks.deal(blocks.arcs)
+        .join(state.hint("shuffle_hash"), ["block", "node"])
+        .groupBy("block", "next_block", "neighbor")
+        .agg(F.hll_union_agg("ball").alias("ball"), F.sum("hop").alias("degree"), F.min("hop").alias("hop"), *kept)
+    )
+    return blocks.deal(merged.drop("block").withColumnsRenamed({"next_block": "block", "neighbor": "node"}))
+
+
+def harmonic_closeness(graph: Graph, sketch_bits: int = 10, arcs_per_block: int = ARCS_PER_BLOCK) -> DataFrame:
     """Each ``node`` with its ``degree`` and an estimate of its ``closeness``, the sum of 1/d over all it reaches.
 
     Every node holds a HyperLogLog sketch of the nodes within d links and merges in its neighbors' to get
     those within d + 1 (Boldi and Vigna, 2013). The standard error is about ``2 ** (-sketch_bits / 2)``.
+    Sketches are bulky, so a large graph is first cut into blocks, within which they need no shuffle.
     """
+    blocks = None if graph.broadcasts_arcs else Blocks(graph, arcs_per_block)
+    keys = ["block", "node"] if blocks else ["node"]
 
     def widen(state: DataFrame) -> DataFrame:
         distance = F.col("distance")
         estimate = F.greatest(F.hll_sketch_estimate("ball"), "last_reach")
+        sent = _send_merged(blocks, state) if blocks else graph.send(state).withColumn("degree", F.col("hop"))
         return (
-            graph.send(state)
-            .groupBy("node")
+            sent.groupBy(*keys)
             .agg(
                 F.hll_union_agg("ball").alias("ball"),
-                F.sum("hop").alias("degree"),
+                F.sum("degree").alias("degree"),
                 (own("distance") + 1).alias("distance"),
                 own("reach").alias("last_reach"),
                 own("closeness").alias("closeness"),
@@ -79,9 +94,11 @@ def harmonic_closeness(graph: Graph, sketch_bits: int = 10) -> DataFrame:
             .withColumn("closeness", F.col("closeness") + (F.col("reach") - F.col("last_reach")) / distance)
         )
 
-    alone = graph.nodes.groupBy("node").agg(F.hll_sketch_agg("node", sketch_bits).alias("ball"))
+    nodes = blocks.nodes if blocks else graph.nodes.select("node", F.col("node").alias("id"))
+    alone = nodes.groupBy(*keys).agg(F.hll_sketch_agg("id", sketch_bits).alias("ball"))
     start = alone.withColumns({"distance": F.lit(0), "reach": F.lit(1), "closeness": F.lit(0.0)})
-    return iterate(start, widen, F.col("reach") > F.col("last_reach")).select("node", "degree", "closeness")
+    settled = iterate(start, widen, F.col("reach") > F.col("last_reach"), blocks.deal if blocks else None)
+    return settled.join(nodes, keys).select(F.col("id").alias("node"), "degree", "closeness")
 
 
 def _pass_credit_back(graph: Graph, state: DataFrame, receivers: DataFrame) -> DataFrame:

@@ -18,6 +18,8 @@ DENSE_DEGREE = 32
 # Up to this many arcs, some 40 MB, are broadcast. More are joined by a shuffle.
 MAX_BROADCAST_ARCS = 1_000_000
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 class Graph:
     """A graph given by its links ``(source, target, weight)``, each listed once and none a loop."""
@@ -86,14 +88,15 @@ def own(column: str) -> Column:
     return F.max(F.when(F.col("hop") == 0, F.col(column)))
 
 
-def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], unsettled: Column) -> DataFrame:
-    """Apply ``step`` until no row is ``unsettled``.
+def iterate(state: DataFrame, step: Step, unsettled: Column, deal: Step | None = None) -> DataFrame:
+    """Apply ``step`` until no row is ``unsettled``. ``deal`` partitions the state whenever it has been read.
 
     The state is written to the shared folder every few steps, and each copy replaces the one before.
     Whatever changes from step to step belongs in the state, so that Spark compiles the step only once.
     """
     previous = None
     while True:
+        state = deal(state) if deal else state
         for _ in range(STEPS_PER_SNAPSHOT):
             state = step(state)
         written = snapshot(state)

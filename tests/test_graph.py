@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from playatlas.graph import centrality, sweeps
+from playatlas.graph.blocks import Blocks
 from playatlas.graph.centrality import betweenness, harmonic_closeness, pagerank
 from playatlas.graph.cohesion import core_numbers, triangle_counts
 from playatlas.graph.communities import Grouping, communities
@@ -206,3 +207,13 @@ def test_betweenness_in_blocks_is_exact_over_several_waves_and_sweeps(spark, mon
     through = ((np.outer(paths, paths) / n_paths)[far[:, None] + far == hops] for far, paths in zip(hops, others))
     expected = {node: shares.sum() / 2 for node, shares in zip(textbook.nodes, through)}
     assert dict(betweenness(graph, error=0.01).collect()) == pytest.approx(expected)
+
+
+def test_closeness_in_blocks_that_keep_most_links_to_themselves(graph, textbook):
+    graph = Graph(graph.links, 0)
+    blocks = Blocks(graph, 2000)
+    crossings = [row.block != row.next_block for row in blocks.arcs.where("hop = 1").collect()]
+    assert blocks.count > 1 and len(crossings) == 2 * len(textbook.links) and np.mean(crossings) < 0.3
+    exact = {node: sum(1 / hops for hops in textbook.search(node)[0].values() if hops) for node in textbook.nodes}
+    expected = [(node, len(textbook.neighbors[node]), pytest.approx(value, rel=0.05)) for node, value in exact.items()]
+    assert tuples(harmonic_closeness(graph, arcs_per_block=2000)) == expected
