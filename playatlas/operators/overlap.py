@@ -16,7 +16,15 @@ from pyspark.sql import functions as F
 
 from playatlas.functions.similarity import jaccard
 from playatlas.operators.joins import lookup
-from playatlas.operators.pairs import BLOCK_SIZE, item_pairs, large_groups, order_ends
+from playatlas.operators.pairs import (
+    BLOCK_SIZE,
+    group_sizes,
+    grouped_in_runs,
+    item_pairs,
+    large_among,
+    order_ends,
+    pair_tasks,
+)
 from playatlas.operators.ranking import top_per_group
 from playatlas.sources.scratch import materialize
 
@@ -34,16 +42,19 @@ def all_overlaps(members: DataFrame, sizes: DataFrame, block_size: int = BLOCK_S
 
     The sizes are attached to the members, not to the far more numerous pairs, which are shuffled only once.
     """
-    pairs = item_pairs(lookup(members, sizes, "item"), large=large_groups(members, block_size), block_size=block_size)
+    counts = group_sizes(members, block_size)
+    large, n_tasks = large_among(counts), pair_tasks(counts)
+    pairs = item_pairs(lookup(members, sizes, "item"), large=large, block_size=block_size, n_tasks=n_tasks)
     return pairs.groupBy(*PAIR).agg(F.count("*").alias("shared"))
 
 
 @dataclass(frozen=True)
 class _HubSplit:
-    """The pairs within all groups but the hubs, and the members of the hubs if there are any."""
+    """The pairs within all groups but the hubs, the members of the hubs if there are any, and the tasks to use."""
 
     ordinary_pairs: DataFrame
     hub_members: DataFrame | None
+    n_tasks: int
 
 
 def _with_hub_sets(sizes: DataFrame, members: DataFrame, hubs: list, bits: Column) -> DataFrame:
@@ -55,11 +66,14 @@ def _with_hub_sets(sizes: DataFrame, members: DataFrame, hubs: list, bits: Colum
 
 def _split_off_hubs(members: DataFrame, sizes: DataFrame, block_size: int) -> _HubSplit:
     # Hubs only pay off if some group exceeds a block. Then the spare bits go to somewhat smaller groups too.
-    sizable = large_groups(members, block_size // 8)
+    counts = group_sizes(members, block_size // 8)
+    sizable = large_among(counts)
     large = sizable.where(F.col("n_rows") > block_size)
     largest = sizable.orderBy(F.desc("n_rows"), "group").take(MAX_HUBS)
     if not largest or largest[0].n_rows <= block_size:
-        return _HubSplit(item_pairs(lookup(members, sizes, "item"), large=large.limit(0)), None)
+        n_tasks = pair_tasks(counts)
+        pairs = item_pairs(lookup(members, sizes, "item"), large=large.limit(0), n_tasks=n_tasks)
+        return _HubSplit(pairs, None, n_tasks)
 
     hubs = [row.group for row in largest]
     bits = F.lit([1 << place for place in range(len(hubs))]).cast("array<bigint>")
@@ -68,7 +82,9 @@ def _split_off_hubs(members: DataFrame, sizes: DataFrame, block_size: int) -> _H
     ordinary = members.where(is_ordinary).join(traits, "item")
     # From here on a hub goes by its bit, and larger hubs have lower bits.
     hub_members = traits.withColumn("group", F.explode(bits)).where(F.col("hubs").bitwiseAND(F.col("group")) != 0)
-    return _HubSplit(item_pairs(ordinary, large=large.where(is_ordinary), block_size=block_size), hub_members)
+    n_tasks = pair_tasks(counts.where(F.col("group").isNull() | is_ordinary))
+    pairs = item_pairs(ordinary, large=large.where(is_ordinary), block_size=block_size, n_tasks=n_tasks)
+    return _HubSplit(pairs, hub_members, n_tasks)
 
 
 def _count_hubs(bits: Column) -> Column:
@@ -94,15 +110,16 @@ def _pairs_passing_on_hubs(hub_members: DataFrame, passes: Condition, block_size
     return order_ends(item_pairs(hopeful, keep, block_size=block_size), *HUB_TRAITS)
 
 
-def _count_shared(ordinary_pairs: DataFrame, hub_pairs: DataFrame | None) -> DataFrame:
+def _count_shared(ordinary_pairs: DataFrame, hub_pairs: DataFrame | None, n_tasks: int) -> DataFrame:
     """Count the shared groups of the given pairs. A hub pair only names a candidate; it adds nothing itself."""
     if hub_pairs is None:
-        return ordinary_pairs.groupBy(*PAIR).agg(F.count("*").alias("shared"))
+        return grouped_in_runs(ordinary_pairs, n_tasks, *PAIR).agg(F.count("*").alias("shared")).drop("strand")
     counted, named = (
         pairs.select(*PAIR, _shared_hubs().alias("in_hubs"), F.lit(weight).alias("weight"))
         for pairs, weight in ((ordinary_pairs, 1), (hub_pairs, 0))
     )
-    return counted.unionByName(named).groupBy(*PAIR).agg((F.sum("weight") + F.max("in_hubs")).alias("shared"))
+    by_pair = grouped_in_runs(counted.unionByName(named), n_tasks, *PAIR)
+    return by_pair.agg((F.sum("weight") + F.max("in_hubs")).alias("shared")).drop("strand")
 
 
 def strong_overlaps(members: DataFrame, sizes: DataFrame, passes: Condition, block_size: int = BLOCK_SIZE) -> DataFrame:
@@ -115,7 +132,7 @@ def strong_overlaps(members: DataFrame, sizes: DataFrame, passes: Condition, blo
     split = _split_off_hubs(members, sizes, block_size)
     alike_in_size = split.ordinary_pairs.where(passes(F.least(size1, size2), size1, size2))
     hub_pairs = None if split.hub_members is None else _pairs_passing_on_hubs(split.hub_members, passes, block_size)
-    return _count_shared(alike_in_size, hub_pairs).where(passes(F.col("shared"), size1, size2))
+    return _count_shared(alike_in_size, hub_pairs, split.n_tasks).where(passes(F.col("shared"), size1, size2))
 
 
 def _as_side(rows: DataFrame, side: int, *columns: str) -> DataFrame:
@@ -160,7 +177,7 @@ def nearest_items(members: DataFrame, sizes: DataFrame, k: int, block_size: int
     """Each ``item``'s ``k`` partners with the greatest ``jaccard``, ties by smallest ``partner``, with ``rank``."""
     split = _split_off_hubs(members, sizes, block_size)
     hub_pairs = None if split.hub_members is None else _nearest_candidates_in_hubs(split.hub_members, k, block_size)
-    both_ways = _count_shared(split.ordinary_pairs, hub_pairs).select(
+    both_ways = _count_shared(split.ordinary_pairs, hub_pairs, split.n_tasks).select(
         F.stack(F.lit(2), "item1", "item2", "item2", "item1").alias("item", "partner"),
         "shared",
         jaccard(F.col("shared"), F.col("size1"), F.col("size2")).alias("jaccard"),
