@@ -198,9 +198,13 @@ def gained_overlaps(members: DataFrame, arrivals: DataFrame, block_size: int = B
         .agg(F.bool_and("is_new").alias("is_new"))
     )
     once_if_new = F.col("is_new1") & (~F.col("is_new2") | (F.col("item1") < F.col("item2")))
+    counts = group_sizes(flagged, block_size)
+    n_tasks = pair_tasks(counts)
     return (
-        item_pairs(flagged, once_if_new, block_size=block_size)
-        .groupBy(F.least("item1", "item2").alias("item1"), F.greatest("item1", "item2").alias("item2"))
+        item_pairs(flagged, once_if_new, large_among(counts), block_size, n_tasks)
+        .select(F.least("item1", "item2").alias("item1"), F.greatest("item1", "item2").alias("item2"))
+        .repartition(n_tasks, "item1", "item2")
+        .groupBy("item1", "item2")
         .agg(F.count("*").alias("gained"))
     )
 

@@ -30,3 +30,7 @@ def test_making_pairs(members):
 
 def test_counting_strong_pairs(members):
     assert_evenly_shared(overlap.strong_overlaps(members, sizes_of(members), lambda shared, *_: shared > 0))
+
+
+def test_counting_gained_pairs(members):
+    assert_evenly_shared(overlap.gained_overlaps(members.limit(0), members))
