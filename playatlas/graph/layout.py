@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from playatlas.graph.components import connected_components
 from playatlas.graph.network import STEPS_PER_SNAPSHOT, Graph, own
-from playatlas.graph.paths import sample_origins, shortest_paths
+from playatlas.graph.paths import distances_from, sample_origins
 from playatlas.operators.joins import lookup
 from playatlas.operators.ranking import with_position
 from playatlas.sources.scratch import materialize
@@ -33,7 +33,7 @@ def _landmark_positions(graph: Graph, components: DataFrame, n_landmarks: int) -
         return pd.DataFrame({"origin": origins, "mean_square": means, "x": pulls[:, -1], "y": pulls[:, -2]})
 
     landmarks = sample_origins(components, n_landmarks)
-    distances = shortest_paths(graph, landmarks).rows().select("origin", "node", "hops")
+    distances = distances_from(graph, landmarks, components)
     pulls = (
         distances.join(landmarks.withColumnRenamed("origin", "node"), "node")
         .groupBy("component")

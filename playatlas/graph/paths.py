@@ -8,9 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playatlas.graph.network import STEPS_PER_SNAPSHOT, Graph, own
+from playatlas.operators.joins import lookup
 from playatlas.operators.ranking import top_per_group
 from playatlas.sources.scratch import materialize
 
+# One bit each in a bigint, short of the sign.
+SEARCHES_PER_WORD = 63
+
 
 def sample_origins(components: DataFrame, per_component: int) -> DataFrame:
     """A repeatable uniform sample of each component's nodes, as ``origin``, with the ``rank`` of its draw."""
@@ -75,3 +79,43 @@ def shortest_paths(graph: Graph, origins: DataFrame) -> Search:
         if depth < start + STEPS_PER_SNAPSHOT:
             return Search(depth, snapshots)
         reached = reached.where(F.col("hops") >= depth - 1)
+
+
+def _advance_together(graph: Graph, state: DataFrame) -> DataFrame:
+    """Pass on each node's ``new`` bits, and note in its ``arrivals`` those that it hadn't ``seen``."""
+    seen = F.zeroifnull(own("seen"))
+    new = F.bit_or("new").bitwiseAND(F.bitwise_not(seen))
+    shifted = (own(f"arrivals{age}").alias(f"arrivals{age + 1}") for age in range(STEPS_PER_SNAPSHOT - 1))
+    return (
+        graph.send(state.withColumn("new", F.col("arrivals0")), senders=F.col("new") != 0)
+        .groupBy("node", "word")
+        .agg(seen.bitwiseOR(new).alias("seen"), new.alias("arrivals0"), *shifted)
+    )
+
+
+def distances_from(graph: Graph, origins: DataFrame, components: DataFrame) -> DataFrame:
+    """The ``hops`` from each ``origin`` of ``sample_origins`` to every ``node`` of its component.
+
+    Unless the arcs are broadcast, every step is a shuffle. The searches then travel together, as one bit for each
+    ``rank``, so that a link carries one row for all of them.
+    """
+    if graph.broadcasts_arcs:
+        return shortest_paths(graph, origins).rows().select("origin", "node", "hops")
+    word, place = F.floor(F.col("rank") / SEARCHES_PER_WORD), F.col("rank") % SEARCHES_PER_WORD
+    origins = origins.withColumns({"word": word, "place": place}).withColumn("bit", F.expr("shiftleft(1L, place)"))
+    arrivals = [f"arrivals{age}" for age in range(STEPS_PER_SNAPSHOT)]
+    state = origins.select(F.col("origin").alias("node"), "word", F.col("bit").alias("seen"))
+    levels = [state.select("node", "word", F.lit(0).alias("hops"), F.col("seen").alias("bits"))]
+    state = state.withColumns(dict.fromkeys(arrivals, F.col("seen")))
+    for depth in itertools.count(STEPS_PER_SNAPSHOT, STEPS_PER_SNAPSHOT):
+        for _ in range(STEPS_PER_SNAPSHOT):
+            state = _advance_together(graph, state)
+        state = materialize(state)
+        by_age = state.select("node", "word", F.posexplode(F.array(*arrivals)).alias("age", "bits")).where("bits != 0")
+        levels.append(by_age.select("node", "word", depth - F.col("age"), "bits"))
+        if state.where("arrivals0 != 0").isEmpty():
+            break
+    searches = origins.groupBy("component", "word").agg(F.collect_list(F.struct("origin", "bit")).alias("searches"))
+    found = lookup(reduce(DataFrame.union, levels).join(components, "node"), searches, ["component", "word"])
+    arrived = F.filter("searches", lambda search: search["bit"].bitwiseAND(F.col("bits")) != 0)
+    return materialize(found.select(F.explode(arrived["origin"]).alias("origin"), "node", "hops"))

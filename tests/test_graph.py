@@ -17,7 +17,7 @@ from playatlas.graph.components import connected_components, maximum_spanning_fo
 from playatlas.graph.layout import grid_layout
 from playatlas.graph.local_forests import LINKS_PER_CHUNK
 from playatlas.graph.network import MAX_BROADCAST_ARCS, Graph
-from playatlas.graph.paths import shortest_paths
+from playatlas.graph.paths import distances_from, sample_origins, shortest_paths
 from tests.support import tuples
 
 
@@ -217,3 +217,10 @@ def test_closeness_in_blocks_that_keep_most_links_to_themselves(graph, textbook)
     exact = {node: sum(1 / hops for hops in textbook.search(node)[0].values() if hops) for node in textbook.nodes}
     expected = [(node, len(textbook.neighbors[node]), pytest.approx(value, rel=0.05)) for node, value in exact.items()]
     assert tuples(harmonic_closeness(graph, arcs_per_block=2000)) == expected
+
+
+def test_searches_that_travel_as_bits_find_the_same_distances(graph, textbook):
+    components = connected_components(graph.links)
+    origins = sample_origins(components, 70)
+    expected = [(row.origin, *found) for row in origins.collect() for found in textbook.search(row.origin)[0].items()]
+    assert tuples(distances_from(Graph(graph.links, 0), origins, components)) == sorted(expected)
