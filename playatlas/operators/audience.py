@@ -67,9 +67,9 @@ def with_pair_totals(pairs: DataFrame, counts: DataFrame) -> DataFrame:
     return with_both.select(*pairs.columns, "reviews1", "reviews2")
 
 
-def shared_reviewers(reviews: DataFrame, exclude_users: Collection[int] = ()) -> DataFrame:
+def shared_reviewers(reviews: DataFrame, exclude_users: Collection[int] = (), in_runs: bool = False) -> DataFrame:
     """The pair table: every two apps with a common reviewer, their review counts and the reviewers they share."""
-    return all_overlaps(*audiences(reviews, exclude_users)).toDF(*PAIR_COLUMNS)
+    return all_overlaps(*audiences(reviews, exclude_users), in_runs=in_runs).toDF(*PAIR_COLUMNS)
 
 
 def gained_reviewers(reviews: DataFrame, new_reviews: DataFrame) -> DataFrame:

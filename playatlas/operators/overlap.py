@@ -37,15 +37,19 @@ HUB_TRAITS = ("item", "size", "hubs")
 Condition = Callable[[Column, Column, Column], Column]
 
 
-def all_overlaps(members: DataFrame, sizes: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+def all_overlaps(
+    members: DataFrame, sizes: DataFrame, block_size: int = BLOCK_SIZE, in_runs: bool = False
+) -> DataFrame:
     """Every pair ``item1 < item2`` that shares a group.
 
     The sizes are attached to the members, not to the far more numerous pairs, which are shuffled only once.
+    ``in_runs`` suits a result that is written: it takes less room, but no counts are combined before the shuffle.
     """
     counts = group_sizes(members, block_size)
     large, n_tasks = large_among(counts), pair_tasks(counts)
     pairs = item_pairs(lookup(members, sizes, "item"), large=large, block_size=block_size, n_tasks=n_tasks)
-    return pairs.groupBy(*PAIR).agg(F.count("*").alias("shared"))
+    grouped = grouped_in_runs(pairs, n_tasks, *PAIR) if in_runs else pairs.groupBy(*PAIR)
+    return grouped.agg(F.count("*").alias("shared")).select(*PAIR, "shared")
 
 
 @dataclass(frozen=True)
