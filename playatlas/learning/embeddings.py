@@ -3,12 +3,17 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playatlas.operators.joins import lookup
+from playatlas.operators.joins import lookup, tasks_for
+from playatlas.operators.pairs import large_groups
 from playatlas.sources.scratch import materialize
 
 # Nearly all of the mean vector is taken out at each pass. The rest keeps a lone item's vector from vanishing.
 CENTERING = 0.95
 
+MEMBERS_PER_BLOCK = 1_000_000
+
+MEAN = "sum({}) / count(*)"
+
 
 def _per_axis(axes: list[str], template: str) -> list[Column]:
     """One SQL expression per axis. Vectors are kept as plain columns, which Spark sums before it shuffles."""
@@ -30,6 +35,19 @@ def _centered(vectors: DataFrame, axes: list[str]) -> DataFrame:
     return _to_unit_length(vectors.withColumns({axis: F.col(axis) - CENTERING * mean[axis] for axis in axes}), axes)
 
 
+def _with_tastes(members: DataFrame, vectors: DataFrame, axes: list[str], n_blocks: int) -> DataFrame:
+    """Each member with the mean vector of its group.
+
+    Groups are dealt into blocks, and a block fetches each vector once, however many of its groups hold the item.
+    The means are formed and handed out within the block's task, so they are never shuffled.
+    """
+    placed = members.withColumn("block", F.pmod(F.hash("group"), F.lit(n_blocks)))
+    fetched = placed.select("block", "item").distinct().join(vectors, "item").repartitionById(n_blocks, "block")
+    dealt = placed.repartitionById(n_blocks, "block").hint("merge")
+    by_group = dealt.join(fetched, ["block", "item"]).groupBy("block", "group")
+    return dealt.join(by_group.agg(*_per_axis(axes, MEAN)), ["block", "group"]).drop("block")
+
+
 def item_embeddings(members: DataFrame, n_dimensions: int, passes: int = 2) -> DataFrame:
     """An ``embedding`` of length 1 for each ``item``, close to those of the items it shares groups with.
 
@@ -38,10 +56,17 @@ def item_embeddings(members: DataFrame, n_dimensions: int, passes: int = 2) -> D
     out the noise and brings in audiences that are alike without being the same, all without forming a pair.
     """
     axes = [f"x{index}" for index in range(n_dimensions)]
-    members = materialize(members.distinct())
+    # With an item's members side by side, its first sum is all but complete before the shuffle.
+    members = materialize(members.distinct().hint("rebalance", "item"))
+    n_blocks, giants = tasks_for(members, members.count(), MEMBERS_PER_BLOCK), large_groups(members, MEMBERS_PER_BLOCK)
+    has_giants = not giants.isEmpty()
+    ordinary, in_giants = (members.join(F.broadcast(giants), "group", how) for how in ("left_anti", "left_semi"))
     drawn = members.select("item", *_per_axis(axes, "xxhash64(`group`, '{}') / pow(2, 63)"))
     vectors = _unit_sums(drawn, axes)
     for _ in range(passes):
-        tastes = lookup(members, vectors, "item").groupBy("group").agg(*_per_axis(axes, "sum({}) / count(*)"))
-        vectors = _centered(materialize(_unit_sums(lookup(members, tastes, "group"), axes)), axes)
+        tastes = _with_tastes(ordinary, vectors, axes, n_blocks)
+        if has_giants:
+            means = lookup(in_giants, vectors, "item").groupBy("group").agg(*_per_axis(axes, MEAN))
+            tastes = tastes.unionByName(lookup(in_giants, means, "group"))
+        vectors = _centered(materialize(_unit_sums(tastes, axes)), axes)
     return vectors.select("item", F.array(*axes).alias("embedding"))
