@@ -100,7 +100,9 @@ class Vocabulary:
     def leaves_of(self, tokens: pa.Array, alphabet: Alphabet) -> np.ndarray:
         """The leaf of each token. A symbol that isn't shared is a leaf itself."""
         keys = _keys(tokens, alphabet)
-        symbols, places = keys >> HASH_BITS, np.searchsorted(self.keys, keys)
+        symbols, order, places = keys >> HASH_BITS, np.argsort(keys), np.empty(len(keys), np.int64)
+        # In order, each search finds most of its way in the cache.
+        places[order] = np.searchsorted(self.keys, keys[order])
         is_unknown = self.keys.take(places, mode="clip") != keys
         places[is_unknown] = np.searchsorted(self.keys, symbols[is_unknown] << HASH_BITS)
         return np.where(symbols < alphabet.n_symbols // 2, symbols, self.leaves[places]).astype(np.uint32)

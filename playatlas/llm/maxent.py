@@ -24,6 +24,8 @@ COARSE_FEATURES = ((1,), (2,))
 # Symbols per step, few enough for their rows to stay in the cache.
 BATCH_SYMBOLS = 2048
 
+HUGE_PAGE = 2 << 20
+
 # Counts added to a weight's curvature, so that rare features move little.
 DAMPING = 4.0
 
@@ -51,6 +53,14 @@ def grow_branches(symbols: np.ndarray, counts: np.ndarray, width: int) -> tuple[
     return leaves, (np.vstack(tables), np.concatenate(parents))
 
 
+def _for_random_reads(table: np.ndarray) -> np.ndarray:
+    """A copy whose rows start on cache lines, in NumPy's own memory, which unlike unpickled bytes has huge pages."""
+    memory = np.empty(table.nbytes + HUGE_PAGE, np.uint8)
+    copy = np.ndarray(table.shape, table.dtype, memory, -memory.ctypes.data % HUGE_PAGE)
+    copy[:] = table
+    return copy
+
+
 class MaxentModel:
     """``prior`` has each symbol's count, in a row per class. ``factors`` has the weights' exponentials.
 
@@ -64,19 +74,22 @@ class MaxentModel:
         features: Sequence[Sequence[int]] = FEATURES,
         branches: Branches | None = None,
     ):
-        self.prior, self.factors, self.features, self.width = prior, factors, features, len(prior)
+        self.prior, self.factors, self.features, self.width = prior, _for_random_reads(factors), features, len(prior)
         counts, parents = self.branches = branches or (prior[:0], np.zeros(0, np.int64))
         # Row 0 is the step that picks a class, and row c + 1 the step within class c. The branches follow.
         self._shares = np.vstack([prior.sum(axis=1), prior, counts], dtype=np.float32)
         self._shares /= np.maximum(self._shares.sum(axis=1, keepdims=True), 1)
         self._led_to_by = np.concatenate([[0], np.arange(self.width), parents + self.width])
+        self._stems = self._led_to_by - self.width
+        while (is_fine := self._stems >= prior.size).any():
+            self._stems[is_fine] = parents[self._stems[is_fine] // self.width - self.width]
+
+    def __reduce__(self) -> tuple:
+        return MaxentModel, (self.prior, self.factors, self.features, self.branches)
 
     def _coarse(self, symbols: np.ndarray) -> np.ndarray:
         """The symbol of the prior that each one branches from, or is."""
-        symbols = symbols.astype(np.int64)
-        while (is_fine := symbols >= self.prior.size).any():
-            symbols[is_fine] = self.branches[1][symbols[is_fine] // self.width - self.width]
-        return symbols
+        return np.where(symbols < self.prior.size, symbols, self._stems.take(symbols // self.width + 1))
 
     def _contexts(self, symbols: np.ndarray) -> np.ndarray:
         """For each feature and position, a hash of the feature's symbols before it in the same text."""
@@ -94,25 +107,35 @@ class MaxentModel:
         return np.stack(hashes).view(np.int64)
 
     def _steps(self, symbols: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-        """All levels, last first, for each batch of positions: the features' rows, the odds, and the true outcomes."""
+        """All levels, last first, in batches of positions: the features' rows, the odds, and the true outcomes.
+
+        Each batch overwrites the odds of the one before.
+        """
         contexts = self._contexts(symbols)
-        for start in range(0, len(symbols), BATCH_SYMBOLS):
-            level, batch = 0, np.arange(start, min(start + BATCH_SYMBOLS, len(symbols)))
-            places = symbols[batch].astype(np.int64) + self.width
-            while len(batch):
-                steps, outcomes = np.divmod(places, self.width)
-                rows = contexts.take(batch, axis=1) + steps & len(self.factors) - 1
-                odds = self._shares.take(steps, axis=0)
+        buffers = np.empty((2, BATCH_SYMBOLS, self.width), np.float32)
+        level, positions, places = 0, np.arange(len(symbols)), symbols.astype(np.int64) + self.width
+        while len(positions):
+            steps = places // self.width
+            outcomes = places - steps * self.width
+            for start in range(0, len(steps), BATCH_SYMBOLS):
+                some = slice(start, start + BATCH_SYMBOLS)
+                rows = contexts.take(positions[some], axis=1, mode="clip")
+                rows += steps[some]
+                rows &= len(self.factors) - 1
+                odds, factors = buffers[:, : rows.shape[1]]
+                self._shares.take(steps[some], axis=0, out=odds, mode="clip")
                 for of_feature in rows:
-                    odds *= self.factors.take(of_feature, axis=0)
-                yield level, batch, rows, odds, outcomes
-                level, batch, places = level + 1, batch[steps > 0], self._led_to_by[steps[steps > 0]]
+                    odds *= self.factors.take(of_feature, axis=0, out=factors, mode="clip")
+                yield level, positions[some], rows, odds, outcomes[some]
+            deeper = np.flatnonzero(steps > 0)
+            level, positions, places = level + 1, positions[deeper], self._led_to_by[steps[deeper]]
 
     def log10_probabilities(self, symbols: np.ndarray) -> np.ndarray:
         """The logarithm of each symbol's probability after those before it. Texts lie end to end."""
         logs, ones = np.zeros(len(symbols)), np.ones(self.width, np.float32)
         for _, batch, _, odds, outcomes in self._steps(symbols):
-            logs[batch] += np.log10(odds[np.arange(len(odds)), outcomes] / (odds @ ones))
+            chosen = odds.take(np.arange(0, odds.size, self.width) + outcomes)
+            logs[batch] += np.log10(chosen / (odds @ ones))
         return logs
 
     def tally(self, symbols: np.ndarray, seeds: np.ndarray, observed: np.ndarray, expected: np.ndarray) -> None:
@@ -124,11 +147,12 @@ class MaxentModel:
         seeds = scrambled(seeds)
         running_sum, one = np.tri(self.width, dtype=np.float32), observed.dtype.type(1)
         for level, batch, rows, odds, outcomes in self._steps(symbols):
-            draws = (scrambled(seeds[batch] + np.uint64(level)) / 2.0**64).astype(np.float32)
+            draws = (scrambled(seeds[batch] + np.uint64(level)) * 2.0**-64).astype(np.float32)
             reached = running_sum @ odds.T
             drawn = (reached[:-1] < reached[-1] * draws).sum(axis=0, dtype=np.uint8)
-            np.add.at(observed, (rows * self.width + outcomes).ravel(), one)
-            np.add.at(expected, (rows * self.width + drawn).ravel(), one)
+            rows *= self.width
+            np.add.at(observed, (rows + outcomes).ravel(), one)
+            np.add.at(expected, (rows + drawn.astype(np.int64)).ravel(), one)
 
     def stepped(self, observed: np.ndarray, expected: np.ndarray) -> "MaxentModel":
         """The model after one step up the gradient, scaled by each weight's curvature and shared among features."""

@@ -1,4 +1,5 @@
 import math
+import pickle
 import random
 import zlib
 from collections import Counter
@@ -61,6 +62,13 @@ def test_a_text_s_score_doesn_t_depend_on_the_text_before_it():
     assert score(two_texts)[3:] == pytest.approx(score(two_texts[3:]))
 
 
+def test_a_model_that_has_travelled_to_a_task_has_its_rows_on_cache_lines_and_scores_alike():
+    sent, symbols = random_model(4), np.random.default_rng(4).integers(0, 16, 5000).astype(np.uint16)
+    arrived = pickle.loads(pickle.dumps(sent))
+    assert arrived.factors.ctypes.data % 4096 == 0
+    assert np.array_equal(arrived.log10_probabilities(symbols), sent.log10_probabilities(symbols))
+
+
 def test_the_tallies_estimate_the_gradient_of_the_likelihood():
     model, symbols = random_model(3), np.tile(np.array([5, 9, 5, 14, END], np.uint16), 20_000)
     observed, expected = np.zeros((2, model.factors.size), np.int64)
