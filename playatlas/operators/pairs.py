@@ -39,7 +39,8 @@ def large_among(counts: DataFrame) -> DataFrame:
 def pair_tasks(counts: DataFrame) -> int:
     """The number of tasks among which the members and pairs of these ``group_sizes`` have to be shared."""
     work = F.sum((F.col("n_rows") + 1) / 2 * F.col("n_rows") * F.col("count"))
-    return tasks_for(counts, counts.agg(work).first()[0] or 0, PAIRS_PER_TASK)
+    # After a single partition Spark plans no further shuffle, so all later work would stay in that one task.
+    return max(tasks_for(counts, counts.agg(work).first()[0] or 0, PAIRS_PER_TASK), 2)
 
 
 def large_groups(members: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
