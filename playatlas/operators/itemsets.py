@@ -1,22 +1,44 @@
 """Sets of three items that many groups hold together."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playatlas.operators.joins import lookup, overall
+from playatlas.operators.joins import lookup, overall, tasks_for
 from playatlas.operators.overlap import groups_holding, has_smaller_first, smaller_first, strong_overlaps
-from playatlas.operators.pairs import BLOCK_SIZE, item_pairs, large_groups
+from playatlas.operators.pairs import BLOCK_SIZE, PAIRS_PER_TASK, group_sizes, item_pairs, large_among, pair_tasks
 from playatlas.sources.scratch import materialize
 
 
+def _bit_of(item: str) -> Column:
+    """One of a bigint's 64 bits, picked by the item's hash."""
+    return F.expr(f"shiftleft(1L, int(pmod(xxhash64({item}), 64)))")
+
+
+def _among(listed: DataFrame, pairs: DataFrame, n_tasks: int) -> DataFrame:
+    """The ``listed`` rows that name one of the ``pairs``. A task holds its share of these, and the rows stream past."""
+    n_tasks = max(n_tasks, tasks_for(pairs, pairs.count(), PAIRS_PER_TASK))
+    # A pair is listed at most once for each group of its first item.
+    n_salts = F.ceil(F.col("size1") / PAIRS_PER_TASK)
+    keys = ["item1", "item2", "salt"]
+    salted = listed.withColumn("salt", F.pmod(F.xxhash64("group"), n_salts)).repartition(n_tasks, *keys)
+    copied = pairs.withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1))).repartition(n_tasks, *keys)
+    return salted.join(copied.hint("shuffle_hash"), keys, "left_semi").drop("salt")
+
+
 def _occurrences(pairs: DataFrame, members: DataFrame, block_size: int) -> DataFrame:
-    """Each pair with the groups that hold it. Small groups list their pairs; large ones are probed for them."""
-    ends = F.stack(F.lit(2), "item1", "size1", "item2", "size2").alias("item", "size")
-    involved = materialize(lookup(members, pairs.select(ends).distinct(), "item"))
-    large = large_groups(involved, block_size)
-    listed = item_pairs(involved.join(large, "group", "left_anti"), has_smaller_first(), large.limit(0))
+    """Each pair with the groups that hold it. Small groups list their pairs; large ones are probed for them.
+
+    An item carries the bits of its partners, which rule out most of the unwanted pairs before they are shuffled.
+    """
+    ends = F.stack(F.lit(2), "item1", "size1", _bit_of("item2"), "item2", "size2", F.lit(0).cast("bigint"))
+    items = pairs.select(ends.alias("item", "size", "bit")).groupBy("item", "size").agg(F.bit_or("bit").alias("bits"))
+    involved = materialize(lookup(members, items, "item"))
+    counts = group_sizes(involved, block_size)
+    large, n_tasks = large_among(counts), pair_tasks(counts.where(F.col("group").isNull()))
+    may_be_wanted = has_smaller_first() & (F.col("bits1").bitwiseAND(_bit_of("item2")) != 0)
+    listed = item_pairs(involved.join(large, "group", "left_anti"), may_be_wanted, large.limit(0), n_tasks=n_tasks)
     probed = groups_holding(pairs, involved.join(large, "group", "left_semi"))
-    return listed.join(pairs, ["item1", "item2"], "left_semi").unionByName(probed)
+    return _among(listed.drop("bits1", "bits2"), pairs, n_tasks).unionByName(probed)
 
 
 def frequent_triples(members: DataFrame, min_support: int, block_size: int = BLOCK_SIZE) -> DataFrame:
@@ -36,9 +58,14 @@ def frequent_triples(members: DataFrame, min_support: int, block_size: int = BLO
         F.col("size2").alias("size"),
         F.col("size1").alias("rarest_size"),
     )
+    partners = materialize(partners)
+    counts = group_sizes(partners, block_size)
+    n_tasks = pair_tasks(counts)
     counted = (
-        item_pairs(materialize(partners), block_size=block_size)
-        .groupBy(F.col("group.item1").alias("rarest"), "item1", "item2", "rarest_size1", "size1", "size2")
+        item_pairs(partners, large=large_among(counts), block_size=block_size, n_tasks=n_tasks)
+        .withColumn("rarest", F.col("group.item1"))
+        .repartition(n_tasks, "rarest", "item1", "item2")
+        .groupBy("rarest", "item1", "item2", "rarest_size1", "size1", "size2")
         .agg(F.count("*").alias("support"))
         .where(F.col("support") >= min_support)
     )

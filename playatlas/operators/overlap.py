@@ -48,7 +48,7 @@ def all_overlaps(
     counts = group_sizes(members, block_size)
     large, n_tasks = large_among(counts), pair_tasks(counts)
     pairs = item_pairs(lookup(members, sizes, "item"), large=large, block_size=block_size, n_tasks=n_tasks)
-    grouped = grouped_in_runs(pairs, n_tasks, *PAIR) if in_runs else pairs.groupBy(*PAIR)
+    grouped = grouped_in_runs(pairs, n_tasks, *PAIR, first_size="size1") if in_runs else pairs.groupBy(*PAIR)
     return grouped.agg(F.count("*").alias("shared")).select(*PAIR, "shared")
 
 
@@ -117,12 +117,13 @@ def _pairs_passing_on_hubs(hub_members: DataFrame, passes: Condition, block_size
 def _count_shared(ordinary_pairs: DataFrame, hub_pairs: DataFrame | None, n_tasks: int) -> DataFrame:
     """Count the shared groups of the given pairs. A hub pair only names a candidate; it adds nothing itself."""
     if hub_pairs is None:
-        return grouped_in_runs(ordinary_pairs, n_tasks, *PAIR).agg(F.count("*").alias("shared")).drop("strand")
+        by_pair = grouped_in_runs(ordinary_pairs, n_tasks, *PAIR, first_size="size1")
+        return by_pair.agg(F.count("*").alias("shared")).drop("strand")
     counted, named = (
         pairs.select(*PAIR, _shared_hubs().alias("in_hubs"), F.lit(weight).alias("weight"))
         for pairs, weight in ((ordinary_pairs, 1), (hub_pairs, 0))
     )
-    by_pair = grouped_in_runs(counted.unionByName(named), n_tasks, *PAIR)
+    by_pair = grouped_in_runs(counted.unionByName(named), n_tasks, *PAIR, first_size="size1")
     return by_pair.agg((F.sum("weight") + F.max("in_hubs")).alias("shared")).drop("strand")
 
 

@@ -20,7 +20,7 @@ BLOCK_SIZE = 1024
 # Spark sizes tasks by the bytes they read, which say little about the pairs that they make and hold.
 PAIRS_PER_TASK = 1_000_000
 
-# The pairs of one item are spread over this many tasks when they are grouped in runs.
+# The pairs of one item are spread over at least this many tasks when they are grouped in runs.
 N_STRANDS = 4
 
 
@@ -117,9 +117,20 @@ def item_pairs(
     return pairs.select("group", *ends).where(F.lit(True) if keep is None else keep)
 
 
-def grouped_in_runs(pairs: DataFrame, n_tasks: int, first: str, second: str, *further: str) -> GroupedData:
-    """Group by the given columns and a ``strand``, keeping runs of the same ``first`` item, which compress well."""
-    stranded = pairs.withColumn("strand", F.pmod(F.xxhash64(second), F.lit(N_STRANDS)))
+def strands_for(size: str) -> Column:
+    """Over how many tasks to spread the pairs of an item in ``size`` groups, if each of those may fill a block."""
+    return F.greatest(F.ceil(F.col(size) * (BLOCK_SIZE / PAIRS_PER_TASK)), F.lit(1))
+
+
+def grouped_in_runs(
+    pairs: DataFrame, n_tasks: int, first: str, second: str, *further: str, first_size: str | None = None
+) -> GroupedData:
+    """Group by the given columns and a ``strand``, keeping runs of the same ``first`` item, which compress well.
+
+    ``first_size`` names the column with that item's number of groups. A popular item then gets more strands.
+    """
+    n_strands = F.greatest(strands_for(first_size), F.lit(N_STRANDS)) if first_size else F.lit(N_STRANDS)
+    stranded = pairs.withColumn("strand", F.pmod(F.xxhash64(second), n_strands))
     return stranded.repartition(n_tasks, first, "strand").groupBy(first, second, *further, "strand")
 
 

@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from playatlas.operators import overlap, pairs
+from playatlas.operators import itemsets, overlap, pairs
+from playatlas.sources.scratch import materialize
 
 LIMIT = 4000
 
@@ -15,6 +16,18 @@ def members(spark, monkeypatch):
     return spark.range(8000).selectExpr("id DIV 20 AS group", "id AS item")
 
 
+@pytest.fixture
+def small_tasks(monkeypatch, configure):
+    """Tasks of ``LIMIT`` pairs, in a session that broadcasts nothing and would by itself shuffle into two."""
+    for module in (pairs, itemsets):
+        monkeypatch.setattr(module, "PAIRS_PER_TASK", LIMIT, raising=False)
+    configure({"spark.sql.shuffle.partitions": "2", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
+def rows_per_task(rows):
+    return [n_rows for _, n_rows in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
 def sizes_of(members):
     return members.groupBy("item").agg(F.count("*").alias("size"))
 
@@ -34,3 +47,31 @@ def test_counting_strong_pairs(members):
 
 def test_counting_gained_pairs(members):
     assert_evenly_shared(overlap.gained_overlaps(members.limit(0), members))
+
+
+@pytest.mark.parametrize(
+    "count",
+    [
+        lambda *tables: overlap.strong_overlaps(*tables, lambda shared, *_: shared > 0),
+        lambda *tables: overlap.all_overlaps(*tables, in_runs=True),
+    ],
+    ids=["strong", "all"],
+)
+def test_counting_the_pairs_of_an_item_in_every_group(spark, small_tasks, count):
+    members = spark.range(1, 76_001).selectExpr("id AS group", "explode(array(0L, id)) AS item")
+    per_task = rows_per_task(count(members, sizes_of(members)))
+    assert sum(per_task) == 76_000 and max(per_task) < 2 * LIMIT
+
+
+def test_counting_triples(spark, small_tasks):
+    """40 groups of 20 items each, with 45,600 triples in all."""
+    members = spark.range(800).selectExpr("id DIV 20 AS group", "id AS item")
+    per_task = rows_per_task(itemsets.frequent_triples(members, 1))
+    assert sum(per_task) == 45_600 and max(per_task) < 2 * LIMIT
+
+
+def test_finding_the_groups_of_a_pair_that_all_groups_hold(spark, small_tasks):
+    members = spark.range(40_000).selectExpr("id AS group", "explode(array(1L, 2L)) AS item")
+    pair = spark.range(1).selectExpr("1L AS item1", "2L AS item2", "40000L AS size1", "40000L AS size2")
+    per_task = rows_per_task(itemsets._occurrences(materialize(pair), members, pairs.BLOCK_SIZE))
+    assert sum(per_task) == 40_000 and max(per_task) < 4 * LIMIT
