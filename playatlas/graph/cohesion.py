@@ -4,8 +4,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playatlas.graph.network import Graph, iterate, own
+from playatlas.operators.joins import lookup_by_load
 from playatlas.sources.scratch import materialize
 
+# A task meets lists with about this many neighbors in all. Each list counts for a few more, since short ones cost too.
+NEIGHBORS_PER_TASK = 10_000_000
+LIST_OVERHEAD = 10
+
 
 def triangle_counts(graph: Graph) -> DataFrame:
     """The graph's nodes with the number of ``triangles`` that each is part of.
@@ -21,11 +26,10 @@ def triangle_counts(graph: Graph) -> DataFrame:
         .groupBy(F.least(*ends)["node"].alias("low"))
         .agg(F.collect_list(F.greatest(*ends)["node"]).alias("above_low"))
     )
-    closed = (
-        upward.withColumn("middle", F.explode("above_low"))
-        .join(upward.toDF("middle", "above_middle"), "middle")
-        .select("low", "middle", F.array_intersect("above_low", "above_middle").alias("tops"))
-    )
+    # A list travels once for each of its entries. The copies compress so well that their bytes say little of the work.
+    sent, load = upward.withColumn("middle", F.explode("above_low")), F.size("above_low") + LIST_OVERHEAD
+    met = lookup_by_load(sent, upward.toDF("middle", "above_middle"), "middle", load, NEIGHBORS_PER_TASK)
+    closed = met.select("low", "middle", F.array_intersect("above_low", "above_middle").alias("tops"))
     corners = closed.select(
         F.size("tops").alias("n_tops"), F.posexplode(F.concat(F.array("low", "middle"), "tops")).alias("corner", "node")
     )

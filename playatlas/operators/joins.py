@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playatlas.sources.scratch import materialize
+
 FORCED_SPLITS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
 ROWS_PER_SALT = 2_000_000
@@ -28,6 +30,14 @@ def lookup(rows: DataFrame, per_key: DataFrame, on: str | Sequence[str], how: st
     return joined if rows.sparkSession.conf.get(FORCED_SPLITS) == "true" else _forget_partitioning(joined, keys)
 
 
+def _salt(rows: DataFrame, partners: DataFrame, key: str, hot: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Give each row of a ``hot`` key one of its ``n_salts`` as ``salt``, and copy its partners for every one."""
+    salted, copied = (lookup(side, hot, key, "left").fillna({"n_salts": 1}) for side in (rows, partners))
+    salted = salted.withColumn("salt", F.pmod(F.xxhash64(*rows.columns), "n_salts")).drop("n_salts")
+    copied = copied.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1))).drop("n_salts")
+    return salted, copied
+
+
 def fan_out(rows: DataFrame, partners: DataFrame, key: str, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
     """An inner join in which a key may have many rows on both sides.
 
@@ -36,12 +46,24 @@ def fan_out(rows: DataFrame, partners: DataFrame, key: str, rows_per_salt: int =
     counts = (side.groupBy(key).agg(F.count("*").alias(name)) for side, name in ((rows, "n"), (partners, "m")))
     n_salts = F.least(F.ceil(F.col("n") * F.col("m") / rows_per_salt), "n").alias("n_salts")
     hot = DataFrame.join(*counts, key).select(key, n_salts).where(F.col("n_salts") > 1)
-    salted, copied = (lookup(side, hot, key, "left").fillna({"n_salts": 1}) for side in (rows, partners))
-    salted = salted.withColumn("salt", F.pmod(F.xxhash64(*rows.columns), "n_salts")).drop("n_salts")
-    copied = copied.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1))).drop("n_salts")
+    salted, copied = _salt(rows, partners, key, hot)
     return salted.repartition(shuffle_partitions(rows), key, "salt").join(copied, [key, "salt"]).drop("salt")
 
 
+def lookup_by_load(rows: DataFrame, per_key: DataFrame, key: str, load: Column, per_task: int) -> DataFrame:
+    """An inner ``lookup`` for rows that outweigh ``per_key``, and are far wider in memory than in a shuffle.
+
+    There is a task for every ``per_task`` of the rows' summed ``load``, and a key with more than that is split.
+    A task holds only its share of ``per_key``; the rows stream past it without being sorted.
+    """
+    loads = materialize(rows.groupBy(key).agg(F.sum(load).alias("load")))
+    n_tasks = max(tasks_for(rows, loads.agg(F.sum("load")).first()[0] or 0, per_task), 2)
+    # There are fewer such keys than tasks.
+    hot = loads.where(F.col("load") > per_task).select(key, F.ceil(F.col("load") / per_task).alias("n_salts"))
+    salted, copied = (side.repartition(n_tasks, key, "salt") for side in _salt(rows, per_key, key, F.broadcast(hot)))
+    return salted.join(copied.hint("shuffle_hash"), [key, "salt"]).drop("salt")
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The session's partition count for shuffles. Naming it keeps Spark from merging partitions by their bytes."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

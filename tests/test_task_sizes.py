@@ -1,10 +1,16 @@
 """The pairs that one task makes and counts stay bounded, however few bytes they are made from."""
 
+import re
+from itertools import combinations
+
 import pytest
 from pyspark.sql import functions as F
 
-from playatlas.operators import itemsets, overlap, pairs
+from playatlas.graph import cohesion
+from playatlas.graph.network import Graph
+from playatlas.operators import itemsets, joins, overlap, pairs
 from playatlas.sources.scratch import materialize
+from tests.support import physical_plan, tuples
 
 LIMIT = 4000
 
@@ -75,3 +81,22 @@ def test_finding_the_groups_of_a_pair_that_all_groups_hold(spark, small_tasks):
     pair = spark.range(1).selectExpr("1L AS item1", "2L AS item2", "40000L AS size1", "40000L AS size2")
     per_task = rows_per_task(itemsets._occurrences(materialize(pair), members, pairs.BLOCK_SIZE))
     assert sum(per_task) == 40_000 and max(per_task) < 4 * LIMIT
+
+
+def test_meeting_lists_of_neighbors(spark, small_tasks, monkeypatch):
+    """Among 100 nodes that are all linked, the lists that travel have 328,350 entries."""
+    monkeypatch.setattr(cohesion, "NEIGHBORS_PER_TASK", 10_000, raising=False)
+    links = spark.createDataFrame(list(combinations(range(100), 2)), "source bigint, target bigint")
+    counts = cohesion.triangle_counts(Graph(links.withColumn("weight", F.lit(1.0))))
+    assert [row.triangles for row in counts.collect()] == [99 * 98 // 2] * 100
+    plan = physical_plan(counts)
+    assert min(map(int, re.findall(r"hashpartitioning\(middle#.*, (\d+)\)", plan))) > 328_350 / 10_000
+    assert "Sort [middle" not in plan
+
+
+def test_a_lookup_by_load_splits_a_heavy_key(spark, small_tasks):
+    rows = spark.range(2000).selectExpr("if(id < 1500, 0, id) AS key", "id")
+    per_key = spark.range(1900).selectExpr("id AS key", "-id AS value")
+    joined = joins.lookup_by_load(rows, per_key, "key", F.lit(100), 5000)
+    assert tuples(joined) == tuples(rows.join(per_key, "key"))
+    assert max(rows_per_task(joined)) < 300
