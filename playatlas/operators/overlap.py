@@ -24,6 +24,7 @@ from playatlas.operators.pairs import (
     large_among,
     order_ends,
     pair_tasks,
+    strands_for,
 )
 from playatlas.operators.ranking import top_per_group
 from playatlas.sources.scratch import materialize
@@ -183,11 +184,15 @@ def nearest_items(members: DataFrame, sizes: DataFrame, k: int, block_size: int
     split = _split_off_hubs(members, sizes, block_size)
     hub_pairs = None if split.hub_members is None else _nearest_candidates_in_hubs(split.hub_members, k, block_size)
     both_ways = _count_shared(split.ordinary_pairs, hub_pairs, split.n_tasks).select(
-        F.stack(F.lit(2), "item1", "item2", "item2", "item1").alias("item", "partner"),
+        F.stack(F.lit(2), "item1", "size1", "item2", "item2", "size2", "item1").alias("item", "size", "partner"),
         "shared",
         jaccard(F.col("shared"), F.col("size1"), F.col("size2")).alias("jaccard"),
     )
-    return top_per_group(both_ways, ["item"], [F.desc("jaccard"), "partner"], k)
+    # The count leaves an item's partners scattered over all tasks, where a cut to k each would drop next to nothing.
+    # They are gathered in bounded strands first, so that only k of each strand go on to the final ranking.
+    stranded = both_ways.withColumn("strand", F.pmod(F.xxhash64("partner"), strands_for("size"))).drop("size")
+    gathered = stranded.repartition(2 * split.n_tasks, "item", "strand").drop("strand")
+    return top_per_group(gathered, ["item"], [F.desc("jaccard"), "partner"], k)
 
 
 def gained_overlaps(members: DataFrame, arrivals: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import re
 from itertools import combinations
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -100,3 +101,15 @@ def test_a_lookup_by_load_splits_a_heavy_key(spark, small_tasks):
     joined = joins.lookup_by_load(rows, per_key, "key", F.lit(100), 5000)
     assert tuples(joined) == tuples(rows.join(per_key, "key"))
     assert max(rows_per_task(joined)) < 300
+
+
+@pytest.mark.parametrize("item", ["id", "if(id % 20 = 0, -1, id)"], ids=["separate groups", "an item in every group"])
+def test_nearest_items_are_cut_before_the_final_ranking(spark, small_tasks, item):
+    members = spark.range(8000).selectExpr("id DIV 20 AS group", f"{item} AS item")
+    with patch.object(overlap, "top_per_group", wraps=overlap.top_per_group) as ranking:
+        n_nearest = overlap.nearest_items(members, sizes_of(members), 2).count()
+    candidates = ranking.call_args.args[0]
+    held = candidates.groupBy(F.spark_partition_id(), "item").count()
+    assert n_nearest == 2 * sizes_of(members).count()
+    assert held.agg(F.sum(F.least("count", F.lit(2)))).first()[0] < 1.01 * n_nearest
+    assert max(rows_per_task(candidates)) < 2 * LIMIT
