@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playatlas.functions.similarity import jaccard
-from playatlas.operators.joins import lookup
+from playatlas.operators.joins import lookup, lookup_by_load
 from playatlas.operators.pairs import (
     BLOCK_SIZE,
     group_sizes,
@@ -32,12 +32,22 @@ from playatlas.sources.scratch import materialize
 # One bit each in a bigint, short of the sign. Further large groups are expanded, tile by tile.
 MAX_HUBS = 62
 
+MEMBERS_PER_TASK = 1_000_000
+
 PAIR = ("item1", "item2", "size1", "size2")
 HUB_TRAITS = ("item", "size", "hubs")
 
 Condition = Callable[[Column, Column, Column], Column]
 
 
+def _with_traits(members: DataFrame, traits: DataFrame, counts: DataFrame) -> DataFrame:
+    """Each member with its item's ``traits``. No task has to sort all the members of a popular item for that."""
+    n_members = counts.agg(F.sum(F.col("n_rows") * F.col("count"))).first()[0] or 0
+    if n_members <= MEMBERS_PER_TASK:
+        return lookup(members, traits, "item")
+    return lookup_by_load(members, traits, "item", F.lit(1), MEMBERS_PER_TASK)
+
+
 def all_overlaps(
     members: DataFrame, sizes: DataFrame, block_size: int = BLOCK_SIZE, in_runs: bool = False
 ) -> DataFrame:
@@ -48,7 +58,7 @@ def all_overlaps(
     """
     counts = group_sizes(members, block_size)
     large, n_tasks = large_among(counts), pair_tasks(counts)
-    pairs = item_pairs(lookup(members, sizes, "item"), large=large, block_size=block_size, n_tasks=n_tasks)
+    pairs = item_pairs(_with_traits(members, sizes, counts), large=large, block_size=block_size, n_tasks=n_tasks)
     grouped = grouped_in_runs(pairs, n_tasks, *PAIR, first_size="size1") if in_runs else pairs.groupBy(*PAIR)
     return grouped.agg(F.count("*").alias("shared")).select(*PAIR, "shared")
 
@@ -77,14 +87,14 @@ def _split_off_hubs(members: DataFrame, sizes: DataFrame, block_size: int) -> _H
     largest = sizable.orderBy(F.desc("n_rows"), "group").take(MAX_HUBS)
     if not largest or largest[0].n_rows <= block_size:
         n_tasks = pair_tasks(counts)
-        pairs = item_pairs(lookup(members, sizes, "item"), large=large.limit(0), n_tasks=n_tasks)
+        pairs = item_pairs(_with_traits(members, sizes, counts), large=large.limit(0), n_tasks=n_tasks)
         return _HubSplit(pairs, None, n_tasks)
 
     hubs = [row.group for row in largest]
     bits = F.lit([1 << place for place in range(len(hubs))]).cast("array<bigint>")
     traits = _with_hub_sets(sizes, members, hubs, bits)
     is_ordinary = ~F.col("group").isin(hubs)
-    ordinary = members.where(is_ordinary).join(traits, "item")
+    ordinary = _with_traits(members.where(is_ordinary), traits, counts)
     # From here on a hub goes by its bit, and larger hubs have lower bits.
     hub_members = traits.withColumn("group", F.explode(bits)).where(F.col("hubs").bitwiseAND(F.col("group")) != 0)
     n_tasks = pair_tasks(counts.where(F.col("group").isNull() | is_ordinary))

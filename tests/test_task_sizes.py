@@ -113,3 +113,12 @@ def test_nearest_items_are_cut_before_the_final_ranking(spark, small_tasks, item
     assert n_nearest == 2 * sizes_of(members).count()
     assert held.agg(F.sum(F.least("count", F.lit(2)))).first()[0] < 1.01 * n_nearest
     assert max(rows_per_task(candidates)) < 2 * LIMIT
+
+
+@pytest.mark.parametrize("block_size", [pairs.BLOCK_SIZE, 10], ids=["without hubs", "with hubs"])
+def test_members_get_their_sizes_without_being_sorted(spark, small_tasks, monkeypatch, block_size):
+    monkeypatch.setattr(overlap, "MEMBERS_PER_TASK", 300, raising=False)
+    members = spark.range(8000).selectExpr("id DIV 20 AS group", "if(id % 20 = 0, -1, id) AS item")
+    found = overlap.strong_overlaps(members, sizes_of(members), lambda shared, *_: shared > 0, block_size)
+    assert tuples(found.groupBy("size1", "size2", "shared").count()) == [(1, 1, 1, 68_400), (400, 1, 1, 7600)]
+    assert "Sort [item#" not in physical_plan(found)
