@@ -3,12 +3,12 @@
 import math
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playatlas.graph.local_forests import LINKS_PER_CHUNK, local_roots, without_local_cycles
 from playatlas.graph.network import Graph
-from playatlas.operators.joins import lookup
+from playatlas.operators.joins import bounded_lookup, in_bounded_tasks, lookup, merge_per_key
 from playatlas.sources.scratch import materialize
 
 
@@ -39,10 +39,22 @@ def connected_components(links: DataFrame, chunk_size: int = LINKS_PER_CHUNK) ->
     return materialize(lookup(roots, named, "root").drop("root"))
 
 
-def _between_trees(links: DataFrame, roots: DataFrame) -> DataFrame:
+def _heaviest(link: Column) -> Column:
+    return F.min_by(link, F.struct(-link["weight"], link["source"], link["target"]))
+
+
+def _heaviest_exits(links: DataFrame, n_links: int) -> DataFrame:
+    """The links that are the heaviest of the tree at their ``left`` or ``right`` end."""
+    ends = links.select(F.struct(*links.columns).alias("link"), F.explode(F.array("left", "right")).alias("tree"))
+    exits = merge_per_key(ends, 2 * n_links, "tree", "link", _heaviest).select("link.*")
+    return in_bounded_tasks(exits, n_links, "source", "target").distinct()
+
+
+def _between_trees(links: DataFrame, n_links: int, roots: DataFrame) -> DataFrame:
     """The links with their ends ``left`` and ``right`` replaced by their roots, except those within one tree."""
     for end in ("left", "right"):
-        links = lookup(links, roots.toDF(end, "root"), end).withColumn(end, F.col("root")).drop("root")
+        rooted = bounded_lookup(links, n_links, roots.toDF(end, "root"), end)
+        links = rooted.withColumn(end, F.col("root")).drop("root")
     return links.where(F.col("left") != F.col("right"))
 
 
@@ -59,12 +71,10 @@ def maximum_spanning_forest(graph: Graph, chunk_size: int = LINKS_PER_CHUNK) ->
     while True:
         thinned = links.hint("rebalance").mapInArrow(partial(without_local_cycles, chunk_size=chunk_size), links.schema)
         links = materialize(thinned)
-        if links.count() == needed:
+        n_links = links.count()
+        if n_links == needed:
             return reduce(DataFrame.unionByName, forest, links).select("source", "target", "weight")
-        heaviest = F.min_by(F.struct(*links.columns), F.struct(-F.col("weight"), "source", "target"))
-        at_both_ends = links.withColumn("tree", F.explode(F.array("left", "right")))
-        exits = at_both_ends.groupBy("tree").agg(heaviest.alias("link"))
-        taken = materialize(exits.select("link.*").distinct())
+        taken = materialize(_heaviest_exits(links, n_links))
         forest.append(taken)
         needed -= taken.count()
-        links = _between_trees(links, _contract(taken.select("left", "right"), chunk_size))
+        links = _between_trees(links, n_links, _contract(taken.select("left", "right"), chunk_size))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playatlas.functions.similarity import all_measures, measure_named
 from playatlas.functions.store_fields import ANONYMOUS
-from playatlas.operators.joins import lookup
+from playatlas.operators.joins import in_bounded_tasks, lookup
 from playatlas.operators.overlap import all_overlaps, gained_overlaps, strong_overlaps
 from playatlas.operators.pairs import item_pairs
 from playatlas.sources.scratch import materialize
@@ -39,8 +39,9 @@ def audience_members(reviews: DataFrame, exclude_users: Collection[int] = ()) ->
 
 
 def audiences(reviews: DataFrame, exclude_users: Collection[int] = ()) -> tuple[DataFrame, DataFrame]:
-    """The distinct ``audience_members`` and each app's ``size`` in review rows, from a single scan of the reviews."""
-    tallies = materialize(reviews.groupBy("author.steamid", "appid").count())
+    """The distinct ``audience_members`` and each app's ``size`` in review rows, from one read of their columns."""
+    authored = in_bounded_tasks(reviews.select("author.steamid", "appid"), reviews.count(), "steamid", "appid")
+    tallies = materialize(authored.groupBy("steamid", "appid").count())
     members = audience_members(tallies.withColumn("author", F.struct("steamid")), exclude_users)
     return members, tallies.groupBy(F.col("appid").alias("item")).agg(F.sum("count").alias("size"))
 

@@ -1,7 +1,7 @@
 """Attaching per-key and whole-table figures to rows."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,9 @@ FORCED_SPLITS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
 ROWS_PER_SALT = 2_000_000
 
+# Spark shuffles into a fixed number of tasks, each of which would group or sort ever more rows as the input grows.
+ROWS_PER_TASK = 1_000_000
+
 
 def _forget_partitioning(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The same rows. The keys pass through an expression that changes nothing, but that the planner can't see into."""
@@ -50,8 +53,10 @@ def fan_out(rows: DataFrame, partners: DataFrame, key: str, rows_per_salt: int =
     return salted.repartition(shuffle_partitions(rows), key, "salt").join(copied, [key, "salt"]).drop("salt")
 
 
-def lookup_by_load(rows: DataFrame, per_key: DataFrame, key: str, load: Column, per_task: int) -> DataFrame:
-    """An inner ``lookup`` for rows that outweigh ``per_key``, and are far wider in memory than in a shuffle.
+def lookup_by_load(
+    rows: DataFrame, per_key: DataFrame, key: str, load: Column, per_task: int, how: str = "inner"
+) -> DataFrame:
+    """An inner or left ``lookup`` for rows that outweigh ``per_key``, and are far wider in memory than in a shuffle.
 
     There is a task for every ``per_task`` of the rows' summed ``load``, and a key with more than that is split.
     A task holds only its share of ``per_key``; the rows stream past it without being sorted.
@@ -61,7 +66,31 @@ def lookup_by_load(rows: DataFrame, per_key: DataFrame, key: str, load: Column,
     # There are fewer such keys than tasks.
     hot = loads.where(F.col("load") > per_task).select(key, F.ceil(F.col("load") / per_task).alias("n_salts"))
     salted, copied = (side.repartition(n_tasks, key, "salt") for side in _salt(rows, per_key, key, F.broadcast(hot)))
-    return salted.join(copied.hint("shuffle_hash"), [key, "salt"]).drop("salt")
+    return salted.join(copied.hint("shuffle_hash"), [key, "salt"], how).drop("salt")
+
+
+def bounded_lookup(rows: DataFrame, n_rows: int, per_key: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """A ``lookup`` for up to ``n_rows`` rows, shared out by load once they are too many for one task."""
+    if n_rows <= ROWS_PER_TASK:
+        return lookup(rows, per_key, key, how)
+    return lookup_by_load(rows, per_key, key, F.lit(1), ROWS_PER_TASK, how)
+
+
+def in_bounded_tasks(rows: DataFrame, n_rows: int, *keys: str) -> DataFrame:
+    """Up to ``n_rows`` rows, dealt out so that no task that groups them by ``keys`` holds too many groups."""
+    return rows if n_rows <= ROWS_PER_TASK else rows.repartition(tasks_for(rows, n_rows, ROWS_PER_TASK), *keys)
+
+
+def merge_per_key(rows: DataFrame, n_rows: int, key: str, value: str, merge: Callable[[Column], Column]) -> DataFrame:
+    """Each ``key`` with its ``value`` under the aggregate ``merge``, which must also apply to its own results.
+
+    If ``n_rows`` are too many for one task, a key is first merged in parts, by the hash of its values.
+    """
+    merged = merge(F.col(value)).alias(value)
+    if n_rows > ROWS_PER_TASK:
+        salted = rows.select(key, value, F.pmod(F.xxhash64(value), math.ceil(n_rows / ROWS_PER_TASK)).alias("salt"))
+        rows = in_bounded_tasks(salted, n_rows, key, "salt").groupBy(key, "salt").agg(merged)
+    return in_bounded_tasks(rows, n_rows, key).groupBy(key).agg(merged)
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

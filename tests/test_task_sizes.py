@@ -7,9 +7,9 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
-from playatlas.graph import cohesion
+from playatlas.graph import cohesion, components
 from playatlas.graph.network import Graph
-from playatlas.operators import itemsets, joins, overlap, pairs
+from playatlas.operators import audience, itemsets, joins, overlap, pairs
 from playatlas.sources.scratch import materialize
 from tests.support import physical_plan, tuples
 
@@ -31,6 +31,22 @@ def small_tasks(monkeypatch, configure):
     configure({"spark.sql.shuffle.partitions": "2", "spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
+@pytest.fixture
+def written_per_task(small_tasks, monkeypatch):
+    """The rows that each task writes whenever audiences or components take a snapshot."""
+    written = []
+
+    def record(rows):
+        stored = materialize(rows)
+        written.extend(n_rows for _, n_rows in stored.groupBy(F.input_file_name()).count().collect())
+        return stored
+
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", LIMIT, raising=False)
+    for module in (audience, components):
+        monkeypatch.setattr(module, "materialize", record)
+    return written
+
+
 def rows_per_task(rows):
     return [n_rows for _, n_rows in rows.groupBy(F.spark_partition_id()).count().collect()]
 
@@ -122,3 +138,32 @@ def test_members_get_their_sizes_without_being_sorted(spark, small_tasks, monkey
     found = overlap.strong_overlaps(members, sizes_of(members), lambda shared, *_: shared > 0, block_size)
     assert tuples(found.groupBy("size1", "size2", "shared").count()) == [(1, 1, 1, 68_400), (400, 1, 1, 7600)]
     assert "Sort [item#" not in physical_plan(found)
+
+
+def test_tallying_reviews(spark, written_per_task):
+    reviews = spark.range(40_000).selectExpr("named_struct('steamid', id DIV 2) AS author", "id DIV 400 AS appid")
+    members, sizes = audience.audiences(reviews)
+    assert members.count() == 20_000 and sorted(tuples(sizes)) == [(app, 400) for app in range(100)]
+    assert max(written_per_task) < 2 * LIMIT
+
+
+def test_counting_the_members_of_groups(spark, small_tasks, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", LIMIT, raising=False)
+    members = spark.range(40_000).selectExpr("if(id < 10000, -1, id DIV 2) AS group", "id AS item")
+    with patch.object(pairs, "materialize", wraps=materialize) as written:
+        assert set(tuples(pairs.group_sizes(members))) == {(-1, 10_000, 1), (None, 2, 15_000)}
+    n_tasks = re.findall(r"hashpartitioning\(group#.*, (\d+)\)", physical_plan(written.call_args.args[0]))
+    assert min(map(int, n_tasks)) >= 40_000 / LIMIT
+
+
+def test_spanning_a_forest_around_a_hub(spark, small_tasks, monkeypatch):
+    """A wheel of 20,000 spokes, which outweigh the links of its rim."""
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", LIMIT, raising=False)
+    spokes = spark.range(1, 20_001).selectExpr("0L AS source", "id AS target", "0.9D AS weight")
+    rim = spark.range(1, 20_000).selectExpr("id AS source", "id + 1 AS target", "0.5D AS weight")
+    with patch.object(components, "_contract", wraps=components._contract) as contract:
+        forest = components.maximum_spanning_forest(Graph(spokes.union(rim)), 30_000)
+    assert tuples(forest) == tuples(spokes)
+    taken = [call.args[0] for call in contract.call_args_list if len(call.args) == 2][-1]
+    per_task = [n_rows for _, n_rows in taken.groupBy(F.input_file_name()).count().collect()]
+    assert sum(per_task) == 20_000 and max(per_task) < 2 * LIMIT
