@@ -3,12 +3,12 @@
 import math
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playatlas.graph.local_forests import LINKS_PER_CHUNK, local_roots, without_local_cycles
 from playatlas.graph.network import Graph
-from playatlas.operators.joins import bounded_lookup, in_bounded_tasks, lookup, merge_per_key
+from playatlas.operators.joins import bounded_lookup, in_bounded_tasks, merge_per_key
 from playatlas.sources.scratch import materialize
 
 
@@ -21,22 +21,26 @@ def _contract(links: DataFrame, chunk_size: int, depth: int = 0) -> DataFrame:
     """
     find_roots = partial(local_roots, seed=depth, chunk_size=chunk_size)
     claims = materialize(links.mapInArrow(find_roots, "node bigint, root bigint, priority bigint"))
-    parents = claims.groupBy("node").agg(F.min_by("root", "priority").alias("parent"))
-    disputes = lookup(claims, parents, "node").where(F.col("root") != F.col("parent"))
-    smaller = materialize(disputes.select("root", "parent").toDF("left", "right").distinct())
+    n_claims = claims.count()
+    # A node has at most one claim from each chunk, however many links it has.
+    by_node, parent = in_bounded_tasks(claims, n_claims, "node"), F.min_by("root", "priority")
+    parents = materialize(by_node.groupBy("node").agg(parent.alias("parent")))
+    verdicts = by_node.select("root", parent.over(Window.partitionBy("node"))).toDF("left", "right")
+    disputes = verdicts.where(F.col("left") != F.col("right"))
+    smaller = materialize(in_bounded_tasks(disputes, n_claims, "left", "right").distinct())
     n_chunks = math.ceil(smaller.count() / chunk_size)
     if not n_chunks:
         return parents.toDF("node", "root")
     roots = _contract(smaller.coalesce(n_chunks), chunk_size, depth + 1).toDF("parent", "root")
     final_root = F.coalesce("root", "parent").alias("root")
-    return materialize(lookup(parents, roots, "parent", "left").select("node", final_root))
+    return materialize(bounded_lookup(parents, parents.count(), roots, "parent", "left").select("node", final_root))
 
 
 def connected_components(links: DataFrame, chunk_size: int = LINKS_PER_CHUNK) -> DataFrame:
     """Each ``node`` of the links with the smallest node it reaches (``component``) and their number (``size``)."""
     roots = _contract(links.select("source", "target").toDF("left", "right"), chunk_size)
     named = roots.groupBy("root").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return materialize(lookup(roots, named, "root").drop("root"))
+    return materialize(bounded_lookup(roots, roots.count(), named, "root").drop("root"))
 
 
 def _heaviest(link: Column) -> Column:

@@ -167,3 +167,10 @@ def test_spanning_a_forest_around_a_hub(spark, small_tasks, monkeypatch):
     taken = [call.args[0] for call in contract.call_args_list if len(call.args) == 2][-1]
     per_task = [n_rows for _, n_rows in taken.groupBy(F.input_file_name()).count().collect()]
     assert sum(per_task) == 20_000 and max(per_task) < 2 * LIMIT
+
+
+def test_naming_a_component_that_holds_nearly_all_nodes(spark, written_per_task):
+    star = spark.range(1, 40_000, numPartitions=10).selectExpr("0L AS source", "id AS target")
+    found = components.connected_components(star.union(spark.range(1).selectExpr("-2L", "-1L")), LIMIT)
+    assert set(tuples(found.groupBy("component", "size").count())) == {(-2, 2, 2), (0, 40_000, 40_000)}
+    assert max(written_per_task) < 4 * LIMIT
