@@ -8,16 +8,17 @@ Searches for strong or nearest pairs therefore treat the largest groups as *hubs
 bit per hub, and the hubs that two items share are counted from those bits instead of being expanded.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playatlas.functions.similarity import jaccard
-from playatlas.operators.joins import lookup, lookup_by_load
+from playatlas.operators.joins import lookup, lookup_by_load, shuffle_partitions, tasks_for
 from playatlas.operators.pairs import (
     BLOCK_SIZE,
+    N_STRANDS,
     group_sizes,
     grouped_in_runs,
     item_pairs,
@@ -26,7 +27,7 @@ from playatlas.operators.pairs import (
     pair_tasks,
     strands_for,
 )
-from playatlas.operators.ranking import top_per_group
+from playatlas.operators.ranking import first_per_key, top_per_group
 from playatlas.sources.scratch import materialize
 
 # One bit each in a bigint, short of the sign. Further large groups are expanded, tile by tile.
@@ -65,21 +66,42 @@ def all_overlaps(
 
 @dataclass(frozen=True)
 class _HubSplit:
-    """The pairs within all groups but the hubs, the members of the hubs if there are any, and the tasks to use."""
+    """The pairs within all groups but the hubs, the hubs' members if any, the items' traits and the tasks to use."""
 
     ordinary_pairs: DataFrame
     hub_members: DataFrame | None
+    traits: DataFrame
     n_tasks: int
 
 
+def in_every_later_step(rows: DataFrame, n_steps: int) -> DataFrame:
+    """Each row once for its own ``step``, and once for each of the ``n_steps`` that comes after it."""
+    return rows.withColumn("step", F.explode(F.sequence("step", F.lit(n_steps - 1))))
+
+
+def _step_key(rows: DataFrame) -> list[str]:
+    """The column that keeps the steps of a search over time apart; none in any other search."""
+    return ["step"] if "step" in rows.columns else []
+
+
+def _latest(traits: DataFrame, n_steps: int | None) -> DataFrame:
+    """One row per item: in a search over time, that of the last step."""
+    return traits if n_steps is None else traits.where(F.col("step") == n_steps - 1).drop("step")
+
+
 def _with_hub_sets(sizes: DataFrame, members: DataFrame, hubs: list, bits: Column) -> DataFrame:
     """Add to each item's size its ``hubs``: the bits of the hubs that hold it."""
     bit = bits[F.array_position(F.lit(hubs), F.col("group")) - 1]
-    hub_sets = members.where(F.col("group").isin(hubs)).groupBy("item").agg(F.bit_or(bit).alias("hubs"))
-    return materialize(sizes.join(hub_sets, "item", "left").fillna({"hubs": 0}))
+    key = ["item", *_step_key(sizes)]
+    hub_sets = members.where(F.col("group").isin(hubs)).groupBy(key).agg(F.bit_or(bit).alias("hubs"))
+    return materialize(sizes.join(hub_sets, key, "left").fillna({"hubs": 0}))
 
 
-def _split_off_hubs(members: DataFrame, sizes: DataFrame, block_size: int) -> _HubSplit:
+def _split_off_hubs(
+    members: DataFrame, sizes: DataFrame, block_size: int, larger_first: bool = False, n_steps: int | None = None
+) -> _HubSplit:
+    """The ordinary pairs have ``item1 < item2``, unless ``larger_first`` turns them by size."""
+    keep = ~has_smaller_first() & (F.col("item1") != F.col("item2")) if larger_first else None
     # Hubs only pay off if some group exceeds a block. Then the spare bits go to somewhat smaller groups too.
     counts = group_sizes(members, block_size // 8)
     sizable = large_among(counts)
@@ -87,19 +109,20 @@ def _split_off_hubs(members: DataFrame, sizes: DataFrame, block_size: int) -> _H
     largest = sizable.orderBy(F.desc("n_rows"), "group").take(MAX_HUBS)
     if not largest or largest[0].n_rows <= block_size:
         n_tasks = pair_tasks(counts)
-        pairs = item_pairs(_with_traits(members, sizes, counts), large=large.limit(0), n_tasks=n_tasks)
-        return _HubSplit(pairs, None, n_tasks)
+        traits = sizes if n_steps is None else materialize(sizes.withColumn("hubs", F.lit(0)))
+        ordinary = _with_traits(members, _latest(traits, n_steps), counts)
+        return _HubSplit(item_pairs(ordinary, keep, large.limit(0), n_tasks=n_tasks), None, traits, n_tasks)
 
     hubs = [row.group for row in largest]
     bits = F.lit([1 << place for place in range(len(hubs))]).cast("array<bigint>")
-    traits = _with_hub_sets(sizes, members, hubs, bits)
+    traits = _with_hub_sets(sizes, members if n_steps is None else in_every_later_step(members, n_steps), hubs, bits)
     is_ordinary = ~F.col("group").isin(hubs)
-    ordinary = _with_traits(members.where(is_ordinary), traits, counts)
+    ordinary = _with_traits(members.where(is_ordinary), _latest(traits, n_steps), counts)
     # From here on a hub goes by its bit, and larger hubs have lower bits.
     hub_members = traits.withColumn("group", F.explode(bits)).where(F.col("hubs").bitwiseAND(F.col("group")) != 0)
     n_tasks = pair_tasks(counts.where(F.col("group").isNull() | is_ordinary))
-    pairs = item_pairs(ordinary, large=large.where(is_ordinary), block_size=block_size, n_tasks=n_tasks)
-    return _HubSplit(pairs, hub_members, n_tasks)
+    pairs = item_pairs(ordinary, keep, large.where(is_ordinary), block_size, n_tasks)
+    return _HubSplit(pairs, hub_members, traits, n_tasks)
 
 
 def _count_hubs(bits: Column) -> Column:
@@ -122,33 +145,104 @@ def _pairs_passing_on_hubs(hub_members: DataFrame, passes: Condition, block_size
     hopeful = hub_members.where(passes(at_most, F.col("size"), at_most))
     looks_for_partners = passes(_count_hubs(F.col("hubs1")), size1, size1)
     keep = looks_for_partners & has_smaller_first() & passes(_shared_hubs(), size1, size2)
-    return order_ends(item_pairs(hopeful, keep, block_size=block_size), *HUB_TRAITS)
+    step = _step_key(hub_members)
+    apart = hopeful.withColumn("group", F.struct("group", *step)) if step else hopeful
+    return order_ends(item_pairs(apart, keep, block_size=block_size), *HUB_TRAITS, *step)
 
 
-def _count_shared(ordinary_pairs: DataFrame, hub_pairs: DataFrame | None, n_tasks: int) -> DataFrame:
+def _count_shared(
+    ordinary_pairs: DataFrame,
+    hub_pairs: DataFrame | None,
+    n_tasks: int,
+    key: Sequence[str] = PAIR,
+    min_strands: int = N_STRANDS,
+) -> DataFrame:
     """Count the shared groups of the given pairs. A hub pair only names a candidate; it adds nothing itself."""
     if hub_pairs is None:
-        by_pair = grouped_in_runs(ordinary_pairs, n_tasks, *PAIR, first_size="size1")
-        return by_pair.agg(F.count("*").alias("shared")).drop("strand")
+        by_pair = grouped_in_runs(ordinary_pairs, n_tasks, *key, first_size="size1", min_strands=min_strands)
+        return by_pair.agg(F.count("*").alias("shared"))
     counted, named = (
-        pairs.select(*PAIR, _shared_hubs().alias("in_hubs"), F.lit(weight).alias("weight"))
+        pairs.select(*key, _shared_hubs().alias("in_hubs"), F.lit(weight).alias("weight"))
         for pairs, weight in ((ordinary_pairs, 1), (hub_pairs, 0))
     )
-    by_pair = grouped_in_runs(counted.unionByName(named), n_tasks, *PAIR, first_size="size1")
-    return by_pair.agg((F.sum("weight") + F.max("in_hubs")).alias("shared")).drop("strand")
+    by_pair = grouped_in_runs(counted.unionByName(named), n_tasks, *key, first_size="size1", min_strands=min_strands)
+    return by_pair.agg((F.sum("weight") + F.max("in_hubs")).alias("shared"))
+
 
+def _running_counts(ordinary_pairs: DataFrame, n_steps: int, n_tasks: int) -> DataFrame:
+    """How many ordinary groups each pair has ``shared`` from a ``step`` on, ``until`` the step at which it gains more.
 
-def strong_overlaps(members: DataFrame, sizes: DataFrame, passes: Condition, block_size: int = BLOCK_SIZE) -> DataFrame:
+    A pair is shuffled once per group, however many steps follow. ``in_hubs`` counts the hubs that it shares in the end.
+    """
+    met = ordinary_pairs.withColumns({"step": F.greatest("step1", "step2"), "in_hubs": _shared_hubs()})
+    gains = _count_shared(met, None, n_tasks, ("item1", "item2", "step", "in_hubs"), min_strands=1)
+    in_time = Window.partitionBy("item2", "item1", "strand").orderBy("step")
+    until = F.lead("step", default=n_steps).over(in_time)
+    return gains.withColumns({"shared": F.sum("shared").over(in_time), "until": until})
+
+
+def _with_first_traits(running: DataFrame, traits: DataFrame, n_tasks: int) -> DataFrame:
+    """``_running_counts`` at every step, with the traits that ``item1`` has then. The counts stay in their tasks."""
+    timeline = F.map_from_entries(F.collect_list(F.struct("step", F.struct("size1", "hubs1"))))
+    timelines = (
+        _as_side(traits, 1, "step")
+        .repartition(n_tasks, "item1")
+        .groupBy("item1")
+        .agg(timeline.alias("timeline"), F.max("size1").alias("last_size"))
+        .withColumn("strand", F.explode(F.sequence(F.lit(0), strands_for("last_size") - 1)))
+        .repartition(n_tasks, "item1", "strand")
+    )
+    return (
+        running.join(timelines.hint("shuffle_hash"), ["item1", "strand"])
+        .withColumn("step", F.explode(F.sequence("step", F.col("until") - 1)))
+        .withColumn("then", F.col("timeline")[F.col("step")])
+        .select("item1", "item2", "step", "shared", "in_hubs", "then.*")
+    )
+
+
+def _count_in_steps(split: _HubSplit, hub_pairs: DataFrame | None, passes: Condition, n_steps: int) -> DataFrame:
+    """Count the shared groups of the pairs at each ``step`` in which they pass.
+
+    The ordinary pairs have their larger item first. Most fail on its size alone, whatever that of their other item,
+    so only the rest are shuffled to that one's traits.
+    """
+    shared, size1, size2 = F.col("shared"), F.col("size1"), F.col("size2")
+    # A task sorts the pairs that it has counted, and holds its share of the traits.
+    n_tasks = max(2 * split.n_tasks, tasks_for(split.traits, split.traits.count(), MEMBERS_PER_TASK))
+    with_first = _with_first_traits(_running_counts(split.ordinary_pairs, n_steps, n_tasks), split.traits, n_tasks)
+    at_most = F.least(shared + F.col("in_hubs"), size1)
+    hopeful = with_first.where(passes(at_most, size1, shared)).repartition(n_tasks, "item2", "step")
+    seconds = _as_side(split.traits, 2, "step").repartition(n_tasks, "item2", "step")
+    exact = hopeful.join(seconds.hint("shuffle_hash"), ["item2", "step"]).withColumn("shared", shared + _shared_hubs())
+    found = order_ends(exact.where(passes(shared, size1, size2)), "item", "size", along=["step", "shared"])
+    if hub_pairs is not None:
+        on_hubs = hub_pairs.select(*PAIR, F.col("step1").alias("step"), _shared_hubs().alias("shared"))
+        both = found.unionByName(on_hubs).repartition(max(n_tasks, shuffle_partitions(found)), "item1", "item2")
+        # Of a pair that is found in both ways, the greater count is the whole one.
+        found = first_per_key(both, ["item1", "item2", "step"], [shared.desc()])
+    return found.select(*PAIR, "step", "shared")
+
+
+def strong_overlaps(
+    members: DataFrame, sizes: DataFrame, passes: Condition, block_size: int = BLOCK_SIZE, n_steps: int | None = None
+) -> DataFrame:
     """Exactly the pairs ``item1 < item2`` that share a group and satisfy ``passes(shared, size1, size2)``.
 
     ``passes`` must treat both sizes alike, and must not turn false when ``shared`` rises or a size falls.
     Any lower limit on a similarity measure or on ``shared`` itself qualifies.
+
+    Groups that grow over time are searched at each of ``n_steps``, numbered from 0, and the pairs come with their
+    ``step``. A member is then listed just once, with the ``step`` in which it joins for good. ``sizes`` has a row for
+    each ``step`` from the item's first to the last of all, and no size falls.
     """
     size1, size2 = F.col("size1"), F.col("size2")
-    split = _split_off_hubs(members, sizes, block_size)
-    alike_in_size = split.ordinary_pairs.where(passes(F.least(size1, size2), size1, size2))
+    split = _split_off_hubs(members, sizes, block_size, larger_first=n_steps is not None, n_steps=n_steps)
     hub_pairs = None if split.hub_members is None else _pairs_passing_on_hubs(split.hub_members, passes, block_size)
-    return _count_shared(alike_in_size, hub_pairs, split.n_tasks).where(passes(F.col("shared"), size1, size2))
+    if n_steps is not None:
+        return _count_in_steps(split, hub_pairs, passes, n_steps)
+    alike_in_size = split.ordinary_pairs.where(passes(F.least(size1, size2), size1, size2))
+    counted = _count_shared(alike_in_size, hub_pairs, split.n_tasks).drop("strand")
+    return counted.where(passes(F.col("shared"), size1, size2))
 
 
 def _as_side(rows: DataFrame, side: int, *columns: str) -> DataFrame:

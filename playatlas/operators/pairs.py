@@ -8,6 +8,8 @@ Use this only where the result itself has a row per pair. ``overlap`` finds the
 without going through those of the largest groups.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -125,19 +127,25 @@ def strands_for(size: str) -> Column:
 
 
 def grouped_in_runs(
-    pairs: DataFrame, n_tasks: int, first: str, second: str, *further: str, first_size: str | None = None
+    pairs: DataFrame,
+    n_tasks: int,
+    first: str,
+    second: str,
+    *further: str,
+    first_size: str | None = None,
+    min_strands: int = N_STRANDS,
 ) -> GroupedData:
     """Group by the given columns and a ``strand``, keeping runs of the same ``first`` item, which compress well.
 
     ``first_size`` names the column with that item's number of groups. A popular item then gets more strands.
     """
-    n_strands = F.greatest(strands_for(first_size), F.lit(N_STRANDS)) if first_size else F.lit(N_STRANDS)
+    n_strands = F.greatest(strands_for(first_size), F.lit(min_strands)) if first_size else F.lit(min_strands)
     stranded = pairs.withColumn("strand", F.pmod(F.xxhash64(second), n_strands))
     return stranded.repartition(n_tasks, first, "strand").groupBy(first, second, *further, "strand")
 
 
-def order_ends(pairs: DataFrame, *traits: str) -> DataFrame:
-    """The given columns of both ends, with each pair turned so that end 1 sorts first by them."""
+def order_ends(pairs: DataFrame, *traits: str, along: Sequence[str] = ()) -> DataFrame:
+    """The given columns of both ends, turned so that end 1 sorts first by them, and the pair's columns ``along``."""
     ends = [F.struct(*(F.col(f"{name}{side}").alias(name) for name in traits)) for side in (1, 2)]
     turned = {1: F.least(*ends), 2: F.greatest(*ends)}
-    return pairs.select([end[name].alias(f"{name}{side}") for side, end in turned.items() for name in traits])
+    return pairs.select(*(end[name].alias(f"{name}{side}") for side, end in turned.items() for name in traits), *along)

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from playatlas.functions.similarity import jaccard
 from playatlas.operators.audience import LINK_THRESHOLD, PAIR_KEY
-from playatlas.operators.overlap import strong_overlaps
+from playatlas.operators.joins import in_bounded_tasks
+from playatlas.operators.overlap import in_every_later_step, strong_overlaps
 from playatlas.sources.datasets import read_table
 from playatlas.sources.scratch import materialize
 
@@ -16,26 +17,29 @@ def map_link_history(spark: SparkSession, data_dir: str, threshold: float = LINK
     A year's map is built from all reviews created up to its end; undated ones are left out. There is one row per spell
     of consecutive years in which a pair is linked, with its greatest similarity, and whether it lasts to the last map.
 
-    All maps are searched at once, with each app and each reviewer taking part once per map. A year without reviews
-    has the map of the year before, so it isn't searched again.
+    All maps are searched at once, as steps in which the audiences grow: a reviewer joins an app's audience once, with
+    their first review of it. A year without reviews has the map of the year before, so it isn't searched again.
     """
     dated = read_table(spark, data_dir, "reviews").where(F.col("timestamp_created").isNotNull())
     tallies = materialize(dated.groupBy("author.steamid", "appid", F.year("timestamp_created").alias("year")).count())
     years = sorted(row.year for row in tallies.select("year").distinct().collect())
     year_of_map = F.lit([*years, max(years, default=0) + 1]).cast("array<int>")
-
-    def on_every_later_map(rows: DataFrame) -> DataFrame:
-        maps = F.sequence(F.array_position(year_of_map, F.col("year")).cast("int") - 1, F.lit(len(years) - 1))
-        return rows.withColumn("map_no", F.explode(maps)).withColumn("item", F.struct("map_no", "appid"))
+    step = (F.array_position(year_of_map, F.col("year")).cast("int") - 1).alias("step")
+    # A null appid counts as one more app. It takes a struct, which is dearer to shuffle, to join and sort it like one.
+    is_plain = tallies.where(F.col("appid").isNull()).isEmpty()
+    item = (F.col("appid") if is_plain else F.struct("appid")).alias("item")
 
     known = tallies.where(F.col("steamid").isNotNull())
-    members = on_every_later_map(known).select(F.concat_ws(":", "map_no", "steamid").alias("group"), "item")
+    by_member = in_bounded_tasks(known, tallies.count(), "steamid", "appid").groupBy("steamid", "appid")
+    firsts = by_member.agg(F.min("year").alias("year"))
+    members = materialize(firsts.select(F.col("steamid").alias("group"), item, step))
     yearly = tallies.groupBy("appid", "year").agg(F.sum("count").alias("count"))
-    sizes = on_every_later_map(yearly).groupBy("item").agg(F.sum("count").alias("size"))
-    links = strong_overlaps(members, sizes, lambda *counts: jaccard(*counts) > threshold).select(
-        F.col("item1.appid").alias("appid1"),
-        F.col("item2.appid").alias("appid2"),
-        "item1.map_no",
+    counted = in_every_later_step(yearly.select(item, step, "count"), len(years))
+    sizes = counted.groupBy("item", "step").agg(F.sum("count").alias("size"))
+    links = strong_overlaps(members, sizes, lambda *counts: jaccard(*counts) > threshold, n_steps=len(years)).select(
+        F.col("item1" if is_plain else "item1.appid").alias("appid1"),
+        F.col("item2" if is_plain else "item2.appid").alias("appid2"),
+        F.col("step").alias("map_no"),
         jaccard(F.col("shared"), F.col("size1"), F.col("size2")).alias("jaccard"),
     )
     spell = F.col("map_no") - F.row_number().over(Window.partitionBy(PAIR_KEY).orderBy("map_no"))

@@ -80,6 +80,34 @@ def test_the_search_for_strong_pairs_is_exact(members, name, threshold, block_si
     assert tuples(found) == expected
 
 
+@pytest.mark.parametrize(
+    ("name", "threshold", "block_size"), [*(("jaccard", 0.1, size) for size in BLOCK_SIZES), ("overlap", 0.5, 10)]
+)
+def test_the_search_over_time_is_exact_at_every_step(spark, members, name, threshold, block_size):
+    dice, n_steps = random.Random(7), 4
+    joined = [(group, item, dice.randrange(n_steps)) for group, item in sorted(set(members.rows))]
+    sizes, expected = [], []
+    for step in range(n_steps):
+        groups_of = defaultdict(set)
+        for group, item, since in joined:
+            if since <= step:
+                groups_of[item].add(group)
+        size = {item: len(groups) + step * (item % 2) for item, groups in groups_of.items()}
+        sizes += [(item, step, size[item]) for item in size]
+        for a, b in combinations(sorted(size), 2):
+            shared = len(groups_of[a] & groups_of[b])
+            if MEASURES[name](shared, size[a], size[b]) > threshold:
+                expected.append((a, b, size[a], size[b], step, shared))
+    found = overlap.strong_overlaps(
+        materialize(spark.createDataFrame(joined, "group bigint, item bigint, step int")),
+        spark.createDataFrame(sizes, "item bigint, step int, size bigint"),
+        lambda *counts: similarity.MEASURES[name](*counts) > threshold,
+        block_size,
+        n_steps,
+    )
+    assert expected and tuples(found) == sorted(expected)
+
+
 @pytest.mark.parametrize("block_size", BLOCK_SIZES)
 def test_the_search_for_nearest_items_is_exact(members, block_size):
     partners = defaultdict(list)

@@ -237,3 +237,13 @@ def test_map_link_history(run):
         (1, 2, 2018, 2020, 1, False),
         (1, 2, 2023, 2025, 0.2, True),
     ]
+
+
+def test_map_link_history_with_repeats_and_nulls(run):
+    """A second review of an app and one without an author only add to its size. A null app is an app like any other."""
+    rows = [(1, 7, 2020), (2, 7, 2020), (1, 7, 2021), (3, 8, 2021), (3, 8, 2022), (3, None, 2022), (None, 8, 2022)]
+    reviews = [review(appid, None, f"{year}-06-01", steamid) for appid, steamid, year in rows]
+    assert run("map_link_history", reviews=[*reviews, reviews[0]]) == [
+        (None, 3, 2022, 2022, 1 / 3, True),
+        (1, 2, 2020, 2022, 0.5, True),
+    ]
