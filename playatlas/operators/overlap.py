@@ -100,8 +100,9 @@ def _with_hub_sets(sizes: DataFrame, members: DataFrame, hubs: list, bits: Colum
 def _split_off_hubs(
     members: DataFrame, sizes: DataFrame, block_size: int, larger_first: bool = False, n_steps: int | None = None
 ) -> _HubSplit:
-    """The ordinary pairs have ``item1 < item2``, unless ``larger_first`` turns them by size."""
+    """The ordinary pairs have ``item1 < item2``, unless ``larger_first`` turns and ranks them by size."""
     keep = ~has_smaller_first() & (F.col("item1") != F.col("item2")) if larger_first else None
+    ranked_by = ("size", "item") if larger_first else ()
     # Hubs only pay off if some group exceeds a block. Then the spare bits go to somewhat smaller groups too.
     counts = group_sizes(members, block_size // 8)
     sizable = large_among(counts)
@@ -111,7 +112,8 @@ def _split_off_hubs(
         n_tasks = pair_tasks(counts)
         traits = sizes if n_steps is None else materialize(sizes.withColumn("hubs", F.lit(0)))
         ordinary = _with_traits(members, _latest(traits, n_steps), counts)
-        return _HubSplit(item_pairs(ordinary, keep, large.limit(0), n_tasks=n_tasks), None, traits, n_tasks)
+        pairs = item_pairs(ordinary, keep, large.limit(0), block_size, n_tasks, ranked_by)
+        return _HubSplit(pairs, None, traits, n_tasks)
 
     hubs = [row.group for row in largest]
     bits = F.lit([1 << place for place in range(len(hubs))]).cast("array<bigint>")
@@ -121,7 +123,7 @@ def _split_off_hubs(
     # From here on a hub goes by its bit, and larger hubs have lower bits.
     hub_members = traits.withColumn("group", F.explode(bits)).where(F.col("hubs").bitwiseAND(F.col("group")) != 0)
     n_tasks = pair_tasks(counts.where(F.col("group").isNull() | is_ordinary))
-    pairs = item_pairs(ordinary, keep, large.where(is_ordinary), block_size, n_tasks)
+    pairs = item_pairs(ordinary, keep, large.where(is_ordinary), block_size, n_tasks, ranked_by)
     return _HubSplit(pairs, hub_members, traits, n_tasks)
 
 
@@ -156,17 +158,22 @@ def _count_shared(
     n_tasks: int,
     key: Sequence[str] = PAIR,
     min_strands: int = N_STRANDS,
+    flags: Sequence[str] = (),
 ) -> DataFrame:
-    """Count the shared groups of the given pairs. A hub pair only names a candidate; it adds nothing itself."""
+    """Count the shared groups of the given pairs. A hub pair only names a candidate; it adds nothing itself.
+
+    A pair keeps each of the ``flags`` that any of its rows has.
+    """
+    flagged = [F.bool_or(name).alias(name) for name in flags]
     if hub_pairs is None:
         by_pair = grouped_in_runs(ordinary_pairs, n_tasks, *key, first_size="size1", min_strands=min_strands)
-        return by_pair.agg(F.count("*").alias("shared"))
+        return by_pair.agg(F.count("*").alias("shared"), *flagged)
     counted, named = (
-        pairs.select(*key, _shared_hubs().alias("in_hubs"), F.lit(weight).alias("weight"))
-        for pairs, weight in ((ordinary_pairs, 1), (hub_pairs, 0))
+        pairs.select(*key, *flags, _shared_hubs().alias("in_hubs"), F.lit(only_named).alias("only_named"))
+        for pairs, only_named in ((ordinary_pairs, False), (hub_pairs, True))
     )
     by_pair = grouped_in_runs(counted.unionByName(named), n_tasks, *key, first_size="size1", min_strands=min_strands)
-    return by_pair.agg((F.sum("weight") + F.max("in_hubs")).alias("shared"))
+    return by_pair.agg((F.count_if(~F.col("only_named")) + F.max("in_hubs")).alias("shared"), *flagged)
 
 
 def _running_counts(ordinary_pairs: DataFrame, n_steps: int, n_tasks: int) -> DataFrame:
@@ -271,7 +278,7 @@ def _nearest_in_several_hubs(hub_members: DataFrame, k: int, block_size: int) ->
 
 
 def _nearest_candidates_in_hubs(hub_members: DataFrame, k: int, block_size: int) -> DataFrame:
-    """Pairs that may be among an item's ``k`` nearest although they share nothing but hubs.
+    """Pairs that may be among an item's ``k`` nearest although they share nothing but hubs, larger item first.
 
     Of the partners that share equally many, the smaller is the nearer. If they share one hub, the partner is therefore
     one of that hub's ``k + 1`` smallest items, since each of those is at least as near.
@@ -280,21 +287,32 @@ def _nearest_candidates_in_hubs(hub_members: DataFrame, k: int, block_size: int)
     # The partners are at most k + 1 rows for each of MAX_HUBS hubs.
     in_one = _as_side(hub_members, 1, "group").join(F.broadcast(_as_side(smallest, 2, "group")), "group").drop("group")
     candidates = in_one.unionByName(_nearest_in_several_hubs(hub_members, k, block_size))
-    return order_ends(candidates.where(F.col("item1") != F.col("item2")), *HUB_TRAITS)
+    by_size = order_ends(candidates.where(F.col("item1") != F.col("item2")), "size", "item", "hubs")
+    return by_size.toDF("size2", "item2", "hubs2", "size1", "item1", "hubs1")
 
 
 def nearest_items(members: DataFrame, sizes: DataFrame, k: int, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """Each ``item``'s ``k`` partners with the greatest ``jaccard``, ties by smallest ``partner``, with ``rank``."""
-    split = _split_off_hubs(members, sizes, block_size)
-    hub_pairs = None if split.hub_members is None else _nearest_candidates_in_hubs(split.hub_members, k, block_size)
-    both_ways = _count_shared(split.ordinary_pairs, hub_pairs, split.n_tasks).select(
-        F.stack(F.lit(2), "item1", "size1", "item2", "item2", "size2", "item1").alias("item", "size", "partner"),
-        "shared",
-        jaccard(F.col("shared"), F.col("size1"), F.col("size2")).alias("jaccard"),
-    )
-    # The count leaves an item's partners scattered over all tasks, where a cut to k each would drop next to nothing.
+    """Each ``item``'s ``k`` partners with the greatest ``jaccard``, ties by smallest ``partner``, with ``rank``.
+
+    A pair is counted in a task of its larger item, whose smaller partners are cut to ``k`` on the spot. The smaller
+    item needs the pair only if they share several groups, or if the larger one ``leads`` their one group as one of its
+    ``k + 1`` smallest items. Otherwise that group alone has ``k`` partners that rank higher.
+    """
+    split = _split_off_hubs(members, sizes, block_size, larger_first=True)
+    ordinary_pairs, hub_pairs = split.ordinary_pairs.withColumn("leads", F.col("place") <= k), None
+    if split.hub_members is not None:
+        hub_pairs = _nearest_candidates_in_hubs(split.hub_members, k, block_size).withColumn("leads", F.lit(True))
+    # A task also sorts the pairs that it has counted, so it gets half as many.
+    counted = _count_shared(ordinary_pairs, hub_pairs, 2 * split.n_tasks, min_strands=1, flags=["leads"])
+    scored = counted.withColumn("jaccard", jaccard(F.col("shared"), F.col("size1"), F.col("size2")))
+    rank = F.row_number().over(Window.partitionBy("item1", "strand").orderBy(F.desc("jaccard"), "item2"))
+    judged = scored.withColumns({"needed1": rank <= k, "needed2": (F.col("shared") > 1) | F.col("leads")})
+    ends = F.stack(F.lit(2), "item1", "size1", "item2", "needed1", "item2", "size2", "item1", "needed2")
+    both_ways = judged.select(ends.alias("item", "size", "partner", "needed"), "shared", "jaccard")
+    needed = both_ways.where("needed").drop("needed")
+    # An item's larger partners are scattered over all tasks, where a cut to k each would drop next to nothing.
     # They are gathered in bounded strands first, so that only k of each strand go on to the final ranking.
-    stranded = both_ways.withColumn("strand", F.pmod(F.xxhash64("partner"), strands_for("size"))).drop("size")
+    stranded = needed.withColumn("strand", F.pmod(F.xxhash64("partner"), strands_for("size"))).drop("size")
     gathered = stranded.repartition(2 * split.n_tasks, "item", "strand").drop("strand")
     return top_per_group(gathered, ["item"], [F.desc("jaccard"), "partner"], k)
 

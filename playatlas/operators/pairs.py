@@ -88,16 +88,18 @@ def item_pairs(
     large: DataFrame | None = None,
     block_size: int = BLOCK_SIZE,
     n_tasks: int | None = None,
+    ranked_by: Sequence[str] = (),
 ) -> DataFrame:
     """One row per group and two of its items, with each item's columns suffixed ``1`` and ``2``.
 
     Each pair is made once, with ``item1 < item2``, unless ``keep`` selects among the pairs in both orders.
     ``large`` and ``n_tasks`` pass in the results of ``large_groups`` and ``pair_tasks`` where the caller has them.
+    With ``ranked_by``, pairs have a ``place``: at least so many of the group come before ``item1`` by these columns.
     """
     if large is None or n_tasks is None:
         counts = group_sizes(members, block_size)
         large, n_tasks = large_among(counts) if large is None else large, n_tasks or pair_tasks(counts)
-    traits = [name for name in members.columns if name != "group"]
+    traits = [*ranked_by, *(name for name in members.columns if name not in ("group", *ranked_by))]
     # Sorted items give their pairs in runs, which compress well in a shuffle.
     items = F.sort_array(F.collect_set(F.struct(*traits)))
     if large.isEmpty():
@@ -110,7 +112,7 @@ def item_pairs(
 
     own_side = F.slice("left", F.col("place") + 2, F.size("left")) if keep is None else F.col("left")
     firsts = tiles.select("*", F.posexplode_outer("left").alias("place", "first"))
-    pairs = firsts.select("group", "first", F.explode(F.coalesce("right", own_side)).alias("second"))
+    pairs = firsts.select("group", "place", "first", F.explode(F.coalesce("right", own_side)).alias("second"))
     first, second = F.col("first"), F.col("second")
     in_order = first["item"] < second["item"] if keep is None else F.lit(True)
     ends = [
@@ -118,7 +120,8 @@ def item_pairs(
         for side, one, other in ((1, first, second), (2, second, first))
         for name in traits
     ]
-    return pairs.select("group", *ends).where(F.lit(True) if keep is None else keep)
+    place = ["place"] if ranked_by else []
+    return pairs.select("group", *ends, *place).where(F.lit(True) if keep is None else keep)
 
 
 def strands_for(size: str) -> Column:

@@ -247,3 +247,15 @@ def test_map_link_history_with_repeats_and_nulls(run):
         (None, 3, 2022, 2022, 1 / 3, True),
         (1, 2, 2020, 2022, 0.5, True),
     ]
+
+
+def test_similar_apps_with_repeats_and_nulls(run):
+    """Repeats and reviews without an author only add to a size. Reviewer 0 counts, and a null app doesn't."""
+    rows = [(1, 7), (1, 7), (2, 7), (None, 7), (2, None), (2, 0), (3, 0), (4, None), (5, 9)]
+    reviews = [review(appid, steamid=steamid) for appid, steamid in rows]
+    assert run("similar_apps_top_k", reviews=reviews, apps=[{"appid": 1}, {"appid": 2, "name": "Two"}]) == [
+        (1, 1, 2, "Two", 1, 1 / 4),
+        (2, 1, 3, None, 1, 1 / 3),
+        (2, 2, 1, None, 1, 1 / 4),
+        (3, 1, 2, "Two", 1, 1 / 3),
+    ]

@@ -4,6 +4,7 @@ from datetime import datetime
 
 import pytest
 
+from playatlas.plans.audience.neighbors import similar_apps_top_k
 from playatlas.plans.games_map.history import map_link_history
 from tests.support import reviews_by, write_tables
 
@@ -36,3 +37,15 @@ def test_the_history_shuffles_a_pair_once_however_many_years_follow(spark, tmp_p
     history = map_link_history(spark, write_tables(tmp_path, reviews=dated))
     assert history.collect() == [(500, 501, 2010, 2020, 1.0, True)]
     assert 0 < shuffled(history) < 1.5 * (200 * 199 / 2)
+
+
+def test_similar_apps_shuffle_only_their_possible_best_a_second_time(spark, tmp_path):
+    """One reviewer has 200 apps, of which the odd ones are the smaller. The last two even ones share another."""
+    members = [(1, appid) for appid in range(200)] + [(None, appid) for appid in range(0, 196, 2)]
+    reviews = reviews_by([*members, (2, 196), (2, 198)])
+    similar = similar_apps_top_k(spark, write_tables(tmp_path, reviews=reviews, apps=[]), k=3)
+    best = {appid: [other for other in (1, 3, 5, 7) if other != appid][:3] for appid in range(200)}
+    best |= {196: [198, 1, 3], 198: [196, 1, 3]}
+    expected = [(appid, rank, other) for appid in best for rank, other in enumerate(best[appid], 1)]
+    assert sorted(row[:3] for row in similar.collect()) == expected
+    assert 0 < shuffled(similar) < 1.5 * (200 * 199 / 2)
