@@ -21,9 +21,11 @@ from playatlas.operators.pairs import (
     N_STRANDS,
     group_sizes,
     grouped_in_runs,
+    is_popular,
     item_pairs,
     large_among,
     order_ends,
+    owned_pairs,
     pair_tasks,
     strands_for,
 )
@@ -50,18 +52,31 @@ def _with_traits(members: DataFrame, traits: DataFrame, counts: DataFrame) -> Da
 
 
 def all_overlaps(
-    members: DataFrame, sizes: DataFrame, block_size: int = BLOCK_SIZE, in_runs: bool = False
+    members: DataFrame, sizes: DataFrame, block_size: int = BLOCK_SIZE, in_runs: bool = False, wide_items: bool = False
 ) -> DataFrame:
     """Every pair ``item1 < item2`` that shares a group.
 
     The sizes are attached to the members, not to the far more numerous pairs, which are shuffled only once.
     ``in_runs`` suits a result that is written: it takes less room, but no counts are combined before the shuffle.
+
+    ``wide_items`` suits items such as names, which are dear to repeat in every pair. Only the pairs of two popular
+    items, which may recur in very many groups, are then shuffled. All others are made in the task that counts them.
     """
     counts = group_sizes(members, block_size)
     large, n_tasks = large_among(counts), pair_tasks(counts)
-    pairs = item_pairs(_with_traits(members, sizes, counts), large=large, block_size=block_size, n_tasks=n_tasks)
-    grouped = grouped_in_runs(pairs, n_tasks, *PAIR, first_size="size1") if in_runs else pairs.groupBy(*PAIR)
-    return grouped.agg(F.count("*").alias("shared")).select(*PAIR, "shared")
+    sized, shared = _with_traits(members, sizes, counts), F.count("*").alias("shared")
+
+    def overlaps_among(rows: DataFrame) -> DataFrame:
+        pairs = item_pairs(rows, large=large, block_size=block_size, n_tasks=n_tasks)
+        grouped = grouped_in_runs(pairs, n_tasks, *PAIR, first_size="size1") if in_runs else pairs.groupBy(*PAIR)
+        return grouped.agg(shared).select(*PAIR, "shared")
+
+    if not wide_items:
+        return overlaps_among(sized)
+    sized = materialize(sized)
+    # A task holds the partial and the final counts of its pairs, so it gets half as many.
+    owned = owned_pairs(sized, large, block_size, 2 * n_tasks).groupBy("task", *PAIR).agg(shared).drop("task")
+    return owned.unionByName(overlaps_among(sized.where(is_popular(F.col("size")))))
 
 
 @dataclass(frozen=True)

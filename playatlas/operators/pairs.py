@@ -82,6 +82,20 @@ def _block_tiles(members: DataFrame, items: Column, n_tasks: int, block_size: in
     return tiles.select("group", "left", F.when(F.col("row") != F.col("column"), F.col("right")).alias("right"))
 
 
+def _tiles(
+    members: DataFrame, traits: Sequence[str], large: DataFrame, n_tasks: int, block_size: int, both_ways: bool
+) -> DataFrame:
+    """The tiles of all groups. Their sides list each item's ``traits``, and are sorted by them."""
+    # Sorted items give their pairs in runs, which compress well in a shuffle.
+    items = F.sort_array(F.collect_set(F.struct(*traits)))
+    if large.isEmpty():
+        return _whole_tiles(members, items, n_tasks)
+    in_small = lookup(members, large, "group", "left_anti")
+    in_large = materialize(lookup(members, large, "group", "left_semi").distinct())
+    of_large = _block_tiles(in_large, items, n_tasks, block_size, both_ways)
+    return _whole_tiles(in_small, items, n_tasks).unionByName(of_large)
+
+
 def item_pairs(
     members: DataFrame,
     keep: Column | None = None,
@@ -100,15 +114,7 @@ def item_pairs(
         counts = group_sizes(members, block_size)
         large, n_tasks = large_among(counts) if large is None else large, n_tasks or pair_tasks(counts)
     traits = [*ranked_by, *(name for name in members.columns if name not in ("group", *ranked_by))]
-    # Sorted items give their pairs in runs, which compress well in a shuffle.
-    items = F.sort_array(F.collect_set(F.struct(*traits)))
-    if large.isEmpty():
-        tiles = _whole_tiles(members, items, n_tasks)
-    else:
-        in_small = lookup(members, large, "group", "left_anti")
-        in_large = materialize(lookup(members, large, "group", "left_semi").distinct())
-        of_large = _block_tiles(in_large, items, n_tasks, block_size, keep is not None)
-        tiles = _whole_tiles(in_small, items, n_tasks).unionByName(of_large)
+    tiles = _tiles(members, traits, large, n_tasks, block_size, both_ways=keep is not None)
 
     own_side = F.slice("left", F.col("place") + 2, F.size("left")) if keep is None else F.col("left")
     firsts = tiles.select("*", F.posexplode_outer("left").alias("place", "first"))
@@ -124,6 +130,37 @@ def item_pairs(
     return pairs.select("group", *ends, *place).where(F.lit(True) if keep is None else keep)
 
 
+def is_popular(size: Column) -> Column:
+    """Whether an item in ``size`` groups has too many pairs for one task, if each of those may fill a block."""
+    return size > PAIRS_PER_TASK / BLOCK_SIZE
+
+
+def owned_pairs(members: DataFrame, large: DataFrame, block_size: int, n_tasks: int) -> DataFrame:
+    """The ``item_pairs`` of members with a ``size``, except those of two popular items, each with its ``task``.
+
+    A pair is owned by its smaller item, and all its rows are made in that item's task, so counting them takes no
+    shuffle. The tiles travel instead: once to each task, however many of their items are at home there.
+    """
+
+    def task_of(member: Column) -> Column:
+        return F.pmod(F.xxhash64(member["item"]), F.lit(n_tasks)).cast("int")
+
+    tiles = _tiles(members, ["size", "item"], large, n_tasks, block_size, both_ways=True)
+    sent = (
+        tiles.select("left", F.coalesce("right", "left").alias("right"))
+        .withColumn("left", F.filter("left", lambda one: ~is_popular(one["size"]) & (one < F.element_at("right", -1))))
+        .withColumn("task", F.explode(F.array_distinct(F.transform("left", task_of))))
+        .withColumn("left", F.filter("left", lambda one: task_of(one) == F.col("task")))
+        .withColumn("right", F.filter("right", lambda other: other > F.col("left")[0]))
+        .repartitionById(n_tasks, "task")
+    )
+    # No side is empty. A plain inline would make sure of that, and filter both sides all over again for it.
+    firsts = sent.select("task", F.inline_outer("left").alias("size1", "item1"), "right")
+    pairs = firsts.select("task", "size1", "item1", F.inline_outer("right").alias("size2", "item2"))
+    is_owned = F.struct("size1", "item1") < F.struct("size2", "item2")
+    return order_ends(pairs.where(is_owned), "item", "size", along=["task"])
+
+
 def strands_for(size: str) -> Column:
     """Over how many tasks to spread the pairs of an item in ``size`` groups, if each of those may fill a block."""
     return F.greatest(F.ceil(F.col(size) * (BLOCK_SIZE / PAIRS_PER_TASK)), F.lit(1))

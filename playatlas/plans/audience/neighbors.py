@@ -75,7 +75,7 @@ def publisher_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(F.col("steamid").alias("group"), F.explode("publishers").alias("item"))
         .distinct()
     )
-    overlaps = all_overlaps(members, members.groupBy("item").agg(F.count("*").alias("size")))
+    overlaps = all_overlaps(members, members.groupBy("item").agg(F.count("*").alias("size")), wide_items=True)
     scored = overlaps.withColumn("jaccard", jaccard(F.col("shared"), F.col("size1"), F.col("size2")))
     return scored.toDF("publisher1", "publisher2", "audience1", "audience2", "shared_reviewers", "jaccard")
 

@@ -60,6 +60,13 @@ def test_tiles_hold_each_pair_of_a_group_once(members, block_size):
     assert tuples(overlap.all_overlaps(members.table, members.size_table, block_size)) == members.overlaps()
 
 
+@pytest.mark.parametrize(("block_size", "popular_above"), [(BLOCK_SIZE, 1000), (10, 8), (2, 8), (BLOCK_SIZE, 0.9)])
+def test_each_pair_is_counted_either_by_its_owner_or_among_the_popular(members, monkeypatch, block_size, popular_above):
+    monkeypatch.setattr("playatlas.operators.pairs.PAIRS_PER_TASK", popular_above * BLOCK_SIZE)
+    found = overlap.all_overlaps(members.table, members.size_table, block_size, wide_items=True)
+    assert tuples(found) == members.overlaps()
+
+
 @pytest.mark.parametrize(
     ("name", "threshold", "block_size"),
     [

@@ -259,3 +259,16 @@ def test_similar_apps_with_repeats_and_nulls(run):
         (2, 2, 1, None, 1, 1 / 4),
         (3, 1, 2, "Two", 1, 1 / 3),
     ]
+
+
+def test_publisher_overlap_with_repeats_and_nulls(run):
+    """App 2 is listed twice. Null and empty names, null and unknown apps, and reviewers null and 0 count for nobody."""
+    lists = [(1, ["b", "b", "", None]), (2, ["Ä"]), (2, ["Z", "b"]), (3, None), (4, []), (None, ["c"])]
+    rows = [(1, 7), (1, 7), (2, 7), (3, 7), (4, 7), (5, 7), (None, 7), (1, 8), (1, 0), (2, 0), (1, None), (2, None)]
+    apps = [{"appid": appid, "publishers": names} for appid, names in lists]
+    reviews = [review(appid, steamid=steamid) for appid, steamid in rows]
+    assert run("publisher_audience_overlap", reviews=reviews, apps=apps) == [
+        ("Z", "b", 1, 2, 1, 0.5),
+        ("Z", "Ä", 1, 1, 1, 1.0),
+        ("b", "Ä", 2, 1, 1, 0.5),
+    ]

@@ -1,10 +1,11 @@
 """How much the jobs on shared audiences shuffle, in proportion to the pairs that they count."""
 
 from datetime import datetime
+from itertools import combinations
 
 import pytest
 
-from playatlas.plans.audience.neighbors import similar_apps_top_k
+from playatlas.plans.audience.neighbors import publisher_audience_overlap, similar_apps_top_k
 from playatlas.plans.games_map.history import map_link_history
 from tests.support import reviews_by, write_tables
 
@@ -49,3 +50,21 @@ def test_similar_apps_shuffle_only_their_possible_best_a_second_time(spark, tmp_
     expected = [(appid, rank, other) for appid in best for rank, other in enumerate(best[appid], 1)]
     assert sorted(row[:3] for row in similar.collect()) == expected
     assert 0 < shuffled(similar) < 1.5 * (200 * 199 / 2)
+
+
+def test_names_of_publishers_are_not_shuffled_once_per_pair(spark, tmp_path):
+    names = [f"Publisher {number:03d}" for number in range(300)]
+    apps = [{"appid": appid, "publishers": [name]} for appid, name in enumerate(names)]
+    reviews = reviews_by((1, appid) for appid in range(300))
+    rivals = publisher_audience_overlap(spark, write_tables(tmp_path, reviews=reviews, apps=apps))
+    assert sorted(rivals.collect()) == [(*pair, 1, 1, 1, 1.0) for pair in combinations(names, 2)]
+    assert 0 < shuffled(rivals, "dataSize") < len(names[0]) * (300 * 299 / 2)
+
+
+def test_two_popular_publishers_are_counted_before_they_meet_in_one_task(spark, tmp_path):
+    """Their 10,000 memberships are shuffled for either way of counting, but not the 5,000 rows of their pair."""
+    reviews = reviews_by((steamid, 1) for steamid in range(1, 5001))
+    apps = [{"appid": 1, "publishers": ["B", "A"]}]
+    rivals = publisher_audience_overlap(spark, write_tables(tmp_path, reviews=reviews, apps=apps))
+    assert rivals.collect() == [("A", "B", 5000, 5000, 5000, 1.0)]
+    assert shuffled(rivals) < 2 * 10_000 + 100
